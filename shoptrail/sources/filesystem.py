@@ -1,0 +1,46 @@
+"""The few file operations that Spark's readers and writers don't offer, through Hadoop's file system."""
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The file system that holds ``path``: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def is_posix(self) -> bool:
+        return self._hadoop.getUri().getScheme() == "file"
+
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names in a folder that fit a glob pattern; none if the folder doesn't exist."""
+        found = self._hadoop.globStatus(self._path(f"{folder}/{pattern}"))
+        return sorted(status.getPath().getName() for status in found or ())
+
+    def make_folder(self, folder: str) -> None:
+        self._hadoop.mkdirs(self._path(folder))
+
+    def rename(self, source: str, target: str) -> None:
+        if not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file that readers see either whole or not at all."""
+        draft = f"{path}.draft"
+        stream = self._hadoop.create(self._path(draft), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, path)
+
+    def remove(self, path: str) -> None:
+        self._hadoop.delete(self._path(path), True)
