@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.text import two_digits
+from shoptrail.functions.text import non_empty, two_digits
 from shoptrail.functions.times import date_of, hour_of
 from shoptrail.jobs import job
-from shoptrail.operators.sampling import proportional_sample
+from shoptrail.operators.sampling import proportional_sample, sample_by_key
 from shoptrail.plans.sessions.selection import task_sessions
 from shoptrail.sources.actions import SESSION_KEY, read_actions
 from shoptrail.sources.tables import read_table
@@ -51,3 +51,10 @@ def session_random_extract(
     return picks.withColumnRenamed("stratum_rows", "hour_sessions").select(
         "start_date", "start_hour", "pick_no", "hour_sessions", *SESSION_KEY, "start_time"
     )
+
+
+@job
+def session_sample_actions(spark: SparkSession, data_dir: str, *, fraction: float = 0.01, seed: int = 1) -> DataFrame:
+    """Every action of a random ``fraction`` of the sessions: a small log whose sessions are still whole."""
+    in_sessions = read_actions(spark, data_dir).where(non_empty(F.col("session_id")))
+    return sample_by_key(in_sessions, SESSION_KEY, fraction, seed)

@@ -17,6 +17,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.sources.actions import SESSION_KEY, given_id, read_actions, session_actions
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.tasks import SessionTask, usable_tasks
+from shoptrail.workspace import materialize
 
 # Keeps the aggregation narrow enough for generated code; further tasks get a further scan.
 TASKS_PER_SCAN = 16
@@ -86,6 +87,14 @@ def task_sessions(actions: DataFrame, users: DataFrame, task: SessionTask) -> Da
     return select_sessions(actions, users, [(0, task)]).drop("task_id")
 
 
+def task_actions(actions: DataFrame, users: DataFrame, task: SessionTask, *columns: str) -> DataFrame:
+    """Some columns of the actions, within the task's dates, of the sessions that match it."""
+    session = F.concat_ws("/", *SESSION_KEY).alias("session")
+    wanted = materialize(task_sessions(actions, users, task).select(session), "task-sessions")
+    in_dates = session_actions(actions.where(F.col("action_date").between(*task.dates)))
+    return lookup(in_dates.select(*SESSION_KEY, *columns, session), wanted, "session", "left_semi").drop("session")
+
+
 @job
 def session_filter_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that each stored task asks for. Unusable tasks are logged and don't stop the others."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import empty_to_null, is_empty, listed_ids_or_empty
 from shoptrail.functions.times import date_of, day_before, is_valid_time
 from shoptrail.jobs import job
+from shoptrail.operators.partitions import partition_profile, resize
 from shoptrail.operators.ranking import numbered
 from shoptrail.sources.actions import LIST_COLUMNS, SESSION_KEY, given_id, read_actions, session_actions
 from shoptrail.sources.files import read_files, write_divided, write_files
@@ -101,3 +102,10 @@ def actions_sorted_export(spark: SparkSession, data_dir: str, *, output: str | N
     folder = output or new_folder(spark, "sorted-log")
     write_files(in_order, folder)
     return read_files(spark, folder, in_order.schema)
+
+
+@job
+def action_partition_profile(spark: SparkSession, data_dir: str, *, partitions: int | None = None) -> DataFrame:
+    """The rows and log days that each task gets of the log, as it is read or when resized to ``partitions``."""
+    days = read_actions(spark, data_dir).select("action_date")
+    return partition_profile(resize(days, partitions) if partitions else days, "action_date")

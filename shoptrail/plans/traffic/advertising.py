@@ -7,7 +7,7 @@ from shoptrail.functions.times import HOUR, date_of, period_of, period_start, wh
 from shoptrail.jobs import job
 from shoptrail.operators.sets import common_rows
 from shoptrail.sources.actions import behaviours, read_actions, timed_actions
-from shoptrail.sources.ad_clicks import click_second, has_plausible_time, read_ad_clicks, valid_clicks
+from shoptrail.sources.ad_clicks import DAILY_CLICK_LIMIT, click_second, has_plausible_time, read_ad_clicks, valid_clicks
 
 
 def _as_feed(clicks: DataFrame, channel: str, target: str) -> DataFrame:
@@ -51,3 +51,14 @@ def ad_click_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(delay).alias("max_delay"),
         F.sum(delay).alias("total_delay"),
     )
+
+
+@job
+def ad_click_offences(spark: SparkSession, data_dir: str, *, limit: int = DAILY_CLICK_LIMIT) -> DataFrame:
+    """The evidence behind the blacklist: each day on which a user clicked one ad more than ``limit`` times."""
+    tallies = valid_clicks(read_ad_clicks(spark, data_dir)).groupBy("user_id", "adid", "click_date")
+    return tallies.agg(
+        F.count("*").alias("click_count"),
+        F.timestamp_millis(F.min("click_ms")).alias("first_click"),
+        F.timestamp_millis(F.max("click_ms")).alias("last_click"),
+    ).where(F.col("click_count") > limit)

@@ -1,4 +1,7 @@
-"""How visitors move from page to page. A session's actions are ordered by time, then by page."""
+"""How visitors move from page to page.
+
+A *view* is a session's action with its ``second`` and ``page_id``. Views are ordered by time, then by page.
+"""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -12,9 +15,9 @@ from shoptrail.sources.actions import SESSION_KEY, read_actions, session_actions
 from shoptrail.sources.tasks import DEFAULT_TASK, SessionTask, UnusableTask
 
 
-def page_moves(actions: DataFrame) -> DataFrame:
+def page_moves(views: DataFrame) -> DataFrame:
     """``move_count`` and summed ``seconds`` per ``from_page`` and ``to_page``, which is null on leaving."""
-    steps = consecutive_steps(session_actions(actions), SESSION_KEY, "page_id")
+    steps = consecutive_steps(views, SESSION_KEY, "page_id")
     # All copies of a step but the last move on to the same page, in no time.
     moves = steps.selectExpr(
         "item AS from_page", "stack(2, next_item, 1L, seconds_to_next, item, copies - 1, 0L) AS (to_page, moves, seconds)"
@@ -26,13 +29,13 @@ def page_moves(actions: DataFrame) -> DataFrame:
     )
 
 
-def flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+def flow_conversion(views: DataFrame, flow: Sequence[int]) -> DataFrame:
     """For each two consecutive pages of the flow, the share of the first's views that lead straight on."""
     pairs = dict.fromkeys(f"({source}L, {target}L)" for source, target in pairwise(flow))
     if not pairs:
         raise UnusableTask("targetPageFlow needs at least two pages")
-    jumps = actions.sparkSession.sql(f"VALUES {', '.join(pairs)} AS flow(from_page, to_page)")
-    moves = page_moves(actions).withColumnRenamed("to_page", "reached")
+    jumps = views.sparkSession.sql(f"VALUES {', '.join(pairs)} AS flow(from_page, to_page)")
+    moves = page_moves(views).withColumnRenamed("to_page", "reached")
     counts = (
         jumps.join(moves, "from_page", "left")
         .groupBy("from_page", "to_page")
@@ -47,14 +50,14 @@ def flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
 @job
 def page_flow_conversion(spark: SparkSession, data_dir: str, *, task: str = DEFAULT_TASK) -> DataFrame:
     """Single-jump conversion along the JSON task's ``targetPageFlow``, over all sessions."""
-    return flow_conversion(read_actions(spark, data_dir), SessionTask.from_json(task).page_flow)
+    return flow_conversion(session_actions(read_actions(spark, data_dir)), SessionTask.from_json(task).page_flow)
 
 
 @job
 def page_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visitors go from each page, how long they take, and how often they leave (null ``to_page``)."""
     moves = F.col("move_count")
-    return page_moves(read_actions(spark, data_dir)).select(
+    return page_moves(session_actions(read_actions(spark, data_dir))).select(
         "from_page",
         "to_page",
         "move_count",

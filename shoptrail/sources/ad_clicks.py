@@ -9,6 +9,9 @@ from shoptrail.functions.text import empty_to_null
 from shoptrail.functions.times import date_of
 from shoptrail.sources.tables import read_table
 
+# More clicks than this by one user on one ad in one day are taken for fraud.
+DAILY_CLICK_LIMIT = 20
+
 # Device clocks also send zeros, seconds and microseconds; only the years 2000..2099 are believed.
 _EARLIEST_MS = int(datetime(2000, 1, 1, tzinfo=UTC).timestamp()) * 1000
 _LATEST_MS = int(datetime(2100, 1, 1, tzinfo=UTC).timestamp()) * 1000 - 1

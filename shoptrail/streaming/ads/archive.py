@@ -21,6 +21,8 @@ class ClickArchive(StreamJob):
     its range of ids are looked through.
     """
 
+    inputs = ("ad_click_log",)
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.clicks = self.table("clicks", _ARCHIVE, slice_by=F.unix_date("click_date"))

@@ -25,7 +25,9 @@ class PaymentAttribution(StreamJob):
     events of its own users, in the slices around its own times, with an as-of join.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, within: int = HOUR):
+    inputs = ("ad_click_log", "user_visit_action")
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, within: int = HOUR):
         super().__init__(spark, folder)
         self.within = within
         self.events = self.table("events", _EVENTS, slice_by=period_of(F.col("second"), max(WEEK, within)))

@@ -15,6 +15,8 @@ from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, repl
 class CityCounts(StreamJob):
     """Clicks per day, place and ad, in a table of which a batch rewrites only the days that it has clicks on."""
 
+    inputs = ("ad_click_log",)
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.totals = self.table(
@@ -43,9 +45,10 @@ class ProvinceTopAds(StreamJob):
     on a list nor changed can't enter it, and the lists are refreshed from themselves and the changes.
     """
 
+    inputs = ("ad_click_log",)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, count: int = 3):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, count: int = 3):
         super().__init__(spark, folder)
         self.count = count
         self.lists = self.table("lists", "click_date date, province string, place int, adid bigint, click_count bigint")
@@ -67,6 +70,7 @@ class ProvinceTopAds(StreamJob):
 class AdReach(StreamJob):
     """Each ad's clicks and an estimate of its distinct users. The state is one small sketch per ad."""
 
+    inputs = ("ad_click_log",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):

@@ -7,14 +7,12 @@ from shoptrail.functions.times import exact_seconds
 from shoptrail.jobs import job
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows_per_group
-from shoptrail.sources.ad_clicks import valid_clicks
+from shoptrail.sources.ad_clicks import DAILY_CLICK_LIMIT, valid_clicks
 from shoptrail.sources.stored_table import StoredTable, summed
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay
 from shoptrail.workspace import cached
 
-DAILY_CLICK_LIMIT = 20
-
 _TALLY_KEY = ["click_date", "user_id", "adid"]
 _POSITION = "struct<arrival_us: bigint, msg_id: bigint>"
 
@@ -28,7 +26,9 @@ def _tally_table(owner: StreamJob) -> StoredTable:
 class Blacklist(StreamJob):
     """Builds the blacklist batch by batch, ignoring the clicks of users who are on it already."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, limit: int = DAILY_CLICK_LIMIT):
+    inputs = ("ad_click_log",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, limit: int = DAILY_CLICK_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
         self.tallies = _tally_table(self)
@@ -56,7 +56,9 @@ class AcceptedClicks(StreamJob):
     has its old position, so remembering the last position is enough to count it once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, limit: int = DAILY_CLICK_LIMIT):
+    inputs = ("ad_click_log",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, limit: int = DAILY_CLICK_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
         self.tallies = _tally_table(self)

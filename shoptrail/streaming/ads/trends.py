@@ -27,6 +27,8 @@ class LastHourTrend(StreamJob):
     not shown until their time has come.
     """
 
+    inputs = ("ad_click_log",)
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.trend = self.table("trend", _MINUTE_COUNTS)
@@ -52,7 +54,9 @@ class SlidingHourCounts(StreamJob):
     Only counts per minute are stored, a sixtieth of the windows' volume.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, max_delay: int = 10 * MINUTE):
+    inputs = ("ad_click_log",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, max_delay: int = 10 * MINUTE):
         super().__init__(spark, folder)
         self.max_delay = max_delay
         day = period_of(F.col("minute"), DAY // MINUTE)

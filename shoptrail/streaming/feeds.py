@@ -32,11 +32,11 @@ def kafka_lines(spark: SparkSession, servers: str, topic: str, **options) -> Dat
     return message_lines(reader.options(subscribe=topic, **options).load())
 
 
-def live_lines(spark: SparkSession, address: str) -> DataFrame:
-    """The lines at ``socket://host:port`` or ``kafka://servers/topic``."""
+def open_feed(spark: SparkSession, address: str, schema: StructType | str) -> DataFrame:
+    """The lines at ``socket://host:port`` or ``kafka://servers/topic``, or else a folder of ``schema`` rows."""
     parts = urlsplit(address)
     if parts.scheme == "socket":
         return socket_lines(spark, parts.hostname, parts.port)
     if parts.scheme == "kafka":
         return kafka_lines(spark, parts.netloc, parts.path.lstrip("/"))
-    raise ValueError(f"Not a socket:// or kafka:// address: {address}")
+    return folder_feed(spark, address, schema)

@@ -30,6 +30,8 @@ class StreamJob(ABC):
     last batch a second time, so ``store`` must leave the same tables if it runs twice.
     """
 
+    # The tables whose rows the job takes as streams, in the order of the arguments of ``transform``.
+    inputs: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):

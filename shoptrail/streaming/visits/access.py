@@ -1,14 +1,13 @@
 """Filtering a stream of access-log lines, written ``yyyyMMdd,username``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import comma_field
 from shoptrail.jobs import job
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.files import read_files
+from shoptrail.sources.tables import SCHEMAS, table_path
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_topic, replay
 
@@ -20,15 +19,18 @@ def without_blocked_users(lines: DataFrame, blocked: DataFrame) -> DataFrame:
 
 
 class AccessFilter(StreamJob):
-    """Emits the lines that pass. The blacklist is read anew for each batch, so changes apply at once."""
+    """Emits the lines that pass. The ``blacklist`` table is read anew for each batch, so changes apply at once."""
+
+    inputs = ("stream_lines",)
 
-    def __init__(self, spark: SparkSession, read_blacklist: Callable[[], DataFrame], folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, blacklist: str):
         super().__init__(spark, folder)
-        self.read_blacklist = read_blacklist
+        self.blacklist = blacklist
         self.passed = self.table("passed", "msg_id bigint, raw_line string")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.passed.append(batch_id, without_blocked_users(batch, self.read_blacklist()))
+        blocked = read_files(self.spark, self.blacklist, SCHEMAS["blocked_users"])
+        self.passed.append(batch_id, without_blocked_users(batch, blocked))
 
     def result(self) -> DataFrame:
         return self.passed.read()
@@ -37,5 +39,5 @@ class AccessFilter(StreamJob):
 @job
 def access_blacklist_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The access-log stream without the lines of blacklisted users."""
-    access_filter = AccessFilter(spark, lambda: read_table(spark, data_dir, "blocked_users"))
+    access_filter = AccessFilter(spark, blacklist=table_path(data_dir, "blocked_users"))
     return replay(access_filter, recorded_topic(spark, data_dir, "access"), batches=batches)

@@ -23,6 +23,8 @@ class SessionBuckets(StreamJob):
     table that it rewrites out of the distribution, and puts them in again as they are now.
     """
 
+    inputs = ("user_visit_action",)
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.sessions = SessionTable(spark, f"{self.folder}/sessions", "step_length")
@@ -49,7 +51,9 @@ class GapVisits(StreamJob):
     good whenever a slice is compacted, so a late action can bridge two visits at no extra cost.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, gap: int = 30 * MINUTE):
+    inputs = ("user_visit_action",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, gap: int = 30 * MINUTE):
         super().__init__(spark, folder)
         self.gap = gap
         self.visits = self.table(

@@ -9,7 +9,8 @@ from shoptrail.functions.text import line_pieces
 from shoptrail.jobs import job
 from shoptrail.operators.frequent import shrink_counts
 from shoptrail.sources.stored_table import summed
-from shoptrail.streaming.feeds import live_lines
+from shoptrail.sources.tables import SCHEMAS
+from shoptrail.streaming.feeds import open_feed
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_topic, replay
 from shoptrail.streaming.words.totals import WORD_COUNTS, count_line_words
@@ -21,7 +22,9 @@ class FrequentWords(StreamJob):
     An estimate is never too high, and too low by at most a quarter of that share of all words.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, share: float = 0.002):
+    inputs = ("stream_lines",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, share: float = 0.002):
         super().__init__(spark, folder)
         self.share = share
         self.capacity = round(4 / share)
@@ -45,7 +48,9 @@ class FrequentWords(StreamJob):
 class PrintedWordCount(StreamJob):
     """Counts the words of each batch on its own, keeps the counts, and prints the ``shown`` highest."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, shown: int = 10):
+    inputs = ("stream_lines",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, shown: int = 10):
         super().__init__(spark, folder)
         self.shown = shown
         self.counts = self.table("counts", f"batch_id bigint, {WORD_COUNTS}")
@@ -78,5 +83,5 @@ def word_count_live_feed(
     counter = PrintedWordCount(spark)
     if feed is None:
         return replay(counter, recorded_topic(spark, data_dir, "words"), batches=batches)
-    counter.run(live_lines(spark, feed), every="5 seconds")
+    counter.run(open_feed(spark, feed, SCHEMAS["stream_lines"]), every="5 seconds")
     return counter.result()

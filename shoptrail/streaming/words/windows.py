@@ -18,7 +18,9 @@ class IntervalWordCount(StreamJob):
     border cut in two are added up on reading.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, seconds: int = 5):
+    inputs = ("stream_lines",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, seconds: int = 5):
         super().__init__(spark, folder)
         self.seconds = seconds
         self.counts = self.table("counts", f"interval_start timestamp, {WORD_COUNTS}", combine=summed("word_count"))
@@ -42,12 +44,14 @@ class SlidingWordCount(StreamJob):
     lines that come later than that; without it no line is ever dropped.
     """
 
+    inputs = ("stream_lines",)
     output_mode = "update"
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
+        *,
         length: int = 9,
         step: int = 3,
         max_disorder: str | None = None,
