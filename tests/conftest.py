@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from shoptrail.runtime import build_session
+from shoptrail.runtime import build_session, default_settings
 from tests.odd_rows import odd_rows
 from tests.shop import write_shop
 
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with an odd offset and daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
@@ -45,6 +46,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def shop(tmp_path_factory):
     """Writes the given rows as input tables and returns their folder."""
@@ -54,6 +60,12 @@ def shop(tmp_path_factory):
 @pytest.fixture
 def no_broadcast(spark):
     """Treats every table as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def no_adaptive(spark):
+    """Keeps small inputs from being gathered in one partition."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
