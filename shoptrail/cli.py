@@ -27,7 +27,8 @@ def _options(target: Callable) -> list[inspect.Parameter]:
 
 def _add_job(jobs, target: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(target)
-    parser = jobs.add_parser(target.__name__, help=description.split("\n")[0].replace("%", "%%"), description=description)
+    summary = description.split("\n")[0].replace("%", "%%")
+    parser = jobs.add_parser(target.__name__, help=summary, description=description)
     parser.set_defaults(target=target)
     for option in _options(target):
         kind, *_ = typing.get_args(option.annotation) or [option.annotation]
@@ -71,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
             help=f"for {' and '.join(job_class.inputs)}: a folder, socket://host:port or kafka://servers/topic",
         )
         streaming.add_argument("--every", help="keep running, with a batch this often, such as '5 seconds'")
+        streaming.add_argument("--files-per-batch", type=int, help="the most files that a batch takes from a folder")
     return parser
 
 
@@ -80,7 +82,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> D
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> DataFrame:
     job = arguments.target(spark, arguments.folder, **options)
-    streams = [open_feed(spark, address, SCHEMAS[table]) for address, table in zip(arguments.feeds, job.inputs)]
+    streams = [
+        open_feed(spark, address, SCHEMAS[table], arguments.files_per_batch)
+        for address, table in zip(arguments.feeds, job.inputs)
+    ]
     job.run(*streams, every=arguments.every)
     return job.result()
 

@@ -44,3 +44,6 @@ class FileSystem:
 
     def remove(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)
+
+    def remove_at_exit(self, path: str) -> None:
+        self._hadoop.deleteOnExit(self._path(path))

@@ -33,3 +33,7 @@ def lists_one_of(listed: Column, wanted: Sequence[str] | None) -> Column:
 
 def any_holds(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
+
+
+def all_hold(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))

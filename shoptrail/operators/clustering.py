@@ -75,7 +75,9 @@ def with_clusters(
     while True:
         nearest = _nearest(centres)
         groups = points.groupBy(nearest.alias("cluster")).agg(
-            F.count("*").alias("size"), F.count_if(nearest != cluster).alias("moved"), F.array(*_means(point)).alias("mean")
+            F.count("*").alias("size"),
+            F.count_if(nearest != cluster).alias("moved"),
+            F.array(*_means(point)).alias("mean"),
         )
         found = sorted(groups.collect())
         if sum(group.moved for group in found) <= _SETTLED_SHARE * sum(group.size for group in found):

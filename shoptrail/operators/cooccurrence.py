@@ -34,7 +34,8 @@ def _kinds_and_overlaps(bulk: DataFrame) -> tuple[DataFrame, DataFrame]:
     digests = [F.sum(F.conv(F.substring("basket", start, 15), 16, 10).cast("decimal(28,0)")) for start in (1, 16)]
     kinds = materialize(members.groupBy("item").agg(F.concat_ws("-", *digests).alias("kind")), "bulk-kinds")
 
-    holdings = materialize(lookup(members, kinds, "item").select("basket", "weight", "kind").distinct(), "bulk-holdings")
+    holdings = lookup(members, kinds, "item").select("basket", "weight", "kind").distinct()
+    holdings = materialize(holdings, "bulk-holdings")
     beside = lookup(holdings, holdings.selectExpr("basket", "kind AS partner_kind"), "basket")
     overlaps = beside.groupBy("kind", "partner_kind").agg(F.sum("weight").alias("baskets"))
     return kinds, materialize(overlaps, "bulk-overlaps")

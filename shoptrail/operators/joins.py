@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.expansion import repeat_rows
+from shoptrail.operators.partitions import estimated_bytes
 from shoptrail.runtime import shuffle_partitions
 
 HOT_KEYS = 64
@@ -16,7 +17,7 @@ _GRID_TILE_SIDE = 2000
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 class Lookup:

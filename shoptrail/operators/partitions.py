@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.runtime import shuffle_partitions
 
+_ROW_GROUP_BYTES = 32 << 20
+
 
 def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
@@ -17,10 +19,16 @@ def resize(rows: DataFrame, partitions: int, *key: str) -> DataFrame:
     return rows.repartition(partitions, *key)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, which starts from the sizes of the files that they come from."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def use_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if partition_count(scanned) < cores else scanned
+    """Spread a scan that may be a single row group, ahead of costly work on each row. Larger ones stay put."""
+    if estimated_bytes(scanned) > _ROW_GROUP_BYTES:
+        return scanned
+    return scanned.repartition(scanned.sparkSession.sparkContext.defaultParallelism)
 
 
 def split_groups_evenly(scanned: DataFrame, group_number: Column, parts: int) -> DataFrame:

@@ -6,18 +6,28 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import Lookup, lookup
 from shoptrail.workspace import materialize
 
-STEPS_PER_SAVE = 4
-
-
-def _step(links: Lookup, scores: DataFrame, restart: float, damping: float) -> DataFrame:
-    """Move the scores along the links once. Every node keeps its row, with the old score as ``previous``."""
-    offered = scores.where("outflow > 0").selectExpr("node AS source", "score / outflow AS per_weight")
-    received = links.join(offered).selectExpr("target AS node", "per_weight * weight AS received")
-    both = received.unionByName(scores.select("node", "outflow", "score"), allowMissingColumns=True)
-    return both.groupBy("node").agg(
-        F.max("outflow").alias("outflow"),
-        F.max("score").alias("previous"),
-        (restart + damping * F.coalesce(F.sum("received"), F.lit(0.0))).alias("score"),
+STEPS_PER_SAVE = 6
+
+
+def _transitions(links: DataFrame, outflows: DataFrame) -> DataFrame:
+    """The ``share`` of its source's score that each link carries.
+
+    Every node also gets a link to itself that carries nothing and is the only one with an ``outflow``. It
+    keeps the node in the result of a step, which therefore needs just one join.
+    """
+    weighted = lookup(links, outflows, "source").selectExpr("source", "target", "weight / outflow AS share")
+    own = outflows.selectExpr("source", "source AS target", "0D AS share", "outflow")
+    # Stored by target, a step's sums are nearly complete before their shuffle.
+    return weighted.unionByName(own, allowMissingColumns=True).hint("rebalance", "target")
+
+
+def _step(transitions: Lookup, scores: DataFrame, restart: float, damping: float) -> DataFrame:
+    """Move the scores along the links once, keeping the old ones as ``previous``."""
+    moved = transitions.join(scores.select("source", "score"))
+    return moved.groupBy(F.col("target").alias("source")).agg(
+        F.expr(f"{restart!r}D + {damping!r}D * sum(score * share) AS score"),
+        F.expr("max(score) FILTER (WHERE outflow IS NOT NULL) AS previous"),
+        F.expr("max(outflow) AS outflow"),
     )
 
 
@@ -28,13 +38,13 @@ def walk_scores(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toler
     at a dead end, it restarts at any node. The scores sum to 1, and each is within ``tolerance`` of its
     limit, relatively. That is guaranteed: if a step changes no score by more than a fraction e of the
     restart term, every score is within that fraction of the fixed point for this term, and normalising at
-    most doubles the error. ``links`` is read at every step, so it should be a stored table.
+    most doubles the error.
     """
-    outflows = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    start = lookup(nodes, outflows, "node", "left").selectExpr("node", "outflow", "0D AS previous", "1D AS score")
-    scores = materialize(start, "walk")
-    link_lookup = Lookup(links, "source", sized_like=scores)
-    restart = 0.0
+    weights = nodes.selectExpr("node AS source", "0 AS weight").unionByName(links.select("source", "weight"))
+    outflows = materialize(weights.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflows")
+    transitions = Lookup(materialize(_transitions(links, outflows), "transitions"), "source", sized_like=outflows)
+
+    scores, restart = outflows.selectExpr("*", "1D AS score", "0D AS previous"), 0.0
     while True:
         state = scores.selectExpr(
             "count(*) AS nodes",
@@ -43,8 +53,8 @@ def walk_scores(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toler
             "max(abs(score - previous)) AS change",
         ).first()
         if state.nodes == 0 or state.change <= restart * tolerance / (2 + tolerance):
-            return scores.select("node", (F.col("score") / F.lit(state.total)).alias("score"))
+            return scores.select(F.col("source").alias("node"), (F.col("score") / F.lit(state.total)).alias("score"))
         restart = (state.total - damping * state.movable) / state.nodes
         for _ in range(STEPS_PER_SAVE):
-            scores = _step(link_lookup, scores, restart, damping)
+            scores = _step(transitions, scores, restart, damping)
         scores = materialize(scores, "walk")

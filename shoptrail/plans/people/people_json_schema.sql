@@ -1,6 +1,7 @@
 -- uses: people_records
 SELECT file_name, field_name,
-       CASE WHEN bool_and(kind = 'integer') THEN 'bigint' WHEN bool_and(kind IN ('integer', 'UBIGINT', 'DOUBLE')) THEN 'double'
+       CASE WHEN bool_and(kind = 'integer') THEN 'bigint'
+            WHEN bool_and(kind IN ('integer', 'UBIGINT', 'DOUBLE')) THEN 'double'
             WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' WHEN bool_and(kind = 'ARRAY') THEN 'array'
             WHEN bool_and(kind = 'OBJECT') THEN 'struct' ELSE 'string' END AS field_type,
        count(kind) AS value_count

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.average import ExactAverage, register_merging_aggregates
 from shoptrail.jobs import job
 from shoptrail.operators.joins import join_with_repeats
+from shoptrail.operators.partitions import use_all_cores
 from shoptrail.sources.json_lines import explode_members, parse_members, token_type
 from shoptrail.sources.tables import read_table
 
@@ -19,21 +20,21 @@ _AVERAGE_BUFFERS = 256
 
 def _records(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
     lines = read_table(spark, data_dir, "people_json").where(F.col("file_name") == file_name)
-    return parse_members(lines, "raw_line", PERSON).where("is_record")
+    return parse_members(use_all_cores(lines), "raw_line", PERSON).where("is_record")
 
 
 @job
 def people_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as a typed row, bad lines marked instead of failing; SQL users find them in ``people_lines``."""
     lines = read_table(spark, data_dir, "people_json")
-    parse_members(lines, "raw_line", PERSON).createOrReplaceTempView(PEOPLE_VIEW)
+    parse_members(use_all_cores(lines), "raw_line", PERSON).createOrReplaceTempView(PEOPLE_VIEW)
     return spark.sql(f"SELECT * FROM {PEOPLE_VIEW}")
 
 
 @job
 def people_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's top-level fields, with a type that holds every value of every record."""
-    members = explode_members(read_table(spark, data_dir, "people_json"), "raw_line")
+    members = explode_members(use_all_cores(read_table(spark, data_dir, "people_json")), "raw_line")
     fields = members.groupBy("file_name", "field_name").agg(
         F.sort_array(F.collect_set(token_type(F.col("token")))).alias("types"), F.count("token").alias("value_count")
     )

@@ -45,7 +45,8 @@ def top_category_sessions(spark: SparkSession, data_dir: str, *, categories: int
 @job
 def area_top_products(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """The most clicked products of each sales area, with name and seller type where the product is known."""
-    clicks = read_actions(spark, data_dir).where(behaviours()["click"]).selectExpr("city_id", "click_product_id AS product_id")
+    clicks = read_actions(spark, data_dir).where(behaviours()["click"])
+    clicks = clicks.selectExpr("city_id", "click_product_id AS product_id")
     areas = read_table(spark, data_dir, "city_area").select("city_id", "area")
     counts = lookup(clicks, areas, "city_id").groupBy("area", "product_id").agg(F.count("*").alias("click_count"))
     best = top_rows_per_group(counts, ["area"], [F.desc("click_count"), "product_id"], count)

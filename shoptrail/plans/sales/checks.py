@@ -1,7 +1,5 @@
 """Loading the sales files, and finding what the reports would lose or miscount."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from shoptrail.functions.times import parse_unpadded_date
 from shoptrail.jobs import job
 from shoptrail.operators.expansion import expand_range
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.sets import union_all
 from shoptrail.plans.sales.reports import MONEY_TOTAL, order_totals
 from shoptrail.sources.files import write_files
 from shoptrail.sources.sales_files import LINES, SALES_FILES, Sales, read_sales
@@ -29,7 +28,7 @@ def sales_files_load(spark: SparkSession, data_dir: str, *, quarantine: str | No
         line_format.parse(lines).createOrReplaceTempView(line_format.view_name)
         file_name = F.lit(line_format.file_name).alias("file_name")
         judged.append(lines.select(file_name, "*", line_format.outcome().alias("outcome")))
-    all_lines = reduce(DataFrame.unionByName, judged)
+    all_lines = union_all(judged)
     write_files(all_lines.where("outcome != 'loaded'"), quarantine or new_folder(spark, "sales-quarantine"))
     return all_lines.drop("raw_line")
 

@@ -5,7 +5,8 @@ SELECT ordernumber,
             WHEN calendar_matches > 1 THEN 'many_calendar_days' END AS issue,
        header_count, line_count, calendar_matches, line_amount
 FROM (
-    SELECT ordernumber, count(*) FILTER (kind = 'header') AS header_count, count(*) FILTER (kind = 'line') AS line_count,
+    SELECT ordernumber, count(*) FILTER (kind = 'header') AS header_count,
+           count(*) FILTER (kind = 'line') AS line_count,
            count(*) FILTER (kind = 'day') AS calendar_matches, sum(amount) AS line_amount
     FROM (
         SELECT ordernumber, 'line' AS kind, amount FROM sales_lines

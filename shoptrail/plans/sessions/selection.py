@@ -5,15 +5,15 @@ scan and one shuffle then serve many tasks, and their date ranges reach the scan
 """
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.conditions import any_holds, equal_to, one_of, within
+from shoptrail.functions.conditions import all_hold, any_holds, equal_to, one_of, within
 from shoptrail.jobs import job
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.sets import union_all
 from shoptrail.sources.actions import SESSION_KEY, given_id, read_actions, session_actions
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.tasks import SessionTask, usable_tasks
@@ -37,49 +37,45 @@ def _suits_user(task: SessionTask) -> Column:
 
 def _required_actions(task: SessionTask) -> list[Column]:
     """Tests that some action of a session must pass, one action for each."""
-    filters = [(F.col("search_keyword"), task.keywords), (given_id("click_category_id").cast("string"), task.category_ids)]
+    category = given_id("click_category_id").cast("string")
+    filters = [(F.col("search_keyword"), task.keywords), (category, task.category_ids)]
     return [one_of(value, wanted) for value, wanted in filters if wanted is not None]
 
 
-def _session_for(task_id: int, task: SessionTask) -> Column:
-    """The aggregate that measures a session within the task's dates; null if the task doesn't want it."""
-    in_dates = F.col("action_date").between(*task.dates)
+def _measures(in_dates: Column) -> Column:
+    """The aggregate that measures a session within some dates; null if it has no action there."""
     second = F.when(in_dates, F.col("second"))
     first = F.min(second)
-    wanted = first.isNotNull()
-    for test in _required_actions(task):
-        wanted &= F.bool_or(in_dates & test)
-    measures = F.struct(
-        F.expr(f"{task_id}L").alias("task_id"),
-        first.alias("first_second"),
-        (F.max(second) - first).alias("visit_length"),
-        F.count(second).alias("step_length"),
-    )
-    return F.when(wanted, measures)
+    lengths = (F.max(second) - first).alias("visit_length"), F.count(second).alias("step_length")
+    return F.when(first.isNotNull(), F.struct(first.alias("first_second"), *lengths))
 
 
 def _select_in_one_scan(actions: DataFrame, users: DataFrame, tasks: Mapping[int, SessionTask]) -> DataFrame:
     date_ranges = sorted({task.dates for task in tasks.values()})
-    in_any_dates = any_holds(F.col("action_date").between(*dates) for dates in date_ranges)
-    sessions = (
-        session_actions(actions.where(in_any_dates))
-        .groupBy(*SESSION_KEY)
-        .agg(F.array(*(_session_for(task_id, task) for task_id, task in tasks.items())).alias("per_task"))
-    )
+    in_dates = {dates: F.col("action_date").between(*dates) for dates in date_ranges}
+    measures = {dates: _measures(test) for dates, test in in_dates.items()}
+    per_task = []
+    for task in tasks.values():
+        wanted = all_hold(F.bool_or(in_dates[task.dates] & test) for test in _required_actions(task))
+        per_task.append(F.when(wanted, measures[task.dates]))
+    relevant = session_actions(actions.where(any_holds(in_dates.values())))
+    sessions = relevant.groupBy(*SESSION_KEY).agg(F.array(*per_task).alias("per_task"))
+
     suits = [_suits_user(task) for task in tasks.values()]
     suitable_users = users.where(any_holds(suits)).select("user_id", F.array(*suits).alias("suits"))
+    task_ids = ", ".join(f"{task_id}L" for task_id in tasks)
     return (
         lookup(sessions, suitable_users, "user_id")
-        .select(*SESSION_KEY, "suits", F.posexplode("per_task").alias("position", "session"))
-        .where("session IS NOT NULL AND suits[position]")
-        .select("session.task_id", *SESSION_KEY, "session.first_second", "session.visit_length", "session.step_length")
+        .select(*SESSION_KEY, "suits", F.posexplode("per_task").alias("position", "measures"))
+        .where("measures IS NOT NULL AND suits[position]")
+        .selectExpr(f"array({task_ids})[position] AS task_id", *SESSION_KEY, "measures.*")
     )
 
 
 def select_sessions(actions: DataFrame, users: DataFrame, tasks: Iterable[tuple[int, SessionTask]]) -> DataFrame:
     """One row per task and session of a known user that matches it, measured within the task's dates."""
     scans = [_select_in_one_scan(actions, users, dict(some)) for some in batched(tasks, TASKS_PER_SCAN)]
-    return reduce(DataFrame.unionByName, scans) if scans else actions.sparkSession.createDataFrame([], _SELECTED_SCHEMA)
+    return union_all(scans) if scans else actions.sparkSession.createDataFrame([], _SELECTED_SCHEMA)
 
 
 def task_sessions(actions: DataFrame, users: DataFrame, task: SessionTask) -> DataFrame:

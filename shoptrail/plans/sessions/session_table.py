@@ -6,11 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import WEEK, period_of
 from shoptrail.jobs import job
+from shoptrail.operators.combining import combined
 from shoptrail.plans.sessions.rollup import roll_up
 from shoptrail.sources.actions import SESSION_KEY, read_actions
-from shoptrail.sources.stored_table import StoredTable
+from shoptrail.sources.stored_table import Slices, StoredTable, by_week
 from shoptrail.workspace import cached, new_folder
 
 
@@ -22,22 +22,16 @@ class SessionTable(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, *counts: str):
-        def combine(parts: DataFrame) -> DataFrame:
-            return parts.groupBy(*SESSION_KEY).agg(
-                F.min("first_second").alias("first_second"),
-                F.max("last_second").alias("last_second"),
-                *(F.sum(count).alias(count) for count in counts),
-            )
-
         numbers = ", ".join(f"{name} bigint" for name in ("user_id", "first_second", "last_second", *counts))
-        super().__init__(spark, folder, f"session_id string, {numbers}", combine, period_of(F.col("last_second"), WEEK))
+        extend = combined(first_second=F.min, last_second=F.max, **dict.fromkeys(counts, F.sum))
+        super().__init__(spark, folder, f"session_id string, {numbers}", extend, by_week(F.col("last_second")))
 
-    def merge(self, batch_id: int, parts: DataFrame, notes: dict | None = None) -> list[int]:
+    def merge(self, batch_id: int, parts: DataFrame, **notes) -> Slices:
         """Insert new sessions and extend known ones. Returns the slices that were rewritten."""
         with cached(parts):
             known = self.read(before=batch_id).join(parts, list(SESSION_KEY), "left_semi")
             touched = self.slices_of(known.select("last_second").union(parts.select("last_second")))
-            self.upsert(batch_id, parts, touched, notes)
+            self.upsert(batch_id, parts, touched, **notes)
         return touched
 
 
@@ -56,7 +50,7 @@ class DailySessions:
         if fresh := set(days) - merged:
             instalment = actions.where(F.col("action_date").isin(fresh))
             parts = roll_up(instalment, F.countDistinct("action_date").alias("log_days"))
-            self._table.merge(self._table.next_batch_id(), parts, {"days": sorted(merged | fresh)})
+            self._table.merge(self._table.next_batch_id(), parts, days=sorted(merged | fresh))
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(

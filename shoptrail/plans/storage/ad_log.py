@@ -14,7 +14,7 @@ def compact_by_day(messages: DataFrame, folder: str, files_per_day: int) -> Data
     """Store the messages in one folder per ``arrival_date``, and return them as read back."""
     dated = messages.withColumn("arrival_date", F.col("arrived_at").cast("date"))
     dealt = split_groups_evenly(dated, F.unix_date("arrival_date"), files_per_day)
-    dealt.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy("arrival_date").parquet(folder)
+    dealt.write.option("maxRecordsPerFile", 0).partitionBy("arrival_date").parquet(folder)
     return read_files(messages.sparkSession, folder, dated.schema)
 
 

@@ -11,7 +11,7 @@ from shoptrail.jobs import job
 from shoptrail.operators.partitions import partition_profile, resize
 from shoptrail.operators.ranking import numbered
 from shoptrail.sources.actions import LIST_COLUMNS, SESSION_KEY, given_id, read_actions, session_actions
-from shoptrail.sources.files import read_files, write_divided, write_files
+from shoptrail.sources.files import read_files, replace_parts, write_divided, write_files
 from shoptrail.workspace import new_folder
 
 
@@ -39,12 +39,15 @@ def rejected_actions(actions: DataFrame) -> DataFrame:
 
 @job
 def action_log_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Store the log as a typed table by day in ``<output>/actions``, and unusable rows in ``<output>/rejected``."""
+    """Turn the raw log into a typed table stored by day, and set unusable rows aside with a reason.
+
+    They go to ``<output>/actions`` and ``<output>/rejected``, which a rerun replaces.
+    """
     actions = read_actions(spark, data_dir)
     folder = output or new_folder(spark, "typed-log")
     typed = typed_actions(actions)
-    write_divided(typed, f"{folder}/actions", "action_day")
-    write_files(rejected_actions(actions), f"{folder}/rejected")
+    write_divided(typed, f"{folder}/actions", "action_day", mode="overwrite")
+    write_files(rejected_actions(actions), f"{folder}/rejected", mode="overwrite")
     return read_files(spark, f"{folder}/actions", typed.schema).select(typed.columns)
 
 
@@ -54,7 +57,7 @@ def reload_previous_day(actions: DataFrame, folder: str, run_date: date | None =
     The files of other days aren't touched. Returns the replaced day.
     """
     day = day_before(run_date).isoformat()
-    write_divided(actions.where(F.col("action_date") == day).distinct(), folder, "action_date", keep_other_parts=True)
+    replace_parts(actions.where(F.col("action_date") == day).distinct(), folder, "action_date")
     return day
 
 
@@ -62,10 +65,13 @@ def reload_previous_day(actions: DataFrame, folder: str, run_date: date | None =
 def action_day_reload(
     spark: SparkSession, data_dir: str, *, run_date: date = date(2019, 11, 12), output: str | None = None
 ) -> DataFrame:
-    """Store the raw log by day, free the day before ``run_date`` of repeated rows, and count each stored day."""
+    """The nightly repair: free the day before ``run_date`` of repeated rows, and count each stored day.
+
+    If ``output`` doesn't exist yet, the whole log is first stored there by day.
+    """
     actions = read_actions(spark, data_dir)
     folder = output or new_folder(spark, "daily-log")
-    write_divided(actions, folder, "action_date")
+    write_divided(actions, folder, "action_date", mode="ignore")
     day = reload_previous_day(actions, folder, run_date)
     # A folder's name can't tell an empty value from a null, and this column has no nulls.
     stored = read_files(spark, folder, actions.schema).fillna({"action_date": ""})
@@ -82,7 +88,8 @@ def actions_sharded_by_user(
     """Store the log in one folder per shard of users, and report each shard's size and busiest user."""
     sharded = read_actions(spark, data_dir).withColumn("shard", F.pmod("user_id", F.lit(shards)).cast("int"))
     folder = output or new_folder(spark, "sharded-log")
-    write_divided(sharded, folder, "shard")
+    # Shards are few, so each task writes its own part of each. A shuffle would only pile up the busy users.
+    sharded.write.partitionBy("shard").parquet(folder)
     users = read_files(spark, folder, sharded.schema).groupBy("shard", "user_id").count()
     return users.groupBy("shard").agg(
         F.sum("count").alias("row_count"),

@@ -4,7 +4,8 @@ FROM profile_records
 LEFT JOIN (
     SELECT msg_id, split_part(piece, '=', 1) AS name, if(name = 'city', 'city=hidden', arg_max(piece, place)) AS field
     FROM (
-        SELECT msg_id, unnest(string_split(raw_line, '|')) AS piece, generate_subscripts(string_split(raw_line, '|'), 1) AS place
+        SELECT msg_id, unnest(string_split(raw_line, '|')) AS piece,
+               generate_subscripts(string_split(raw_line, '|'), 1) AS place
         FROM profile_records
     )
     WHERE contains(piece, '=')

@@ -50,7 +50,9 @@ def packed_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def packed_record_update(spark: SparkSession, data_dir: str, *, field: str = "city", value: str = "hidden") -> DataFrame:
+def packed_record_update(
+    spark: SparkSession, data_dir: str, *, field: str = "city", value: str = "hidden"
+) -> DataFrame:
     """The records with one field overwritten, by default masking the city."""
     return _read_records(spark, data_dir).select("msg_id", set_field(F.col("raw_line"), field, value).alias("packed"))
 

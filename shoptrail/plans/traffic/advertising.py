@@ -7,7 +7,13 @@ from shoptrail.functions.times import HOUR, date_of, period_of, period_start, wh
 from shoptrail.jobs import job
 from shoptrail.operators.sets import common_rows
 from shoptrail.sources.actions import behaviours, read_actions, timed_actions
-from shoptrail.sources.ad_clicks import DAILY_CLICK_LIMIT, click_second, has_plausible_time, read_ad_clicks, valid_clicks
+from shoptrail.sources.ad_clicks import (
+    DAILY_CLICK_LIMIT,
+    click_second,
+    has_plausible_time,
+    read_ad_clicks,
+    valid_clicks,
+)
 
 
 def _as_feed(clicks: DataFrame, channel: str, target: str) -> DataFrame:

@@ -20,7 +20,8 @@ def page_moves(views: DataFrame) -> DataFrame:
     steps = consecutive_steps(views, SESSION_KEY, "page_id")
     # All copies of a step but the last move on to the same page, in no time.
     moves = steps.selectExpr(
-        "item AS from_page", "stack(2, next_item, 1L, seconds_to_next, item, copies - 1, 0L) AS (to_page, moves, seconds)"
+        "item AS from_page",
+        "stack(2, next_item, 1L, seconds_to_next, item, copies - 1, 0L) AS (to_page, moves, seconds)",
     )
     return (
         moves.where("moves > 0")

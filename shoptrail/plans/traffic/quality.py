@@ -1,13 +1,13 @@
 """The faults of the visit log, day by day."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import is_empty
 from shoptrail.functions.times import is_valid_time
 from shoptrail.jobs import job
+from shoptrail.operators.combining import summed
+from shoptrail.operators.sets import union_all
 from shoptrail.sources.actions import NO_ID, read_actions
 from shoptrail.sources.tables import read_table
 
@@ -43,8 +43,8 @@ def log_faults(actions: DataFrame, users: DataFrame, products: DataFrame, cities
         _unknown_ids(clicks, "click_product_id", products.select("product_id"), "unknown_product"),
         _unknown_ids(actions, "city_id", cities.select("city_id"), "unknown_city"),
     ]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-    return stacked.groupBy("action_date").agg(*(F.sum(name).alias(name) for name in stacked.columns[1:])).fillna(0)
+    stacked = union_all(parts)
+    return summed(*stacked.columns[1:])(stacked).fillna(0)
 
 
 @job

@@ -7,7 +7,8 @@ FROM (
            list_min([t FOR t IN orders IF t >= clicked_at]) AS ordered_at,
            list_min([t FOR t IN payments IF t >= ordered_at]) AS paid_at
     FROM (
-        SELECT min(ts)::DATE AS start_date, min(ts) FILTER (is_search) AS searched_at, list(ts) FILTER (is_click) AS clicks,
+        SELECT min(ts)::DATE AS start_date, min(ts) FILTER (is_search) AS searched_at,
+               list(ts) FILTER (is_click) AS clicks,
                list(ts) FILTER (is_order) AS orders, list(ts) FILTER (is_pay) AS payments
         FROM session_actions
         GROUP BY session_id, user_id

@@ -27,7 +27,8 @@ def account_groups(actions: DataFrame) -> DataFrame:
 
     users = logins.select("user_id").distinct().join(followers, "user_id", "left")
     grouped = users.withColumn("group_id", F.coalesce("group_id", "user_id"))
-    return lookup(grouped, sizes, "group_id", "left").fillna({"group_size": 1}).select("user_id", "group_id", "group_size")
+    sized = lookup(grouped, sizes, "group_id", "left").fillna({"group_size": 1})
+    return sized.select("user_id", "group_id", "group_size")
 
 
 @job

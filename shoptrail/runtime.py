@@ -19,7 +19,9 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` of this machine."""
     builder = SparkSession.builder.appName("shoptrail").config(map=_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        # Small splits let the modest files of a local run keep all cores busy.
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.sql.files.openCostInBytes": "512k"}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

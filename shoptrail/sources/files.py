@@ -1,6 +1,7 @@
 """Folders of files on any file system that Spark can reach."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 # CSV settings under which nulls, empty texts, outer spaces, quotes and line breaks all survive.
 _LOSSLESS_CSV = {
@@ -14,12 +15,12 @@ _LOSSLESS_CSV = {
 _FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "text": {}, "csv": _LOSSLESS_CSV}
 
 
-def write_files(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Store the rows in a folder, in place of an earlier run's."""
-    rows.write.mode("overwrite").format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(folder)
+def write_files(rows: DataFrame, folder: str, file_format: str = "parquet", mode: str = "error") -> None:
+    """Store the rows in a folder, which by default must not exist yet. ``mode`` is a Spark save mode."""
+    rows.write.mode(mode).format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(folder)
 
 
-def read_files(spark: SparkSession, path: str, schema, file_format: str = "parquet") -> DataFrame:
+def read_files(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     return spark.read.schema(schema).format(file_format).options(**_FORMAT_OPTIONS[file_format]).load(path)
 
 
@@ -28,11 +29,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, "raw_line string", "text")
 
 
-def write_divided(rows: DataFrame, folder: str, column: str, keep_other_parts: bool = False) -> None:
-    """Store the rows as Parquet in one subfolder for each value of ``column``.
+def _dividing_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Rebalancing gathers each value's rows into few files, yet splits a large value over many tasks."""
+    return rows.hint("rebalance", column).write.partitionBy(column)
 
-    Rebalancing gathers each value's rows into few files, yet splits a large value over many tasks. With
-    ``keep_other_parts`` only the subfolders of the values that occur are replaced.
-    """
-    writer = rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_other_parts else "static").parquet(folder)
+
+def write_divided(rows: DataFrame, folder: str, column: str, mode: str = "error") -> None:
+    """Store the rows as Parquet in one subfolder for each value of ``column``."""
+    _dividing_writer(rows, column).mode(mode).option("partitionOverwriteMode", "static").parquet(folder)
+
+
+def replace_parts(rows: DataFrame, folder: str, column: str) -> None:
+    """In a divided folder, replace the subfolders of the values that occur in the rows, and no others."""
+    _dividing_writer(rows, column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)

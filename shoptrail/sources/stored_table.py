@@ -8,51 +8,50 @@ reads and rewrites only those that it touches.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.sources.filesystem import FileSystem
+from shoptrail.filesystem import FileSystem
+from shoptrail.functions.times import WEEK, period_of
 
 # A slice that has been appended to this often is rewritten as one folder.
 MAX_FOLDERS_PER_SLICE = 32
 
-Combine = Callable[[DataFrame], DataFrame]
+# The names of some slices, or None for all of them.
+Slices = Collection[str] | None
 
 
-@dataclass
-class _Version:
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
+class Slicing(NamedTuple):
+    """How a table is cut: its folders are named ``<name>=<value>``, with dates or integers as values."""
 
+    name: str
+    value: Column
 
-def _per_key(aggregate: Callable[[str], Column], values: tuple[str, ...]) -> Combine:
-    def combine(rows: DataFrame) -> DataFrame:
-        key = [column for column in rows.columns if column not in values]
-        return rows.groupBy(*key).agg(*(aggregate(value).alias(value) for value in values))
 
-    return combine
+def by_column(name: str) -> Slicing:
+    return Slicing(name, F.col(name))
 
 
-def summed(*counts: str) -> Combine:
-    """Combine partial counts by adding them up. All the other columns are the key."""
-    return _per_key(F.sum, counts)
+def by_week(second: Column) -> Slicing:
+    return Slicing("week", period_of(second, WEEK))
 
 
-def highest(*totals: str) -> Combine:
-    """Combine running totals by keeping the highest, which is the latest. All the other columns are the key."""
-    return _per_key(F.max, totals)
+class _Version(NamedTuple):
+    batch_id: int
+    folders: dict[str, list[str]]
+    notes: dict
 
 
 class StoredTable:
     """A table under ``folder``, with one writer whose batch numbers rise.
 
     ``combine`` reduces rows with the same key to one; it must give the same answer when applied in steps.
-    ``slice_by`` numbers a row's slice and should have few values, such as days. ``before`` reads the table
-    as a batch found it, which is what a replayed batch needs.
+    ``before`` reads the table as a batch found it, which is what a replayed batch needs. ``notes`` are
+    small facts, such as a position in the input, that are committed together with a batch's rows.
     """
 
     def __init__(
@@ -60,102 +59,98 @@ class StoredTable:
         spark: SparkSession,
         folder: str,
         schema: str,
-        combine: Combine = lambda rows: rows,
-        slice_by: Column | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        slicing: Slicing | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
-        self._slice_by = slice_by
+        self._slicing = slicing
         self._files = FileSystem(spark, folder)
         self._own_batches: dict[int, str] = {}
 
-    def read(self, slices: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+    def read(self, slices: Slices = None, before: int | None = None) -> DataFrame:
         """The rows as they are stored."""
         folders = self._version(before).folders
-        wanted = folders if slices is None else map(str, set(slices))
-        paths = [f"{self._folder}/{folder}" for name in wanted for folder in folders.get(name, ())]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        wanted = [name for name in folders if slices is None or name in slices]
+        paths = [f"{self._folder}/{folder}" for name in wanted for folder in folders[name]]
+        reader = self._spark.read.schema(self._schema)
+        if not paths:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self._folder).parquet(*paths).select(self._schema.names)
 
     def read_combined(self) -> DataFrame:
         """One row per key of a table that is appended to."""
         return self._combine(self.read()).select(self._schema.names)
 
     def notes(self, before: int | None = None) -> dict:
-        """The small facts that were committed together with the rows."""
         return self._version(before).notes
 
     def next_batch_id(self) -> int:
-        return max(self._batch_ids(), default=-1) + 1
+        return self._version().batch_id + 1
 
-    def slices_of(self, rows: DataFrame) -> list[int] | None:
-        """The slices that the rows fall into; ``None``, meaning all, if the table isn't sliced."""
-        if self._slice_by is None:
-            return None
-        return [number for (number,) in rows.select(self._slice_by).distinct().collect()]
+    def slices_aggregate(self) -> Column:
+        """The aggregate that lists the slices that some rows fall into."""
+        return F.collect_set(self._slicing.value).cast("array<string>")
 
-    def append(self, batch_id: int, rows: DataFrame, notes: dict | None = None) -> None:
+    def slices_of(self, rows: DataFrame) -> Slices:
+        """The slices that the rows fall into."""
+        return None if self._slicing is None else rows.agg(self.slices_aggregate()).first()[0]
+
+    def append(self, batch_id: int, rows: DataFrame, **notes) -> None:
         """Add rows, at a cost that follows their number rather than the table's size."""
-        folders = self._version(batch_id).folders
-        crowded = [int(name) for name in folders if len(folders[name]) >= MAX_FOLDERS_PER_SLICE]
-        if crowded:
-            self.upsert(batch_id, rows, crowded, notes)
+        folders = self._version(before=batch_id).folders
+        if crowded := [name for name in folders if len(folders[name]) >= MAX_FOLDERS_PER_SLICE]:
+            self.upsert(batch_id, rows, crowded, **notes)
         else:
-            self.replace(batch_id, rows, [], notes)
+            self.replace(batch_id, rows, (), **notes)
 
-    def upsert(
-        self, batch_id: int, changes: DataFrame, slices: list[int] | None = None, notes: dict | None = None
-    ) -> None:
+    def upsert(self, batch_id: int, changes: DataFrame, slices: Slices = None, **notes) -> None:
         """Combine the changes with the stored rows of ``slices``, by default those that they fall into."""
         if slices is None:
             slices = self.slices_of(changes)
         both = self.read(slices, before=batch_id).unionByName(changes.select(self._schema.names))
-        self.replace(batch_id, self._combine(both), slices, notes)
+        self.replace(batch_id, self._combine(both), slices, **notes)
 
-    def replace(
-        self, batch_id: int, rows: DataFrame, slices: list[int] | None = None, notes: dict | None = None
-    ) -> None:
-        """Take ``slices``, by default all, out of the table and add the rows."""
-        if batch_id < self.next_batch_id():
+    def replace(self, batch_id: int, rows: DataFrame, slices: Slices = None, **notes) -> None:
+        """Take ``slices`` out of the table and add the rows."""
+        previous = self._version()
+        if batch_id <= previous.batch_id:
             # The batch is stored already, but a stream saves its own state only if the rows are computed.
             rows.write.format("noop").mode("append").save()
             return
-        previous = self._version()
-        kept = {} if slices is None else {name: held for name, held in previous.folders.items() if int(name) not in slices}
-        data = f"batch-{batch_id}-{uuid.uuid4().hex}"
-        added = {name: [*kept.get(name, ()), folder] for name, folder in self._write(rows, data).items()}
-        current = _Version(kept | added, previous.notes | (notes or {}))
-        self._files.publish_text(self._record_path(batch_id), json.dumps(asdict(current)))
+        batch_folder = f"batch={batch_id}_{uuid.uuid4().hex}"
+        kept = {name: held for name, held in previous.folders.items() if slices is not None and name not in slices}
+        added = {name: [*kept.get(name, ()), folder] for name, folder in self._write(rows, batch_folder).items()}
+        current = _Version(batch_id, kept | added, previous.notes | notes)
+        self._files.publish_text(self._record_path(batch_id), json.dumps(current._asdict()))
         self._retire(previous, current)
-        self._own_batches[batch_id] = data
+        self._own_batches[batch_id] = batch_folder
 
-    def _write(self, rows: DataFrame, data: str) -> dict[str, str]:
-        """Write the rows into the new folder ``data`` and tell which subfolder holds which slice."""
-        rows, target = rows.to(self._schema), f"{self._folder}/{data}"
-        if self._slice_by is None:
+    def _write(self, rows: DataFrame, batch_folder: str) -> dict[str, str]:
+        """Write the rows into a new folder and tell where each slice went."""
+        rows, target = rows.to(self._schema), f"{self._folder}/{batch_folder}"
+        if self._slicing is None:
             rows.write.parquet(target)
-            return {"0": data}
-        rows.withColumn("slice", self._slice_by).write.partitionBy("slice").parquet(target)
-        return {name.removeprefix("slice="): f"{data}/{name}" for name in self._files.names(target, "slice=*")}
+            return {"all": batch_folder}
+        rows.withColumn(*self._slicing).write.partitionBy(self._slicing.name).parquet(target)
+        return {name.partition("=")[2]: f"{batch_folder}/{name}" for name in self._files.names(target, "*=*")}
 
     def _retire(self, *live: _Version) -> None:
         """Remove what this very object wrote earlier, once the two latest versions do without it."""
         in_use = {folder.split("/")[0] for version in live for held in version.folders.values() for folder in held}
-        for batch_id, data in list(self._own_batches.items())[:-1]:
-            if data not in in_use:
+        for batch_id, batch_folder in list(self._own_batches.items())[:-1]:
+            if batch_folder not in in_use:
                 self._files.remove(self._record_path(batch_id))
                 self._files.remove(f"{self._folder}/{self._own_batches.pop(batch_id)}")
 
     def _record_path(self, batch_id: int) -> str:
-        return f"{self._folder}/versions/{batch_id}.json"
-
-    def _batch_ids(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._files.names(f"{self._folder}/versions", "*.json")]
+        return f"{self._folder}/_versions/{batch_id}.json"
 
     def _version(self, before: int | None = None) -> _Version:
-        earlier = [batch_id for batch_id in self._batch_ids() if before is None or batch_id < before]
-        if not earlier:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(self._record_path(max(earlier)))))
+        stored = (int(name.removesuffix(".json")) for name in self._files.names(f"{self._folder}/_versions", "*.json"))
+        latest = max((batch_id for batch_id in stored if before is None or batch_id < before), default=None)
+        if latest is None:
+            return _Version(-1, {}, {})
+        return _Version(**json.loads(self._files.read_text(self._record_path(latest))))

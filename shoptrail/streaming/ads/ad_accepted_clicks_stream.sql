@@ -6,6 +6,8 @@ FROM (
         SELECT *, row_number() OVER (PARTITION BY user_id, adid, click_date ORDER BY arrived_at, msg_id) AS tally
         FROM (SELECT DISTINCT * FROM valid_clicks)
     )
-    WINDOW earlier_clicks AS (PARTITION BY user_id ORDER BY arrived_at, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier_clicks AS (
+        PARTITION BY user_id ORDER BY arrived_at, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
 GROUP BY click_date, adid

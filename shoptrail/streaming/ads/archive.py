@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs import job
 from shoptrail.sources.ad_clicks import rejected_clicks, valid_clicks
+from shoptrail.sources.stored_table import by_column
 from shoptrail.sources.tables import SCHEMAS
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay
@@ -25,7 +26,7 @@ class ClickArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.clicks = self.table("clicks", _ARCHIVE, slice_by=F.unix_date("click_date"))
+        self.clicks = self.table("clicks", _ARCHIVE, slicing=by_column("click_date"))
         self.rejected = self.table("rejected", f"{SCHEMAS['ad_click_log']}, reason string")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +34,7 @@ class ClickArchive(StreamJob):
         clicks = valid_clicks(batch).selectExpr(
             "msg_id", "click_date", "timestamp_millis(click_ms) AS click_time", "province", "city", "user_id", "adid"
         )
-        days, *ids = clicks.agg(F.collect_set(F.unix_date("click_date")), F.min("msg_id"), F.max("msg_id")).first()
+        days, *ids = clicks.agg(self.clicks.slices_aggregate(), F.min("msg_id"), F.max("msg_id")).first()
         if days:
             known = self.clicks.read(days, before=batch_id).where(F.col("msg_id").between(*ids))
             self.clicks.append(batch_id, clicks.distinct().join(known, "msg_id", "left_anti"))
@@ -45,4 +46,4 @@ class ClickArchive(StreamJob):
 @job
 def ad_click_archive_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Every valid ad click stored exactly once, with invalid messages in quarantine."""
-    return replay(ClickArchive(spark), recorded_ad_clicks(spark, data_dir), batches=batches)
+    return replay(ClickArchive(spark), recorded_ad_clicks(data_dir, "msg_id", "province", "city"), batches=batches)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, WEEK, period_of
+from shoptrail.functions.times import HOUR, WEEK
 from shoptrail.jobs import job
+from shoptrail.operators.combining import combined
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import with_next_event
 from shoptrail.sources.actions import behaviours, timed_actions
 from shoptrail.sources.ad_clicks import valid_clicks
+from shoptrail.sources.stored_table import by_week
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_actions, recorded_ad_clicks, replay
 
@@ -28,17 +30,16 @@ class PaymentAttribution(StreamJob):
     inputs = ("ad_click_log", "user_visit_action")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, within: int = HOUR):
+        if not 0 < within <= WEEK:
+            raise ValueError("Payments can be attributed for up to a week.")
         super().__init__(spark, folder)
         self.within = within
-        self.events = self.table("events", _EVENTS, slice_by=period_of(F.col("second"), max(WEEK, within)))
-        self.conversions = self.table("conversions", _CONVERSIONS, combine=self._earliest)
-
-    @staticmethod
-    def _earliest(conversions: DataFrame) -> DataFrame:
-        return conversions.groupBy("msg_id", "adid", "user_id").agg(F.min("first_pay_time").alias("first_pay_time"))
+        self.events = self.table("events", _EVENTS, slicing=by_week(F.col("second")))
+        self.conversions = self.table("conversions", _CONVERSIONS, combine=combined(first_pay_time=F.min))
 
     def transform(self, messages: DataFrame, actions: DataFrame) -> DataFrame:
-        clicks = valid_clicks(messages).selectExpr("user_id", "ceil(click_ms / 1000) AS second", "msg_id", "adid", "click_ms")
+        clicks = valid_clicks(messages).select("user_id", "msg_id", "adid", "click_ms")
+        clicks = clicks.withColumn("second", F.ceil(F.col("click_ms") / 1000))
         payments = timed_actions(actions.where(behaviours()["pay"])).select("user_id", "second")
         return clicks.unionByName(payments, allowMissingColumns=True)
 
@@ -60,5 +61,5 @@ class PaymentAttribution(StreamJob):
 @job
 def ad_payment_attribution_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The ad clicks that their user follows with a payment within an hour, and that payment's time."""
-    actions = recorded_actions(spark, data_dir, "user_id", "action_time", "pay_product_ids")
-    return replay(PaymentAttribution(spark), recorded_ad_clicks(spark, data_dir), actions, batches=batches)
+    clicks, actions = recorded_ad_clicks(data_dir, "msg_id"), recorded_actions(data_dir, "pay_product_ids")
+    return replay(PaymentAttribution(spark), clicks, actions, batches=batches)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.sketches import distinct_sketch
 from shoptrail.jobs import job
+from shoptrail.operators.combining import combined, summed
 from shoptrail.operators.ranking import top_rows_per_group
 from shoptrail.sources.ad_clicks import place_name, valid_clicks
-from shoptrail.sources.stored_table import highest, summed
+from shoptrail.sources.stored_table import by_column
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay
 
@@ -23,7 +24,7 @@ class CityCounts(StreamJob):
             "totals",
             "click_date date, province string, city string, adid bigint, click_count bigint",
             combine=summed("click_count"),
-            slice_by=F.unix_date("click_date"),
+            slicing=by_column("click_date"),
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ class ProvinceTopAds(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         listed = self.lists.read(before=batch_id).drop("place")
-        contenders = highest("click_count")(listed.unionByName(batch))
+        contenders = combined(click_count=F.max)(listed.unionByName(batch))
         order = [F.desc("click_count"), "adid"]
         self.lists.replace(batch_id, top_rows_per_group(contenders, ["click_date", "province"], order, self.count))
 
@@ -75,13 +76,8 @@ class AdReach(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.reach = self.table("reach", "adid bigint, click_count bigint, reach bigint", combine=self._latest)
-
-    @staticmethod
-    def _latest(emitted: DataFrame) -> DataFrame:
-        return emitted.groupBy("adid").agg(
-            F.max("click_count").alias("click_count"), F.max_by("reach", "click_count").alias("reach")
-        )
+        latest = combined(click_count=F.max, reach=lambda reach: F.max_by(reach, "click_count"))
+        self.reach = self.table("reach", "adid bigint, click_count bigint, reach bigint", combine=latest)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         reach = F.hll_sketch_estimate(distinct_sketch(F.col("user_id")))
@@ -97,16 +93,16 @@ class AdReach(StreamJob):
 @job
 def ad_city_counts_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Running ad-click totals per day, province, city and ad."""
-    return replay(CityCounts(spark), recorded_ad_clicks(spark, data_dir), batches=batches)
+    return replay(CityCounts(spark), recorded_ad_clicks(data_dir, "province", "city"), batches=batches)
 
 
 @job
 def ad_province_top_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Each province's three most clicked ads of each day, kept up to date."""
-    return replay(ProvinceTopAds(spark), recorded_ad_clicks(spark, data_dir), batches=batches)
+    return replay(ProvinceTopAds(spark), recorded_ad_clicks(data_dir, "province"), batches=batches)
 
 
 @job
 def ad_reach_approx_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """A live estimate of how many different users have clicked each ad."""
-    return replay(AdReach(spark), recorded_ad_clicks(spark, data_dir), batches=batches)
+    return replay(AdReach(spark), recorded_ad_clicks(data_dir), batches=batches)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import exact_seconds
 from shoptrail.jobs import job
+from shoptrail.operators.combining import summed
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows_per_group
 from shoptrail.sources.ad_clicks import DAILY_CLICK_LIMIT, valid_clicks
-from shoptrail.sources.stored_table import StoredTable, summed
+from shoptrail.sources.stored_table import StoredTable, by_column
 from shoptrail.streaming.job import StreamJob
-from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay
+from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay, replay_in_order
 from shoptrail.workspace import cached
 
 _TALLY_KEY = ["click_date", "user_id", "adid"]
@@ -20,7 +21,7 @@ _POSITION = "struct<arrival_us: bigint, msg_id: bigint>"
 def _tally_table(owner: StreamJob) -> StoredTable:
     """Clicks per day, user and ad."""
     schema = "click_date date, user_id bigint, adid bigint, count bigint"
-    return owner.table("tallies", schema, combine=summed("count"), slice_by=F.unix_date("click_date"))
+    return owner.table("tallies", schema, combine=summed("count"), slicing=by_column("click_date"))
 
 
 class Blacklist(StreamJob):
@@ -77,12 +78,12 @@ class AcceptedClicks(StreamJob):
         if reached := self.totals.notes(before=batch_id).get("position"):
             batch = batch.where(F.col("position") > F.struct(*map(F.lit, reached)).cast(_POSITION))
         with cached(batch.distinct()) as clicks:
-            last, days = clicks.agg(F.max("position"), F.collect_set(F.unix_date("click_date"))).first()
+            last, days = clicks.agg(F.max("position"), self.tallies.slices_aggregate()).first()
             if last is None:
                 return
             self.users.append(batch_id, self._new_offenders(clicks, days, batch_id))
             self.tallies.upsert(batch_id, clicks.withColumn("count", F.lit(1)), days)
-            self.totals.upsert(batch_id, self._verdicts(clicks), notes={"position": list(last)})
+            self.totals.upsert(batch_id, self._verdicts(clicks), position=list(last))
 
     def _new_offenders(self, clicks: DataFrame, days: list[int], batch_id: int) -> DataFrame:
         """The users whom this batch takes over the limit. Only a tally's first clicks can be the one."""
@@ -107,10 +108,10 @@ class AcceptedClicks(StreamJob):
 @job
 def ad_blacklist_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The users who click one ad more than twenty times on one day, listed while the stream runs."""
-    return replay(Blacklist(spark), recorded_ad_clicks(spark, data_dir), batches=batches)
+    return replay(Blacklist(spark), recorded_ad_clicks(data_dir), batches=batches)
 
 
 @job
 def ad_accepted_clicks_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Accepted and blocked clicks per day and ad, under a blacklist that grows with the stream."""
-    return replay(AcceptedClicks(spark), recorded_ad_clicks(spark, data_dir), batches=batches)
+    return replay_in_order(AcceptedClicks(spark), recorded_ad_clicks(data_dir, "msg_id"), batches=batches)

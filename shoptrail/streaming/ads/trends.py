@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY, HOUR, MINUTE, exact_seconds, minute_key, period_of, period_start, whole_seconds
+from shoptrail.functions.times import HOUR, MINUTE, exact_seconds, minute_key, period_of, period_start, whole_seconds
 from shoptrail.jobs import job
+from shoptrail.operators.combining import summed
 from shoptrail.sources.ad_clicks import valid_clicks
-from shoptrail.sources.stored_table import summed
+from shoptrail.sources.stored_table import by_week
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay
 
@@ -39,7 +40,7 @@ class LastHourTrend(StreamJob):
         (now,) = batch.agg(F.greatest(latest_minute, F.lit(earlier))).first()
         both = self.trend.read(before=batch_id).unionByName(_minute_counts(valid_clicks(batch)))
         recent = both.where(F.col("minute") > F.lit(now) - WINDOW_MINUTES)
-        self.trend.replace(batch_id, summed("click_count")(recent), notes={"now": now})
+        self.trend.replace(batch_id, summed("click_count")(recent), now=now)
 
     def result(self) -> DataFrame:
         shown = self.trend.read().where(F.col("minute") <= F.lit(self.trend.notes().get("now")))
@@ -59,8 +60,8 @@ class SlidingHourCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, *, max_delay: int = 10 * MINUTE):
         super().__init__(spark, folder)
         self.max_delay = max_delay
-        day = period_of(F.col("minute"), DAY // MINUTE)
-        self.minutes = self.table("minutes", _MINUTE_COUNTS, combine=summed("click_count"), slice_by=day)
+        weeks = by_week(F.col("minute") * MINUTE)
+        self.minutes = self.table("minutes", _MINUTE_COUNTS, combine=summed("click_count"), slicing=weeks)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         delay_ms = exact_seconds(F.col("arrived_at")) * 1000 - F.col("click_ms")
@@ -77,7 +78,10 @@ class SlidingHourCounts(StreamJob):
         )
         in_time = Window.partitionBy("adid").orderBy("edge")
         levels = changes.select(
-            "adid", "edge", F.lead("edge").over(in_time).alias("next_edge"), F.sum("change").over(in_time).alias("click_count")
+            "adid",
+            "edge",
+            F.lead("edge").over(in_time).alias("next_edge"),
+            F.sum("change").over(in_time).alias("click_count"),
         )
         windows = levels.where("click_count > 0 AND next_edge > edge").withColumn(
             "end", F.explode(F.expr("sequence(edge, next_edge - 1)"))
@@ -88,10 +92,10 @@ class SlidingHourCounts(StreamJob):
 @job
 def ad_last_hour_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The per-minute click trend of every ad over the most recent hour."""
-    return replay(LastHourTrend(spark), recorded_ad_clicks(spark, data_dir), batches=batches)
+    return replay(LastHourTrend(spark), recorded_ad_clicks(data_dir), batches=batches)
 
 
 @job
 def ad_sliding_hour_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Every ad's clicks over an hour that advances each minute, without clicks that arrive ten minutes late."""
-    return replay(SlidingHourCounts(spark), recorded_ad_clicks(spark, data_dir), batches=batches)
+    return replay(SlidingHourCounts(spark), recorded_ad_clicks(data_dir), batches=batches)

@@ -9,9 +9,12 @@ from pyspark.sql.types import StructType
 from shoptrail.functions.times import without_zone
 
 
-def folder_feed(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
+def folder_feed(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that appear in a folder or below it."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
@@ -32,11 +35,11 @@ def kafka_lines(spark: SparkSession, servers: str, topic: str, **options) -> Dat
     return message_lines(reader.options(subscribe=topic, **options).load())
 
 
-def open_feed(spark: SparkSession, address: str, schema: StructType | str) -> DataFrame:
+def open_feed(spark: SparkSession, address: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines at ``socket://host:port`` or ``kafka://servers/topic``, or else a folder of ``schema`` rows."""
     parts = urlsplit(address)
     if parts.scheme == "socket":
         return socket_lines(spark, parts.hostname, parts.port)
     if parts.scheme == "kafka":
         return kafka_lines(spark, parts.netloc, parts.path.lstrip("/"))
-    return folder_feed(spark, address, schema)
+    return folder_feed(spark, address, schema, files_per_batch)

@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.filesystem import FileSystem
 from shoptrail.runtime import default_settings, on_one_machine
-from shoptrail.sources.filesystem import FileSystem
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.workspace import new_folder
 

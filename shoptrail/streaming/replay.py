@@ -1,15 +1,14 @@
 """Running a streaming job over recorded tables: for backfills, and to rebuild a job's tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.filesystem import FileSystem
 from shoptrail.functions.times import exact_seconds
-from shoptrail.sources.actions import read_actions
-from shoptrail.sources.ad_clicks import read_ad_clicks
-from shoptrail.sources.filesystem import FileSystem
-from shoptrail.sources.tables import read_topic
+from shoptrail.sources.tables import SCHEMAS, read_table, table_path
 from shoptrail.streaming.feeds import folder_feed
 from shoptrail.streaming.job import StreamJob
 
@@ -18,50 +17,64 @@ DEFAULT_BATCHES = 3
 
 @dataclass(frozen=True)
 class Recording:
-    """The rows of a stream, and a number that orders them by arrival."""
+    """A stream as a table holds it: ``narrow`` picks its rows and columns, ``arrival`` is their order."""
 
-    rows: DataFrame
+    data_dir: str
+    table: str
+    narrow: Callable[[DataFrame], DataFrame]
     arrival: Column
 
-    def write_in_batches(self, folder: str, batches: int) -> None:
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return self.narrow(read_table(spark, self.data_dir, self.table))
+
+    def stream_in_place(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
+        path = table_path(self.data_dir, self.table)
+        return self.narrow(folder_feed(spark, path, SCHEMAS[self.table], files_per_batch))
+
+    def copy_in_batches(self, spark: SparkSession, folder: str, batches: int) -> None:
         """Write the rows into subfolders ``batch=0``, ``batch=1``, ... of like size, in order of arrival."""
+        rows = self.rows(spark).withColumn("arrival", self.arrival.cast("double"))
         shares = [index / batches for index in range(1, batches + 1)]
-        (ends,) = self.rows.agg(F.percentile_approx(self.arrival, shares, 100 * batches)).first()
-        batch = sum((F.when(self.arrival > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
-        self.rows.withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
+        (ends,) = rows.agg(F.percentile_approx("arrival", shares, 100 * batches)).first()
+        batch = sum(((F.col("arrival") > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+        rows.withColumn("batch", F.coalesce(batch, F.lit(0))).drop("arrival").write.partitionBy("batch").parquet(folder)
 
 
-def _by_broker_time(messages: DataFrame) -> Recording:
-    return Recording(messages, exact_seconds(F.col("arrived_at")).cast("double"))
+def recorded_topic(data_dir: str, topic: str) -> Recording:
+    """The lines of one broker topic."""
 
+    def narrow(lines: DataFrame) -> DataFrame:
+        return lines.where(lines.topic == topic).drop("topic", "msg_key")
 
-def recorded_topic(spark: SparkSession, data_dir: str, topic: str) -> Recording:
-    return _by_broker_time(read_topic(spark, data_dir, topic).select("msg_id", "arrived_at", "raw_line"))
+    return Recording(data_dir, "stream_lines", narrow, exact_seconds(F.col("arrived_at")))
 
 
-def recorded_ad_clicks(spark: SparkSession, data_dir: str) -> Recording:
-    return _by_broker_time(read_ad_clicks(spark, data_dir))
+def recorded_ad_clicks(data_dir: str, *columns: str) -> Recording:
+    """Who clicked which ad when, and some further columns of the ad-click log."""
+    kept = ("arrived_at", "click_ms", "user_id", "adid", *columns)
+    return Recording(data_dir, "ad_click_log", lambda log: log.select(*kept), exact_seconds(F.col("arrived_at")))
 
 
-def recorded_actions(spark: SparkSession, data_dir: str, *columns: str) -> Recording:
-    """Some columns of the visit log, arriving by the day in which they were filed."""
-    actions = read_actions(spark, data_dir).select("action_date", *columns)
-    return Recording(actions, F.unix_date(F.col("action_date").try_cast("date")))
+def recorded_actions(data_dir: str, *columns: str) -> Recording:
+    """Who acted when, and some further columns of the visit log, which arrives by the day of filing."""
+    kept = ("action_date", "user_id", "action_time", *columns)
+    filed = F.unix_date(F.col("action_date").try_cast("date"))
+    return Recording(data_dir, "user_visit_action", lambda log: log.select(*kept), filed)
 
 
-def replay(job: StreamJob, *recordings: Recording, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def replay_in_order(job: StreamJob, *recordings: Recording, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Feed the recordings to a new job in order of arrival, and return its final result.
 
-    Each batch of files is moved into a folder that the job watches. The job is stopped after every batch
-    and resumes from its saved progress for the next, just as it would on a schedule.
+    They are copied into batches of files, which are moved one by one into a folder that the job watches.
+    The job is stopped after every batch and resumes from its saved progress, as it would on a schedule.
     """
-    files = FileSystem(job.spark, job.folder)
+    spark, files = job.spark, FileSystem(job.spark, job.folder)
     feeds = [f"{job.folder}/feed-{index}" for index in range(len(recordings))]
     streams = []
     for feed, recording in zip(feeds, recordings):
-        recording.write_in_batches(f"{feed}/waiting", batches)
+        recording.copy_in_batches(spark, f"{feed}/waiting", batches)
         files.make_folder(f"{feed}/arrived")
-        streams.append(folder_feed(job.spark, f"{feed}/arrived", recording.rows.schema))
+        streams.append(folder_feed(spark, f"{feed}/arrived", recording.rows(spark).schema))
 
     for name in (f"batch={index}" for index in range(batches)):
         due = [feed for feed in feeds if files.names(f"{feed}/waiting", name)]
@@ -70,3 +83,16 @@ def replay(job: StreamJob, *recordings: Recording, batches: int = DEFAULT_BATCHE
         if due:
             job.run(*streams)
     return job.result()
+
+
+def replay(job: StreamJob, *recordings: Recording, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Feed the recordings to a new job that doesn't mind their order, and return its final result.
+
+    Tables with enough files are streamed where they lie, some files at a time. Spark never cuts one file
+    into several batches, so others have to be copied.
+    """
+    files_per_batch = [len(recording.rows(job.spark).inputFiles()) // batches for recording in recordings]
+    if not all(files_per_batch):
+        return replay_in_order(job, *recordings, batches=batches)
+    job.run(*(recording.stream_in_place(job.spark, count) for recording, count in zip(recordings, files_per_batch)))
+    return job.result()

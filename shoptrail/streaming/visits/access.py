@@ -40,4 +40,4 @@ class AccessFilter(StreamJob):
 def access_blacklist_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The access-log stream without the lines of blacklisted users."""
     access_filter = AccessFilter(spark, blacklist=table_path(data_dir, "blocked_users"))
-    return replay(access_filter, recorded_topic(spark, data_dir, "access"), batches=batches)
+    return replay(access_filter, recorded_topic(data_dir, "access"), batches=batches)

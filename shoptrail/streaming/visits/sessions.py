@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.buckets import TASK_RANGES
-from shoptrail.functions.times import MINUTE, WEEK, period_of
+from shoptrail.functions.times import MINUTE
 from shoptrail.jobs import job
+from shoptrail.operators.combining import summed
 from shoptrail.operators.sequences import activity_spans, merge_spans
 from shoptrail.plans.sessions.ratios import bucket_counts
 from shoptrail.plans.sessions.rollup import roll_up
 from shoptrail.plans.sessions.session_table import SessionTable
-from shoptrail.sources.actions import SESSION_KEY, timed_actions
-from shoptrail.sources.stored_table import summed
+from shoptrail.sources.actions import timed_actions
+from shoptrail.sources.stored_table import by_week
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_actions, replay
 
@@ -60,7 +61,7 @@ class GapVisits(StreamJob):
             "visits",
             "user_id bigint, first_second bigint, last_second bigint, step_length bigint",
             combine=self._merged,
-            slice_by=period_of(F.col("first_second"), WEEK),
+            slicing=by_week(F.col("first_second")),
         )
 
     def _merged(self, spans: DataFrame) -> DataFrame:
@@ -84,11 +85,10 @@ class GapVisits(StreamJob):
 @job
 def session_buckets_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The distribution of sessions over visit lengths and step lengths, kept live."""
-    actions = recorded_actions(spark, data_dir, *SESSION_KEY, "action_time")
-    return replay(SessionBuckets(spark), actions, batches=batches)
+    return replay(SessionBuckets(spark), recorded_actions(data_dir, "session_id"), batches=batches)
 
 
 @job
 def user_visits_gap_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Visits rebuilt from thirty minutes of inactivity, without trusting session ids."""
-    return replay(GapVisits(spark), recorded_actions(spark, data_dir, "user_id", "action_time"), batches=batches)
+    return replay(GapVisits(spark), recorded_actions(data_dir), batches=batches)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import line_pieces
 from shoptrail.jobs import job
+from shoptrail.operators.combining import summed
 from shoptrail.operators.frequent import shrink_counts
-from shoptrail.sources.stored_table import summed
 from shoptrail.sources.tables import SCHEMAS
 from shoptrail.streaming.feeds import open_feed
 from shoptrail.streaming.job import StreamJob
@@ -36,7 +36,7 @@ class FrequentWords(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         (words,) = batch.agg(F.sum(F.array_size(F.array_remove(line_pieces(F.col("raw_line")), "")))).first()
         total = self.summary.notes(before=batch_id).get("total_words", 0) + (words or 0)
-        self.summary.upsert(batch_id, count_line_words(batch), notes={"total_words": total})
+        self.summary.upsert(batch_id, count_line_words(batch), total_words=total)
 
     def result(self) -> DataFrame:
         total = self.summary.notes().get("total_words", 0)
@@ -68,7 +68,7 @@ class PrintedWordCount(StreamJob):
 @job
 def frequent_words_approx(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The words that make up 0.2% of the stream or more, with state that doesn't grow with the vocabulary."""
-    return replay(FrequentWords(spark), recorded_topic(spark, data_dir, "words"), batches=batches)
+    return replay(FrequentWords(spark), recorded_topic(data_dir, "words"), batches=batches)
 
 
 @job
@@ -82,6 +82,6 @@ def word_count_live_feed(
     """
     counter = PrintedWordCount(spark)
     if feed is None:
-        return replay(counter, recorded_topic(spark, data_dir, "words"), batches=batches)
+        return replay(counter, recorded_topic(data_dir, "words"), batches=batches)
     counter.run(open_feed(spark, feed, SCHEMAS["stream_lines"]), every="5 seconds")
     return counter.result()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period_of, period_start, whole_seconds
 from shoptrail.jobs import job
-from shoptrail.sources.stored_table import highest, summed
+from shoptrail.operators.combining import combined, summed
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_topic, replay
 from shoptrail.streaming.words.totals import WORD_COUNTS, count_line_words
@@ -60,7 +60,7 @@ class SlidingWordCount(StreamJob):
             raise ValueError("A window's length must be a multiple of its step.")
         super().__init__(spark, folder)
         self.length, self.step, self.max_disorder = length, step, max_disorder
-        self.steps = self.table("steps", f"step_second bigint, {WORD_COUNTS}", combine=highest("word_count"))
+        self.steps = self.table("steps", f"step_second bigint, {WORD_COUNTS}", combine=combined(word_count=F.max))
 
     def transform(self, lines: DataFrame) -> DataFrame:
         timed = lines.withColumn("arrival", F.timestamp_seconds(whole_seconds(F.col("arrived_at"))))
@@ -90,10 +90,10 @@ class SlidingWordCount(StreamJob):
 @job
 def word_count_interval_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Word counts for every five seconds of arrivals, each interval on its own."""
-    return replay(IntervalWordCount(spark), recorded_topic(spark, data_dir, "words"), batches=batches)
+    return replay(IntervalWordCount(spark), recorded_topic(data_dir, "words"), batches=batches)
 
 
 @job
 def word_count_sliding_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Word counts over the last nine seconds, every three seconds."""
-    return replay(SlidingWordCount(spark), recorded_topic(spark, data_dir, "words"), batches=batches)
+    return replay(SlidingWordCount(spark), recorded_topic(data_dir, "words"), batches=batches)

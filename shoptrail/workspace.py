@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.filesystem import FileSystem
 from shoptrail.runtime import on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,10 +39,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a shared table. The result has no lineage and a known size."""
+    """Compute ``rows`` once into a shared table that lasts until the application ends.
+
+    The result has no lineage, and a size that Spark knows.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
+    FileSystem(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -37,7 +37,7 @@ UNUSUAL_TIMES = [
     "9999-12-30 23:59:59",
 ]
 # The last two sort one way by code point and the other way in UTF-16.
-KEYWORDS = ["", " ", "apple", "apple pie", "Apple", "a,b|c=d", "zé", "zé", "ｚ", "\U0001f9fa"]
+KEYWORDS = ["", " ", "apple", "apple pie", "Apple", "a,b|c=d", "zé", "ze\u0301", "\uff5a", "\U0001f9fa"]
 ID_LISTS = ["", ",", " 1 , 2,,2", "007,x,-1,1.5,+3", "\t4,5\n", "9" * 18 + "," + "9" * 19, "1 2,3", "٣,3"]
 BUCKET_EDGES = [0, 1, 3, 4, 6, 7, 9, 10, 29, 30, 31, 59, 60, 61, 179, 180, 181, 599, 600, 601, 1799, 1800, 1801]
 
@@ -53,7 +53,7 @@ def _actions() -> list[dict]:
     rows += [action(time, user, time, click_product_id=2) for time in UNUSUAL_TIMES]
     rows += [action("days", user, NOON, action_date=day) for day in ["", "2019-11-1x", "a/b=c%20", "20191126"]]
     rows += [action(session, -17, NOON, city_id=-1) for session in [None, "", " ", "A", "a"]]
-    rows += [action("extremes", number, NOON, page_id=number, click_product_id=number) for number in [LONG_MAX, -LONG_MAX]]
+    rows += [action("extremes", huge, NOON, page_id=huge, click_product_id=huge) for huge in [LONG_MAX, -LONG_MAX]]
     rows += [action("same-second", user, NOON, search_keyword=word, click_product_id=3) for word in KEYWORDS]
     rows += [
         action("lists", user, at(step), order_category_ids=one, order_product_ids=other, pay_category_ids=other)
@@ -63,8 +63,9 @@ def _actions() -> list[dict]:
     rows += [action(f"steps-{count}", user + 1, NOON) for count in (29, 30, 31, 59, 60, 61) for _ in range(count)]
     all_kinds = {"search_keyword": "all", "click_product_id": 1, "order_product_ids": "1", "pay_product_ids": "1"}
     rows += [action("all-at-once", user + 1, at(3600), **all_kinds)]
-    rows += [action("slow", user + 1, at(9000 * step), **{name: all_kinds[name]}) for step, name in enumerate(all_kinds)]
-    rows += [action("reverse", user + 1, at(-9000 * step), **{name: all_kinds[name]}) for step, name in enumerate(all_kinds)]
+    for step, (name, value) in enumerate(all_kinds.items()):
+        rows += [action("slow", user + 1, at(9000 * step), **{name: value})]
+        rows += [action("reverse", user + 1, at(-9000 * step), **{name: value})]
     rows += [action("bulk", user, NOON, order_product_ids=_ids(range(first, first + 300))) for first in (0, 0, 20, 290)]
     rows += [action(f"chain-{link}", user + 100 + (link + end) * 7 % 13, NOON) for link in range(12) for end in (0, 1)]
     return rows + [action("kiosk", user, NOON, page_id=2, click_product_id=5, click_category_id=5)] * 1700
@@ -86,7 +87,8 @@ def _ad_clicks() -> list[dict]:
 
 
 def _messages() -> list[dict]:
-    words = [None, "", "  ", " a  A a ", "tab\tinside line\nbreak", "it's \"quoted\" back\\slash", "w" * 40_000, *KEYWORDS]
+    words = [None, "", "  ", " a  A a ", "tab\tinside line\nbreak", "it's \"quoted\" back\\slash", "w" * 40_000]
+    words += KEYWORDS
     access = [None, "", "no comma", "20191126,", "20191126,eve", "20191126,Eve", "20191126, eve", "1,eve,3", "eve,1"]
     profiles = [
         None,
@@ -95,7 +97,7 @@ def _messages() -> list[dict]:
         "age=|age=x=y|age=020|age=30|sex=female|clickCategoryIds=,11,|city=A|",
         "age=50\n|sex=female |clickCategoryIds=110,3|searchKeywords=,|City=B",
         "b=1|a=2|b=3|=4|c|city=|city2=x|a=|age=1234567890|searchKeywords=,,a,,",
-        "\U0001f9fa=1|ｚ=2|xage=21|professional=a=|clickCategoryIds=0",
+        "\U0001f9fa=1|\uff5a=2|xage=21|professional=a=|clickCategoryIds=0",
     ]
     timed = [(line, at(step), "words") for step, line in enumerate(words)]
     timed += [("edge", at(4.999999), "words"), ("old", datetime(1969, 12, 31, 23, 59, 58, 500000), "words")]
@@ -131,7 +133,9 @@ def _people() -> list[dict]:
 
 def odd_rows() -> dict[str, list[dict]]:
     """The rows by table."""
-    statuses = ['{"product_status": 0}', '{"product_status": 1.0}', '{"a": {"product_status": 1}}', '{"product_status": 1}}']
+    statuses = ['{"product_status": 0}', '{"product_status": 1.0}']
+    statuses += ['{"a": {"product_status": 1}}', '{"product_status": 1}}']
+    awkward_texts = {"full_name": ' "a",\\b\r\nc ', "professional": "", "city": " x ", "sex": "a|b"}
     tasks = [
         "[]",
         '{startDate: "2019-11-01", endDate: "2019-11-30", keywords: "apple,a", categoryIds: "03,-1"}',
@@ -144,7 +148,7 @@ def odd_rows() -> dict[str, list[dict]]:
     return {
         "user_visit_action": _actions(),
         "user_info": [
-            {"user_id": FIRST_ID, "full_name": ' "a",\\b\r\nc ', "age": 20, "professional": "", "city": " x ", "sex": "a|b"},
+            {"user_id": FIRST_ID, "age": 20} | awkward_texts,
             {"user_id": FIRST_ID + 1, "username": "", "full_name": "\U0001f9fa" * 20_000, "age": 50},
             {"user_id": -17, "age": 2**31 - 1},
             {"user_id": LONG_MAX},
@@ -157,7 +161,7 @@ def odd_rows() -> dict[str, list[dict]]:
         "stream_lines": _messages(),
         "blocked_users": [{"username": name} for name in [None, "", "eve", "eve"]],
         "tb_stock": file_lines(
-            [None, "", ",,", "A,,2016-2-29", "A,,2016-2-29", "A,S,2017-1-1", "B,S,2014-12-31", "C,S,0000-1-1", "D,S,1,2"],
+            [None, "", ",,", "A,,2016-2-29", "A,,2016-2-29", "A,S,2017-1-1", "B,S,2014-12-31", "C,S,0000-1-1", "D,,,"],
             FIRST_ID,
         ),
         "tb_stock_detail": file_lines(
@@ -173,12 +177,17 @@ def odd_rows() -> dict[str, list[dict]]:
             FIRST_ID,
         ),
         "tb_date": file_lines(
-            ["2016-2-29,1,2016,2,29,1,9,1,3,2", "2016-2-29,1,-5,2,29,1,9,7,3,2", ",0,0,0,0,0,0,0,0,0", "x,1,2,3,4,5,6,7,8,y"],
+            [
+                "2016-2-29,1,2016,2,29,1,9,1,3,2",
+                "2016-2-29,1,-5,2,29,1,9,7,3,2",
+                ",0,0,0,0,0,0,0,0,0",
+                "x,1,2,3,4,5,6,7,8,y",
+            ],
             FIRST_ID,
         ),
         "people_json": _people(),
         "documents": [
             {"doc_id": doc_id, "text": text}
-            for doc_id, text in enumerate([None, "", "H", "h\th\r\nah  h h", "h\U0001f9fa hｚ ﻿h"], FIRST_ID)
+            for doc_id, text in enumerate([None, "", "H", "h\th\r\nah  h h", "h\U0001f9fa h\uff5a \ufeffh"], FIRST_ID)
         ],
     }

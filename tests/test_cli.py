@@ -19,14 +19,16 @@ def test_help_lists_every_job(capsys):
 
 
 def test_run_passes_options_and_shows_the_result(shop, capsys):
-    cli.main(["run", "action_day_reload", shop(user_visit_action=[action("s", 1, NOON)] * 2), "--run-date", "2019-11-27"])
+    data_dir = shop(user_visit_action=[action("s", 1, NOON)] * 2)
+    cli.main(["run", "action_day_reload", data_dir, "--run-date", "2019-11-27"])
     assert "|2019-11-26|1|1|true|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_follow_resumes_and_saves(spark, tmp_path):
-    inbox, saved = tmp_path / "inbox", str(tmp_path / "saved")
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
+    command = ["follow", "UpsertedWordCount", str(tmp_path / "job"), str(inbox), "--format", "json"]
     for number, line in enumerate(["a b a", "b  c"]):
         pq.write_table(as_table("stream_lines", [message(number, line)]), inbox / f"{number}.parquet")
-        cli.main(["follow", "UpsertedWordCount", str(tmp_path / "job"), str(inbox), "--save", saved, "--format", "json"])
-    assert_rows(spark.read.json(saved), [("a", 2), ("b", 2), ("c", 1)])
+        cli.main([*command, "--save", str(tmp_path / f"saved-{number}")])
+    assert_rows(spark.read.json(str(tmp_path / "saved-1")), [("a", 2), ("b", 2), ("c", 1)])

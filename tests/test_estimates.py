@@ -49,7 +49,8 @@ def test_length_quantiles(spark, data_dir):
     for day, measure, percent, count, estimate in found:
         values = sorted(lengths[day, measure])
         assert count == len(values)
-        assert estimate in [value for at, value in enumerate(values, 1) if abs(at - count * percent / 100) <= 0.01 * count + 1]
+        near = [value for place, value in enumerate(values, 1) if abs(place - count * percent / 100) <= count / 100 + 1]
+        assert estimate in near
 
 
 def test_ad_reach(spark, data_dir):

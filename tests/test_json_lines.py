@@ -13,9 +13,8 @@ from tests.shop import as_table, file_lines
 _TYPE_NAMES = {str: "string", dict: "struct", list: "array", bool: "boolean", int: "bigint", float: "double"}
 
 _names = st.sampled_from(['"name"', '"age"', '"\\u0061ge"', '"Age"', '"end"', '"~age"', '""'])
-_scalars = st.sampled_from(
-    ["1", "-0", "13", "1.0", "1e2", "1e999", "9" * 18, "9" * 19, "true", "null", "NaN", '"13"', '"\\""', '"é\\\\"', '""']
-)
+_numbers = st.sampled_from(["1", "-0", "13", "1.0", "1e2", "1e999", "9" * 18, "9" * 19, "NaN"])
+_scalars = _numbers | st.sampled_from(["true", "null", '"13"', '"\\""', '"é\\\\"', '""'])
 
 
 def _objects(values):
@@ -50,7 +49,9 @@ def _type_name(value) -> str | None:
     return "double" if type(value) is int and abs(value) >= 2**63 else _TYPE_NAMES.get(type(value))
 
 
-@settings(max_examples=12, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=12, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(_lines(), min_size=100, max_size=100))
 def test_agrees_with_a_standard_parser(spark, lines):
     table = spark.createDataFrame(as_table("tb_stock", file_lines(lines)))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,8 @@ SPLIT = "2019-11-24"
 
 def test_browse_rank_matches_the_exact_limit(spark, data_dir):
     actions = run_sql(twin_sql("session_actions"), data_dir).to_pylist()
-    clicks = sorted((row["session_id"], row["user_id"], row["ts"], row["click_product_id"]) for row in actions if row["is_click"])
+    step = itemgetter("session_id", "user_id", "ts", "click_product_id")
+    clicks = sorted(step(row) for row in actions if row["is_click"])
     counts = Counter(click[3] for click in clicks)
     index = {product: position for position, product in enumerate(counts)}
     moves = np.zeros((len(index), len(index)))
@@ -93,7 +95,10 @@ def test_payment_model_on_later_sessions(spark, sample_dir):
 
 def test_payment_predictors_ignore_orders_and_payments(spark, shop):
     browsing = [action(session, 1, at(step), click_product_id=1) for session in "ab" for step in (0, 9)]
-    buying = [action("a", 1, at(99), pay_product_ids="1", search_keyword="x"), action("a", 1, at(-9), order_category_ids="")]
+    buying = [
+        action("a", 1, at(99), pay_product_ids="1", search_keyword="x"),
+        action("a", 1, at(-9), order_category_ids=""),
+    ]
     data_dir = shop(user_visit_action=browsing + buying)
     examples = session_examples(read_actions(spark, data_dir), read_table(spark, data_dir, "user_info")).collect()
     assert {example.paid for example in examples} == {True, False}
@@ -123,7 +128,8 @@ def _recommended(spark, data_dir: str, **options) -> dict[int, list[tuple[int, f
 
 def test_recommendations_equal_scoring_every_product(spark, data_dir):
     seen = _clicked(data_dir, "<")
-    sql = f"SELECT click_product_id, max(click_category_id) FROM user_visit_action WHERE action_date < '{SPLIT}' GROUP BY 1"
+    sql = f"""SELECT click_product_id, max(click_category_id) FROM user_visit_action
+              WHERE action_date < '{SPLIT}' GROUP BY click_product_id"""
     category = dict(rows_of(run_sql(sql, data_dir)))
     popularity = Counter(product for products in seen.values() for product in products)
     category_popularity = Counter(category[product] for product in popularity.elements())
@@ -143,7 +149,8 @@ def test_recommendations_equal_scoring_every_product(spark, data_dir):
 
 def test_recommendations_foresee_later_clicks(spark, sample_dir):
     seen, later = _clicked(sample_dir, "<"), _clicked(sample_dir, ">=")
-    popular = [product for product, _ in Counter(product for products in seen.values() for product in products).most_common()]
+    popularity = Counter(product for products in seen.values() for product in products)
+    popular = [product for product, _ in popularity.most_common()]
     found = _recommended(spark, sample_dir)
     judged = seen.keys() & later.keys()
 

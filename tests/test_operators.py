@@ -24,7 +24,7 @@ from shoptrail.operators.sequences import (
     stages_reached,
     with_next_event,
 )
-from shoptrail.operators.sets import common_rows, subtract_keeping_repeats
+from shoptrail.operators.sets import common_rows, subtract_keeping_repeats, union_all
 from tests.comparing import assert_rows
 
 
@@ -55,7 +55,8 @@ def _largest_partition_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(frame, no_broadcast, how):
-    facts = frame([(7, 0)] * 600 + [(8, 0)] * 300 + [(None, 1)] * 50 + [(key, 2) for key in range(20)], "key int, fact int")
+    rows = [(7, 0)] * 600 + [(8, 0)] * 300 + [(None, 1)] * 50 + [(key, 2) for key in range(20)]
+    facts = frame(rows, "key int, fact int")
     dimension = frame([(7, "a"), (7, "b"), (1, "c"), (None, "d"), (99, "e")], "key int, name string")
     assert_rows(joins.lookup(facts, dimension, "key", how), facts.join(dimension, "key", how).collect())
 
@@ -82,7 +83,8 @@ def test_report_grid_over_several_tiles(spark, no_broadcast):
 
 
 def test_ranges_are_filled_in_whole_and_by_many_tasks(frame):
-    ranges = frame([("a", -2, 1), ("empty", 3, 2), ("unknown", None, 2), ("long", 1, 20_001)], "name string, low int, high int")
+    bounds = [("a", -2, 1), ("empty", 3, 2), ("unknown", None, 2), ("long", 1, 20_001)]
+    ranges = frame(bounds, "name string, low int, high int")
     expected = [("a", n) for n in range(-2, 2)] + [("long", n) for n in range(1, 20_002)]
     assert_rows(expand_range(ranges, "low", "high", "n"), expected)
     assert _largest_partition_share(repeat_rows(frame([("x", 200_000)], "name string, copies int"), "copies")) < 0.6
@@ -96,7 +98,8 @@ def test_set_operations(frame):
 
 
 def test_numbering_has_no_gaps_and_cuts_runs_of_equal_rows(spark, no_adaptive):
-    rows = numbered(spark.range(0, 9000, numPartitions=12).selectExpr("if(id % 3 > 0, 5, -id) AS value"), ["value"], "n")
+    mostly_equal = spark.range(0, 9000, numPartitions=12).selectExpr("if(id % 3 > 0, 5, -id) AS value")
+    rows = numbered(mostly_equal, ["value"], "n")
     values = sorted(5 if number % 3 else -number for number in range(9000))
     assert [tuple(row) for row in rows.collect()] == list(enumerate(values, 1))
     assert _largest_partition_share(rows) < 0.45
@@ -119,10 +122,10 @@ def test_resizing_and_profile(spark):
 
 def test_consecutive_steps(frame, events):
     copies = Counter(events)
-    expected = [
-        (item, copies[key, second, item], *((following[2], following[1] - second) if following[0] == key else (None, None)))
-        for (key, second, item), following in pairwise([*sorted(copies), (None,)])
-    ]
+    expected = []
+    for (key, second, item), (next_key, next_second, next_item) in pairwise([*sorted(copies), (None, 0, 0)]):
+        following = (next_item, next_second - second) if next_key == key else (None, None)
+        expected.append((item, copies[key, second, item], *following))
     assert_rows(consecutive_steps(frame(events, EVENTS), ["key"], "item"), expected)
 
 
@@ -152,8 +155,9 @@ def test_spans_merge_however_the_events_were_split(frame, events):
             expected[-1][2:] = second, expected[-1][3] + 1
         else:
             expected.append([key, second, second, 1])
-    halves = [merge_spans(activity_spans(frame(events[start::2], EVENTS), ["key"], 1800), ["key"], 1800) for start in (0, 1)]
-    assert_rows(merge_spans(halves[0].union(halves[1]), ["key"], 1800), expected)
+    halves = (activity_spans(frame(events[start::2], EVENTS), ["key"], 1800) for start in (0, 1))
+    merged_apart = union_all(merge_spans(half, ["key"], 1800) for half in halves)
+    assert_rows(merge_spans(merged_apart, ["key"], 1800), expected)
 
 
 def test_next_event_within_reach(frame, events):
@@ -167,7 +171,8 @@ def test_next_event_within_reach(frame, events):
 
 def test_components_of_a_long_chain_and_a_hub(frame):
     chain = random.Random(2).sample(range(-100, 200), 300)
-    pairs = [*pairwise(chain), *((5000, spoke) for spoke in range(1000, 1200)), (7000, 7000), (8001, 8000), (8000, 8001)]
+    hub = [(5000, spoke) for spoke in range(1000, 1200)]
+    pairs = [*pairwise(chain), *hub, (7000, 7000), (8001, 8000), (8000, 8001)]
     expected = [(node, -100) for node in range(-99, 200)] + [(node, 1000) for node in [*range(1001, 1200), 5000]]
     assert_rows(connected_components(frame(pairs, "one bigint, other bigint")), [*expected, (8001, 8000)])
 

@@ -55,12 +55,16 @@ def test_task_parameters():
         '{startDate: "2019-11-01", "endDate": "2019-11-30", endAge: 35, sex: "", cities: null,'
         ' keywords: "a: b, c,", categoryIds: 7, targetPageFlow: "1,2"}'
     )
-    assert parsed == SessionTask(("2019-11-01", "2019-11-30"), keywords=("a: b", " c"), category_ids=("7",), page_flow=(1, 2))
+    dates = ("2019-11-01", "2019-11-30")
+    assert parsed == SessionTask(dates, keywords=("a: b", " c"), category_ids=("7",), page_flow=(1, 2))
 
 
 @pytest.mark.parametrize(
     "params",
-    [None, "", "[]", task() + "x", task(endDate="2019-11-31"), task(endDate="20191130"), task(startAge=2.5), task(sex=[])],
+    [
+        *(None, "", "[]", task() + "x"),
+        *(task(endDate="2019-11-31"), task(endDate="20191130"), task(startAge=2.5), task(sex=[])),
+    ],
 )
 def test_unusable_tasks(params):
     with pytest.raises(UnusableTask):
@@ -117,16 +121,18 @@ def test_a_reported_day_replaces_its_rows_in_both_tables(spark, odd_dir):
     one_day = session_ratio_by_tag(spark, odd_dir, day=DAY)
     assert_rows(one_day, whole.where(whole.action_date == DAY).collect())
     for measure, table in TAG_TABLES.items():
-        assert_rows(required_database(spark).read(table), whole.where(whole.measure == measure).drop("measure").collect())
+        expected = whole.where(whole.measure == measure).drop("measure")
+        assert_rows(required_database(spark).read(table), expected.collect())
 
 
 def test_unusable_tasks_are_reported_and_many_tasks_take_several_scans(spark, shop, caplog, monkeypatch):
     monkeypatch.setattr(selection, "TASKS_PER_SCAN", 2)
     tasks = [task(keywords="apple"), "{", task(categoryIds="11", sex="female"), task(endAge=1), task(keywords="pie")]
     stored = [{"task_id": task_id, "params": params} for task_id, params in enumerate(tasks)]
+    data_dir = shop(user_visit_action=ACTIONS, user_info=USERS, analysis_task=stored)
     with caplog.at_level(logging.WARNING):
-        selected = selection.session_filter_by_task(spark, shop(user_visit_action=ACTIONS, user_info=USERS, analysis_task=stored))
-    assert_rows(selected.select("task_id", "session_id"), [(0, "s1"), (2, "s2"), (3, "s1"), (3, "s2"), (3, "s3"), (3, "s4")])
+        selected = selection.session_filter_by_task(spark, data_dir).select("task_id", "session_id")
+    assert_rows(selected, [(0, "s1"), (2, "s2"), (3, "s1"), (3, "s2"), (3, "s3"), (3, "s4")])
     assert "Task 1 is skipped" in caplog.text
 
 

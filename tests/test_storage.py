@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shoptrail import workspace
+from shoptrail.operators.combining import summed
 from shoptrail.plans.sales.checks import sales_files_load
 from shoptrail.plans.storage import visit_log
 from shoptrail.plans.storage.ad_log import ad_log_compaction
@@ -19,7 +20,7 @@ from shoptrail.sources.actions import read_actions
 from shoptrail.sources.ad_clicks import read_ad_clicks
 from shoptrail.sources.files import read_lines, write_divided
 from shoptrail.sources.sales_files import HEADERS, SALES_FILES
-from shoptrail.sources.stored_table import StoredTable, summed
+from shoptrail.sources.stored_table import StoredTable, by_column
 from shoptrail.sources.tables import conform, read_table
 from tests.comparing import assert_matches_twin, assert_rows, rows_of
 from tests.shop import NOON, action, ad_click, at
@@ -29,9 +30,14 @@ def _files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+@pytest.fixture
+def output(tmp_path) -> Path:
+    return tmp_path / "output"
+
+
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: StoredTable(spark, str(tmp_path), "day int, n bigint", summed("n"), slice_by=F.col("day"))
+    return lambda: StoredTable(spark, str(tmp_path), "day int, n bigint", summed("n"), by_column("day"))
 
 
 @pytest.fixture
@@ -40,15 +46,15 @@ def counts(spark):
 
 
 def test_upsert_rewrites_only_touched_slices_and_ignores_replays(open_table, counts):
-    open_table().upsert(0, counts("(1, 1), (-2, 5), (1, 2)"), notes={"a": 1})
-    untouched = open_table().read([-2]).inputFiles()
+    open_table().upsert(0, counts("(1, 1), (-2, 5), (1, 2)"), a=1)
+    untouched = open_table().read(["-2"]).inputFiles()
     for _ in range(2):
-        open_table().upsert(1, counts("(1, 10), (3, 1)"), notes={"b": 2})
+        open_table().upsert(1, counts("(1, 10), (3, 1)"), b=2)
 
     table = open_table()
     assert_rows(table.read(), [(1, 13), (-2, 5), (3, 1)])
     assert_rows(table.read(before=1), [(1, 3), (-2, 5)])
-    assert table.read([-2]).inputFiles() == untouched
+    assert table.read(["-2"]).inputFiles() == untouched
     assert (table.notes(before=1), table.notes()) == ({"a": 1}, {"a": 1, "b": 2})
 
 
@@ -72,8 +78,8 @@ def test_appends_are_compacted_and_only_own_folders_are_removed(open_table, coun
         table.append(batch_id, counts("(1, 1)"))
 
     assert_rows(table.read_combined(), [(1, 8), (2, 7)])
-    assert_rows(table.read([1], before=8).agg(F.sum("n")), [(7,)])
-    assert table.read([1]).count() <= 2
+    assert_rows(table.read(["1"], before=8).agg(F.sum("n")), [(7,)])
+    assert table.read(["1"]).count() <= 2
     assert inherited <= _files(tmp_path)
     assert len(list(tmp_path.glob("batch-*"))) <= 5
 
@@ -139,33 +145,34 @@ def test_conform_checks_the_columns(spark):
         conform(spark.range(1), "analysis_task")
 
 
-def test_ingest_accounts_for_every_row_and_replaces_its_output(spark, shop, tmp_path):
-    visit_log.action_log_ingest(spark, shop(user_visit_action=[action("old", 1, at(-99_999))]), output=str(tmp_path))
+def test_ingest_accounts_for_every_row_and_replaces_its_output(spark, shop, output):
+    visit_log.action_log_ingest(spark, shop(user_visit_action=[action("old", 1, at(-99_999))]), output=str(output))
     unusable = [action("", 1, "never"), action("s", 1, "never")]
     data_dir = shop(user_visit_action=[action("s", 1, NOON), *unusable])
 
-    assert visit_log.action_log_ingest(spark, data_dir, output=str(tmp_path)).count() == 1
-    assert [folder.name for folder in tmp_path.glob("actions/action_day=*")] == ["action_day=2019-11-26"]
+    assert visit_log.action_log_ingest(spark, data_dir, output=str(output)).count() == 1
+    assert [folder.name for folder in output.glob("actions/action_day=*")] == ["action_day=2019-11-26"]
     originals = rows_of(read_actions(spark, data_dir).where("action_time = 'never'"))
     expected = [(*row, reason) for row, reason in zip(originals, ["no_session", "bad_time"])]
-    assert_rows(spark.read.parquet(str(tmp_path / "rejected")), expected)
+    assert_rows(spark.read.parquet(str(output / "rejected")), expected)
 
 
-def test_reload_leaves_the_files_of_other_days_alone(spark, shop, tmp_path):
+def test_reload_leaves_the_files_of_other_days_alone(spark, shop, output):
     actions = read_actions(spark, shop(user_visit_action=[action("s", 1, NOON), action("s", 1, at(86_400))] * 2))
-    write_divided(actions, str(tmp_path), "action_date")
-    other_day = _files(tmp_path / "action_date=2019-11-27")
+    write_divided(actions, str(output), "action_date")
+    other_day = _files(output / "action_date=2019-11-27")
     for _ in range(2):
-        visit_log.reload_previous_day(actions, str(tmp_path), date(2019, 11, 27))
-    assert _files(tmp_path / "action_date=2019-11-27") == other_day
-    assert_rows(spark.read.parquet(str(tmp_path)).groupBy(F.day("action_date")).count(), [(26, 1), (27, 2)])
+        visit_log.reload_previous_day(actions, str(output), date(2019, 11, 27))
+    assert _files(output / "action_date=2019-11-27") == other_day
+    assert_rows(spark.read.parquet(str(output)).groupBy(F.day("action_date")).count(), [(26, 1), (27, 2)])
 
 
-def test_export_files_are_in_order_by_name(spark, odd_dir, tmp_path, no_adaptive):
-    total = visit_log.actions_sorted_export(spark, odd_dir, output=str(tmp_path)).count()
-    files = sorted(_files(tmp_path))
+def test_export_files_are_in_order_by_name(spark, odd_dir, output, no_adaptive):
+    total = visit_log.actions_sorted_export(spark, odd_dir, output=str(output)).count()
+    files = sorted(_files(output))
     assert len(files) > 1
-    assert [number for file in files for number in pq.read_table(file)["seq_no"].to_pylist()] == list(range(1, total + 1))
+    numbers = [number for file in files for number in pq.read_table(file)["seq_no"].to_pylist()]
+    assert numbers == list(range(1, total + 1))
 
 
 def test_partition_profile_covers_all_rows(spark, odd_dir):
@@ -175,26 +182,27 @@ def test_partition_profile_covers_all_rows(spark, odd_dir):
 
 
 @pytest.mark.parametrize("files_per_day", [1, 3, 5])
-def test_compaction_fills_files_evenly_even_with_copies(spark, shop, tmp_path, files_per_day):
-    clicks = [ad_click(0, 1, 1, NOON)] * 9000 + [ad_click(number, None, 1, at(86_400 * (number % 3))) for number in range(1, 6001)]
+def test_compaction_fills_files_evenly_even_with_copies(spark, shop, output, files_per_day):
+    clicks = [ad_click(number, None, 1, at(86_400 * (number % 3))) for number in range(1, 6001)]
+    clicks += [ad_click(0, 1, 1, NOON)] * 9000
     data_dir = shop(ad_click_log=clicks)
-    report = rows_of(ad_log_compaction(spark, data_dir, files_per_day=files_per_day, output=str(tmp_path)))
+    report = rows_of(ad_log_compaction(spark, data_dir, files_per_day=files_per_day, output=str(output)))
 
     assert [row[1:4] for row in report] == [(11_000, 2001, files_per_day), *[(2000, 2000, files_per_day)] * 2]
     for day, rows, _, _, largest in report:
-        sizes = [pq.read_metadata(file).num_rows for file in _files(tmp_path / f"arrival_date={day}")]
+        sizes = [pq.read_metadata(file).num_rows for file in _files(output / f"arrival_date={day}")]
         assert len(sizes) == files_per_day and largest == max(sizes) <= 1.2 * rows / files_per_day
-    assert_rows(spark.read.parquet(str(tmp_path)).drop("arrival_date"), rows_of(read_ad_clicks(spark, data_dir)))
+    assert_rows(spark.read.parquet(str(output)).drop("arrival_date"), rows_of(read_ad_clicks(spark, data_dir)))
 
 
-def test_sales_lines_are_either_queryable_or_in_quarantine(spark, odd_dir, tmp_path):
-    outcomes = {row[:2]: row[2] for row in rows_of(sales_files_load(spark, odd_dir, quarantine=str(tmp_path)))}
+def test_sales_lines_are_either_queryable_or_in_quarantine(spark, odd_dir, output):
+    outcomes = {row[:2]: row[2] for row in rows_of(sales_files_load(spark, odd_dir, quarantine=str(output)))}
     loaded = Counter(name for (name, _), outcome in outcomes.items() if outcome == "loaded")
     assert {file.file_name: spark.sql(f"TABLE {file.view_name}").count() for file in SALES_FILES} == loaded
 
     lines = [(name, *line) for name in loaded for line in rows_of(read_table(spark, odd_dir, name))]
     expected = [(*line, outcomes[line[:2]]) for line in lines if outcomes[line[:2]] != "loaded"]
-    assert_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert_rows(spark.read.parquet(str(output)), expected)
 
 
 def test_sales_files_can_be_plain_text(spark, tmp_path):
@@ -202,7 +210,14 @@ def test_sales_files_can_be_plain_text(spark, tmp_path):
     assert_rows(HEADERS.parse(read_lines(spark, str(tmp_path))), [("A1", "NORTH", "2003-1-1")])
 
 
-def test_word_counts_are_saved_as_text(spark, shop, tmp_path):
+def test_word_counts_are_saved_as_text(spark, shop, output):
     data_dir = shop(documents=[{"doc_id": 1, "text": "red fish\r\nblue  fish"}, {"doc_id": 2}])
-    word_count_files(spark, data_dir, output=str(tmp_path))
-    assert_rows(read_lines(spark, str(tmp_path)), [("fish 2",), ("red 1",), ("blue 1",)])
+    word_count_files(spark, data_dir, output=str(output))
+    assert_rows(read_lines(spark, str(output)), [("fish 2",), ("red 1",), ("blue 1",)])
+
+
+def test_an_export_never_clears_an_existing_folder(spark, empty_dir, tmp_path):
+    (tmp_path / "keep.txt").write_text("mine")
+    with pytest.raises(AnalysisException, match="already exists"):
+        word_count_files(spark, empty_dir, output=str(tmp_path))
+    assert (tmp_path / "keep.txt").read_text() == "mine"

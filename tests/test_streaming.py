@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.operators.combining import summed
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.sources.tables import SCHEMAS, table_path
 from shoptrail.streaming.ads.archive import ClickArchive
@@ -16,6 +17,7 @@ from shoptrail.streaming.ads.counts import CityCounts, ProvinceTopAds
 from shoptrail.streaming.ads.fraud import AcceptedClicks, Blacklist
 from shoptrail.streaming.ads.trends import LastHourTrend, SlidingHourCounts
 from shoptrail.streaming.feeds import folder_feed, message_lines, open_feed
+from shoptrail.streaming.replay import recorded_topic, replay
 from shoptrail.streaming.visits.access import AccessFilter
 from shoptrail.streaming.visits.sessions import GapVisits, SessionBuckets
 from shoptrail.streaming.words.monitors import FrequentWords, PrintedWordCount, word_count_live_feed
@@ -87,7 +89,8 @@ class Deliveries:
 def test_cuts_order_and_a_replayed_batch_change_nothing(spark, odd_dir, tmp_path, job_class):
     inputs = []
     for table in job_class.inputs:
-        rows = [row for row in pq.read_table(table_path(odd_dir, table)).to_pylist() if row.get("topic", "words") == "words"]
+        recorded = pq.read_table(table_path(odd_dir, table)).to_pylist()
+        rows = [row for row in recorded if row.get("topic", "words") == "words"]
         random.Random(4).shuffle(rows)
         if job_class is AcceptedClicks:
             rows.sort(key=lambda row: (row["arrived_at"], row["msg_id"]))
@@ -107,10 +110,10 @@ def test_a_crash_between_two_tables_is_repaired(spark, tmp_path, monkeypatch, co
 
     real_replace, allowed = StoredTable.replace, iter(range(commits))
 
-    def replace_until_the_crash(*arguments):
+    def replace_until_the_crash(*arguments, **notes):
         if next(allowed, None) is None:
             raise RuntimeError("power cut")
-        real_replace(*arguments)
+        real_replace(*arguments, **notes)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(StoredTable, "replace", replace_until_the_crash)
@@ -130,7 +133,8 @@ def test_rejected_messages_have_reasons(spark, tmp_path):
     invalid = [ad_click(1, None, None, NOON), ad_click(2, 1, None, NOON)]
     invalid += [ad_click(3, 1, 1, NOON, click_ms=None), ad_click(4, 1, 1, NOON, click_ms=0)]
     job = Deliveries(spark, tmp_path, ClickArchive).deliver(invalid)
-    assert_rows(job.rejected.read().select("msg_id", "reason"), enumerate(["no_user", "no_ad", "no_time", "implausible_time"], 1))
+    reasons = ["no_user", "no_ad", "no_time", "implausible_time"]
+    assert_rows(job.rejected.read().select("msg_id", "reason"), enumerate(reasons, 1))
     assert job.result().isEmpty()
 
 
@@ -184,10 +188,21 @@ def test_each_batch_is_counted_and_printed_on_its_own(spark, tmp_path, capsys):
 
 
 def test_printed_batches_add_up_to_the_whole_topic(spark, odd_dir):
-    totals = word_count_live_feed(spark, odd_dir, batches=2).groupBy("word").sum("word_count").toDF("word", "word_count")
+    totals = summed("word_count")(word_count_live_feed(spark, odd_dir, batches=2).drop("batch_id"))
     assert_matches_twin(totals, "word_count_running_stream", odd_dir)
 
 
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
+    table = Path(table_path(str(tmp_path), "stream_lines"))
+    table.mkdir()
+    for number in range(4):
+        lines = [message(number, "a"), message(-number, "b", topic="access")]
+        pq.write_table(as_table("stream_lines", lines), table / f"{number}.parquet")
+    job = PrintedWordCount(spark, str(tmp_path / "job"))
+    assert_rows(replay(job, recorded_topic(str(tmp_path), "words"), batches=2), [(0, "a", 2), (1, "a", 2)])
+    assert not list(tmp_path.glob("job/feed-*"))
+
+
 def test_the_summary_of_frequent_words_stays_small(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, FrequentWords, share=0.2)
     for batch in range(2):
