@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +54,11 @@ def predict_payments(training: DataFrame, scored: DataFrame) -> DataFrame:
     if paid_share in (None, 0.0, 1.0):
         return scored.withColumn("pay_probability", F.lit(paid_share or 0.0))
     features = array_to_vector(F.col("predictors")).alias("features")
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(training.select(features, label.alias("label")))
+    # Logistic regression by Newton steps, which with so few predictors takes a handful of passes.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+    model = regression.fit(training.select(features, label.alias("label")))
     predicted = model.transform(scored.select("*", features))
-    return predicted.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias("pay_probability"))
+    return predicted.drop("features").withColumnRenamed("prediction", "pay_probability")
 
 
 @job

@@ -10,47 +10,39 @@ from shoptrail.jobs import job
 from shoptrail.operators.combining import combined
 from shoptrail.plans.sessions.rollup import roll_up
 from shoptrail.sources.actions import SESSION_KEY, read_actions
-from shoptrail.sources.stored_table import Slices, StoredTable, by_week
+from shoptrail.sources.stored_table import StoredTable, by_week
 from shoptrail.workspace import cached, new_folder
 
+_SCHEMA = """session_id string, user_id bigint, first_second bigint, last_second bigint,
+    step_length bigint, log_days bigint"""
 
-class SessionTable(StoredTable):
-    """Sessions with their first and last second and the additive ``counts``.
 
-    The table is sliced by the week in which a session was last seen, so a merge rewrites recent slices
-    only, however long ago its sessions began.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, *counts: str):
-        numbers = ", ".join(f"{name} bigint" for name in ("user_id", "first_second", "last_second", *counts))
-        extend = combined(first_second=F.min, last_second=F.max, **dict.fromkeys(counts, F.sum))
-        super().__init__(spark, folder, f"session_id string, {numbers}", extend, by_week(F.col("last_second")))
-
-    def merge(self, batch_id: int, parts: DataFrame, **notes) -> Slices:
-        """Insert new sessions and extend known ones. Returns the slices that were rewritten."""
-        with cached(parts):
-            known = self.read(before=batch_id).join(parts, list(SESSION_KEY), "left_semi")
-            touched = self.slices_of(known.select("last_second").union(parts.select("last_second")))
-            self.upsert(batch_id, parts, touched, **notes)
-        return touched
+class SessionTable:
+    """The sessions of a log that is delivered in whole days, in any order.
 
-
-class DailySessions:
-    """The session table of a log that is delivered in whole days, in any order."""
+    The table is sliced by the week in which a session was last seen. A merge looks through the stored keys
+    for the slices that hold its sessions and rewrites only those, which are recent ones however long ago
+    the sessions began.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = SessionTable(spark, folder, "step_length", "log_days")
+        extend = combined(first_second=F.min, last_second=F.max, step_length=F.sum, log_days=F.sum)
+        self._table = StoredTable(spark, folder, _SCHEMA, extend, by_week(F.col("last_second")))
 
     def merged_days(self) -> set[str]:
         return set(self._table.notes().get("days", ()))
 
     def merge_days(self, actions: DataFrame, days: Iterable[str]) -> None:
         """Merge in those of the log days that aren't in the table yet. Days and rows commit together."""
-        merged = self.merged_days()
-        if fresh := set(days) - merged:
-            instalment = actions.where(F.col("action_date").isin(fresh))
-            parts = roll_up(instalment, F.countDistinct("action_date").alias("log_days"))
-            self._table.merge(self._table.next_batch_id(), parts, days=sorted(merged | fresh))
+        table, merged = self._table, self.merged_days()
+        fresh = set(days) - merged
+        if not fresh:
+            return
+        instalment = actions.where(F.col("action_date").isin(fresh))
+        with cached(roll_up(instalment, F.countDistinct("action_date").alias("log_days"))) as parts:
+            known = table.read().join(parts, list(SESSION_KEY), "left_semi")
+            touched = table.slices_of(known.select("last_second").union(parts.select("last_second")))
+            table.upsert(table.next_batch_id(), parts, touched, days=sorted(merged | fresh))
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(
@@ -69,7 +61,7 @@ def session_table_daily_merge(
 ) -> DataFrame:
     """Bring the session table in ``output`` up to date with the log days that it lacks, in instalments."""
     actions = read_actions(spark, data_dir)
-    sessions = DailySessions(spark, output or new_folder(spark, "session-table"))
+    sessions = SessionTable(spark, output or new_folder(spark, "session-table"))
     missing = {day for (day,) in actions.select("action_date").distinct().collect()} - sessions.merged_days()
     for days in np.array_split(np.array(sorted(missing), dtype=object), instalments):
         sessions.merge_days(actions, days)

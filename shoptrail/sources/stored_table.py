@@ -8,6 +8,7 @@ reads and rewrites only those that it touches.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
@@ -18,8 +19,8 @@ from pyspark.sql.types import StructType
 from shoptrail.filesystem import FileSystem
 from shoptrail.functions.times import WEEK, period_of
 
-# A slice that has been appended to this often is rewritten as one folder.
-MAX_FOLDERS_PER_SLICE = 32
+# So many like-sized parts of a slice are merged into one by the next append.
+PARTS_PER_MERGE = 16
 
 # The names of some slices, or None for all of them.
 Slices = Collection[str] | None
@@ -40,9 +41,17 @@ def by_week(second: Column) -> Slicing:
     return Slicing("week", period_of(second, WEEK))
 
 
+class _Part(NamedTuple):
+    """A folder with rows of one slice. ``tier`` counts the merges that went into it."""
+
+    slice: str
+    folder: str
+    tier: int
+
+
 class _Version(NamedTuple):
     batch_id: int
-    folders: dict[str, list[str]]
+    parts: list[_Part]
     notes: dict
 
 
@@ -71,14 +80,8 @@ class StoredTable:
         self._own_batches: dict[int, str] = {}
 
     def read(self, slices: Slices = None, before: int | None = None) -> DataFrame:
-        """The rows as they are stored."""
-        folders = self._version(before).folders
-        wanted = [name for name in folders if slices is None or name in slices]
-        paths = [f"{self._folder}/{folder}" for name in wanted for folder in folders[name]]
-        reader = self._spark.read.schema(self._schema)
-        if not paths:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self._folder).parquet(*paths).select(self._schema.names)
+        """The rows as they are stored. Their files last at least until the second batch from now."""
+        return self._scan(self._parts(slices, before))
 
     def read_combined(self) -> DataFrame:
         """One row per key of a table that is appended to."""
@@ -99,33 +102,48 @@ class StoredTable:
         return None if self._slicing is None else rows.agg(self.slices_aggregate()).first()[0]
 
     def append(self, batch_id: int, rows: DataFrame, **notes) -> None:
-        """Add rows, at a cost that follows their number rather than the table's size."""
-        folders = self._version(before=batch_id).folders
-        if crowded := [name for name in folders if len(folders[name]) >= MAX_FOLDERS_PER_SLICE]:
-            self.upsert(batch_id, rows, crowded, **notes)
-        else:
-            self.replace(batch_id, rows, (), **notes)
+        """Add rows. Small parts are merged tier by tier, so a row is rewritten only a few times in all."""
+        parts = self._parts(None, batch_id)
+        peers = Counter((part.slice, part.tier) for part in parts)
+        crowded = [part for part in parts if peers[part.slice, part.tier] >= PARTS_PER_MERGE]
+        self._commit(batch_id, self._merged(crowded, rows) if crowded else rows, crowded, notes)
 
     def upsert(self, batch_id: int, changes: DataFrame, slices: Slices = None, **notes) -> None:
         """Combine the changes with the stored rows of ``slices``, by default those that they fall into."""
-        if slices is None:
-            slices = self.slices_of(changes)
-        both = self.read(slices, before=batch_id).unionByName(changes.select(self._schema.names))
-        self.replace(batch_id, self._combine(both), slices, **notes)
+        touched = self._parts(self.slices_of(changes) if slices is None else slices, batch_id)
+        self._commit(batch_id, self._merged(touched, changes), touched, notes)
+
+    def replace(self, batch_id: int, rows: DataFrame, **notes) -> None:
+        """Make the table hold exactly these rows."""
+        self._commit(batch_id, rows, self._parts(None, batch_id), notes)
+
+    def _parts(self, slices: Slices, before: int | None) -> list[_Part]:
+        return [part for part in self._version(before).parts if slices is None or part.slice in slices]
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema)
+        if not parts:
+            return reader.parquet().limit(0)
+        paths = (f"{self._folder}/{part.folder}" for part in parts)
+        return reader.option("basePath", self._folder).parquet(*paths).select(self._schema.names)
+
+    def _merged(self, parts: list[_Part], rows: DataFrame) -> DataFrame:
+        return self._combine(self._scan(parts).unionByName(rows.select(self._schema.names)))
 
-    def replace(self, batch_id: int, rows: DataFrame, slices: Slices = None, **notes) -> None:
-        """Take ``slices`` out of the table and add the rows."""
+    def _commit(self, batch_id: int, rows: DataFrame, replaced: list[_Part], notes: dict) -> None:
         previous = self._version()
         if batch_id <= previous.batch_id:
             # The batch is stored already, but a stream saves its own state only if the rows are computed.
             rows.write.format("noop").mode("append").save()
             return
         batch_folder = f"batch={batch_id}_{uuid.uuid4().hex}"
-        kept = {name: held for name, held in previous.folders.items() if slices is not None and name not in slices}
-        added = {name: [*kept.get(name, ()), folder] for name, folder in self._write(rows, batch_folder).items()}
-        current = _Version(batch_id, kept | added, previous.notes | notes)
+        added = [
+            _Part(name, folder, max((part.tier + 1 for part in replaced if part.slice == name), default=0))
+            for name, folder in self._write(rows, batch_folder).items()
+        ]
+        current = _Version(batch_id, sorted({*previous.parts, *added} - set(replaced)), previous.notes | notes)
         self._files.publish_text(self._record_path(batch_id), json.dumps(current._asdict()))
-        self._retire(previous, current)
+        self._retire(previous.parts + current.parts)
         self._own_batches[batch_id] = batch_folder
 
     def _write(self, rows: DataFrame, batch_folder: str) -> dict[str, str]:
@@ -137,9 +155,9 @@ class StoredTable:
         rows.withColumn(*self._slicing).write.partitionBy(self._slicing.name).parquet(target)
         return {name.partition("=")[2]: f"{batch_folder}/{name}" for name in self._files.names(target, "*=*")}
 
-    def _retire(self, *live: _Version) -> None:
+    def _retire(self, live: list[_Part]) -> None:
         """Remove what this very object wrote earlier, once the two latest versions do without it."""
-        in_use = {folder.split("/")[0] for version in live for held in version.folders.values() for folder in held}
+        in_use = {part.folder.split("/")[0] for part in live}
         for batch_id, batch_folder in list(self._own_batches.items())[:-1]:
             if batch_folder not in in_use:
                 self._files.remove(self._record_path(batch_id))
@@ -152,5 +170,6 @@ class StoredTable:
         stored = (int(name.removesuffix(".json")) for name in self._files.names(f"{self._folder}/_versions", "*.json"))
         latest = max((batch_id for batch_id in stored if before is None or batch_id < before), default=None)
         if latest is None:
-            return _Version(-1, {}, {})
-        return _Version(**json.loads(self._files.read_text(self._record_path(latest))))
+            return _Version(-1, [], {})
+        record = json.loads(self._files.read_text(self._record_path(latest)))
+        return _Version(latest, [_Part(*part) for part in record["parts"]], record["notes"])

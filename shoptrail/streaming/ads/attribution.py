@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, WEEK
+from shoptrail.functions.times import HOUR, WEEK, period_of
 from shoptrail.jobs import job
 from shoptrail.operators.combining import combined
 from shoptrail.operators.joins import lookup
@@ -13,6 +13,7 @@ from shoptrail.sources.ad_clicks import valid_clicks
 from shoptrail.sources.stored_table import by_week
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_actions, recorded_ad_clicks, replay
+from shoptrail.workspace import cached
 
 # A payment is an event without msg_id. A click's second is the first in which a payment can follow it.
 _EVENTS = "user_id bigint, second bigint, msg_id bigint, adid bigint, click_ms bigint"
@@ -23,8 +24,8 @@ class PaymentAttribution(StreamJob):
     """The ad clicks whose user pays ``within`` so many seconds, however late either side arrives.
 
     Spark's stream-to-stream join would need a watermark to bound its state, and would pair every click of
-    a busy user with every payment. Here both kinds of event go to a table, and each batch matches the
-    events of its own users, in the slices around its own times, with an as-of join.
+    a busy user with every payment. Here both kinds of event go to a table. Each batch puts its own clicks,
+    and those earlier ones that its payments may follow, through an as-of join with the nearby payments.
     """
 
     inputs = ("ad_click_log", "user_visit_action")
@@ -45,14 +46,29 @@ class PaymentAttribution(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.events.append(batch_id, batch)
-        reach = F.explode(F.expr(f"array(second - {self.within}, second, second + {self.within})"))
-        nearby = self.events.read(self.events.slices_of(batch.select(reach.alias("second"))))
-        affected = lookup(nearby, batch.select("user_id").distinct(), "user_id", "left_semi")
+        slices = self.events.slices_of(self._shifted(batch, -1, 0, 1))
+        is_click = F.isnotnull("msg_id")
+        nearby_payments = self.events.read(slices).where(~is_click)
+        payments = lookup(nearby_payments, batch.select("user_id").distinct(), "user_id", "left_semi")
+        reopened = self._preceding(self.events.read(slices, before=batch_id).where(is_click), batch.where(~is_click))
+        with cached(batch.where(is_click).unionByName(reopened)) as clicks:
+            self.conversions.append(batch_id, self._converted(clicks, payments))
 
-        clicks, payments = affected.where("msg_id IS NOT NULL"), affected.where("msg_id IS NULL")
+    def _shifted(self, events: DataFrame, *steps: int) -> DataFrame:
+        """Each event once for every step, moved by that many times ``within``."""
+        moved = (F.col("second") + step * self.within for step in steps)
+        return events.withColumn("second", F.explode(F.array(*moved)))
+
+    def _preceding(self, clicks: DataFrame, payments: DataFrame) -> DataFrame:
+        """The clicks whose user pays in the same ``within``-second period or in the next."""
+        period = F.concat_ws("@", "user_id", period_of(F.col("second"), self.within)).alias("period")
+        paid_periods = self._shifted(payments, -1, 0).select(period).distinct()
+        return lookup(clicks.select("*", period), paid_periods, "period", "left_semi").drop("period")
+
+    def _converted(self, clicks: DataFrame, payments: DataFrame) -> DataFrame:
         followed = with_next_event(clicks, payments, "user_id", self.within)
         in_time = followed.where(f"event_second * 1000 - click_ms <= {self.within * 1000}")
-        self.conversions.append(batch_id, in_time.withColumn("first_pay_time", F.timestamp_seconds("event_second")))
+        return in_time.withColumn("first_pay_time", F.timestamp_seconds("event_second"))
 
     def result(self) -> DataFrame:
         return self.conversions.read_combined()

@@ -9,7 +9,7 @@ from shoptrail.operators.combining import summed
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows_per_group
 from shoptrail.sources.ad_clicks import DAILY_CLICK_LIMIT, valid_clicks
-from shoptrail.sources.stored_table import StoredTable, by_column
+from shoptrail.sources.stored_table import Slices, StoredTable, by_column
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay, replay_in_order
 from shoptrail.workspace import cached
@@ -18,10 +18,16 @@ _TALLY_KEY = ["click_date", "user_id", "adid"]
 _POSITION = "struct<arrival_us: bigint, msg_id: bigint>"
 
 
-def _tally_table(owner: StreamJob) -> StoredTable:
-    """Clicks per day, user and ad."""
-    schema = "click_date date, user_id bigint, adid bigint, count bigint"
-    return owner.table("tallies", schema, combine=summed("count"), slicing=by_column("click_date"))
+class _Tallies(StoredTable):
+    """Clicks per day, user and ad. Each batch appends its own counts, and adds up only those that it needs."""
+
+    def __init__(self, owner: StreamJob):
+        schema = "click_date date, user_id bigint, adid bigint, count bigint"
+        super().__init__(owner.spark, f"{owner.folder}/tallies", schema, summed("count"), by_column("click_date"))
+
+    def earlier(self, counted: DataFrame, days: Slices, batch_id: int) -> DataFrame:
+        """What earlier batches counted for the tallies of this one."""
+        return self.read(days, before=batch_id).join(counted, _TALLY_KEY, "left_semi")
 
 
 class Blacklist(StreamJob):
@@ -32,7 +38,7 @@ class Blacklist(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, *, limit: int = DAILY_CLICK_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
-        self.tallies = _tally_table(self)
+        self.tallies = _Tallies(self)
         self.users = self.table("blacklist", "user_id bigint")
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -40,10 +46,11 @@ class Blacklist(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         listed = self.users.read(before=batch_id)
-        days = self.tallies.slices_of(batch)
-        self.tallies.upsert(batch_id, batch.groupBy(_TALLY_KEY).count().join(listed, "user_id", "left_anti"), days)
-        offenders = self.tallies.read(days).where(F.col("count") > self.limit).select("user_id").distinct()
-        self.users.append(batch_id, offenders.join(listed, "user_id", "left_anti"))
+        with cached(batch.groupBy(_TALLY_KEY).count().join(listed, "user_id", "left_anti")) as counted:
+            earlier = self.tallies.earlier(counted, self.tallies.slices_of(counted), batch_id)
+            offences = summed("count")(earlier.unionByName(counted)).where(F.col("count") > self.limit)
+            self.users.append(batch_id, offences.select("user_id").distinct())
+            self.tallies.append(batch_id, counted)
 
     def result(self) -> DataFrame:
         return self.users.read()
@@ -62,7 +69,7 @@ class AcceptedClicks(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, *, limit: int = DAILY_CLICK_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
-        self.tallies = _tally_table(self)
+        self.tallies = _Tallies(self)
         self.users = self.table("blacklist", f"user_id bigint, listed_at {_POSITION}")
         self.totals = self.table(
             "totals",
@@ -81,17 +88,18 @@ class AcceptedClicks(StreamJob):
             last, days = clicks.agg(F.max("position"), self.tallies.slices_aggregate()).first()
             if last is None:
                 return
-            self.users.append(batch_id, self._new_offenders(clicks, days, batch_id))
-            self.tallies.upsert(batch_id, clicks.withColumn("count", F.lit(1)), days)
+            counted = clicks.groupBy(_TALLY_KEY).count()
+            offenders = self._offenders(clicks, self.tallies.earlier(counted, days, batch_id))
+            self.users.append(batch_id, offenders.join(self.users.read(before=batch_id), "user_id", "left_anti"))
+            self.tallies.append(batch_id, counted)
             self.totals.upsert(batch_id, self._verdicts(clicks), position=list(last))
 
-    def _new_offenders(self, clicks: DataFrame, days: list[int], batch_id: int) -> DataFrame:
+    def _offenders(self, clicks: DataFrame, earlier: DataFrame) -> DataFrame:
         """The users whom this batch takes over the limit. Only a tally's first clicks can be the one."""
         first_clicks = top_rows_per_group(clicks, _TALLY_KEY, ["position"], self.limit + 1)
-        tallied = first_clicks.join(self.tallies.read(days, before=batch_id), _TALLY_KEY, "left")
+        tallied = first_clicks.join(summed("count")(earlier), _TALLY_KEY, "left")
         decisive = tallied.where(f"coalesce(count, 0) + place = {self.limit + 1}")
-        offenders = decisive.groupBy("user_id").agg(F.min("position").alias("listed_at"))
-        return offenders.join(self.users.read(before=batch_id), "user_id", "left_anti")
+        return decisive.groupBy("user_id").agg(F.min("position").alias("listed_at"))
 
     def _verdicts(self, clicks: DataFrame) -> DataFrame:
         return lookup(clicks, self.users.read(), "user_id", "left").selectExpr(

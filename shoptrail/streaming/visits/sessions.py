@@ -6,40 +6,49 @@ from pyspark.sql import functions as F
 from shoptrail.functions.buckets import TASK_RANGES
 from shoptrail.functions.times import MINUTE
 from shoptrail.jobs import job
-from shoptrail.operators.combining import summed
+from shoptrail.operators.combining import combined, summed
 from shoptrail.operators.sequences import activity_spans, merge_spans
 from shoptrail.plans.sessions.ratios import bucket_counts
 from shoptrail.plans.sessions.rollup import roll_up
-from shoptrail.plans.sessions.session_table import SessionTable
-from shoptrail.sources.actions import timed_actions
+from shoptrail.sources.actions import SESSION_KEY, timed_actions
 from shoptrail.sources.stored_table import by_week
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_actions, replay
+from shoptrail.workspace import cached
+
+_SESSION_PARTS = "session_id string, user_id bigint, first_second bigint, last_second bigint, step_length bigint"
+
+_join_parts = combined(first_second=F.min, last_second=F.max, step_length=F.sum)
+
+
+def _bucket_changes(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """The change in each bucket's ``session_count`` when parts are added to the sessions' earlier ones."""
+    old_and_new = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(added.withColumn("sign", F.lit(1)))
+    sessions = _join_parts(old_and_new).withColumn("visit_length", F.expr("last_second - first_second"))
+    return bucket_counts(sessions, TASK_RANGES, "sign").withColumn("session_count", F.expr("sign * session_count"))
 
 
 class SessionBuckets(StreamJob):
     """The number of sessions in each visit-length and step-length bucket.
 
-    A growing session moves from bucket to bucket. Each batch therefore takes the slices of the session
-    table that it rewrites out of the distribution, and puts them in again as they are now.
+    A growing session moves from bucket to bucket. Each batch appends its part of every session that it sees,
+    takes those sessions out of the distribution as they were, and puts them in again as they are now.
     """
 
     inputs = ("user_visit_action",)
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.sessions = SessionTable(spark, f"{self.folder}/sessions", "step_length")
+        self.sessions = self.table("sessions", _SESSION_PARTS, combine=_join_parts)
         self.distribution = self.table(
             "distribution", "measure string, bucket string, session_count bigint", combine=summed("session_count")
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.sessions.merge(batch_id, roll_up(batch))
-        old = self.sessions.read(touched, before=batch_id).withColumn("sign", F.lit(-1))
-        new = self.sessions.read(touched).withColumn("sign", F.lit(1))
-        signed = old.unionByName(new).withColumn("visit_length", F.expr("last_second - first_second"))
-        changes = bucket_counts(signed, TASK_RANGES, "sign").withColumn("session_count", F.expr("sign * session_count"))
-        self.distribution.upsert(batch_id, changes)
+        with cached(roll_up(batch).drop("visit_length")) as parts:
+            self.sessions.append(batch_id, parts)
+            earlier = self.sessions.read(before=batch_id).join(parts, list(SESSION_KEY), "left_semi")
+            self.distribution.upsert(batch_id, _bucket_changes(earlier, parts))
 
     def result(self) -> DataFrame:
         return self.distribution.read().where("session_count > 0")

@@ -1,99 +1,100 @@
-"""Word counts per stretch of arrival time. Stretches start at multiples of their step since 1970."""
+"""Word counts per window of arrival time. Windows start at every multiple of their step since 1970."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period_of, period_start, whole_seconds
 from shoptrail.jobs import job
-from shoptrail.operators.combining import combined, summed
+from shoptrail.operators.combining import summed
 from shoptrail.streaming.job import StreamJob
-from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_topic, replay
+from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_topic, replay, replay_in_order
 from shoptrail.streaming.words.totals import WORD_COUNTS, count_line_words
 
 
-class IntervalWordCount(StreamJob):
-    """Counts that start afresh every few ``seconds``.
+class WindowedWordCount(StreamJob):
+    """Counts over the last ``length`` seconds, every ``step`` seconds, with no line dropped as late.
 
-    Nothing is held between batches: each emits its own counts, and the parts of an interval that a batch
-    border cut in two are added up on reading.
+    The window state is a stored table of counts per word and step, to which each batch appends its own. A
+    window is the sum of its steps, so overlap costs no storage and nothing stays in memory between batches.
     """
 
     inputs = ("stream_lines",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, *, seconds: int = 5):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, length: int = 5, step: int = 5):
+        if length % step:
+            raise ValueError("A window's length must be a multiple of its step.")
         super().__init__(spark, folder)
-        self.seconds = seconds
-        self.counts = self.table("counts", f"interval_start timestamp, {WORD_COUNTS}", combine=summed("word_count"))
+        self.step = step
+        self.steps_per_window = length // step
+        self.counts = self.table("steps", f"step_no bigint, {WORD_COUNTS}", combine=summed("word_count"))
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        interval = period_of(whole_seconds(F.col("arrived_at")), self.seconds)
-        return lines.select(period_start(interval, self.seconds).alias("interval_start"), "raw_line")
+        return lines.select(period_of(whole_seconds(F.col("arrived_at")), self.step).alias("step_no"), "raw_line")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append(batch_id, count_line_words(batch, "interval_start"))
+        self.counts.append(batch_id, count_line_words(batch, "step_no"))
 
     def result(self) -> DataFrame:
-        return self.counts.read_combined()
+        first_steps = F.array(*(F.col("step_no") - back for back in range(self.steps_per_window)))
+        parts = self.counts.read().select(F.explode(first_steps).alias("first_step"), "word", "word_count")
+        first_step = F.col("first_step")
+        return summed("word_count")(parts).select(
+            period_start(first_step, self.step).alias("window_start"),
+            period_start(first_step + self.steps_per_window, self.step).alias("window_end"),
+            "word",
+            "word_count",
+        )
 
 
-class SlidingWordCount(StreamJob):
-    """Counts over the last ``length`` seconds, every ``step`` seconds.
+class ClosedWindowWordCount(StreamJob):
+    """Sliding counts for readers that can't take corrections: each window is emitted once, when it closes.
 
-    The state holds one count per word and step rather than per overlapping window, and a window is the sum
-    of its steps. With ``max_disorder`` ("1 minute") a watermark clears old steps from the state and drops
-    lines that come later than that; without it no line is ever dropped.
+    A window closes when lines arrive ``max_disorder`` after its end. The watermark then clears it from
+    Spark's state, and lines that still come for it are dropped.
     """
 
     inputs = ("stream_lines",)
-    output_mode = "update"
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
         *,
-        length: int = 9,
-        step: int = 3,
-        max_disorder: str | None = None,
+        length: str = "9 seconds",
+        step: str = "3 seconds",
+        max_disorder: str = "1 minute",
     ):
-        if length % step:
-            raise ValueError("A window's length must be a multiple of its step.")
         super().__init__(spark, folder)
-        self.length, self.step, self.max_disorder = length, step, max_disorder
-        self.steps = self.table("steps", f"step_second bigint, {WORD_COUNTS}", combine=combined(word_count=F.max))
+        self.window = F.window("arrival", length, step)
+        self.max_disorder = max_disorder
+        self.windows = self.table("windows", f"window_start timestamp, window_end timestamp, {WORD_COUNTS}")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        timed = lines.withColumn("arrival", F.timestamp_seconds(whole_seconds(F.col("arrived_at"))))
-        if self.max_disorder:
-            timed = timed.withWatermark("arrival", self.max_disorder)
-        counts = count_line_words(timed, F.window("arrival", f"{self.step} seconds"))
-        return counts.select(F.unix_seconds("window.start").alias("step_second"), "word", "word_count")
+        timed = lines.select(F.timestamp_seconds(whole_seconds(F.col("arrived_at"))).alias("arrival"), "raw_line")
+        counts = count_line_words(timed.withWatermark("arrival", self.max_disorder), self.window)
+        return counts.selectExpr("window.start AS window_start", "window.end AS window_end", "word", "word_count")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.steps.append(batch_id, batch)
+        self.windows.append(batch_id, batch)
 
     def result(self) -> DataFrame:
-        starts = F.expr(f"sequence(step_second - {self.length - self.step}, step_second, {self.step})")
-        windows = self.steps.read_combined().withColumn("start", F.explode(starts))
-        return (
-            windows.groupBy("start", "word")
-            .agg(F.sum("word_count").alias("word_count"))
-            .selectExpr(
-                "timestamp_seconds(start) AS window_start",
-                f"timestamp_seconds(start + {self.length}) AS window_end",
-                "word",
-                "word_count",
-            )
-        )
+        return self.windows.read()
 
 
 @job
 def word_count_interval_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Word counts for every five seconds of arrivals, each interval on its own."""
-    return replay(IntervalWordCount(spark), recorded_topic(data_dir, "words"), batches=batches)
+    windows = replay(WindowedWordCount(spark, length=5, step=5), recorded_topic(data_dir, "words"), batches=batches)
+    return windows.withColumnRenamed("window_start", "interval_start").drop("window_end")
 
 
 @job
 def word_count_sliding_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Word counts over the last nine seconds, every three seconds."""
-    return replay(SlidingWordCount(spark), recorded_topic(data_dir, "words"), batches=batches)
+    """Word counts over the last nine seconds, every three seconds, windows that are still open included."""
+    return replay(WindowedWordCount(spark, length=9, step=3), recorded_topic(data_dir, "words"), batches=batches)
+
+
+@job
+def word_count_watermark_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Final word counts of the nine-second windows that a one-minute watermark has closed."""
+    return replay_in_order(ClosedWindowWordCount(spark), recorded_topic(data_dir, "words"), batches=batches)

@@ -9,7 +9,7 @@ from shoptrail.plans.sessions import selection
 from shoptrail.plans.sessions.extraction import session_random_extract, session_sample_actions
 from shoptrail.plans.sessions.ratios import REPORT_TABLE, TAG_TABLES, session_ratio_by_tag, session_ratio_report
 from shoptrail.plans.sessions.rollup import session_packed_export, session_rollup
-from shoptrail.plans.sessions.session_table import DailySessions, session_table_daily_merge
+from shoptrail.plans.sessions.session_table import SessionTable, session_table_daily_merge
 from shoptrail.plans.storage.warehouse import warehouse_load
 from shoptrail.plans.traffic.pages import page_flow_conversion
 from shoptrail.sources.actions import read_actions
@@ -197,6 +197,6 @@ def test_daily_merge_applies_each_day_once_in_any_order(spark, odd_dir, tmp_path
     actions = read_actions(spark, odd_dir)
     days = sorted(day for (day,) in actions.select("action_date").distinct().collect())
     for instalment in (days[20::2], days[20::2], days[5:25]):
-        DailySessions(spark, str(tmp_path)).merge_days(actions, instalment)
+        SessionTable(spark, str(tmp_path)).merge_days(actions, instalment)
     finished = session_table_daily_merge(spark, odd_dir, output=str(tmp_path), instalments=1)
     assert_matches_twin(finished, "session_table_daily_merge", odd_dir)

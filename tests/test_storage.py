@@ -68,20 +68,22 @@ def test_a_failed_batch_leaves_the_table_as_it_was(open_table, counts):
     assert_rows(table.read(), [(1, 2)])
 
 
-def test_appends_are_compacted_and_only_own_folders_are_removed(open_table, counts, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_SLICE", 2)
+def test_appends_are_merged_by_tier_and_only_own_folders_are_removed(open_table, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "PARTS_PER_MERGE", 2)
     open_table().append(0, counts("(1, 1)"))
     inherited = _files(tmp_path)
     table = open_table()
     table.append(1, counts("(2, 7)"))
     for batch_id in range(2, 9):
         table.append(batch_id, counts("(1, 1)"))
+        if batch_id == 6:
+            assert_rows(table.read(["1"]), [(1, 3), (1, 3)])
 
+    assert_rows(table.read(), [(1, 7), (1, 1), (2, 7)])
     assert_rows(table.read_combined(), [(1, 8), (2, 7)])
-    assert_rows(table.read(["1"], before=8).agg(F.sum("n")), [(7,)])
-    assert table.read(["1"]).count() <= 2
+    assert_rows(table.read(["1"], before=8), [(1, 7)])
     assert inherited <= _files(tmp_path)
-    assert len(list(tmp_path.glob("batch-*"))) <= 5
+    assert len(list(tmp_path.glob("batch=*"))) == 4
 
 
 def test_database_options_come_from_the_session(spark):

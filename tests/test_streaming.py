@@ -27,15 +27,14 @@ from shoptrail.streaming.words.totals import (
     UpsertedWordCount,
     word_count_append_stream,
 )
-from shoptrail.streaming.words.windows import IntervalWordCount, SlidingWordCount
+from shoptrail.streaming.words.windows import ClosedWindowWordCount, WindowedWordCount
 from tests.comparing import assert_matches_twin, assert_rows
 from tests.shop import NOON, action, ad_click, as_table, at, message
 
 TWINS = {
     RunningWordCount: "word_count_running_stream",
     UpsertedWordCount: "word_count_upsert_stream",
-    IntervalWordCount: "word_count_interval_stream",
-    SlidingWordCount: "word_count_sliding_stream",
+    WindowedWordCount: "word_count_sliding_stream",
     CityCounts: "ad_city_counts_stream",
     ProvinceTopAds: "ad_province_top_stream",
     LastHourTrend: "ad_last_hour_stream",
@@ -47,6 +46,7 @@ TWINS = {
     SessionBuckets: "session_buckets_stream",
     GapVisits: "user_visits_gap_stream",
 }
+OPTIONS = {WindowedWordCount: {"length": 9, "step": 3}}
 
 
 class Deliveries:
@@ -96,7 +96,7 @@ def test_cuts_order_and_a_replayed_batch_change_nothing(spark, odd_dir, tmp_path
             rows.sort(key=lambda row: (row["arrived_at"], row["msg_id"]))
         inputs.append(rows)
 
-    deliveries = Deliveries(spark, tmp_path, job_class)
+    deliveries = Deliveries(spark, tmp_path, job_class, **OPTIONS.get(job_class, {}))
     deliveries.deliver(*(rows[: len(rows) // 3] for rows in inputs))
     job = deliveries.deliver_and_crash(*(rows[len(rows) // 3 :] for rows in inputs))
     assert_matches_twin(job.result(), TWINS[job_class], odd_dir)
@@ -108,15 +108,15 @@ def test_a_crash_between_two_tables_is_repaired(spark, tmp_path, monkeypatch, co
     deliveries = Deliveries(spark, tmp_path, AcceptedClicks, limit=2)
     deliveries.deliver(clicks[:2])
 
-    real_replace, allowed = StoredTable.replace, iter(range(commits))
+    real_commit, allowed = StoredTable._commit, iter(range(commits))
 
-    def replace_until_the_crash(*arguments, **notes):
+    def commit_until_the_crash(*arguments):
         if next(allowed, None) is None:
             raise RuntimeError("power cut")
-        real_replace(*arguments, **notes)
+        real_commit(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(StoredTable, "replace", replace_until_the_crash)
+        patch.setattr(StoredTable, "_commit", commit_until_the_crash)
         deliveries.deliver(clicks[1:])
     assert_rows(deliveries.deliver().result().drop("click_date"), [(1, 3, 1), (2, 0, 1)])
 
@@ -126,7 +126,7 @@ def test_listed_users_are_ignored_from_the_next_batch_on(spark, tmp_path):
     assert_rows(deliveries.deliver([ad_click(1, 1, 1, NOON)] * 3 + [ad_click(2, 2, 1, NOON)] * 2).result(), [(1,)])
     job = deliveries.deliver([ad_click(3, 1, 9, NOON), ad_click(4, 2, 1, NOON)])
     assert_rows(job.result(), [(1,), (2,)])
-    assert_rows(job.tallies.read().drop("click_date"), [(1, 1, 3), (2, 1, 3)])
+    assert_rows(job.tallies.read_combined().drop("click_date"), [(1, 1, 3), (2, 1, 3)])
 
 
 def test_rejected_messages_have_reasons(spark, tmp_path):
@@ -138,6 +138,18 @@ def test_rejected_messages_have_reasons(spark, tmp_path):
     assert job.result().isEmpty()
 
 
+def test_a_late_payment_reaches_clicks_of_earlier_batches_and_weeks(spark, tmp_path):
+    def payment(seconds: int) -> dict:
+        return action(None, 1, at(seconds), pay_product_ids="1")
+
+    new_week = 36 * 3600
+    deliveries = Deliveries(spark, tmp_path, PaymentAttribution)
+    clicks = [ad_click(1, 1, 5, at(new_week - 3599.5)), ad_click(2, 1, 5, at(new_week))]
+    deliveries.deliver(clicks, [payment(new_week + 1)])
+    job = deliveries.deliver([ad_click(3, 1, 5, at(new_week + 0.5))], [payment(new_week)])
+    assert_rows(job.result(), [(1, 5, 1, at(new_week)), (2, 5, 1, at(new_week)), (3, 5, 1, at(new_week + 1))])
+
+
 def test_a_late_action_joins_two_visits(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, GapVisits)
     assert deliveries.deliver([action(None, 1, NOON), action(None, 1, at(1800))]).result().count() == 2
@@ -159,10 +171,11 @@ def test_a_changed_blacklist_applies_to_the_next_batch(spark, tmp_path):
     assert_rows(job.result(), [(1, "0,bob"), (0, "1,ann")])
 
 
-def test_a_watermark_drops_lines_that_come_too_late(spark, tmp_path):
-    deliveries = Deliveries(spark, tmp_path, SlidingWordCount, max_disorder="1 minute")
-    deliveries.deliver([message(1, "a", at(610))])
-    job = deliveries.deliver([message(2, "late", NOON), message(3, "a", at(609))])
+def test_a_watermark_emits_closed_windows_once_and_drops_late_lines(spark, tmp_path):
+    deliveries = Deliveries(spark, tmp_path, ClosedWindowWordCount)
+    assert deliveries.deliver([message(1, "a", at(610))]).result().isEmpty()
+    later = [message(2, "late", NOON), message(3, "a", at(609)), message(4, "open", at(700))]
+    job = deliveries.deliver_and_crash(later)
     assert_rows(job.result(), [(at(start), at(start + 9), "a", 2) for start in (603, 606, 609)])
 
 
