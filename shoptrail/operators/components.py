@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import lookup
 from shoptrail.workspace import materialize
 
+# The paper takes one hop per large-star step. Further hops keep the components, and save whole steps.
+_HOPS = 3
+
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of every link on to that node's lowest neighbour."""
-    moved = lookup(links, _lowest_neighbours(links, "low"), "low", "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    """Move the low end of every link down along lowest neighbours."""
+    neighbours = _lowest_neighbours(links, "low")
+    for _ in range(_HOPS):
+        links = lookup(links, neighbours, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return links.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

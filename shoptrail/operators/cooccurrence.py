@@ -51,10 +51,9 @@ def _with_bulk_baskets(pairs: DataFrame, bulk: DataFrame, count: int) -> DataFra
     best = _strongest(lookup(overlaps, leaders, "partner_kind"), "kind", count + 1)
     from_bulk = lookup(kinds, best.select("kind", "partner", "baskets"), "kind").where("item != partner")
 
-    kind_pair = F.concat("kind", F.lit("/"), "partner_kind").alias("kind_pair")
-    with_kinds = lookup(lookup(pairs, kinds, "item", "left"), partner_kinds, "partner", "left")
-    shared = overlaps.select(kind_pair, F.col("baskets").alias("bulk_baskets"))
-    raised = lookup(with_kinds.select("*", kind_pair), shared, "kind_pair", "left").selectExpr(
+    with_kinds = lookup(lookup(pairs, kinds, "item", "left"), partner_kinds, "partner", "left", keys_from=pairs)
+    shared = overlaps.withColumnRenamed("baskets", "bulk_baskets")
+    raised = lookup(with_kinds, shared, ["kind", "partner_kind"], "left").selectExpr(
         "item", "partner", "baskets + coalesce(bulk_baskets, 0) AS baskets"
     )
     candidates = raised.unionByName(from_bulk.drop("kind"))

@@ -1,8 +1,9 @@
 """Joins in which one key may hold a large share of the rows."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.expansion import repeat_rows
@@ -13,6 +14,8 @@ HOT_KEYS = 64
 _HOT_KEY_SAMPLE = 0.02
 _GRID_TILE_SIDE = 2000
 
+Key = str | Sequence[str]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
@@ -24,38 +27,42 @@ class Lookup:
     """Joins many facts to dimensions that have one row, or a few, per key.
 
     If ``sized_like`` is small enough, dimensions are broadcast and the facts stay where they are.
-    Otherwise both sides are shuffled, with the facts' most frequent keys salted over all partitions and
-    the dimension's rows for those keys copied to each. The sample that finds these keys affects only the
-    balance, never the result.
+    Otherwise both sides are shuffled, with the most frequent keys salted over all partitions and the
+    dimension's rows for those keys copied to each. These keys are found in a sample, which affects only
+    the balance, never the result. If the facts are costly to compute, ``keys_from`` names a plain table
+    in which the same keys are frequent.
     """
 
-    def __init__(self, facts: DataFrame, key: str, sized_like: DataFrame):
+    def __init__(self, facts: DataFrame, key: Key, sized_like: DataFrame, keys_from: DataFrame | None = None):
         self._facts = facts
-        self._key = key
-        self._hot_keys = None if fits_broadcast(sized_like) else self._most_frequent_keys()
+        self._key = [key] if isinstance(key, str) else list(key)
+        self._is_hot = None if fits_broadcast(sized_like) else self._hot_key_test(keys_from or facts)
 
-    def _most_frequent_keys(self) -> list:
-        keys = self._facts.select(self._key).dropna().sample(_HOT_KEY_SAMPLE, seed=0)
-        frequent = keys.groupBy(self._key).count().where("count > 1").orderBy(F.desc("count"))
-        return [row[0] for row in frequent.take(HOT_KEYS)]
+    def _hot_key_test(self, rows: DataFrame) -> Column:
+        # Equal keys must hash alike on both sides, even if one side has them in a narrower type.
+        types = dict(self._facts.dtypes)
+        digest = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in self._key))
+        frequent = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(digest).count().where("count > 1")
+        return digest.isin([row[0] for row in frequent.orderBy(F.desc("count")).take(HOT_KEYS)])
 
     def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """``how`` is "inner", "left", "left_semi" or "left_anti"."""
-        if self._hot_keys is None:
+        if self._is_hot is None:
             return self._facts.join(F.broadcast(dimension), self._key, how)
-        key, salts = F.col(self._key), shuffle_partitions(self._facts.sparkSession)
-        is_hot = key.isin(self._hot_keys)
+        salts = shuffle_partitions(self._facts.sparkSession)
         # The input partition parts identical rows, and unlike a random number it is the same on a retry.
         scatter = F.pmod(F.hash(F.spark_partition_id(), *self._facts.columns), salts)
-        facts = self._facts.withColumn("_salt", F.when(is_hot | key.isNull(), scatter).otherwise(0))
-        copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        facts = self._facts.withColumn("_salt", F.when(self._is_hot, scatter).otherwise(0))
+        copies = F.sequence(F.lit(0), F.when(self._is_hot, salts - 1).otherwise(0))
         salted = dimension.withColumn("_salt", F.explode(copies))
-        return facts.join(salted, [self._key, "_salt"], how).drop("_salt")
+        return facts.join(salted, [*self._key, "_salt"], how).drop("_salt")
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: Key, how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join facts to one dimension without letting a hot key fill one task; see ``Lookup``."""
-    return Lookup(facts, key, dimension).join(dimension, how)
+    return Lookup(facts, key, dimension, keys_from).join(dimension, how)
 
 
 def join_with_repeats(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -66,7 +73,7 @@ def join_with_repeats(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     left_counted = left.groupBy(*left.columns).agg(F.count("*").alias("_left"))
     right_counted = right.groupBy(*right.columns).agg(F.count("*").alias("_right"))
-    joined = lookup(left_counted, right_counted, key)
+    joined = left_counted.join(right_counted, key)
     counted = joined.withColumn("_copies", F.col("_left") * F.col("_right")).drop("_left", "_right")
     return repeat_rows(counted, "_copies")
 

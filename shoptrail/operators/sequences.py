@@ -126,7 +126,5 @@ def with_next_event(probes: DataFrame, events: DataFrame, key: str, within: int)
     from_now_on = Window.partitionBy(key, "_slice").orderBy(F.desc("second"))
     next_second = F.min(F.when(F.col("_is_event"), F.col("second"))).over(from_now_on)
     moments = asked.unionByName(offered).distinct().withColumn("event_second", next_second)
-    answers = moments.where(f"NOT _is_event AND event_second - second <= {within}")
-
-    moment = F.concat_ws("@", key, "second").alias("_moment")
-    return lookup(probes.select("*", moment), answers.select(moment, "event_second"), "_moment").drop("_moment")
+    answers = moments.where(f"NOT _is_event AND event_second - second <= {within}").drop("_slice", "_is_event")
+    return lookup(probes, answers, [key, "second"])

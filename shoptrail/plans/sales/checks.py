@@ -22,13 +22,13 @@ def sales_files_load(spark: SparkSession, data_dir: str, *, quarantine: str | No
 
     The tables are named ``sales_headers``, ``sales_lines`` and ``sales_calendar``.
     """
-    judged = []
+    checked = []
     for line_format in SALES_FILES:
         lines = read_table(spark, data_dir, line_format.file_name)
         line_format.parse(lines).createOrReplaceTempView(line_format.view_name)
         file_name = F.lit(line_format.file_name).alias("file_name")
-        judged.append(lines.select(file_name, "*", line_format.outcome().alias("outcome")))
-    all_lines = union_all(judged)
+        checked.append(lines.select(file_name, "*", line_format.outcome().alias("outcome")))
+    all_lines = union_all(checked)
     write_files(all_lines.where("outcome != 'loaded'"), quarantine or new_folder(spark, "sales-quarantine"))
     return all_lines.drop("raw_line")
 

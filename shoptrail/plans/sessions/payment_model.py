@@ -1,4 +1,4 @@
-"""How likely a session is to include a payment, judged by its browsing alone."""
+"""How likely a session is to include a payment, going by its browsing alone."""
 
 from datetime import date
 
@@ -39,7 +39,7 @@ def session_examples(actions: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if(browsing & kinds["click"]).alias("clicks"),
         (F.max(browsing_second) - F.min(browsing_second)).alias("browsing_seconds"),
     )
-    return with_profiles(sessions, users, "left").select(
+    return with_profiles(sessions, actions, users, "left").select(
         *SESSION_KEY,
         date_of(F.col("first_second")).alias("start_date"),
         "paid",

@@ -16,7 +16,7 @@ from shoptrail.plans.sessions.rollup import roll_up
 from shoptrail.plans.sessions.selection import select_sessions, task_sessions
 from shoptrail.sources.actions import read_actions
 from shoptrail.sources.database import Database, available_database
-from shoptrail.sources.tables import named_table, read_table, register_tables
+from shoptrail.sources.tables import named_table, read_table
 from shoptrail.sources.tasks import DEFAULT_TASK, SessionTask, usable_tasks
 from shoptrail.workspace import checkpointed
 
@@ -67,24 +67,15 @@ def publish_tag_ratios(report: DataFrame, database: Database) -> None:
 
 @job
 def session_ratio_report(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    task: str = DEFAULT_TASK,
-    taskid: str | None = None,
-    catalog_database: str | None = None,
+    spark: SparkSession, data_dir: str, *, task: str = DEFAULT_TASK, taskid: str | None = None
 ) -> DataFrame:
     """Run one JSON task: the shares of its sessions by visit and step length, appended to the result table.
 
     The row is keyed by ``taskid``, by default an id that follows from the input and the task, so a rerun
-    adds no second row. With ``catalog_database`` the tables are read from there instead of ``data_dir``.
+    adds no second row.
     """
-    names = ("user_visit_action", "user_info")
-    if catalog_database is None:
-        register_tables(spark, data_dir, *names)
-    actions, users = (named_table(spark, name, catalog_database) for name in names)
-    taskid = taskid or str(uuid.uuid5(uuid.NAMESPACE_URL, f"{catalog_database or data_dir} {task}"))
-
+    actions, users = (named_table(spark, data_dir, name) for name in ("user_visit_action", "user_info"))
+    taskid = taskid or str(uuid.uuid5(uuid.NAMESPACE_URL, f"{data_dir} {task}"))
     report = checkpointed(ratio_row(task_sessions(actions, users, SessionTask.from_json(task)), taskid))
     if database := available_database(spark):
         database.append_once(REPORT_TABLE, report, "taskid", [taskid])

@@ -52,9 +52,14 @@ def sessions_with_interests(actions: DataFrame) -> DataFrame:
     return sessions.withColumn("start_time", F.timestamp_seconds("first_second"))
 
 
-def with_profiles(sessions: DataFrame, users: DataFrame, how: str) -> DataFrame:
-    """Add each session's user profile. "left" keeps the sessions of unknown users, "inner" drops them."""
-    return lookup(sessions, users.select("user_id", *PROFILE_COLUMNS), "user_id", how)
+def with_profiles(sessions: DataFrame, actions: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    """Add user profiles to the sessions of ``actions``. "left" keeps those of unknown users, "inner" doesn't."""
+    return lookup(sessions, users.select("user_id", *PROFILE_COLUMNS), "user_id", how, keys_from=actions)
+
+
+def _read_profiled_sessions(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+    actions = read_actions(spark, data_dir)
+    return with_profiles(sessions_with_interests(actions), actions, read_table(spark, data_dir, "user_info"), how)
 
 
 def _joined(column: str, separator: str) -> Column:
@@ -73,9 +78,8 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with its user's profile, in flat columns for SQL users; unknown users have nulls."""
     register_time_functions(spark)
-    sessions = sessions_with_interests(read_actions(spark, data_dir))
     times = format_time(F.col("first_second")), format_time(F.col("last_second"))
-    return with_profiles(sessions, read_table(spark, data_dir, "user_info"), "left").select(
+    return _read_profiled_sessions(spark, data_dir, "left").select(
         *SESSION_KEY,
         _joined("search_keywords", "|"),
         _joined("click_category_ids", "|"),
@@ -89,7 +93,6 @@ def session_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def session_packed_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export the sessions of known users as name=value text lines, for systems that read that format."""
-    sessions = sessions_with_interests(read_actions(spark, data_dir))
     record = pack(
         {
             "sessionid": F.col("session_id"),
@@ -101,7 +104,7 @@ def session_packed_export(spark: SparkSession, data_dir: str, *, output: str | N
             **{name: F.col(name) for name in PROFILE_COLUMNS},
         }
     )
-    known = with_profiles(sessions, read_table(spark, data_dir, "user_info"), "inner")
+    known = _read_profiled_sessions(spark, data_dir, "inner")
     records = materialize(known.select(*SESSION_KEY, record.alias("packed")), "packed-sessions")
     write_files(records.select("packed"), output or new_folder(spark, "session-export"), "text")
     return records

@@ -58,14 +58,14 @@ def _select_in_one_scan(actions: DataFrame, users: DataFrame, tasks: Mapping[int
     for task in tasks.values():
         wanted = all_hold(F.bool_or(in_dates[task.dates] & test) for test in _required_actions(task))
         per_task.append(F.when(wanted, measures[task.dates]))
-    relevant = session_actions(actions.where(any_holds(in_dates.values())))
-    sessions = relevant.groupBy(*SESSION_KEY).agg(F.array(*per_task).alias("per_task"))
+    relevant = actions.where(any_holds(in_dates.values()))
+    sessions = session_actions(relevant).groupBy(*SESSION_KEY).agg(F.array(*per_task).alias("per_task"))
 
     suits = [_suits_user(task) for task in tasks.values()]
     suitable_users = users.where(any_holds(suits)).select("user_id", F.array(*suits).alias("suits"))
     task_ids = ", ".join(f"{task_id}L" for task_id in tasks)
     return (
-        lookup(sessions, suitable_users, "user_id")
+        lookup(sessions, suitable_users, "user_id", keys_from=relevant)
         .select(*SESSION_KEY, "suits", F.posexplode("per_task").alias("position", "measures"))
         .where("measures IS NOT NULL AND suits[position]")
         .selectExpr(f"array({task_ids})[position] AS task_id", *SESSION_KEY, "measures.*")
@@ -85,10 +85,10 @@ def task_sessions(actions: DataFrame, users: DataFrame, task: SessionTask) -> Da
 
 def task_actions(actions: DataFrame, users: DataFrame, task: SessionTask, *columns: str) -> DataFrame:
     """Some columns of the actions, within the task's dates, of the sessions that match it."""
-    session = F.concat_ws("/", *SESSION_KEY).alias("session")
-    wanted = materialize(task_sessions(actions, users, task).select(session), "task-sessions")
-    in_dates = session_actions(actions.where(F.col("action_date").between(*task.dates)))
-    return lookup(in_dates.select(*SESSION_KEY, *columns, session), wanted, "session", "left_semi").drop("session")
+    wanted = materialize(task_sessions(actions, users, task).select(*SESSION_KEY), "task-sessions")
+    in_dates = actions.where(F.col("action_date").between(*task.dates))
+    narrowed = session_actions(in_dates).select(*SESSION_KEY, *columns)
+    return lookup(narrowed, wanted, SESSION_KEY, "left_semi", keys_from=in_dates)
 
 
 @job

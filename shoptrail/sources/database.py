@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from shoptrail.runtime import in_one_process
-from shoptrail.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +21,10 @@ _WRITE_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Database:
-    """A database, given by options of Spark's JDBC source: ``url``, ``user``, ``password`` and so on."""
+    """A database, given by options of Spark's JDBC source: ``url``, ``user``, ``password`` and so on.
+
+    Rows are counted before they are written, so costly ones should be cached or stored first.
+    """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
@@ -61,16 +63,15 @@ class Database:
     def _replace(self, table: str, rows: DataFrame, condition: str, values: Sequence[str | int]) -> None:
         # Each task commits on its own, so one that is lost just after its commit inserts twice. Counting
         # what arrived finds that out, and the write is done again.
-        with cached(rows):
-            expected = rows.count()
-            for _ in range(_WRITE_ATTEMPTS):
-                with self._connection() as connection:
-                    _prepared(connection, f"DELETE FROM {table} WHERE {condition}", values).executeUpdate()
-                self._writer(rows, table).save()
-                with self._connection() as connection:
-                    (stored,) = _numbers(connection, f"SELECT COUNT(*) FROM {table} WHERE {condition}", values)
-                if stored == expected:
-                    return
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            with self._connection() as connection:
+                _prepared(connection, f"DELETE FROM {table} WHERE {condition}", values).executeUpdate()
+            self._writer(rows, table).save()
+            with self._connection() as connection:
+                (stored,) = _numbers(connection, f"SELECT COUNT(*) FROM {table} WHERE {condition}", values)
+            if stored == expected:
+                return
         raise RuntimeError(f"{table} received {stored} rows instead of {expected}")
 
     def _options_for(self, table: str) -> dict[str, str]:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-# CSV settings under which nulls, empty texts, outer spaces, quotes and line breaks all survive.
-_LOSSLESS_CSV = {
+# Nulls, empty texts, outer spaces, quotes and line breaks all survive; only the text \N comes back as null.
+_CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
@@ -12,7 +12,7 @@ _LOSSLESS_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "text": {}, "csv": _LOSSLESS_CSV}
+_FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "text": {}, "csv": _CSV_OPTIONS}
 
 
 def write_files(rows: DataFrame, folder: str, file_format: str = "parquet", mode: str = "error") -> None:
@@ -25,8 +25,8 @@ def read_files(spark: SparkSession, path: str, schema: StructType | str, file_fo
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``raw_line``, ready for the sales and JSON parsers."""
-    return read_files(spark, path, "raw_line string", "text")
+    """Text files in the shape of the line tables: each line as ``raw_line``, with a unique ``line_id``."""
+    return spark.read.text(path).selectExpr("monotonically_increasing_id() AS line_id", "value AS raw_line")
 
 
 def _dividing_writer(rows: DataFrame, column: str) -> DataFrameWriter:

@@ -1,8 +1,14 @@
-"""The shop's input tables and their declared schemas."""
+"""The shop's input tables and their declared schemas.
+
+A job's ``data_dir`` is a folder with a ``<name>.parquet`` for each table. ``catalog:<database>`` reads the
+tables of a catalog database instead, and a bare ``catalog:`` the session's own tables and views.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+CATALOG = "catalog:"
+
 _NUMBERED_LINES = "line_id bigint, raw_line string"
 
 SCHEMAS = {
@@ -35,28 +41,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Make input tables queryable from SQL under their own names."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-
-
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """The rows in the columns, order and types of an input table. Fails if a column is missing."""
     schema = StructType.fromDDL(SCHEMAS[name])
     return rows.select(schema.names).to(schema)
 
 
-def named_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
-    """An input table that the session knows as a view or in a catalog database."""
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema."""
+    if not data_dir.startswith(CATALOG):
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    database = data_dir.removeprefix(CATALOG)
     return conform(spark.table(f"{database}.{name}" if database else name), name)
 
 
+def named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Make an input table queryable from SQL under its own name, and read it by that name."""
+    read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """The recorded messages of one broker topic."""
     lines = read_table(spark, data_dir, "stream_lines")

@@ -61,9 +61,9 @@ class PaymentAttribution(StreamJob):
 
     def _preceding(self, clicks: DataFrame, payments: DataFrame) -> DataFrame:
         """The clicks whose user pays in the same ``within``-second period or in the next."""
-        period = F.concat_ws("@", "user_id", period_of(F.col("second"), self.within)).alias("period")
-        paid_periods = self._shifted(payments, -1, 0).select(period).distinct()
-        return lookup(clicks.select("*", period), paid_periods, "period", "left_semi").drop("period")
+        period = period_of(F.col("second"), self.within).alias("period")
+        paid_periods = self._shifted(payments, -1, 0).select("user_id", period).distinct()
+        return lookup(clicks.select("*", period), paid_periods, ["user_id", "period"], "left_semi").drop("period")
 
     def _converted(self, clicks: DataFrame, payments: DataFrame) -> DataFrame:
         followed = with_next_event(clicks, payments, "user_id", self.within)

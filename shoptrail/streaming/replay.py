@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.filesystem import FileSystem
 from shoptrail.functions.times import exact_seconds
-from shoptrail.sources.tables import SCHEMAS, read_table, table_path
+from shoptrail.sources.tables import CATALOG, SCHEMAS, read_table, table_path
 from shoptrail.streaming.feeds import folder_feed
 from shoptrail.streaming.job import StreamJob
+from shoptrail.workspace import new_folder, shared_root
 
 DEFAULT_BATCHES = 3
 
@@ -27,6 +28,10 @@ class Recording:
     def rows(self, spark: SparkSession) -> DataFrame:
         return self.narrow(read_table(spark, self.data_dir, self.table))
 
+    def file_count(self, spark: SparkSession) -> int:
+        """The number of files that a stream could read where they lie."""
+        return 0 if self.data_dir.startswith(CATALOG) else len(self.rows(spark).inputFiles())
+
     def stream_in_place(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
         path = table_path(self.data_dir, self.table)
         return self.narrow(folder_feed(spark, path, SCHEMAS[self.table], files_per_batch))
@@ -68,12 +73,13 @@ def replay_in_order(job: StreamJob, *recordings: Recording, batches: int = DEFAU
     They are copied into batches of files, which are moved one by one into a folder that the job watches.
     The job is stopped after every batch and resumes from its saved progress, as it would on a schedule.
     """
-    spark, files = job.spark, FileSystem(job.spark, job.folder)
-    feeds = [f"{job.folder}/feed-{index}" for index in range(len(recordings))]
+    spark, files = job.spark, FileSystem(job.spark, shared_root(job.spark))
+    feeds = [new_folder(spark, "replay") for _ in recordings]
     streams = []
     for feed, recording in zip(feeds, recordings):
         recording.copy_in_batches(spark, f"{feed}/waiting", batches)
         files.make_folder(f"{feed}/arrived")
+        files.remove_at_exit(feed)
         streams.append(folder_feed(spark, f"{feed}/arrived", recording.rows(spark).schema))
 
     for name in (f"batch={index}" for index in range(batches)):
@@ -91,7 +97,7 @@ def replay(job: StreamJob, *recordings: Recording, batches: int = DEFAULT_BATCHE
     Tables with enough files are streamed where they lie, some files at a time. Spark never cuts one file
     into several batches, so others have to be copied.
     """
-    files_per_batch = [len(recording.rows(job.spark).inputFiles()) // batches for recording in recordings]
+    files_per_batch = [recording.file_count(job.spark) // batches for recording in recordings]
     if not all(files_per_batch):
         return replay_in_order(job, *recordings, batches=batches)
     job.run(*(recording.stream_in_place(job.spark, count) for recording, count in zip(recordings, files_per_batch)))

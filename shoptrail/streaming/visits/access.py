@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import comma_field
 from shoptrail.jobs import job
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.files import read_files
-from shoptrail.sources.tables import SCHEMAS, table_path
+from shoptrail.sources.tables import read_table
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_topic, replay
 
@@ -19,17 +18,20 @@ def without_blocked_users(lines: DataFrame, blocked: DataFrame) -> DataFrame:
 
 
 class AccessFilter(StreamJob):
-    """Emits the lines that pass. The ``blacklist`` table is read anew for each batch, so changes apply at once."""
+    """Emits the access lines of users who aren't blocked.
+
+    The table ``blocked_users`` is read anew from ``data_dir`` for each batch, so changes apply at once.
+    """
 
     inputs = ("stream_lines",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, *, blacklist: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, data_dir: str):
         super().__init__(spark, folder)
-        self.blacklist = blacklist
+        self.data_dir = data_dir
         self.passed = self.table("passed", "msg_id bigint, raw_line string")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        blocked = read_files(self.spark, self.blacklist, SCHEMAS["blocked_users"])
+        blocked = read_table(self.spark, self.data_dir, "blocked_users")
         self.passed.append(batch_id, without_blocked_users(batch, blocked))
 
     def result(self) -> DataFrame:
@@ -39,5 +41,4 @@ class AccessFilter(StreamJob):
 @job
 def access_blacklist_stream(spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The access-log stream without the lines of blacklisted users."""
-    access_filter = AccessFilter(spark, blacklist=table_path(data_dir, "blocked_users"))
-    return replay(access_filter, recorded_topic(data_dir, "access"), batches=batches)
+    return replay(AccessFilter(spark, data_dir=data_dir), recorded_topic(data_dir, "access"), batches=batches)

@@ -58,7 +58,7 @@ class GapVisits(StreamJob):
     """Each user's visits, where a pause of ``gap`` seconds starts a new one.
 
     A batch appends the visits that it sees by itself. They are joined across batches on reading, and for
-    good whenever a slice is compacted, so a late action can bridge two visits at no extra cost.
+    good whenever parts of the table are merged, so a late action can bridge two visits.
     """
 
     inputs = ("user_visit_action",)

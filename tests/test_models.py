@@ -152,9 +152,10 @@ def test_recommendations_foresee_later_clicks(spark, sample_dir):
     popularity = Counter(product for products in seen.values() for product in products)
     popular = [product for product, _ in popularity.most_common()]
     found = _recommended(spark, sample_dir)
-    judged = seen.keys() & later.keys()
+    returning = seen.keys() & later.keys()
 
-    hits = sum(any(product in later[user] for product, _ in found[user]) for user in judged)
-    unseen = {user: [product for product in popular if product not in seen[user]][:10] for user in judged}
-    assert hits >= 0.9 * sum(not later[user].isdisjoint(unseen[user]) for user in judged)
-    assert sum([product for product, _ in found[user]] != unseen[user] for user in judged) > len(judged) / 2
+    hits = sum(any(product in later[user] for product, _ in found[user]) for user in returning)
+    unseen = {user: [product for product in popular if product not in seen[user]][:10] for user in returning}
+    assert hits >= 0.9 * sum(not later[user].isdisjoint(unseen[user]) for user in returning)
+    personal = [user for user in returning if [product for product, _ in found[user]] != unseen[user]]
+    assert len(personal) > len(returning) / 2

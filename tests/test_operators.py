@@ -57,7 +57,7 @@ def _largest_partition_share(rows) -> float:
 def test_salted_lookup_equals_a_plain_join(frame, no_broadcast, how):
     rows = [(7, 0)] * 600 + [(8, 0)] * 300 + [(None, 1)] * 50 + [(key, 2) for key in range(20)]
     facts = frame(rows, "key int, fact int")
-    dimension = frame([(7, "a"), (7, "b"), (1, "c"), (None, "d"), (99, "e")], "key int, name string")
+    dimension = frame([(7, "a"), (7, "b"), (1, "c"), (None, "d"), (2**40, "e")], "key bigint, name string")
     assert_rows(joins.lookup(facts, dimension, "key", how), facts.join(dimension, "key", how).collect())
 
 

@@ -15,11 +15,13 @@ JOINING_JOBS = [
     "action_quality_report",
     "area_top_products",
     "city_category_grid",
+    "linked_accounts",
     "people_sex_join",
     "sales_yearly_best_item",
     "sales_yearly_totals",
     "session_filter_by_task",
     "session_user_profiles",
+    "task_page_flow",
     "top_category_sessions",
 ]
 

@@ -14,7 +14,6 @@ from shoptrail.plans.storage.warehouse import warehouse_load
 from shoptrail.plans.traffic.pages import page_flow_conversion
 from shoptrail.sources.actions import read_actions
 from shoptrail.sources.database import required_database
-from shoptrail.sources.files import read_lines
 from shoptrail.sources.tasks import SessionTask, UnusableTask
 from shoptrail.twins import twin_sql
 from tests.comparing import assert_matches_twin, assert_rows, rows_of, run_sql
@@ -106,7 +105,7 @@ def test_ratio_report_without_sessions_is_all_zeros(spark, empty_dir):
 
 def test_ratio_report_from_catalog_tables(spark, odd_dir):
     warehouse_load(spark, odd_dir, catalog_database="reports")
-    report = session_ratio_report(spark, "unused", catalog_database="reports").first()
+    report = session_ratio_report(spark, "catalog:reports").first()
 
     sessions = run_sql(twin_sql("default_task_sessions"), odd_dir).to_pylist()
     assert report.session_count == len(sessions)
@@ -147,7 +146,7 @@ def test_page_flow_comes_from_the_task(spark, five_sessions):
 
 def test_packed_export_writes_its_records(spark, five_sessions, tmp_path):
     records = session_packed_export(spark, five_sessions, output=str(tmp_path / "export"))
-    assert_rows(read_lines(spark, str(tmp_path / "export")), records.select("packed").collect())
+    assert_rows(spark.read.text(str(tmp_path / "export")), records.select("packed").collect())
     assert records.count() == 4
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail import workspace
 from shoptrail.operators.combining import summed
 from shoptrail.plans.sales.checks import sales_files_load
+from shoptrail.plans.sales.reports import sales_yearly_totals
 from shoptrail.plans.storage import visit_log
 from shoptrail.plans.storage.ad_log import ad_log_compaction
 from shoptrail.plans.storage.warehouse import user_storage_roundtrip, warehouse_load
@@ -19,7 +20,7 @@ from shoptrail.sources import database, stored_table
 from shoptrail.sources.actions import read_actions
 from shoptrail.sources.ad_clicks import read_ad_clicks
 from shoptrail.sources.files import read_lines, write_divided
-from shoptrail.sources.sales_files import HEADERS, SALES_FILES
+from shoptrail.sources.sales_files import SALES_FILES
 from shoptrail.sources.stored_table import StoredTable, by_column
 from shoptrail.sources.tables import conform, read_table
 from tests.comparing import assert_matches_twin, assert_rows, rows_of
@@ -207,15 +208,22 @@ def test_sales_lines_are_either_queryable_or_in_quarantine(spark, odd_dir, outpu
     assert_rows(spark.read.parquet(str(output)), expected)
 
 
-def test_sales_files_can_be_plain_text(spark, tmp_path):
-    (tmp_path / "headers.txt").write_text("A1,NORTH,2003-1-1\nshort,line\n")
-    assert_rows(HEADERS.parse(read_lines(spark, str(tmp_path))), [("A1", "NORTH", "2003-1-1")])
+def test_jobs_run_on_views_of_plain_text_files(spark, tmp_path):
+    files = {
+        "tb_stock": "A1,NORTH,2003-1-1\nA2,NORTH,2003-1-1\nshort,line\n",
+        "tb_stock_detail": "A1,0,hat,2,10.5,21\nA1,1,cap,-1,5,-5\nA2,0,hat,1,10.5,10.5\n",
+        "tb_date": "2003-1-1,200301,2003,1,1,3,1,1,1,1\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+        read_lines(spark, str(tmp_path / name)).createOrReplaceTempView(name)
+    assert_rows(sales_yearly_totals(spark, "catalog:"), [(2003, 3, 2, 26.5)])
 
 
 def test_word_counts_are_saved_as_text(spark, shop, output):
     data_dir = shop(documents=[{"doc_id": 1, "text": "red fish\r\nblue  fish"}, {"doc_id": 2}])
     word_count_files(spark, data_dir, output=str(output))
-    assert_rows(read_lines(spark, str(output)), [("fish 2",), ("red 1",), ("blue 1",)])
+    assert_rows(spark.read.text(str(output)), [("fish 2",), ("red 1",), ("blue 1",)])
 
 
 def test_an_export_never_clears_an_existing_folder(spark, empty_dir, tmp_path):

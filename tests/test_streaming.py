@@ -17,7 +17,7 @@ from shoptrail.streaming.ads.counts import CityCounts, ProvinceTopAds
 from shoptrail.streaming.ads.fraud import AcceptedClicks, Blacklist
 from shoptrail.streaming.ads.trends import LastHourTrend, SlidingHourCounts
 from shoptrail.streaming.feeds import folder_feed, message_lines, open_feed
-from shoptrail.streaming.replay import recorded_topic, replay
+from shoptrail.streaming.replay import Recording, recorded_topic, replay
 from shoptrail.streaming.visits.access import AccessFilter
 from shoptrail.streaming.visits.sessions import GapVisits, SessionBuckets
 from shoptrail.streaming.words.monitors import FrequentWords, PrintedWordCount, word_count_live_feed
@@ -157,8 +157,8 @@ def test_a_late_action_joins_two_visits(spark, tmp_path):
 
 
 def test_a_changed_blacklist_applies_to_the_next_batch(spark, tmp_path):
-    blacklist = tmp_path / "blacklist.parquet"
-    deliveries = Deliveries(spark, tmp_path, AccessFilter, blacklist=str(blacklist))
+    blacklist = table_path(str(tmp_path), "blocked_users")
+    deliveries = Deliveries(spark, tmp_path, AccessFilter, data_dir=str(tmp_path))
     job = deliveries.new_job()
     query = job.start(*deliveries.streams, every="100 milliseconds")
     try:
@@ -205,7 +205,8 @@ def test_printed_batches_add_up_to_the_whole_topic(spark, odd_dir):
     assert_matches_twin(totals, "word_count_running_stream", odd_dir)
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Recording, "copy_in_batches")
     table = Path(table_path(str(tmp_path), "stream_lines"))
     table.mkdir()
     for number in range(4):
@@ -213,7 +214,6 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
         pq.write_table(as_table("stream_lines", lines), table / f"{number}.parquet")
     job = PrintedWordCount(spark, str(tmp_path / "job"))
     assert_rows(replay(job, recorded_topic(str(tmp_path), "words"), batches=2), [(0, "a", 2), (1, "a", 2)])
-    assert not list(tmp_path.glob("job/feed-*"))
 
 
 def test_the_summary_of_frequent_words_stays_small(spark, tmp_path):
