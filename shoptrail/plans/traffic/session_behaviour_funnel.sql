@@ -1,17 +1,30 @@
 -- uses: session_actions
+WITH
+    started AS (SELECT session_id, user_id, min(ts)::DATE AS start_date FROM session_actions GROUP BY ALL),
+    searches AS (SELECT session_id, user_id, min(ts) AS searched_at FROM session_actions WHERE is_search GROUP BY ALL),
+    clicks AS (
+        SELECT session_id, user_id, min(ts) AS clicked_at
+        FROM session_actions JOIN searches USING (session_id, user_id)
+        WHERE is_click AND ts >= searched_at
+        GROUP BY ALL
+    ),
+    placed_orders AS (
+        SELECT session_id, user_id, min(ts) AS ordered_at
+        FROM session_actions JOIN clicks USING (session_id, user_id)
+        WHERE is_order AND ts >= clicked_at
+        GROUP BY ALL
+    ),
+    payments AS (
+        SELECT session_id, user_id, min(ts) AS paid_at
+        FROM session_actions JOIN placed_orders USING (session_id, user_id)
+        WHERE is_pay AND ts >= ordered_at
+        GROUP BY ALL
+    )
 SELECT start_date, count(*) AS session_count, count(searched_at) AS searched, count(clicked_at) AS clicked,
        count(ordered_at) AS ordered, count(paid_at) AS paid
-FROM (
-    SELECT start_date, searched_at,
-           list_min([t FOR t IN clicks IF t >= searched_at]) AS clicked_at,
-           list_min([t FOR t IN orders IF t >= clicked_at]) AS ordered_at,
-           list_min([t FOR t IN payments IF t >= ordered_at]) AS paid_at
-    FROM (
-        SELECT min(ts)::DATE AS start_date, min(ts) FILTER (is_search) AS searched_at,
-               list(ts) FILTER (is_click) AS clicks,
-               list(ts) FILTER (is_order) AS orders, list(ts) FILTER (is_pay) AS payments
-        FROM session_actions
-        GROUP BY session_id, user_id
-    )
-)
+FROM started
+LEFT JOIN searches USING (session_id, user_id)
+LEFT JOIN clicks USING (session_id, user_id)
+LEFT JOIN placed_orders USING (session_id, user_id)
+LEFT JOIN payments USING (session_id, user_id)
 GROUP BY start_date

@@ -8,6 +8,7 @@ _CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -20,7 +20,14 @@ from shoptrail.functions.arrays import last_entry_per_key
 
 _MARK = "~"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+    # Without these, a very long number or string would spoil its whole record.
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def token_text(token: Column) -> Column:
@@ -54,7 +61,7 @@ def _with_record(lines: DataFrame, column: str, record_type: DataType) -> DataFr
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
     schema = StructType().add("items", ArrayType(record_type)).add("broken", StringType())
     # A generator keeps later filters from being pushed down, which would parse each line again.
-    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT))))
+    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, schema, _OPTIONS))))
     whole = F.expr("broken IS NULL AND size(items) = 2 AND get(items, 1)['end'] IS NOT NULL")
     return parsed.withColumn("record", F.when(whole, F.get("items", 0))).drop(column, "items", "broken")
 

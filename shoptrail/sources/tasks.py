@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
+# The task that jobs run unless given another: November 2019, users aged 20 to 50, pages 1 to 7.
 DEFAULT_TASK = (
     '{startDate: "2019-11-01", endDate: "2019-11-30", startAge: 20, endAge: 50, targetPageFlow: "1,2,3,4,5,6,7"}'
 )

@@ -100,6 +100,14 @@ def test_packed_fields(check):
     check(lambda value: packed.pack({"z": value, "a": F.lit(1)}), {"x": "z=x|a=1|", None: "z=|a=1|"})
 
 
+def test_long_records_and_lists_are_handled_whole(spark):
+    record = F.expr("array_join(transform(sequence(1, 50000), n -> concat('f', n % 40000, '=', n)), '|')")
+    listed = F.expr("array_join(cast(sequence(1, 200000) AS array<string>), ' ,')")
+    updated = packed.set_field(record, "f1", "x")
+    answers = spark.range(1).select(F.size(F.split(updated, r"\|")), F.size(text.listed_ids(listed)))
+    assert tuple(answers.first()) == (40_000, 200_000)
+
+
 def test_conditions_hold_when_unset_and_fail_on_null(check):
     check(lambda value: conditions.within(value, (20, 50)), {19: False, 20: True, 50: True, None: False}, "int")
     check(lambda value: conditions.equal_to(value, "a"), {"a": True, "A": False, None: False})

@@ -69,3 +69,13 @@ def test_agrees_with_a_standard_parser(spark, lines):
         members,
         [(line_id, name, _type_name(record[name])) for line_id, record in enumerate(records) for name in record or {}],
     )
+
+
+def test_very_long_values_leave_the_record_intact(spark):
+    values = ['"' + '\\"' * 500_000 + '"', "1" * 5000, "[" * 500 + "]" * 500]
+    lines = [f'{{"other": {value}, "age": 3}}' for value in values]
+    table = spark.createDataFrame(as_table("tb_stock", file_lines([*lines, lines[0][:-20]])))
+    parsed = parse_members(table, "raw_line", {"age": "bigint"})
+    assert_rows(parsed, [(0, True, 3), (1, True, 3), (2, True, 3), (3, False, None)])
+    others = explode_members(table, "raw_line").where("field_name = 'other'")
+    assert_rows(others.select("line_id", token_type(F.col("token"))), enumerate(["string", "double", "array"]))

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from shoptrail.plans.sales.checks import sales_files_load
 from shoptrail.plans.sales.reports import sales_yearly_totals
 from shoptrail.plans.storage import visit_log
 from shoptrail.plans.storage.ad_log import ad_log_compaction
-from shoptrail.plans.storage.warehouse import user_storage_roundtrip, warehouse_load
+from shoptrail.plans.storage.warehouse import user_storage_roundtrip, user_text_roundtrip, warehouse_load
 from shoptrail.plans.text.words import word_count_files
 from shoptrail.runtime import default_settings
 from shoptrail.sources import database, stored_table
@@ -231,3 +232,11 @@ def test_an_export_never_clears_an_existing_folder(spark, empty_dir, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         word_count_files(spark, empty_dir, output=str(tmp_path))
     assert (tmp_path / "keep.txt").read_text() == "mine"
+
+
+def test_awkward_texts_survive_every_target(spark, shop):
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "é"]
+    texts = ["".join(parts) for parts in product(pieces, repeat=3)]
+    data_dir = shop(user_info=[{"user_id": number, "username": text, "sex": text} for number, text in enumerate(texts)])
+    for roundtrip in (user_storage_roundtrip, user_text_roundtrip):
+        assert_matches_twin(roundtrip(spark, data_dir), roundtrip.__name__, data_dir)
