@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import HOUR, period_of
 from shoptrail.operators.joins import lookup
 
-SLICE_SECONDS = HOUR
 
-
-def _time_slice(length: int = SLICE_SECONDS) -> Column:
+def _time_slice(length: int = HOUR) -> Column:
     return period_of(F.col("second"), length).alias("_slice")
 
 
-def consecutive_steps(events: DataFrame, key: Sequence[str], item: str) -> DataFrame:
+def consecutive_steps(events: DataFrame, key: Sequence[str], item: str, slice_seconds: int = HOUR) -> DataFrame:
     """Each distinct step of a key, ordered by time and then item, with the step that follows it.
 
     The columns are ``item``, ``copies`` (events that are this very step), ``next_item`` and
-    ``seconds_to_next``; the last two are null at the key's last step.
+    ``seconds_to_next``; the last two are null at the key's last step. A slice holds at most one step per
+    second and item, so items with many values call for short slices.
     """
     steps = events.groupBy(*key, "second", F.col(item).alias("item")).agg(F.count("*").alias("copies"))
     in_slice = Window.partitionBy(*key, "_slice").orderBy("second", "item")
@@ -36,7 +35,7 @@ def consecutive_steps(events: DataFrame, key: Sequence[str], item: str) -> DataF
             "seconds_to_next": F.lead("second").over(window) - F.col("second"),
         }
 
-    sliced = steps.select("*", _time_slice()).withColumns(
+    sliced = steps.select("*", _time_slice(slice_seconds)).withColumns(
         {**following(in_slice), "_opens": F.lag("second").over(in_slice).isNull()}
     )
     sliced = sliced.withColumn("_closes", F.isnull("seconds_to_next"))
@@ -54,9 +53,9 @@ def credit_latest_label(
     ``counted``, to be summed per label; events before the key's first label are left out.
     """
     counts = [F.count_if(test).alias(name) for name, test in counted.items()]
-    seconds = events.groupBy(*key, "second", label.alias("label")).agg(*counts).select("*", _time_slice())
+    # One row per second bounds a slice, however many different labels it has.
+    seconds = events.groupBy(*key, "second").agg(F.max(label).alias("label"), *counts).select("*", _time_slice())
     stamped = F.when(F.isnotnull("label"), F.struct("second", "label"))
-    # The default frame of an ordered window includes the other rows of the same second.
     sliced = seconds.withColumn("_latest", F.max(stamped).over(Window.partitionBy(*key, "_slice").orderBy("second")))
 
     waiting = [F.sum(F.when(F.isnull("_latest"), F.col(name))).alias(name) for name in counted]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import MINUTE
 from shoptrail.jobs import job
 from shoptrail.operators.random_walk import walk_scores
 from shoptrail.operators.sequences import consecutive_steps
@@ -15,7 +16,7 @@ def product_browse_rank(spark: SparkSession, data_dir: str, *, damping: float =
     """Each clicked product's share of the time of a shopper who follows others' click-to-click paths."""
     clicks = session_actions(read_actions(spark, data_dir).where(behaviours()["click"]))
     paths = (
-        consecutive_steps(clicks, SESSION_KEY, "click_product_id")
+        consecutive_steps(clicks, SESSION_KEY, "click_product_id", slice_seconds=MINUTE)
         .groupBy(F.col("item").alias("source"), F.col("next_item").alias("target"))
         .agg(F.count("*").alias("weight"), F.sum("copies").alias("clicks"))
     )

@@ -120,13 +120,14 @@ def test_resizing_and_profile(spark):
     assert by_key.select("key", F.spark_partition_id()).distinct().count() == 5
 
 
-def test_consecutive_steps(frame, events):
+@pytest.mark.parametrize("slice_seconds", [1, 3600])
+def test_consecutive_steps(frame, events, slice_seconds):
     copies = Counter(events)
     expected = []
     for (key, second, item), (next_key, next_second, next_item) in pairwise([*sorted(copies), (None, 0, 0)]):
         following = (next_item, next_second - second) if next_key == key else (None, None)
         expected.append((item, copies[key, second, item], *following))
-    assert_rows(consecutive_steps(frame(events, EVENTS), ["key"], "item"), expected)
+    assert_rows(consecutive_steps(frame(events, EVENTS), ["key"], "item", slice_seconds), expected)
 
 
 def test_credit_goes_to_the_latest_label(frame, events):
