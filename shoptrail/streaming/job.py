@@ -66,5 +66,6 @@ class StreamJob(ABC):
         self.start(*streams, every=every).awaitTermination()
 
     def _settings(self) -> dict[str, str]:
-        for_machines = {} if on_one_machine(self.spark) else _CLUSTER_SETTINGS
+        state_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        for_machines = state_per_core if on_one_machine(self.spark) else _CLUSTER_SETTINGS
         return for_machines | (_POSIX_SETTINGS if FileSystem(self.spark, self.folder).is_posix() else {})

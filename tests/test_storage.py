@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import workspace
 from shoptrail.operators.combining import summed
+from shoptrail.operators.partitions import partition_count
 from shoptrail.plans.sales.checks import sales_files_load
 from shoptrail.plans.sales.reports import sales_yearly_totals
 from shoptrail.plans.storage import visit_log
@@ -132,6 +133,11 @@ def test_working_tables_lie_in_the_shared_folder(spark, monkeypatch):
         workspace.new_folder(spark, "test")
 
 
+def test_a_small_cached_result_has_one_partition(spark):
+    with workspace.cached(spark.range(100).groupBy(F.col("id") % 50).count()) as counts:
+        assert partition_count(counts) == 1
+
+
 def test_loads_replace_earlier_ones(spark, sample_dir, odd_dir):
     for data_dir in (sample_dir, odd_dir):
         warehouse_load(spark, data_dir)

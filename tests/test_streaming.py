@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.jobs import all_jobs
 from shoptrail.operators.combining import summed
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.sources.tables import SCHEMAS, table_path
@@ -121,6 +122,12 @@ def test_a_crash_between_two_tables_is_repaired(spark, tmp_path, monkeypatch, co
     assert_rows(deliveries.deliver().result().drop("click_date"), [(1, 3, 1), (2, 0, 1)])
 
 
+@pytest.mark.parametrize("name", ["ad_blacklist_stream", "user_visits_gap_stream"])
+def test_merging_stored_parts_changes_nothing(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("shoptrail.sources.stored_table.PARTS_PER_MERGE", 2)
+    assert_matches_twin(all_jobs()[name](spark, odd_dir, batches=6), name, odd_dir)
+
+
 def test_listed_users_are_ignored_from_the_next_batch_on(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, Blacklist, limit=2)
     assert_rows(deliveries.deliver([ad_click(1, 1, 1, NOON)] * 3 + [ad_click(2, 2, 1, NOON)] * 2).result(), [(1,)])
