@@ -38,18 +38,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for the block to write. Nothing reads the block's shuffles again, so their files go at once."""
+    folder = new_folder(spark, purpose)
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        yield folder
+    FileSystem(spark, folder).remove_at_exit(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared table that lasts until the application ends.
 
     The result has no lineage, and a size that Spark knows.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
+    with _working_folder(spark, purpose) as folder:
+        rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by_key(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but bucketed, so that joins and groupings on ``key`` read it without a shuffle."""
+    spark = rows.sparkSession
+    name = f"shoptrail_{uuid.uuid4().hex}"
+    with _working_folder(spark, purpose) as folder:
+        bucketed = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        bucketed.saveAsTable(name, format="parquet", path=folder, compression="zstd")
+    # Only the catalog can describe buckets. The frame keeps that description, and the files outlast the entry.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
     spark = rows.sparkSession
