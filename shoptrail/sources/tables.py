@@ -4,6 +4,8 @@ A job's ``data_dir`` is a folder with a ``<name>.parquet`` for each table. ``cat
 tables of a catalog database instead, and a bare ``catalog:`` the session's own tables and views.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,18 +43,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
+def conform(rows: DataFrame, name: str, schemas: Mapping[str, str] = SCHEMAS) -> DataFrame:
     """The rows in the columns, order and types of an input table. Fails if a column is missing."""
-    schema = StructType.fromDDL(SCHEMAS[name])
+    schema = StructType.fromDDL(schemas[name])
     return rows.select(schema.names).to(schema)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schemas: Mapping[str, str] = SCHEMAS) -> DataFrame:
     """Read a table with its declared schema."""
     if not data_dir.startswith(CATALOG):
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+        return spark.read.schema(schemas[name]).parquet(table_path(data_dir, name))
     database = data_dir.removeprefix(CATALOG)
-    return conform(spark.table(f"{database}.{name}" if database else name), name)
+    return conform(spark.table(f"{database}.{name}" if database else name), name, schemas)
 
 
 def named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
