@@ -10,11 +10,16 @@ from shoptrail.functions.times import without_zone
 
 
 def folder_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder or below it."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    """The rows of the Parquet files that appear in a folder, as a batch read of that folder would see them.
+
+    Subfolders named ``column=value`` fill in that column; Spark needs one of them to exist when the stream starts.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    return spark.readStream.schema(schema).options(**options).parquet(folder).select(schema.names)
 
 
 def message_lines(messages: DataFrame) -> DataFrame:

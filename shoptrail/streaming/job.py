@@ -32,6 +32,8 @@ class StreamJob(ABC):
 
     # The tables whose rows the job takes as streams, in the order of the arguments of ``transform``.
     inputs: tuple[str, ...]
+    # The broker topic that the job is about. Other rows are skipped in any input that has a column ``topic``.
+    topic: str | None = None
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -57,7 +59,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the query, with a batch ``every`` so often ("5 seconds"), or else until the input runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.transform(*map(self._on_topic, streams)).writeStream
+        writer = writer.outputMode(self.output_mode).trigger(**trigger)
         with default_settings(self.spark, self._settings()):
             return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(self.store).start()
 
@@ -65,6 +68,9 @@ class StreamJob(ABC):
         """Start the query and wait for its end."""
         self.start(*streams, every=every).awaitTermination()
 
+    def _on_topic(self, stream: DataFrame) -> DataFrame:
+        return stream.where(stream.topic == self.topic) if self.topic and "topic" in stream.columns else stream
+
     def _settings(self) -> dict[str, str]:
         state_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         for_machines = state_per_core if on_one_machine(self.spark) else _CLUSTER_SETTINGS

@@ -1,5 +1,6 @@
 """Running a streaming job over recorded tables: for backfills, and to rebuild a job's tables."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.filesystem import FileSystem
 from shoptrail.functions.times import exact_seconds
+from shoptrail.operators.partitions import estimated_bytes
 from shoptrail.sources.tables import CATALOG, SCHEMAS, read_table, table_path
 from shoptrail.streaming.feeds import folder_feed
 from shoptrail.streaming.job import StreamJob
 from shoptrail.workspace import new_folder, shared_root
 
 DEFAULT_BATCHES = 3
+# A large table is replayed in more batches than asked for, so that each reads about this much at most.
+BATCH_BYTES = 64 << 30
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,11 @@ def recorded_actions(data_dir: str, *columns: str) -> Recording:
     return Recording(data_dir, "user_visit_action", lambda log: log.select(*kept), filed)
 
 
+def _batch_count(spark: SparkSession, recordings: tuple[Recording, ...], wanted: int) -> int:
+    size = sum(estimated_bytes(recording.rows(spark)) for recording in recordings if recording.file_count(spark))
+    return max(wanted, math.ceil(size / BATCH_BYTES))
+
+
 def replay_in_order(job: StreamJob, *recordings: Recording, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Feed the recordings to a new job in order of arrival, and return its final result.
 
@@ -74,13 +83,14 @@ def replay_in_order(job: StreamJob, *recordings: Recording, batches: int = DEFAU
     The job is stopped after every batch and resumes from its saved progress, as it would on a schedule.
     """
     spark, files = job.spark, FileSystem(job.spark, shared_root(job.spark))
+    batches = _batch_count(spark, recordings, batches)
     feeds = [new_folder(spark, "replay") for _ in recordings]
     streams = []
     for feed, recording in zip(feeds, recordings):
         recording.copy_in_batches(spark, f"{feed}/waiting", batches)
         files.make_folder(f"{feed}/arrived")
         files.remove_at_exit(feed)
-        streams.append(folder_feed(spark, f"{feed}/arrived", recording.rows(spark).schema))
+        streams.append(folder_feed(spark, f"{feed}/arrived", recording.rows(spark).schema, recursiveFileLookup=True))
 
     for name in (f"batch={index}" for index in range(batches)):
         due = [feed for feed in feeds if files.names(f"{feed}/waiting", name)]
@@ -97,6 +107,7 @@ def replay(job: StreamJob, *recordings: Recording, batches: int = DEFAULT_BATCHE
     Tables with enough files are streamed where they lie, some files at a time. Spark never cuts one file
     into several batches, so others have to be copied.
     """
+    batches = _batch_count(job.spark, recordings, batches)
     files_per_batch = [recording.file_count(job.spark) // batches for recording in recordings]
     if not all(files_per_batch):
         return replay_in_order(job, *recordings, batches=batches)

@@ -24,6 +24,7 @@ class AccessFilter(StreamJob):
     """
 
     inputs = ("stream_lines",)
+    topic = "access"
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, data_dir: str):
         super().__init__(spark, folder)

@@ -23,6 +23,7 @@ class FrequentWords(StreamJob):
     """
 
     inputs = ("stream_lines",)
+    topic = "words"
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, share: float = 0.002):
         super().__init__(spark, folder)
@@ -49,6 +50,7 @@ class PrintedWordCount(StreamJob):
     """Counts the words of each batch on its own, keeps the counts, and prints the ``shown`` highest."""
 
     inputs = ("stream_lines",)
+    topic = "words"
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, shown: int = 10):
         super().__init__(spark, folder)

@@ -19,6 +19,7 @@ class WindowedWordCount(StreamJob):
     """
 
     inputs = ("stream_lines",)
+    topic = "words"
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, length: int = 5, step: int = 5):
         if length % step:
@@ -54,6 +55,7 @@ class ClosedWindowWordCount(StreamJob):
     """
 
     inputs = ("stream_lines",)
+    topic = "words"
 
     def __init__(
         self,

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from shoptrail.jobs import all_jobs
 from shoptrail.operators.combining import summed
+from shoptrail.operators.partitions import estimated_bytes
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.sources.tables import SCHEMAS, table_path
 from shoptrail.streaming.ads.archive import ClickArchive
@@ -237,3 +238,38 @@ def test_live_feeds_keep_only_time_and_value(spark):
     # Nothing connects until a query starts.
     lines = open_feed(spark, "socket://localhost:9", SCHEMAS["stream_lines"])
     assert lines.isStreaming and lines.dtypes == [("arrived_at", "timestamp_ntz"), ("raw_line", "string")]
+
+
+@pytest.fixture(scope="module")
+def divided_dir(odd_dir, tmp_path_factory) -> str:
+    """The odd tables, with each stream in folders by a column that its jobs need."""
+    folder = tmp_path_factory.mktemp("divided")
+    for table, column in {"stream_lines": "topic", "ad_click_log": "adid", "blocked_users": None}.items():
+        rows = pq.read_table(table_path(odd_dir, table))
+        pq.write_to_dataset(rows, table_path(str(folder), table), partition_cols=column and [column])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "batches"),
+    [
+        ("word_count_upsert_stream", 2),
+        ("word_count_upsert_stream", 6),
+        ("word_count_sliding_stream", 2),
+        ("access_blacklist_stream", 2),
+        ("ad_blacklist_stream", 2),
+    ],
+)
+def test_partition_folders_change_nothing(spark, odd_dir, divided_dir, name, batches):
+    assert_matches_twin(all_jobs()[name](spark, divided_dir, batches=batches), name, odd_dir)
+
+
+def test_a_large_table_is_replayed_in_more_batches(spark, shop, tmp_path, monkeypatch):
+    recording = recorded_topic(shop(stream_lines=[message(number, "a", at(number)) for number in range(4)]), "words")
+    monkeypatch.setattr("shoptrail.streaming.replay.BATCH_BYTES", estimated_bytes(recording.rows(spark)) / 2)
+    assert_rows(replay(PrintedWordCount(spark, str(tmp_path)), recording, batches=1), [(0, "a", 2), (1, "a", 2)])
+
+
+def test_a_job_takes_only_its_own_topic_from_a_mixed_feed(spark, tmp_path):
+    lines = [message(1, "a"), message(2, "20191126,eve", topic="access")]
+    assert_rows(Deliveries(spark, tmp_path, UpsertedWordCount).deliver(lines).result(), [("a", 1)])
