@@ -1,85 +1,121 @@
 """k-means for points with few coordinates.
 
-One k-means run often ends in a poor local optimum, and every restart of MLlib's costs tens of passes over
-the data. Here Spark first reduces the points to a small weighted grid, the restarts are tried on that
-summary, and only the best start is refined on all the points, which takes two or three passes.
+One k-means run often ends in a poor local optimum, and every restart of MLlib's costs tens of passes over the
+data. Here the rows are reduced to their distinct points with weights, and many restarts share each pass over these:
+first for the draws of greedy k-means++, then for Lloyd's steps. Every row counts in both, and only centres leave Spark.
 """
 
+import json
+import math
 from collections.abc import Sequence
+from itertools import batched
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-_SUMMARY_CELLS = 4096
-_RESTARTS = 24
+from shoptrail.workspace import cached
+
+_RESTARTS = 6
+_DRAWS = 4
+_SHARED_STEPS = 3
 _SETTLED_SHARE = 0.01
 
+Centres = list[list[float]]
+
+
+class _Space:
+    """Expressions on the array ``_point`` and on an array of at most ``count`` centres."""
+
+    def __init__(self, axes: int, count: int):
+        self._axes = range(axes)
+        self._count = count
+
+    def _distances(self, centres: str) -> list[str]:
+        """The squared distance to each centre, and null for centres that aren't there."""
+        gaps = [[f"(_point[{a}] - get({centres}, {c})[{a}])" for a in self._axes] for c in range(self._count)]
+        return [" + ".join(f"pow({gap}, 2)" for gap in centre) for centre in gaps]
+
+    def distance(self, centres: str) -> Column:
+        return F.expr(f"array_min(array({', '.join(self._distances(centres))}))")
+
+    def nearest(self, centres: str) -> Column:
+        options = (f"(coalesce({d}, double('inf')), {c})" for c, d in enumerate(self._distances(centres)))
+        return F.expr(f"if(size({centres}) > 0, array_min(array({', '.join(options)})).col2, NULL)")
+
+    def point_of_least(self, column: str) -> Column:
+        """Taken axis by axis, because an aggregate of arrays would make Spark sort the rows."""
+        point = F.array(*(F.min_by(F.col("_point")[axis], column) for axis in self._axes))
+        return F.when(F.count(column) > 0, point)
+
+    def mean(self) -> Column:
+        """Decimal sums don't depend on the order of the rows, which keeps a seeded run repeatable."""
+        sums = (f"sum(cast(_point[{axis}] * weight AS decimal(28,9)))" for axis in self._axes)
+        return F.array(*(F.expr(f"double({total}) / sum(weight)") for total in sums))
+
+
+def _constant(*restarts: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(restarts)), "array<array<array<double>>>")
+
 
-def _means(point: Sequence[Column]) -> list[Column]:
-    """Decimal sums don't depend on the order of the rows, which keeps a seeded run repeatable."""
-    return [F.avg(coordinate.cast("decimal(16,9)")).cast("double") for coordinate in point]
+def _per_restart(points: DataFrame, restarts: list[Centres]) -> DataFrame:
+    return points.select("*", F.posexplode(_constant(*restarts)).alias("restart", "centres"))
 
 
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _with_drawn_centre(points: DataFrame, space: _Space, restarts: list[Centres], seed: int) -> list[Centres]:
+    """Each point waits an exponential time at the rate of its weighted distance, and the first becomes a centre."""
+    draw = F.xxhash64(F.lit(seed), "restart", F.size("centres"), "_point")
+    wait = -F.ln((F.shiftrightunsigned(draw, 11) + 1) / 2.0**53)
+    rate = F.col("weight") * F.coalesce(space.distance("centres"), F.lit(1.0))
+    waiting = _per_restart(points, restarts).withColumn("wait", F.try_divide(wait, rate))
+    drawn = dict(waiting.groupBy("restart").agg(space.point_of_least("wait")).collect())
+    return [[*centres, drawn[number]] if drawn.get(number) else centres for number, centres in enumerate(restarts)]
 
 
-def _one_start(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Weighted k-means++ on the summary, followed by Lloyd's steps until they change nothing."""
-    centres, chance = np.empty((0, cells.shape[1])), weights
-    while len(centres) < count and chance.any():
-        centres = np.vstack([centres, random.choice(cells, p=chance / chance.sum())])
-        chance = weights * _squared_distances(cells, centres).min(axis=1)
-    while True:
-        nearest = _squared_distances(cells, centres).argmin(axis=1)
-        groups = [nearest == index for index in np.unique(nearest)]
-        moved = np.array([np.average(cells[group], axis=0, weights=weights[group]) for group in groups])
-        if moved.shape == centres.shape and np.allclose(moved, centres):
-            return moved
-        centres = moved
+def _lloyd_step(points: DataFrame, space: _Space, restarts: list[Centres]) -> list[tuple[float, Centres]]:
+    """Each restart's cost and the means of its groups. The cost leaves out a term that all restarts share."""
+    groups = _per_restart(points, restarts).groupBy("restart", space.nearest("centres"))
+    costs, means = [0.0] * len(restarts), [[] for _ in restarts]
+    for restart, _, weight, mean in sorted(groups.agg(F.sum("weight"), space.mean()).collect()):
+        costs[restart] -= weight * math.sumprod(mean, mean)
+        means[restart].append(mean)
+    return list(zip(costs, means))
 
 
-def _starting_centres(rows: DataFrame, point: Sequence[Column], count: int, cell_width: float, seed: int) -> list:
-    cell = [F.floor(coordinate / cell_width) for coordinate in point]
-    grid = rows.groupBy(*cell).agg(F.count("*").alias("weight"), F.array(*_means(point)).alias("mean"))
-    summary = grid.select("weight", "mean").orderBy(F.desc("weight"), "mean").take(_SUMMARY_CELLS)
-    if not summary:
-        return [[0.0] * len(point)]
-    cells, weights = np.array([row.mean for row in summary]), np.array([row.weight for row in summary], float)
-    random = np.random.default_rng(seed)
-    starts = [_one_start(cells, weights, count, random) for _ in range(_RESTARTS)]
-    best = min(starts, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
-    return sorted(best.tolist(), key=sum)
+def _best_start(points: DataFrame, space: _Space, count: int, seed: int) -> Centres:
+    """Greedy k-means++ from the overall mean: of a few draws, the one that is best after a Lloyd step is added."""
+    restarts = [means for _, means in _lloyd_step(points, space, [[]])] * _RESTARTS
+    for _ in range(count - 1):
+        trials = _with_drawn_centre(points, space, [centres for centres in restarts for _ in range(_DRAWS)], seed)
+        restarts = [min(rated)[1] for rated in batched(_lloyd_step(points, space, trials), _DRAWS)]
+    for _ in range(_SHARED_STEPS):
+        restarts = [means for _, means in sorted(_lloyd_step(points, space, restarts))]
+    return sorted(restarts[0], key=sum)
 
 
-def _nearest(centres: list) -> Column:
-    """The index of the centre closest to the array ``_point``."""
-    distances = ", ".join(
-        " + ".join(f"pow(_point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)) for centre in centres
+def _regroup(points: DataFrame, space: _Space, old: Centres, new: Centres) -> list[Row]:
+    """For each new centre, the ``size`` and ``mean`` of its group and how much of that has ``moved`` there."""
+    both = points.withColumns({"old": _constant(old)[0], "new": _constant(new)[0]})
+    stays = space.nearest("old").eqNullSafe(space.nearest("new"))
+    groups = both.groupBy(space.nearest("new")).agg(
+        F.sum("weight").alias("size"),
+        F.sum(F.when(stays, 0).otherwise(F.col("weight"))).alias("moved"),
+        space.mean().alias("mean"),
     )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+    return sorted(groups.collect())
 
 
-def with_clusters(
-    rows: DataFrame, point: Sequence[Column], count: int, seed: int, cell_width: float = 0.2
-) -> DataFrame:
+def with_clusters(rows: DataFrame, point: Sequence[Column], count: int, seed: int) -> DataFrame:
     """Add ``cluster``, from 0 to below ``count``, numbered by the sum of their centres' coordinates.
 
-    At least 99% of the rows end up closest to the mean of their own cluster. ``rows`` is read once per
-    pass, so it should be a stored table.
+    At least 99% of the rows end up closest to the mean of their own cluster. ``rows`` is read twice.
     """
-    points = rows.withColumn("_point", F.array(*point))
-    centres = _starting_centres(rows, point, count, cell_width, seed)
-    cluster = F.lit(-1)
-    while True:
-        nearest = _nearest(centres)
-        groups = points.groupBy(nearest.alias("cluster")).agg(
-            F.count("*").alias("size"),
-            F.count_if(nearest != cluster).alias("moved"),
-            F.array(*_means(point)).alias("mean"),
-        )
-        found = sorted(groups.collect())
-        if sum(group.moved for group in found) <= _SETTLED_SHARE * sum(group.size for group in found):
-            return points.withColumn("cluster", cluster).drop("_point")
-        cluster, centres = nearest, [group.mean for group in found]
+    space, located = _Space(len(point), count), rows.withColumn("_point", F.array(*point))
+    with cached(located.groupBy("_point").agg(F.count("*").alias("weight"))) as points:
+        centres, means = [], _best_start(points, space, count, seed)
+        while True:
+            groups = _regroup(points, space, centres, means)
+            if sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.size for group in groups):
+                break
+            centres, means = means, [group.mean for group in groups]
+    placed = located.withColumn("_centres", _constant(centres)[0])
+    return placed.withColumn("cluster", space.nearest("_centres")).drop("_point", "_centres")

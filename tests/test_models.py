@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shoptrail.operators.clustering import with_clusters
 from shoptrail.plans.products.browse_rank import product_browse_rank
 from shoptrail.plans.products.recommendations import product_recommendations
 from shoptrail.plans.sessions.payment_model import session_examples, session_pay_prediction
@@ -69,6 +70,16 @@ def test_segments_are_tight_and_repeatable(spark, data_dir):
     assert_rows(user_segments(spark, data_dir), users.tolist())
 
 
+def test_a_sparse_group_of_very_active_users_gets_segments_of_its_own(spark):
+    chance = np.random.default_rng(0)
+    crowd = np.repeat(chance.uniform(0, 2, (6000, 4)), 2, axis=0)
+    corners = 12 * np.eye(4)
+    points = np.vstack([crowd, *(corner + chance.uniform(0, 2, (120, 4)) for corner in corners)])
+    rows = spark.createDataFrame(pd.DataFrame(points, columns=list("abcd")))
+    found = with_clusters(rows, [rows[name] for name in rows.columns], 5, seed=1).toPandas()
+    assert sorted(found.groupby("cluster").size()) == [120, 120, 120, 120, 12_000]
+
+
 def test_fewer_distinct_users_than_segments(spark, shop):
     actions = [action(None, user, None) for user in range(3)] + [action(None, 3, None, click_product_id=1)]
     found = user_segments(spark, shop(user_visit_action=actions))
