@@ -15,7 +15,8 @@ from shoptrail.jobs import job
 from shoptrail.plans.sessions.rollup import roll_up
 from shoptrail.plans.sessions.selection import select_sessions, task_sessions
 from shoptrail.sources.actions import read_actions
-from shoptrail.sources.database import Database, available_database
+from shoptrail.sources.database import Database
+from shoptrail.sources.reports import ReportFolder, report_store
 from shoptrail.sources.tables import named_table, read_table
 from shoptrail.sources.tasks import DEFAULT_TASK, SessionTask, usable_tasks
 from shoptrail.workspace import checkpointed
@@ -58,11 +59,11 @@ def daily_tag_ratios(actions: DataFrame) -> DataFrame:
     return _with_ratio(counts, "ratio", "action_date", "measure").withColumnRenamed("bucket", "tag")
 
 
-def publish_tag_ratios(report: DataFrame, database: Database) -> None:
+def publish_tag_ratios(report: DataFrame, store: Database | ReportFolder) -> None:
     """Append each measure's rows to its own table; a day that is reported again replaces its rows."""
     days = [day for (day,) in report.select("action_date").distinct().collect()]
     for measure, table in TAG_TABLES.items():
-        database.append_once(table, report.where(report.measure == measure).drop("measure"), "action_date", days)
+        store.append_once(table, report.where(report.measure == measure).drop("measure"), "action_date", days)
 
 
 @job
@@ -77,18 +78,16 @@ def session_ratio_report(
     actions, users = (named_table(spark, data_dir, name) for name in ("user_visit_action", "user_info"))
     taskid = taskid or str(uuid.uuid5(uuid.NAMESPACE_URL, f"{data_dir} {task}"))
     report = checkpointed(ratio_row(task_sessions(actions, users, SessionTask.from_json(task)), taskid))
-    if database := available_database(spark):
-        database.append_once(REPORT_TABLE, report, "taskid", [taskid])
+    report_store(spark).append_once(REPORT_TABLE, report, "taskid", [taskid])
     return report
 
 
 @job
 def session_ratio_by_tag(spark: SparkSession, data_dir: str, *, day: str | None = None) -> DataFrame:
-    """The daily length report in long form, for one ``day`` or for all, appended to two database tables."""
+    """The daily length report in long form, for one ``day`` or for all, appended to two result tables."""
     actions = read_actions(spark, data_dir).where(equal_to(F.col("action_date"), day))
     report = checkpointed(daily_tag_ratios(actions))
-    if database := available_database(spark):
-        publish_tag_ratios(report, database)
+    publish_tag_ratios(report, report_store(spark))
     return report
 
 

@@ -1,8 +1,8 @@
 """Relational tables over JDBC, written so that reruns and retried tasks leave each row once."""
 
-import logging
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,12 @@ from pyspark.sql.types import StringType
 
 from shoptrail.runtime import in_one_process
 
-log = logging.getLogger(__name__)
-
 OPTION_PREFIX = "spark.shoptrail.jdbc."
 EMBEDDED_URL = "jdbc:derby:memory:shoptrail;create=true"
 
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _WRITE_ATTEMPTS = 3
+_NO_PARTITION = -1
 
 
 @dataclass(frozen=True)
@@ -40,39 +39,61 @@ class Database:
         return reader.options(partitionColumn=split_by, lowerBound=lowest, upperBound=highest).load()
 
     def create_table(self, table: str, like: DataFrame, key: str | None = None) -> None:
-        """Create a table with the columns of ``like``, unless it exists."""
-        writer = self._writer(like.limit(0), table)
-        if key and isinstance(like.schema[key].dataType, StringType):
-            # Databases can't compare the unbounded text type that Spark would choose.
-            writer = writer.option("createTableColumnTypes", f"{key} VARCHAR(255)")
-        writer.save()
+        """Create a table with the columns of ``like`` and an index on ``key``, unless it exists."""
+        with self._connection() as connection:
+            if not self._jdbc.JdbcUtils.tableExists(connection, self._java_options(table)):
+                self._create(connection, table, like, key)
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows."""
+        """Make the table hold exactly these rows, in their columns. If that fails, it stays as it was."""
         self.create_table(table, rows)
-        self._replace(table, rows, "1 = 1", ())
+        with self._staged(table, rows) as staging:
+            reshaped = self.read(table).dtypes != self.read(staging).dtypes
+            with self._transaction() as connection:
+                _prepared(connection, f"DROP TABLE {table}" if reshaped else f"DELETE FROM {table}").executeUpdate()
+                if reshaped:
+                    self._create(connection, table, rows)
+                _copy_rows(connection, staging, table, rows.columns)
 
     def append_once(self, table: str, rows: DataFrame, key: str, values: Sequence[str | int]) -> None:
-        """Append rows whose ``key`` is among ``values``, in place of an earlier run's rows for those values."""
+        """Append rows whose ``key`` is among ``values``, in place of an earlier run's rows for those values.
+
+        Readers see either the earlier rows or the new ones, also if the run fails.
+        """
         self.create_table(table, rows, key)
         if values:
-            with self._connection() as connection:
+            with self._staged(table, rows) as staging, self._transaction() as connection:
                 condition = f"{_quoted(connection, key)} IN ({', '.join('?' * len(values))})"
-            self._replace(table, rows, condition, values)
+                _prepared(connection, f"DELETE FROM {table} WHERE {condition}", values).executeUpdate()
+                _copy_rows(connection, staging, table, rows.columns)
 
-    def _replace(self, table: str, rows: DataFrame, condition: str, values: Sequence[str | int]) -> None:
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds each of the rows once, for the length of the block."""
         # Each task commits on its own, so one that is lost just after its commit inserts twice. Counting
         # what arrived finds that out, and the write is done again.
-        expected = rows.count()
-        for _ in range(_WRITE_ATTEMPTS):
-            with self._connection() as connection:
-                _prepared(connection, f"DELETE FROM {table} WHERE {condition}", values).executeUpdate()
-            self._writer(rows, table).save()
-            with self._connection() as connection:
-                (stored,) = _numbers(connection, f"SELECT COUNT(*) FROM {table} WHERE {condition}", values)
-            if stored == expected:
-                return
-        raise RuntimeError(f"{table} received {stored} rows instead of {expected}")
+        expected, staging = rows.count(), f"{table}_{uuid.uuid4().hex[:8]}"
+        with self._connection() as connection:
+            self._create(connection, staging, rows)
+            try:
+                for _ in range(_WRITE_ATTEMPTS):
+                    self._writer(rows, staging).save()
+                    if _numbers(connection, f"SELECT COUNT(*) FROM {staging}") == [expected]:
+                        yield staging
+                        return
+                    _prepared(connection, f"DELETE FROM {staging}").executeUpdate()
+                raise RuntimeError(f"{table} did not receive exactly {expected} rows")
+            finally:
+                _prepared(connection, f"DROP TABLE {staging}").executeUpdate()
+
+    def _create(self, connection, table: str, like: DataFrame, key: str | None = None) -> None:
+        # Databases can't compare the unbounded text type that Spark would choose.
+        is_text = key and isinstance(like.schema[key].dataType, StringType)
+        options = self._java_options(table, {"createTableColumnTypes": f"{key} VARCHAR(255)"} if is_text else {})
+        self._jdbc.JdbcUtils.createTable(connection, table, like._jdf.schema().toNullable(), False, options)
+        if key:
+            index = f"{table.rpartition('.')[2]}_key"
+            _prepared(connection, f"CREATE INDEX {index} ON {table} ({_quoted(connection, key)})").executeUpdate()
 
     def _options_for(self, table: str) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options, "dbtable": table}
@@ -80,36 +101,57 @@ class Database:
     def _writer(self, rows: DataFrame, table: str):
         return rows.write.format("jdbc").mode("append").options(**self._options_for(table))
 
+    @property
+    def _jdbc(self):
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    def _java_options(self, table: str, further: Mapping[str, str] | None = None):
+        options = self._options_for(table) | dict(further or {})
+        return self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(options))
+
     @contextmanager
     def _connection(self) -> Iterator:
-        java = self.spark._jvm.java
-        login = java.util.Properties()
-        for name in self.options.keys() & {"user", "password"}:
-            login.setProperty(name, self.options[name])
-        connection = java.sql.DriverManager.getConnection(self.options["url"], login)
+        """A connection made as Spark makes its own, with the same driver and all the same options."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        connection = dialect.createConnectionFactory(self._java_options("unused")).apply(_NO_PARTITION)
         try:
             yield connection
         finally:
             connection.close()
 
+    @contextmanager
+    def _transaction(self) -> Iterator:
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
+
 
 def _quoted(connection, column: str) -> str:
     quote = connection.getMetaData().getIdentifierQuoteString()
     return f"{quote}{column}{quote}"
 
 
-def _prepared(connection, sql: str, values: Sequence[str | int]):
+def _prepared(connection, sql: str, values: Sequence[str | int] = ()):
     statement = connection.prepareStatement(sql)
     for position, value in enumerate(values, start=1):
         statement.setObject(position, value)
     return statement
 
 
-def _numbers(connection, sql: str, values: Sequence[str | int] = ()) -> list[int]:
+def _numbers(connection, sql: str) -> list[int]:
     """The one row of an aggregate query."""
-    answer = _prepared(connection, sql, values).executeQuery()
-    answer.next()
-    return [answer.getLong(position + 1) for position in range(answer.getMetaData().getColumnCount())]
+    with closing(_prepared(connection, sql).executeQuery()) as answer:
+        answer.next()
+        return [answer.getLong(position + 1) for position in range(answer.getMetaData().getColumnCount())]
+
+
+def _copy_rows(connection, source: str, target: str, columns: Sequence[str]) -> None:
+    names = ", ".join(_quoted(connection, column) for column in columns)
+    _prepared(connection, f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}").executeUpdate()
 
 
 def available_database(spark: SparkSession) -> Database | None:
@@ -123,7 +165,6 @@ def available_database(spark: SparkSession) -> Database | None:
     if "url" in options:
         return Database(spark, options)
     if not in_one_process(spark):
-        log.warning("No database is written to: %surl is not set.", OPTION_PREFIX)
         return None
     # Keeps the embedded database from leaving a log file in the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

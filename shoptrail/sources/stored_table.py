@@ -37,6 +37,10 @@ def by_column(name: str) -> Slicing:
     return Slicing(name, F.col(name))
 
 
+def by_period(number: Column, length: int) -> Slicing:
+    return Slicing("period", period_of(number, length))
+
+
 def by_week(second: Column) -> Slicing:
     return Slicing("week", period_of(second, WEEK))
 
@@ -90,6 +94,9 @@ class StoredTable:
     def notes(self, before: int | None = None) -> dict:
         return self._version(before).notes
 
+    def slices(self) -> set[str]:
+        return {part.slice for part in self._version().parts}
+
     def next_batch_id(self) -> int:
         return self._version().batch_id + 1
 
@@ -113,9 +120,9 @@ class StoredTable:
         touched = self._parts(self.slices_of(changes) if slices is None else slices, batch_id)
         self._commit(batch_id, self._merged(touched, changes), touched, notes)
 
-    def replace(self, batch_id: int, rows: DataFrame, **notes) -> None:
-        """Make the table hold exactly these rows."""
-        self._commit(batch_id, rows, self._parts(None, batch_id), notes)
+    def replace(self, batch_id: int, rows: DataFrame, slices: Slices = None, **notes) -> None:
+        """Make the table, or some slices of it, hold exactly these rows."""
+        self._commit(batch_id, rows, self._parts(slices, batch_id), notes)
 
     def _parts(self, slices: Slices, before: int | None) -> list[_Part]:
         return [part for part in self._version(before).parts if slices is None or part.slice in slices]
