@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,11 @@ def _add_job(jobs, target: Callable) -> argparse.ArgumentParser:
     return parser
 
 
+def _runnable_kinds(base: type) -> Iterator[type]:
+    for kind in base.__subclasses__():
+        yield from _runnable_kinds(kind) if inspect.isabstract(kind) else [kind]
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptrail")
     commands = parser.add_subparsers(required=True)
@@ -62,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", help="start or resume a streaming job on live feeds")
     follow.set_defaults(command=_follow)
     stream_jobs = follow.add_subparsers(required=True, metavar="JOB")
-    for job_class in StreamJob.__subclasses__():
+    for job_class in _runnable_kinds(StreamJob):
         streaming = _add_job(stream_jobs, job_class)
         streaming.add_argument("folder", help="where the job keeps its progress and its tables")
         streaming.add_argument(

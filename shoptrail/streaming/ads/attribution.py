@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, WEEK, period_of
+from shoptrail.functions.times import DAY, HOUR, WEEK, period_of
 from shoptrail.jobs import job
 from shoptrail.operators.combining import combined
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import with_next_event
 from shoptrail.sources.actions import behaviours, timed_actions
 from shoptrail.sources.ad_clicks import valid_clicks
-from shoptrail.sources.stored_table import by_week
+from shoptrail.sources.stored_table import by_period
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_actions, recorded_ad_clicks, replay
 from shoptrail.workspace import cached
@@ -35,7 +35,7 @@ class PaymentAttribution(StreamJob):
             raise ValueError("Payments can be attributed for up to a week.")
         super().__init__(spark, folder)
         self.within = within
-        self.events = self.table("events", _EVENTS, slicing=by_week(F.col("second")))
+        self.events = self.table("events", _EVENTS, slicing=by_period(F.col("second"), max(within, DAY)))
         self.conversions = self.table("conversions", _CONVERSIONS, combine=combined(first_pay_time=F.min))
 
     def transform(self, messages: DataFrame, actions: DataFrame) -> DataFrame:
@@ -46,11 +46,13 @@ class PaymentAttribution(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.events.append(batch_id, batch)
-        slices = self.events.slices_of(self._shifted(batch, -1, 0, 1))
-        is_click = F.isnotnull("msg_id")
-        nearby_payments = self.events.read(slices).where(~is_click)
+        reached = self._shifted(batch, -1, 0, 1)
+        slices, first, last = reached.agg(self.events.slices_aggregate(), F.min("second"), F.max("second")).first()
+        is_click, is_near = F.isnotnull("msg_id"), F.col("second").between(first, last)
+        nearby_payments = self.events.read(slices).where(is_near & ~is_click)
         payments = lookup(nearby_payments, batch.select("user_id").distinct(), "user_id", "left_semi")
-        reopened = self._preceding(self.events.read(slices, before=batch_id).where(is_click), batch.where(~is_click))
+        earlier_clicks = self.events.read(slices, before=batch_id).where(is_near & is_click)
+        reopened = self._preceding(earlier_clicks, batch.where(~is_click))
         with cached(batch.where(is_click).unionByName(reopened)) as clicks:
             self.conversions.append(batch_id, self._converted(clicks, payments))
 

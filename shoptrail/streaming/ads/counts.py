@@ -11,6 +11,7 @@ from shoptrail.sources.ad_clicks import place_name, valid_clicks
 from shoptrail.sources.stored_table import by_column
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay
+from shoptrail.workspace import cached
 
 
 class CityCounts(StreamJob):
@@ -43,7 +44,7 @@ class ProvinceTopAds(StreamJob):
     """Each province's most clicked ads of each day.
 
     Spark's state holds the counts and emits those that changed. Counts only grow, so an ad that is neither
-    on a list nor changed can't enter it, and the lists are refreshed from themselves and the changes.
+    on a list nor changed can't enter it, and a touched day's lists are refreshed from themselves and the changes.
     """
 
     inputs = ("ad_click_log",)
@@ -52,17 +53,24 @@ class ProvinceTopAds(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, *, count: int = 3):
         super().__init__(spark, folder)
         self.count = count
-        self.lists = self.table("lists", "click_date date, province string, place int, adid bigint, click_count bigint")
+        self.lists = self.table(
+            "lists",
+            "click_date date, province string, place int, adid bigint, click_count bigint",
+            combine=self._ranked,
+            slicing=by_column("click_date"),
+        )
+
+    def _ranked(self, counts: DataFrame) -> DataFrame:
+        contenders = combined(click_count=F.max)(counts.drop("place"))
+        return top_rows_per_group(contenders, ["click_date", "province"], [F.desc("click_count"), "adid"], self.count)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         ads = valid_clicks(messages).groupBy("click_date", place_name("province"), "adid")
         return ads.agg(F.count("*").alias("click_count"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        listed = self.lists.read(before=batch_id).drop("place")
-        contenders = combined(click_count=F.max)(listed.unionByName(batch))
-        order = [F.desc("click_count"), "adid"]
-        self.lists.replace(batch_id, top_rows_per_group(contenders, ["click_date", "province"], order, self.count))
+        with cached(batch.withColumn("place", F.lit(None))) as changed:
+            self.lists.upsert(batch_id, changed)
 
     def result(self) -> DataFrame:
         return self.lists.read()

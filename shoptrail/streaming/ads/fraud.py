@@ -9,59 +9,48 @@ from shoptrail.operators.combining import summed
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows_per_group
 from shoptrail.sources.ad_clicks import DAILY_CLICK_LIMIT, valid_clicks
-from shoptrail.sources.stored_table import Slices, StoredTable, by_column
+from shoptrail.sources.stored_table import by_column
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay, replay_in_order
 from shoptrail.workspace import cached
 
 _TALLY_KEY = ["click_date", "user_id", "adid"]
+_TALLY = "click_date date, user_id bigint, adid bigint"
 _POSITION = "struct<arrival_us: bigint, msg_id: bigint>"
 
-
-class _Tallies(StoredTable):
-    """Clicks per day, user and ad. Each batch appends its own counts, and adds up only those that it needs."""
-
-    def __init__(self, owner: StreamJob):
-        schema = "click_date date, user_id bigint, adid bigint, count bigint"
-        super().__init__(owner.spark, f"{owner.folder}/tallies", schema, summed("count"), by_column("click_date"))
-
-    def earlier(self, counted: DataFrame, days: Slices, batch_id: int) -> DataFrame:
-        """What earlier batches counted for the tallies of this one."""
-        return self.read(days, before=batch_id).join(counted, _TALLY_KEY, "left_semi")
+_add_verdicts = summed("accepted_clicks", "blocked_clicks")
 
 
 class Blacklist(StreamJob):
-    """Builds the blacklist batch by batch, ignoring the clicks of users who are on it already."""
+    """Builds the blacklist batch by batch, ignoring the clicks of users who are on it already.
+
+    Spark's state holds the clicks per day, user and ad, and a batch sees only the tallies that it changed.
+    """
 
     inputs = ("ad_click_log",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, limit: int = DAILY_CLICK_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
-        self.tallies = _Tallies(self)
-        self.users = self.table("blacklist", "user_id bigint")
+        self.offences = self.table("blacklist", f"{_TALLY}, count bigint")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return valid_clicks(messages).select(_TALLY_KEY)
+        return valid_clicks(messages).groupBy(_TALLY_KEY).count().where(F.col("count") > self.limit)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        listed = self.users.read(before=batch_id)
-        with cached(batch.groupBy(_TALLY_KEY).count().join(listed, "user_id", "left_anti")) as counted:
-            earlier = self.tallies.earlier(counted, self.tallies.slices_of(counted), batch_id)
-            offences = summed("count")(earlier.unionByName(counted)).where(F.col("count") > self.limit)
-            self.users.append(batch_id, offences.select("user_id").distinct())
-            self.tallies.append(batch_id, counted)
+        self.offences.append(batch_id, batch.join(self.offences.read(before=batch_id), "user_id", "left_anti"))
 
     def result(self) -> DataFrame:
-        return self.users.read()
+        return self.offences.read().select("user_id").distinct()
 
 
 class AcceptedClicks(StreamJob):
     """Counts accepted and blocked clicks, with a blacklist that takes effect from one click to the next.
 
-    A click's *position* is its arrival time and message id, and batches must come in that order. A user's
-    clicks are blocked after the position of the one that took them over the limit. A redelivered message
-    has its old position, so remembering the last position is enough to count it once.
+    A click's *position* is its arrival time and message id. A user's clicks are blocked after the position of
+    the one that took them over the limit. Batches may come in any order: each message is stored and counted once,
+    and if a straggler moves a user's listing forward, the clicks that this affects are counted anew.
     """
 
     inputs = ("ad_click_log",)
@@ -69,45 +58,52 @@ class AcceptedClicks(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, *, limit: int = DAILY_CLICK_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
-        self.tallies = _Tallies(self)
-        self.users = self.table("blacklist", f"user_id bigint, listed_at {_POSITION}")
+        self.clicks = self.table("clicks", f"{_TALLY}, position {_POSITION}", slicing=by_column("click_date"))
+        self.listings = self.table("blacklist", f"user_id bigint, listed_at {_POSITION}, batch_id bigint")
         self.totals = self.table(
             "totals",
             "click_date date, adid bigint, accepted_clicks bigint, blocked_clicks bigint",
-            combine=summed("accepted_clicks", "blocked_clicks"),
+            combine=_add_verdicts,
+            slicing=by_column("click_date"),
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
         position = F.struct(exact_seconds(F.col("arrived_at")) * 1_000_000, "msg_id").cast(_POSITION)
-        return valid_clicks(messages).select(*_TALLY_KEY, position.alias("position"))
+        return valid_clicks(messages).dropDuplicates(["msg_id"]).select(*_TALLY_KEY, position.alias("position"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if reached := self.totals.notes(before=batch_id).get("position"):
-            batch = batch.where(F.col("position") > F.struct(*map(F.lit, reached)).cast(_POSITION))
-        with cached(batch.distinct()) as clicks:
-            last, days = clicks.agg(F.max("position"), self.tallies.slices_aggregate()).first()
-            if last is None:
+        with cached(batch) as clicks:
+            earliest, days = clicks.agg(F.min("position.arrival_us"), self.clicks.slices_aggregate()).first()
+            if not days:
                 return
-            counted = clicks.groupBy(_TALLY_KEY).count()
-            offenders = self._offenders(clicks, self.tallies.earlier(counted, days, batch_id))
-            self.users.append(batch_id, offenders.join(self.users.read(before=batch_id), "user_id", "left_anti"))
-            self.tallies.append(batch_id, counted)
-            self.totals.upsert(batch_id, self._verdicts(clicks), position=list(last))
-
-    def _offenders(self, clicks: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The users whom this batch takes over the limit. Only a tally's first clicks can be the one."""
-        first_clicks = top_rows_per_group(clicks, _TALLY_KEY, ["position"], self.limit + 1)
-        tallied = first_clicks.join(summed("count")(earlier), _TALLY_KEY, "left")
-        decisive = tallied.where(f"coalesce(count, 0) + place = {self.limit + 1}")
-        return decisive.groupBy("user_id").agg(F.min("position").alias("listed_at"))
-
-    def _verdicts(self, clicks: DataFrame) -> DataFrame:
-        return lookup(clicks, self.users.read(), "user_id", "left").selectExpr(
-            "click_date",
-            "adid",
-            "if(position > listed_at, 0, 1) AS accepted_clicks",
-            "if(position > listed_at, 1, 0) AS blocked_clicks",
+            self.clicks.append(batch_id, clicks.hint("rebalance", "click_date"))
+            self.listings.append(batch_id, self._new_listings(clicks, days, batch_id))
+            # Arrival times are in the files' statistics, so with batches in order nothing of this is read.
+            overtaken = self.clicks.read(before=batch_id).where(F.col("position.arrival_us") >= earliest)
+            with cached(self._changes(clicks, overtaken, batch_id)) as changes:
+                self.totals.upsert(batch_id, changes)
+
+    def _new_listings(self, clicks: DataFrame, days: list[str], batch_id: int) -> DataFrame:
+        """The users whom this batch takes over the limit, or over it at an earlier position than so far."""
+        tallied = lookup(self.clicks.read(days), clicks.select(_TALLY_KEY).distinct(), _TALLY_KEY, "left_semi")
+        decisive = top_rows_per_group(tallied, _TALLY_KEY, ["position"], self.limit + 1).where(f"place > {self.limit}")
+        proposed = decisive.select("user_id", F.col("position").alias("listed_at"), F.lit(batch_id).alias("batch_id"))
+        all_listings = proposed.unionByName(self.listings.read(before=batch_id))
+        first = all_listings.groupBy("user_id").agg(F.min(F.struct("listed_at", "batch_id")).alias("first"))
+        return first.select("user_id", "first.*").where(F.col("batch_id") == batch_id)
+
+    def _changes(self, clicks: DataFrame, overtaken: DataFrame, batch_id: int) -> DataFrame:
+        """What the batch adds to the totals: its own clicks, and earlier ones that turn from accepted to blocked."""
+        listed = self.listings.read().groupBy("user_id").agg(
+            F.min("listed_at").alias("listed_at"),
+            F.min(F.when(F.col("batch_id") < batch_id, F.col("listed_at"))).alias("was_listed_at"),
+        )
+        judged = clicks.withColumn("is_new", F.lit(True)).unionByName(overtaken.withColumn("is_new", F.lit(False)))
+        blocked = "if(position > listed_at, 1, 0) - if(NOT is_new AND position > was_listed_at, 1, 0)"
+        verdicts = lookup(judged, listed, "user_id", "left").selectExpr(
+            "click_date", "adid", f"int(is_new) - ({blocked}) AS accepted_clicks", f"{blocked} AS blocked_clicks"
         )
+        return _add_verdicts(verdicts.where("accepted_clicks != 0 OR blocked_clicks != 0"))
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.conditions import within
 from shoptrail.functions.times import HOUR, MINUTE, exact_seconds, minute_key, period_of, period_start, whole_seconds
 from shoptrail.jobs import job
 from shoptrail.operators.combining import summed
 from shoptrail.sources.ad_clicks import valid_clicks
-from shoptrail.sources.stored_table import by_week
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay
+from shoptrail.streaming.sliding import SlidingJob
 
 WINDOW_MINUTES = HOUR // MINUTE
 
@@ -47,7 +48,7 @@ class LastHourTrend(StreamJob):
         return shown.select("adid", minute_key(F.col("minute") * MINUTE).alias("minute_key"), "click_count")
 
 
-class SlidingHourCounts(StreamJob):
+class SlidingHourCounts(SlidingJob):
     """Each ad's clicks in every hour-long window that starts on a whole minute.
 
     A click is dropped if it arrives more than ``max_delay`` seconds after it happened. That is decided row
@@ -58,24 +59,22 @@ class SlidingHourCounts(StreamJob):
     inputs = ("ad_click_log",)
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, max_delay: int = 10 * MINUTE):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, WINDOW_MINUTES, "adid bigint, click_count bigint", summed("click_count"))
         self.max_delay = max_delay
-        weeks = by_week(F.col("minute") * MINUTE)
-        self.minutes = self.table("minutes", _MINUTE_COUNTS, combine=summed("click_count"), slicing=weeks)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         delay_ms = exact_seconds(F.col("arrived_at")) * 1000 - F.col("click_ms")
-        return valid_clicks(messages).where(delay_ms <= self.max_delay * 1000).select("adid", "second")
+        punctual = valid_clicks(messages).where(delay_ms <= self.max_delay * 1000)
+        return punctual.select("adid", period_of(F.col("second"), MINUTE).alias("step_no"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.minutes.append(batch_id, _minute_counts(batch))
+    def step_counts(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("step_no", "adid").agg(F.count("*").alias("click_count"))
 
-    def result(self) -> DataFrame:
+    def windows(self, steps: DataFrame, ends: tuple[int, int] | None) -> DataFrame:
         # A minute's clicks enter the window that ends just after it and leave an hour later. Between two
         # such changes an ad's count stays the same.
-        changes = self.minutes.read().selectExpr(
-            "adid", f"stack(2, minute + 1, click_count, minute + {WINDOW_MINUTES + 1}, -click_count) AS (edge, change)"
-        )
+        edges = f"step_no + 1, click_count, step_no + {WINDOW_MINUTES + 1}, -click_count"
+        changes = steps.selectExpr("adid", f"stack(2, {edges}) AS (edge, change)")
         in_time = Window.partitionBy("adid").orderBy("edge")
         levels = changes.select(
             "adid",
@@ -86,7 +85,8 @@ class SlidingHourCounts(StreamJob):
         windows = levels.where("click_count > 0 AND next_edge > edge").withColumn(
             "end", F.explode(F.expr("sequence(edge, next_edge - 1)"))
         )
-        return windows.select("adid", period_start(F.col("end"), MINUTE).alias("window_end"), "click_count")
+        wanted = windows.where(within(F.col("end"), ends))
+        return wanted.select("adid", period_start(F.col("end"), MINUTE).alias("window_end"), "click_count")
 
 
 @job

@@ -1,54 +1,56 @@
 """Sessions and visits that grow while actions arrive. An action counts however late it comes."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.buckets import TASK_RANGES
 from shoptrail.functions.times import MINUTE
 from shoptrail.jobs import job
-from shoptrail.operators.combining import combined, summed
+from shoptrail.operators.combining import summed
 from shoptrail.operators.sequences import activity_spans, merge_spans
-from shoptrail.plans.sessions.ratios import bucket_counts
 from shoptrail.plans.sessions.rollup import roll_up
 from shoptrail.sources.actions import SESSION_KEY, timed_actions
 from shoptrail.sources.stored_table import by_week
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_actions, replay
-from shoptrail.workspace import cached
-
-_SESSION_PARTS = "session_id string, user_id bigint, first_second bigint, last_second bigint, step_length bigint"
-
-_join_parts = combined(first_second=F.min, last_second=F.max, step_length=F.sum)
 
-
-def _bucket_changes(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """The change in each bucket's ``session_count`` when parts are added to the sessions' earlier ones."""
-    old_and_new = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(added.withColumn("sign", F.lit(1)))
-    sessions = _join_parts(old_and_new).withColumn("visit_length", F.expr("last_second - first_second"))
-    return bucket_counts(sessions, TASK_RANGES, "sign").withColumn("session_count", F.expr("sign * session_count"))
+# Every bucket of both measures: its measure, the bucket below it, its own label and its lowest value.
+_RUNGS = [
+    (buckets.measure, below, label, buckets.lowest[label])
+    for buckets in TASK_RANGES
+    for below, label in pairwise([None, *buckets.lowest])
+]
 
 
 class SessionBuckets(StreamJob):
     """The number of sessions in each visit-length and step-length bucket.
 
-    A growing session moves from bucket to bucket. Each batch appends its part of every session that it sees,
-    takes those sessions out of the distribution as they were, and puts them in again as they are now.
+    A growing session only ever moves up through the buckets. Spark's state holds the sessions and the buckets that
+    each has reached, so a batch sees just the moves that it causes: into a bucket, and out of the one below.
     """
 
     inputs = ("user_visit_action",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.sessions = self.table("sessions", _SESSION_PARTS, combine=_join_parts)
         self.distribution = self.table(
             "distribution", "measure string, bucket string, session_count bigint", combine=summed("session_count")
         )
 
+    def transform(self, actions: DataFrame) -> DataFrame:
+        reached = [f"if({measure}_length >= {lowest}, {n}, NULL)" for n, (measure, *_, lowest) in enumerate(_RUNGS)]
+        rungs = roll_up(actions).selectExpr(*SESSION_KEY, f"explode(array({', '.join(reached)})) AS rung")
+        return rungs.where("rung IS NOT NULL").dropDuplicates()
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(roll_up(batch).drop("visit_length")) as parts:
-            self.sessions.append(batch_id, parts)
-            earlier = self.sessions.read(before=batch_id).join(parts, list(SESSION_KEY), "left_semi")
-            self.distribution.upsert(batch_id, _bucket_changes(earlier, parts))
+        names = ("measure", "below", "label")
+        moves = {name: F.lit(list(values))[F.col("rung")] for name, values in zip(names, zip(*_RUNGS))}
+        counted = batch.groupBy("rung").count().withColumns(moves)
+        changes = counted.selectExpr("measure", "stack(2, label, count, below, -count) AS (bucket, session_count)")
+        self.distribution.upsert(batch_id, changes.where("bucket IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self.distribution.read().where("session_count > 0")

@@ -1,19 +1,26 @@
 """Keeping an eye on a stream of lines."""
 
 import sys
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import line_pieces
+from shoptrail.functions.times import period_of, whole_seconds
 from shoptrail.jobs import job
 from shoptrail.operators.combining import summed
 from shoptrail.operators.frequent import shrink_counts
+from shoptrail.operators.ranking import top_rows_per_group
 from shoptrail.sources.tables import SCHEMAS
 from shoptrail.streaming.feeds import open_feed
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_topic, replay
 from shoptrail.streaming.words.totals import WORD_COUNTS, count_line_words
+from shoptrail.workspace import cached
+
+LIVE_BATCH_SECONDS = 5
 
 
 class FrequentWords(StreamJob):
@@ -47,24 +54,35 @@ class FrequentWords(StreamJob):
 
 
 class PrintedWordCount(StreamJob):
-    """Counts the words of each batch on its own, keeps the counts, and prints the ``shown`` highest."""
+    """Counts the words of each batch on its own, keeps the counts, and prints the ``shown`` highest.
+
+    With ``recorded_every``, the lines are a recording, and a batch is what arrived within so many seconds. It is
+    numbered by its time, and printed in parts if its lines are read in several goes.
+    """
 
     inputs = ("stream_lines",)
     topic = "words"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, *, shown: int = 10):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, *, shown: int = 10, recorded_every: int | None = None
+    ):
         super().__init__(spark, folder)
         self.shown = shown
-        self.counts = self.table("counts", f"batch_id bigint, {WORD_COUNTS}")
+        self.recorded_every = recorded_every
+        self.counts = self.table("counts", f"batch_id bigint, {WORD_COUNTS}", combine=summed("word_count"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append(batch_id, count_line_words(batch).withColumn("batch_id", F.lit(batch_id)))
-        leaders = self.counts.read().where(F.col("batch_id") == batch_id).orderBy(F.desc("word_count"), "word")
-        listing = "".join(f"\n{row.word_count:>10}  {row.word!r}" for row in leaders.take(self.shown))
-        print(f"Batch {batch_id}:{listing}", file=sys.stderr)
+        number = F.lit(batch_id)
+        if self.recorded_every:
+            number = period_of(whole_seconds(F.col("arrived_at")), self.recorded_every)
+        with cached(count_line_words(batch.withColumn("batch_id", number), "batch_id")) as counts:
+            self.counts.append(batch_id, counts)
+            leaders = top_rows_per_group(counts, ["batch_id"], [F.desc("word_count"), "word"], self.shown)
+            for name, rows in groupby(leaders.orderBy("batch_id", "place").toLocalIterator(), itemgetter("batch_id")):
+                print(f"Batch {name}:", *(f" {row.word_count} {row.word!r}" for row in rows), file=sys.stderr)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read_combined()
 
 
 @job
@@ -77,13 +95,14 @@ def frequent_words_approx(spark: SparkSession, data_dir: str, *, batches: int =
 def word_count_live_feed(
     spark: SparkSession, data_dir: str, *, feed: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Count and print the words of every batch of a line stream.
+    """Count and print the words of every five-second batch of a line stream.
 
-    With a ``feed``, ``socket://host:port`` or ``kafka://servers/topic``, it runs a batch every five seconds
-    until it is stopped. Without one it goes through the recorded topic.
+    With a ``feed``, which is a folder, ``socket://host:port`` or ``kafka://servers/topic``, it runs until it is
+    stopped. Without one it goes through the recorded topic, five seconds of arrivals at a time.
     """
-    counter = PrintedWordCount(spark)
     if feed is None:
+        counter = PrintedWordCount(spark, recorded_every=LIVE_BATCH_SECONDS)
         return replay(counter, recorded_topic(data_dir, "words"), batches=batches)
-    counter.run(open_feed(spark, feed, SCHEMAS["stream_lines"]), every="5 seconds")
+    counter = PrintedWordCount(spark)
+    counter.run(open_feed(spark, feed, SCHEMAS["stream_lines"]), every=f"{LIVE_BATCH_SECONDS} seconds")
     return counter.result()

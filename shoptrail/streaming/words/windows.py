@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.conditions import within
 from shoptrail.functions.times import period_of, period_start, whole_seconds
 from shoptrail.jobs import job
 from shoptrail.operators.combining import summed
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_topic, replay, replay_in_order
+from shoptrail.streaming.sliding import SlidingJob
 from shoptrail.streaming.words.totals import WORD_COUNTS, count_line_words
 
 
-class WindowedWordCount(StreamJob):
-    """Counts over the last ``length`` seconds, every ``step`` seconds, with no line dropped as late.
-
-    The window state is a stored table of counts per word and step, to which each batch appends its own. A
-    window is the sum of its steps, so overlap costs no storage and nothing stays in memory between batches.
-    """
+class WindowedWordCount(SlidingJob):
+    """Counts over the last ``length`` seconds, every ``step`` seconds, with no line dropped as late."""
 
     inputs = ("stream_lines",)
     topic = "words"
@@ -24,24 +22,22 @@ class WindowedWordCount(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, *, length: int = 5, step: int = 5):
         if length % step:
             raise ValueError("A window's length must be a multiple of its step.")
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, length // step, WORD_COUNTS, summed("word_count"))
         self.step = step
-        self.steps_per_window = length // step
-        self.counts = self.table("steps", f"step_no bigint, {WORD_COUNTS}", combine=summed("word_count"))
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select(period_of(whole_seconds(F.col("arrived_at")), self.step).alias("step_no"), "raw_line")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append(batch_id, count_line_words(batch, "step_no"))
+    def step_counts(self, batch: DataFrame) -> DataFrame:
+        return count_line_words(batch, "step_no")
 
-    def result(self) -> DataFrame:
-        first_steps = F.array(*(F.col("step_no") - back for back in range(self.steps_per_window)))
-        parts = self.counts.read().select(F.explode(first_steps).alias("first_step"), "word", "word_count")
-        first_step = F.col("first_step")
+    def windows(self, steps: DataFrame, ends: tuple[int, int] | None) -> DataFrame:
+        holding = F.array(*(F.col("step_no") + ahead + 1 for ahead in range(self.window_steps)))
+        end = F.col("end")
+        parts = steps.select(F.explode(holding).alias("end"), "word", "word_count").where(within(end, ends))
         return summed("word_count")(parts).select(
-            period_start(first_step, self.step).alias("window_start"),
-            period_start(first_step + self.steps_per_window, self.step).alias("window_end"),
+            period_start(end - self.window_steps, self.step).alias("window_start"),
+            period_start(end, self.step).alias("window_end"),
             "word",
             "word_count",
         )

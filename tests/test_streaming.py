@@ -3,6 +3,7 @@
 import random
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import MagicMock, call
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,14 +30,17 @@ from shoptrail.streaming.words.totals import (
     UpsertedWordCount,
     word_count_append_stream,
 )
+from shoptrail.streaming.words.trending import TrendingWords
 from shoptrail.streaming.words.windows import ClosedWindowWordCount, WindowedWordCount
-from tests.comparing import assert_matches_twin, assert_rows
+from tests.comparing import assert_matches_twin, assert_rows, rows_of
+from tests.measuring import rows_read
 from tests.shop import NOON, action, ad_click, as_table, at, message
 
 TWINS = {
     RunningWordCount: "word_count_running_stream",
     UpsertedWordCount: "word_count_upsert_stream",
     WindowedWordCount: "word_count_sliding_stream",
+    TrendingWords: "trending_words_stream",
     CityCounts: "ad_city_counts_stream",
     ProvinceTopAds: "ad_province_top_stream",
     LastHourTrend: "ad_last_hour_stream",
@@ -91,11 +95,8 @@ class Deliveries:
 def test_cuts_order_and_a_replayed_batch_change_nothing(spark, odd_dir, tmp_path, job_class):
     inputs = []
     for table in job_class.inputs:
-        recorded = pq.read_table(table_path(odd_dir, table)).to_pylist()
-        rows = [row for row in recorded if row.get("topic", "words") == "words"]
+        rows = pq.read_table(table_path(odd_dir, table)).to_pylist()
         random.Random(4).shuffle(rows)
-        if job_class is AcceptedClicks:
-            rows.sort(key=lambda row: (row["arrived_at"], row["msg_id"]))
         inputs.append(rows)
 
     deliveries = Deliveries(spark, tmp_path, job_class, **OPTIONS.get(job_class, {}))
@@ -132,9 +133,9 @@ def test_merging_stored_parts_changes_nothing(spark, odd_dir, monkeypatch, name)
 def test_listed_users_are_ignored_from_the_next_batch_on(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, Blacklist, limit=2)
     assert_rows(deliveries.deliver([ad_click(1, 1, 1, NOON)] * 3 + [ad_click(2, 2, 1, NOON)] * 2).result(), [(1,)])
-    job = deliveries.deliver([ad_click(3, 1, 9, NOON), ad_click(4, 2, 1, NOON)])
+    job = deliveries.deliver([ad_click(3, 1, 9, NOON)] * 3 + [ad_click(4, 2, 1, NOON)])
     assert_rows(job.result(), [(1,), (2,)])
-    assert_rows(job.tallies.read_combined().drop("click_date"), [(1, 1, 3), (2, 1, 3)])
+    assert_rows(job.offences.read().drop("click_date"), [(1, 1, 3), (2, 1, 3)])
 
 
 def test_rejected_messages_have_reasons(spark, tmp_path):
@@ -273,3 +274,86 @@ def test_a_large_table_is_replayed_in_more_batches(spark, shop, tmp_path, monkey
 def test_a_job_takes_only_its_own_topic_from_a_mixed_feed(spark, tmp_path):
     lines = [message(1, "a"), message(2, "20191126,eve", topic="access")]
     assert_rows(Deliveries(spark, tmp_path, UpsertedWordCount).deliver(lines).result(), [("a", 1)])
+
+
+def test_a_straggler_is_counted_and_moves_the_listing_forward(spark, tmp_path):
+    deliveries = Deliveries(spark, tmp_path, AcceptedClicks, limit=1)
+    later = [ad_click(3, 1, 1, at(3)), ad_click(4, 1, 2, at(86_400)), ad_click(5, 1, 2, at(86_401))]
+    assert_rows(deliveries.deliver(later).result().drop("click_date"), [(1, 1, 0), (2, 2, 0)])
+    job = deliveries.deliver([ad_click(2, 1, 1, at(2)), later[0]])
+    assert_rows(job.result().drop("click_date"), [(1, 2, 0), (2, 0, 2)])
+    assert_rows(deliveries.deliver([ad_click(1, 1, 1, at(1))]).result().drop("click_date"), [(1, 2, 1), (2, 0, 2)])
+
+
+def test_readers_fetch_recent_word_windows_without_the_history(spark, tmp_path):
+    deliveries, next_day = Deliveries(spark, tmp_path, WindowedWordCount, length=6, step=3), 86_400
+    history = set(deliveries.deliver([message(1, "old")]).result().inputFiles())
+    job = deliveries.deliver([message(2, "a", at(next_day)), message(3, "a b", at(next_day + 3))])
+    assert_rows(job.latest_windows(), [(at(next_day), at(next_day + 6), *counted) for counted in [("a", 2), ("b", 1)]])
+    assert_rows(job.changed_windows(), rows_of(job.result().where("word != 'old'")))
+    assert history and history.isdisjoint(job.changed_windows().inputFiles())
+
+
+def test_readers_fetch_recent_ad_windows_without_the_history(spark, tmp_path):
+    deliveries, later = Deliveries(spark, tmp_path, SlidingHourCounts), 30 * 86_400
+    history = set(deliveries.deliver([ad_click(1, 1, 9, NOON)]).result().inputFiles())
+    job = deliveries.deliver([ad_click(2, 1, 5, at(later)), ad_click(3, 1, 5, at(later + 3600))])
+    assert_rows(job.latest_windows(2), [(5, at(later + 3600), 1), (5, at(later + 3660), 1)])
+    assert_rows(job.changed_windows(), rows_of(job.result().where("adid = 5")))
+    assert history and history.isdisjoint(job.changed_windows().inputFiles())
+
+
+def test_a_late_line_takes_a_word_off_the_trend(spark, tmp_path):
+    deliveries = Deliveries(spark, tmp_path, TrendingWords, length=3, step=3, count=1)
+    assert_rows(deliveries.deliver([message(1, "b a a", at(3))]).latest_windows(), [(at(6), 1, "a", 2, 0)])
+    job = deliveries.deliver([message(2, "a a b")])
+    assert_rows(job.result(), [(at(3), 1, "a", 2, 0)])
+    assert job.latest_windows().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job_class", "history", "news"),
+    [
+        (ProvinceTopAds, [ad_click(1, 1, 1, NOON)], [ad_click(2, 1, 1, at(86_400))]),
+        (UpsertedWordCount, [message(1, "a b c d e f")], [message(2, "a")]),
+    ],
+)
+def test_a_batch_leaves_untouched_slices_alone(spark, tmp_path, job_class, history, news):
+    deliveries = Deliveries(spark, tmp_path, job_class)
+    files = set(deliveries.deliver(history).result().inputFiles())
+    assert files & set(deliveries.deliver(news).result().inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("job_class", "row"),
+    [(Blacklist, lambda n: ad_click(n, n, 1, NOON)), (SessionBuckets, lambda n: action(f"s{n}", n, NOON))],
+)
+def test_the_work_of_a_batch_does_not_follow_the_history(spark, tmp_path, job_class, row):
+    deliveries = Deliveries(spark, tmp_path, job_class)
+    deliveries.deliver([row(number) for number in range(5000)])
+    with rows_read(spark) as read:
+        deliveries.deliver([row(number) for number in range(4990, 5010)])
+    assert read() < 100
+
+
+def test_a_live_feed_gets_a_batch_every_five_seconds(spark, tmp_path, monkeypatch):
+    lines = [message(1, "a a"), message(2, "b", topic="access")]
+    pq.write_table(as_table("stream_lines", lines), tmp_path / "0.parquet")
+    triggers = []
+
+    def run_one_batch(job, *streams, every):
+        triggers.append(every)
+        query = job.start(*streams, every=every)
+        query.processAllAvailable()
+        query.stop()
+
+    monkeypatch.setattr(PrintedWordCount, "run", run_one_batch)
+    assert_rows(word_count_live_feed(spark, "", feed=str(tmp_path)), [(0, "a", 2)])
+    assert triggers == ["5 seconds"]
+
+
+def test_a_kafka_address_names_the_servers_and_the_topic(spark):
+    session = MagicMock()
+    open_feed(session, "kafka://one:9092,two:9092/words", SCHEMAS["stream_lines"])
+    subscribed = call.format("kafka").option("kafka.bootstrap.servers", "one:9092,two:9092").options(subscribe="words")
+    assert session.readStream.mock_calls[:3] == subscribed.call_list()
