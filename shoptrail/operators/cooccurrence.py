@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows_per_group
+from shoptrail.runtime import shuffle_partitions
 from shoptrail.workspace import materialize
 
 BULK_BASKET_ITEMS = 256
@@ -20,8 +21,13 @@ def _strongest(pairs: DataFrame, owner: str, count: int) -> DataFrame:
     return top_rows_per_group(pairs, [owner], [F.desc("baskets"), "partner"], count)
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that are about to be multiplied are too few bytes for Spark to give them many tasks by itself."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+
+
 def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
-    members = baskets.select(F.explode("items").alias("item"), "items", "weight")
+    members = _spread(baskets, "items").select(F.explode("items").alias("item"), "items", "weight")
     pairs = members.select("item", F.explode("items").alias("partner"), "weight").where("item != partner")
     return pairs.groupBy("item", "partner").agg(F.sum("weight").alias("baskets"))
 
@@ -36,7 +42,8 @@ def _kinds_and_overlaps(bulk: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     holdings = lookup(members, kinds, "item").select("basket", "weight", "kind").distinct()
     holdings = materialize(holdings, "bulk-holdings")
-    beside = lookup(holdings, holdings.selectExpr("basket", "kind AS partner_kind"), "basket")
+    partners = holdings.selectExpr("basket", "kind AS partner_kind")
+    beside = lookup(_spread(holdings, "kind"), partners, "basket", keys_from=holdings)
     overlaps = beside.groupBy("kind", "partner_kind").agg(F.sum("weight").alias("baskets"))
     return kinds, materialize(overlaps, "bulk-overlaps")
 

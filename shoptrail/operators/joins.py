@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.expansion import repeat_rows
 from shoptrail.operators.partitions import estimated_bytes
 from shoptrail.runtime import shuffle_partitions
+from shoptrail.workspace import materialize
 
 HOT_KEYS = 64
 _HOT_KEY_SAMPLE = 0.02
@@ -23,46 +24,49 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-class Lookup:
-    """Joins many facts to dimensions that have one row, or a few, per key.
-
-    If ``sized_like`` is small enough, dimensions are broadcast and the facts stay where they are.
-    Otherwise both sides are shuffled, with the most frequent keys salted over all partitions and the
-    dimension's rows for those keys copied to each. These keys are found in a sample, which affects only
-    the balance, never the result. If the facts are costly to compute, ``keys_from`` names a plain table
-    in which the same keys are frequent.
-    """
-
-    def __init__(self, facts: DataFrame, key: Key, sized_like: DataFrame, keys_from: DataFrame | None = None):
-        self._facts = facts
-        self._key = [key] if isinstance(key, str) else list(key)
-        self._is_hot = None if fits_broadcast(sized_like) else self._hot_key_test(keys_from or facts)
-
-    def _hot_key_test(self, rows: DataFrame) -> Column:
-        # Equal keys must hash alike on both sides, even if one side has them in a narrower type.
-        types = dict(self._facts.dtypes)
-        digest = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in self._key))
-        frequent = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(digest).count().where("count > 1")
-        return digest.isin([row[0] for row in frequent.orderBy(F.desc("count")).take(HOT_KEYS)])
-
-    def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        """``how`` is "inner", "left", "left_semi" or "left_anti"."""
-        if self._is_hot is None:
-            return self._facts.join(F.broadcast(dimension), self._key, how)
-        salts = shuffle_partitions(self._facts.sparkSession)
-        # The input partition parts identical rows, and unlike a random number it is the same on a retry.
-        scatter = F.pmod(F.hash(F.spark_partition_id(), *self._facts.columns), salts)
-        facts = self._facts.withColumn("_salt", F.when(self._is_hot, scatter).otherwise(0))
-        copies = F.sequence(F.lit(0), F.when(self._is_hot, salts - 1).otherwise(0))
-        salted = dimension.withColumn("_salt", F.explode(copies))
-        return facts.join(salted, [*self._key, "_salt"], how).drop("_salt")
+def _hot_key_test(facts: DataFrame, key: list[str], rows: DataFrame, weight: str | None) -> Column:
+    # Equal keys must hash alike on both sides, even if one side has them in a narrower type.
+    types = dict(facts.dtypes)
+    digest = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
+    if weight:
+        sizes = rows.select(digest, F.col(weight).alias("count"))
+    else:
+        sizes = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(digest).count()
+    hottest = sizes.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
+    return digest.isin([row[0] for row in hottest])
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: Key, how: str = "inner", keys_from: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: Key,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+    key_weight: str | None = None,
 ) -> DataFrame:
-    """Join facts to one dimension without letting a hot key fill one task; see ``Lookup``."""
-    return Lookup(facts, key, dimension, keys_from).join(dimension, how)
+    """Join many facts to a dimension that has one row, or a few, per key, without letting a hot key fill one task.
+
+    ``how`` is "inner", "left", "left_semi" or "left_anti". A dimension that is small enough is broadcast, and the
+    facts stay where they are. Otherwise both sides are shuffled, with the most frequent keys salted over all
+    partitions and the dimension's rows for those keys copied to each. These keys are found in a sample, which
+    affects only the balance, never the result. If the facts are costly to compute, ``keys_from`` names a plain table
+    in which the same keys are frequent, or which has each key's number of facts in the column ``key_weight``.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    is_hot = _hot_key_test(facts, key, keys_from or facts, key_weight)
+    salts = shuffle_partitions(facts.sparkSession)
+    # The input partition parts identical rows, and unlike a random number it is the same on a retry.
+    scatter = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salted_facts = facts.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))
+    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return salted_facts.join(dimension.withColumn("_salt", F.explode(copies)), [*key, "_salt"], how).drop("_salt")
+
+
+def lookup_summary(summary: DataFrame, dimension: DataFrame, key: Key, how: str = "inner") -> DataFrame:
+    """``lookup`` for facts that sum up a far larger table. To find hot keys they are stored, not computed twice."""
+    return lookup(summary if fits_broadcast(dimension) else materialize(summary, "summary"), dimension, key, how)
 
 
 def join_with_repeats(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -3,31 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import Lookup, lookup
-from shoptrail.workspace import materialize
+from shoptrail.operators.joins import lookup
+from shoptrail.runtime import shuffle_partitions
+from shoptrail.workspace import materialize, materialize_by_key
 
 STEPS_PER_SAVE = 6
+# A node with more links than this has them in several lanes, which lie in different buckets.
+LINKS_PER_LANE = 100_000
+
+_LANE = ["source", "lane"]
 
 
 def _transitions(links: DataFrame, outflows: DataFrame) -> DataFrame:
-    """The ``share`` of its source's score that each link carries.
+    """The ``share`` of its source's score that each link carries, bucketed so that no step shuffles the links.
 
-    Every node also gets a link to itself that carries nothing and is the only one with an ``outflow``. It
-    keeps the node in the result of a step, which therefore needs just one join.
+    Every node also gets a link to itself that carries nothing and is the only one with an ``outflow`` and a number
+    of ``lanes``. It keeps the node in the result of a step, which therefore needs just one join.
     """
-    weighted = lookup(links, outflows, "source").selectExpr("source", "target", "weight / outflow AS share")
-    own = outflows.selectExpr("source", "source AS target", "0D AS share", "outflow")
-    # Stored by target, a step's sums are nearly complete before their shuffle.
-    return weighted.unionByName(own, allowMissingColumns=True).hint("rebalance", "target")
+    weighted = lookup(links, outflows, "source").selectExpr(
+        "source", "pmod(xxhash64(target), lanes) AS lane", "target", "weight / outflow AS share"
+    )
+    own = outflows.selectExpr("source", "0L AS lane", "source AS target", "0D AS share", "outflow", "lanes")
+    both = weighted.unionByName(own, allowMissingColumns=True)
+    return materialize_by_key(both, "transitions", _LANE, shuffle_partitions(links.sparkSession))
 
 
-def _step(transitions: Lookup, scores: DataFrame, restart: float, damping: float) -> DataFrame:
+def _step(transitions: DataFrame, scores: DataFrame, restart: float, damping: float) -> DataFrame:
     """Move the scores along the links once, keeping the old ones as ``previous``."""
-    moved = transitions.join(scores.select("source", "score"))
+    in_lanes = scores.selectExpr("source", "explode(sequence(0, lanes - 1)) AS lane", "score")
+    moved = transitions.join(in_lanes.hint("shuffle_hash"), _LANE)
     return moved.groupBy(F.col("target").alias("source")).agg(
         F.expr(f"{restart!r}D + {damping!r}D * sum(score * share) AS score"),
         F.expr("max(score) FILTER (WHERE outflow IS NOT NULL) AS previous"),
         F.expr("max(outflow) AS outflow"),
+        F.expr("max(lanes) AS lanes"),
     )
 
 
@@ -41,8 +50,9 @@ def walk_scores(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toler
     most doubles the error.
     """
     weights = nodes.selectExpr("node AS source", "0 AS weight").unionByName(links.select("source", "weight"))
-    outflows = materialize(weights.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflows")
-    transitions = Lookup(materialize(_transitions(links, outflows), "transitions"), "source", sized_like=outflows)
+    lanes = F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
+    outflows = materialize(weights.groupBy("source").agg(F.sum("weight").alias("outflow"), lanes), "outflows")
+    transitions = _transitions(links, outflows)
 
     scores, restart = outflows.selectExpr("*", "1D AS score", "0D AS previous"), 0.0
     while True:

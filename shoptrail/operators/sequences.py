@@ -25,23 +25,19 @@ def consecutive_steps(events: DataFrame, key: Sequence[str], item: str, slice_se
     ``seconds_to_next``; the last two are null at the key's last step. A slice holds at most one step per
     second and item, so items with many values call for short slices.
     """
-    steps = events.groupBy(*key, "second", F.col(item).alias("item")).agg(F.count("*").alias("copies"))
-    in_slice = Window.partitionBy(*key, "_slice").orderBy("second", "item")
-    in_key = Window.partitionBy(*key).orderBy("second", "item")
-
-    def following(window) -> dict[str, Column]:
-        return {
-            "next_item": F.lead("item").over(window),
-            "seconds_to_next": F.lead("second").over(window) - F.col("second"),
-        }
-
-    sliced = steps.select("*", _time_slice(slice_seconds)).withColumns(
-        {**following(in_slice), "_opens": F.lag("second").over(in_slice).isNull()}
+    in_slice = [*key, "_slice"]
+    sliced = events.select(*key, "second", F.col(item).alias("item"), _time_slice(slice_seconds))
+    # The only shuffle of the events: the counting, the window and the borders all work within its partitions.
+    steps = sliced.repartition(*in_slice).groupBy(*in_slice, "second", "item").agg(F.count("*").alias("copies"))
+    step = F.struct("second", "item", "copies")
+
+    following = F.lead(step).over(Window.partitionBy(*in_slice).orderBy("second", "item"))
+    within_slices = steps.select(step.alias("step"), following.alias("next")).where("next IS NOT NULL")
+    borders = steps.groupBy(*in_slice).agg(F.min(step).alias("first"), F.max(step).alias("step"))
+    across_slices = borders.select("step", F.lead("first").over(Window.partitionBy(*key).orderBy("_slice")))
+    return within_slices.union(across_slices).selectExpr(
+        "step.item", "step.copies", "next.item AS next_item", "next.second - step.second AS seconds_to_next"
     )
-    sliced = sliced.withColumn("_closes", F.isnull("seconds_to_next"))
-    across_slices = sliced.where("_opens OR _closes").withColumns(following(in_key)).where("_closes")
-    linked = sliced.where("NOT _closes").unionByName(across_slices)
-    return linked.select("item", "copies", "next_item", "seconds_to_next")
 
 
 def credit_latest_label(

@@ -84,9 +84,8 @@ def seller_type_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_category_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks for every city and every clicked category, so that gaps in demand show as zeros."""
     clicks = read_actions(spark, data_dir).where(F.col("click_category_id") != NO_ID)
-    counts = clicks.groupBy("city_id", F.col("click_category_id").alias("category_id")).agg(
-        F.count("*").alias("click_count")
-    )
+    by_cell = clicks.groupBy("city_id", F.col("click_category_id").alias("category_id"))
+    counts = materialize(by_cell.agg(F.count("*").alias("click_count")), "grid-counts")
     cities = read_table(spark, data_dir, "city_area").select("city_id", "city_name")
     cells = report_grid(counts.select("category_id").distinct(), cities)
     filled = cells.join(counts, ["city_id", "category_id"], "left").fillna({"click_count": 0})

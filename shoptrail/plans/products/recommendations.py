@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs import job
 from shoptrail.operators.expansion import expand_range
-from shoptrail.operators.joins import Lookup, lookup
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import numbered, top_rows_per_group
 from shoptrail.sources.actions import behaviours, read_actions
 from shoptrail.workspace import materialize
@@ -32,7 +32,7 @@ def _on_shelves(products: DataFrame) -> DataFrame:
 
 def _candidates(seen: DataFrame, products: DataFrame, count: int, prior_clicks: float) -> DataFrame:
     """The front of each user's shelves, scored. A product may come from two shelves; the higher score is right."""
-    stock = numbered(_on_shelves(products), ["shelf", F.desc("popularity"), "product_id"], "slot")
+    stock = materialize(numbered(_on_shelves(products), ["shelf", F.desc("popularity"), "product_id"], "slot"), "stock")
     shelves = stock.groupBy("shelf").agg(
         F.min("slot").alias("front"), F.max("slot").alias("back"), F.sum("popularity").alias("shelf_popularity")
     )
@@ -40,14 +40,14 @@ def _candidates(seen: DataFrame, products: DataFrame, count: int, prior_clicks:
     tastes = _on_shelves(categorised).groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
 
     own_taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0.0).otherwise(F.col("seen") / F.col("shelf_popularity"))
-    reach = Lookup(tastes, "shelf", sized_like=products).join(shelves).select(
+    reach = lookup(tastes, shelves, "shelf").select(
         "user_id",
         (own_taste + prior_clicks / max(seen.count(), 1)).alias("taste"),
         "front",
         F.least("back", F.col("front") + F.col("seen") + (count - 1)).alias("last"),
     )
     slots = expand_range(reach, "front", "last", "slot")
-    offered = Lookup(slots, "slot", sized_like=products).join(stock.select("slot", "product_id", "popularity"))
+    offered = lookup(slots, stock.select("slot", "product_id", "popularity"), "slot")
     return offered.selectExpr("user_id", "product_id", "taste * popularity AS score")
 
 

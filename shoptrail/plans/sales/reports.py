@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.jobs import job
-from shoptrail.operators.joins import Lookup, lookup
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import best_rows_per_group
 from shoptrail.sources.sales_files import LINES, Sales, read_sales
+from shoptrail.workspace import materialize
 
 MONEY_TOTAL = "decimal(28,2)"
 
@@ -66,8 +67,8 @@ def sales_yearly_largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_yearly_best_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's best-selling item by quantity, returns deducted; tied items all appear."""
     sales = read_sales(spark, data_dir)
-    lines = Lookup(sales.lines.select("ordernumber", "itemid", "qty"), "ordernumber", sized_like=sales.headers)
-    dated = lines.join(order_weights(sales, "theyear"))
+    years = materialize(order_weights(sales, "theyear"), "order-years")
+    dated = lookup(sales.lines.select("ordernumber", "itemid", "qty"), years, "ordernumber")
     items = dated.groupBy("theyear", "itemid").agg(F.sum(_weighted("qty")).alias("total_qty"))
     return best_rows_per_group(items, ["theyear"], "total_qty")
 

@@ -8,7 +8,7 @@ from shoptrail.functions.sql_functions import register_time_functions
 from shoptrail.functions.text import empty_to_null
 from shoptrail.functions.times import date_of, format_time
 from shoptrail.jobs import job
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup_summary
 from shoptrail.operators.ranking import top_rows
 from shoptrail.sources.actions import SESSION_KEY, given_id, read_actions, session_actions
 from shoptrail.sources.files import write_files
@@ -52,14 +52,14 @@ def sessions_with_interests(actions: DataFrame) -> DataFrame:
     return sessions.withColumn("start_time", F.timestamp_seconds("first_second"))
 
 
-def with_profiles(sessions: DataFrame, actions: DataFrame, users: DataFrame, how: str) -> DataFrame:
-    """Add user profiles to the sessions of ``actions``. "left" keeps those of unknown users, "inner" doesn't."""
-    return lookup(sessions, users.select("user_id", *PROFILE_COLUMNS), "user_id", how, keys_from=actions)
+def with_profiles(sessions: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    """Add user profiles to sessions. "left" keeps those of unknown users, "inner" doesn't."""
+    return lookup_summary(sessions, users.select("user_id", *PROFILE_COLUMNS), "user_id", how)
 
 
 def _read_profiled_sessions(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    actions = read_actions(spark, data_dir)
-    return with_profiles(sessions_with_interests(actions), actions, read_table(spark, data_dir, "user_info"), how)
+    sessions = sessions_with_interests(read_actions(spark, data_dir))
+    return with_profiles(sessions, read_table(spark, data_dir, "user_info"), how)
 
 
 def _joined(column: str, separator: str) -> Column:
@@ -76,14 +76,16 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def session_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session with its user's profile, in flat columns for SQL users; unknown users have nulls."""
+    """Every session with its user's profile, in flat columns for SQL users; unknown users have nulls.
+
+    It also registers the time functions that those users can call.
+    """
     register_time_functions(spark)
-    times = format_time(F.col("first_second")), format_time(F.col("last_second"))
     return _read_profiled_sessions(spark, data_dir, "left").select(
         *SESSION_KEY,
         _joined("search_keywords", "|"),
         _joined("click_category_ids", "|"),
-        F.call_function("seconds_between", *times).alias("visit_length"),
+        "visit_length",
         "step_length",
         "start_time",
         *PROFILE_COLUMNS,

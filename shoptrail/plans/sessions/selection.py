@@ -1,10 +1,11 @@
 """The sessions that analysts' tasks ask for.
 
 Tasks are parameters, so they are turned into column expressions instead of being joined to the log. One
-scan and one shuffle then serve many tasks, and their date ranges reach the scan.
+scan and one shuffle then serve many tasks, and their date ranges reach the scan. However many tasks there are,
+the log is read once: beyond one scan's worth, they are matched against a stored roll-up per session and log day.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.conditions import all_hold, any_holds, equal_to, one_of, within
 from shoptrail.jobs import job
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, lookup_summary
 from shoptrail.operators.sets import union_all
+from shoptrail.plans.sessions.rollup import PROFILE_COLUMNS, roll_up, with_profiles
 from shoptrail.sources.actions import SESSION_KEY, given_id, read_actions, session_actions
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.tasks import SessionTask, usable_tasks
 from shoptrail.workspace import materialize
 
-# Keeps the aggregation narrow enough for generated code; further tasks get a further scan.
+# Keeps the aggregation narrow enough for generated code; further tasks get a further scan of the roll-up.
 TASKS_PER_SCAN = 16
 
 _SELECTED_SCHEMA = """task_id bigint, session_id string, user_id bigint,
@@ -35,47 +37,83 @@ def _suits_user(task: SessionTask) -> Column:
     )
 
 
+def _category() -> Column:
+    return given_id("click_category_id").cast("string")
+
+
 def _required_actions(task: SessionTask) -> list[Column]:
     """Tests that some action of a session must pass, one action for each."""
-    category = given_id("click_category_id").cast("string")
-    filters = [(F.col("search_keyword"), task.keywords), (category, task.category_ids)]
+    filters = [(F.col("search_keyword"), task.keywords), (_category(), task.category_ids)]
     return [one_of(value, wanted) for value, wanted in filters if wanted is not None]
 
 
+def _in_dates(*tasks: SessionTask) -> Column:
+    return any_holds(F.col("action_date").between(*dates) for dates in sorted({task.dates for task in tasks}))
+
+
 def _measures(in_dates: Column) -> Column:
-    """The aggregate that measures a session within some dates; null if it has no action there."""
-    second = F.when(in_dates, F.col("second"))
-    first = F.min(second)
-    lengths = (F.max(second) - first).alias("visit_length"), F.count(second).alias("step_length")
-    return F.when(first.isNotNull(), F.struct(first.alias("first_second"), *lengths))
-
-
-def _select_in_one_scan(actions: DataFrame, users: DataFrame, tasks: Mapping[int, SessionTask]) -> DataFrame:
-    date_ranges = sorted({task.dates for task in tasks.values()})
-    in_dates = {dates: F.col("action_date").between(*dates) for dates in date_ranges}
-    measures = {dates: _measures(test) for dates, test in in_dates.items()}
-    per_task = []
-    for task in tasks.values():
-        wanted = all_hold(F.bool_or(in_dates[task.dates] & test) for test in _required_actions(task))
-        per_task.append(F.when(wanted, measures[task.dates]))
-    relevant = actions.where(any_holds(in_dates.values()))
-    sessions = session_actions(relevant).groupBy(*SESSION_KEY).agg(F.array(*per_task).alias("per_task"))
-
-    suits = [_suits_user(task) for task in tasks.values()]
-    suitable_users = users.where(any_holds(suits)).select("user_id", F.array(*suits).alias("suits"))
-    task_ids = ", ".join(f"{task_id}L" for task_id in tasks)
+    """The aggregate that measures a session from its parts within some dates; null if it has none there."""
+    first, last, steps = (F.when(in_dates, F.col(name)) for name in ("first_second", "last_second", "step_length"))
+    lengths = (F.max(last) - F.min(first)).alias("visit_length"), F.sum(steps).alias("step_length")
+    return F.when(F.min(first).isNotNull(), F.struct(F.min(first).alias("first_second"), *lengths))
+
+
+def _per_task(tasks: Collection[SessionTask]) -> Column:
+    """The aggregate that has, for each task, a session's measures if it has the actions that the task wants."""
+    wanted = (all_hold(F.bool_or(_in_dates(task) & test) for test in _required_actions(task)) for task in tasks)
+    measures = {task.dates: _measures(_in_dates(task)) for task in {task.dates: task for task in tasks}.values()}
+    return F.array(*(F.when(test, measures[task.dates]) for task, test in zip(tasks, wanted))).alias("per_task")
+
+
+def _suits(tasks: Collection[SessionTask]) -> Column:
+    return F.array(*map(_suits_user, tasks)).alias("suits")
+
+
+def _matches(sessions: DataFrame, task_ids: Iterable[int]) -> DataFrame:
+    listed = ", ".join(f"{task_id}L" for task_id in task_ids)
     return (
-        lookup(sessions, suitable_users, "user_id", keys_from=relevant)
-        .select(*SESSION_KEY, "suits", F.posexplode("per_task").alias("position", "measures"))
+        sessions.select(*SESSION_KEY, "suits", F.posexplode("per_task").alias("position", "measures"))
         .where("measures IS NOT NULL AND suits[position]")
-        .selectExpr(f"array({task_ids})[position] AS task_id", *SESSION_KEY, "measures.*")
+        .selectExpr(f"array({listed})[position] AS task_id", *SESSION_KEY, "measures.*")
     )
 
 
+def _select_from_log(actions: DataFrame, users: DataFrame, tasks: Mapping[int, SessionTask]) -> DataFrame:
+    as_part = {"first_second": F.col("second"), "last_second": F.col("second"), "step_length": F.lit(1)}
+    parts = session_actions(actions.where(_in_dates(*tasks.values()))).withColumns(as_part)
+    sessions = parts.groupBy(*SESSION_KEY).agg(_per_task(tasks.values()))
+    suitable_users = users.where(any_holds(map(_suits_user, tasks.values()))).select("user_id", _suits(tasks.values()))
+    return _matches(lookup_summary(sessions, suitable_users, "user_id"), tasks)
+
+
+def _select_from_days(days: DataFrame, tasks: Mapping[int, SessionTask]) -> DataFrame:
+    sessions = days.where(_in_dates(*tasks.values())).groupBy(*SESSION_KEY, *PROFILE_COLUMNS)
+    return _matches(sessions.agg(_per_task(tasks.values()), _suits(tasks.values())), tasks)
+
+
+def _session_days(actions: DataFrame, users: DataFrame, tasks: Collection[SessionTask]) -> DataFrame:
+    """The parts of each known user's sessions by log day, and by any keyword or category that a task asks for."""
+    keywords = sorted({keyword for task in tasks for keyword in task.keywords or ()})
+    categories = sorted({category for task in tasks for category in task.category_ids or ()})
+    asked_for = {
+        "search_keyword": F.when(one_of(F.col("search_keyword"), keywords), F.col("search_keyword")),
+        "click_category_id": F.when(one_of(_category(), categories), F.col("click_category_id")),
+    }
+    first_dates, last_dates = zip(*(task.dates for task in tasks))
+    relevant = actions.where(F.col("action_date").between(min(first_dates), max(last_dates))).withColumns(asked_for)
+    days = roll_up(relevant, per=("action_date", *asked_for))
+    return materialize(with_profiles(days, users, "inner"), "session-days")
+
+
 def select_sessions(actions: DataFrame, users: DataFrame, tasks: Iterable[tuple[int, SessionTask]]) -> DataFrame:
     """One row per task and session of a known user that matches it, measured within the task's dates."""
-    scans = [_select_in_one_scan(actions, users, dict(some)) for some in batched(tasks, TASKS_PER_SCAN)]
-    return union_all(scans) if scans else actions.sparkSession.createDataFrame([], _SELECTED_SCHEMA)
+    tasks = dict(tasks)
+    if not tasks:
+        return actions.sparkSession.createDataFrame([], _SELECTED_SCHEMA)
+    if len(tasks) <= TASKS_PER_SCAN:
+        return _select_from_log(actions, users, tasks)
+    days = _session_days(actions, users, tasks.values())
+    return union_all(_select_from_days(days, dict(some)) for some in batched(tasks.items(), TASKS_PER_SCAN))
 
 
 def task_sessions(actions: DataFrame, users: DataFrame, task: SessionTask) -> DataFrame:
@@ -85,10 +123,13 @@ def task_sessions(actions: DataFrame, users: DataFrame, task: SessionTask) -> Da
 
 def task_actions(actions: DataFrame, users: DataFrame, task: SessionTask, *columns: str) -> DataFrame:
     """Some columns of the actions, within the task's dates, of the sessions that match it."""
-    wanted = materialize(task_sessions(actions, users, task).select(*SESSION_KEY), "task-sessions")
-    in_dates = actions.where(F.col("action_date").between(*task.dates))
+    in_dates = actions.where(_in_dates(task))
     narrowed = session_actions(in_dates).select(*SESSION_KEY, *columns)
-    return lookup(narrowed, wanted, SESSION_KEY, "left_semi", keys_from=in_dates)
+    if not _required_actions(task):
+        suitable_users = users.where(_suits_user(task)).select("user_id")
+        return lookup(narrowed, suitable_users, "user_id", "left_semi", keys_from=in_dates)
+    wanted = materialize(task_sessions(actions, users, task).select(*SESSION_KEY, "step_length"), "task-sessions")
+    return lookup(narrowed, wanted, SESSION_KEY, "left_semi", keys_from=wanted, key_weight="step_length")
 
 
 @job

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.jobs import job
+from shoptrail.operators.paths import frequent_paths
 from shoptrail.operators.sequences import consecutive_steps
 from shoptrail.sources.actions import SESSION_KEY, read_actions, session_actions
 from shoptrail.sources.tasks import DEFAULT_TASK, SessionTask, UnusableTask
@@ -34,7 +35,7 @@ def flow_conversion(views: DataFrame, flow: Sequence[int]) -> DataFrame:
     """For each two consecutive pages of the flow, the share of the first's views that lead straight on."""
     pairs = dict.fromkeys(f"({source}L, {target}L)" for source, target in pairwise(flow))
     if not pairs:
-        raise UnusableTask("targetPageFlow needs at least two pages")
+        raise UnusableTask("targetPageFlow needs at least two pages, and every page must be a number")
     jumps = views.sparkSession.sql(f"VALUES {', '.join(pairs)} AS flow(from_page, to_page)")
     moves = page_moves(views).withColumnRenamed("to_page", "reached")
     counts = (
@@ -65,3 +66,14 @@ def page_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         (moves / F.sum(moves).over(Window.partitionBy("from_page"))).alias("share"),
         (F.col("seconds") / moves).alias("avg_seconds"),
     )
+
+
+@job
+def frequent_page_paths(spark: SparkSession, data_dir: str, *, percent: int = 1) -> DataFrame:
+    """The flows worth measuring: every run of pages that ``percent`` of the sessions, and at least two, walk."""
+    paths = frequent_paths(session_actions(read_actions(spark, data_dir)), SESSION_KEY, "page_id", percent)
+    return paths.select(
+        F.array_join(F.col("path").cast("array<string>"), ",").alias("page_flow"),
+        F.size("path").alias("page_count"),
+        F.col("support").alias("session_count"),
+    )

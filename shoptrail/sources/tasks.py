@@ -58,6 +58,11 @@ class _Members:
             pass
         raise UnusableTask(f"{name} is not a real date written yyyy-MM-dd: {written!r}")
 
+    def flow(self, name: str) -> tuple[int, ...]:
+        """The pages of a flow; none if one of them is no number, since skipping it would invent a jump."""
+        pages = (self.text(name) or "").strip(",").split(",")
+        return tuple(map(int, pages)) if all(re.fullmatch(" *[0-9]{1,18} *", page) for page in pages) else ()
+
     def age(self, name: str) -> int | None:
         written = self.text(name)
         if written is None:
@@ -85,7 +90,6 @@ class SessionTask:
         """Read a task whose keys may be unquoted. An age range needs both of its bounds to apply."""
         members = _Members(params)
         ages = (members.age("startAge"), members.age("endAge"))
-        pages = members.choices("targetPageFlow") or ()
         return cls(
             dates=(members.day("startDate"), members.day("endDate")),
             ages=None if None in ages else ages,
@@ -94,7 +98,7 @@ class SessionTask:
             cities=members.choices("cities"),
             keywords=members.choices("keywords"),
             category_ids=members.choices("categoryIds"),
-            page_flow=tuple(int(page) for page in pages if re.fullmatch(" *[0-9]{1,18} *", page)),
+            page_flow=members.flow("targetPageFlow"),
         )
 
 

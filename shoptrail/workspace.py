@@ -58,12 +58,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_by_key(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+def materialize_by_key(rows: DataFrame, purpose: str, key: str | list[str], buckets: int) -> DataFrame:
     """Like ``materialize``, but bucketed, so that joins and groupings on ``key`` read it without a shuffle."""
     spark = rows.sparkSession
+    key = [key] if isinstance(key, str) else key
     name = f"shoptrail_{uuid.uuid4().hex}"
     with _working_folder(spark, purpose) as folder:
-        bucketed = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        bucketed = rows.repartition(buckets, *key).write.bucketBy(buckets, key)
         bucketed.saveAsTable(name, format="parquet", path=folder, compression="zstd")
     # Only the catalog can describe buckets. The frame keeps that description, and the files outlast the entry.
     stored = spark.table(name)

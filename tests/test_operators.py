@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise, permutations, product
+from itertools import combinations, groupby, pairwise, permutations, product
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,7 @@ from shoptrail.operators.components import connected_components
 from shoptrail.operators.cooccurrence import top_partners
 from shoptrail.operators.expansion import expand_range, repeat_rows
 from shoptrail.operators.frequent import shrink_counts
+from shoptrail.operators.paths import frequent_paths
 from shoptrail.operators.random_walk import walk_scores
 from shoptrail.operators.ranking import best_rows_per_group, numbered, zip_by_place
 from shoptrail.operators.sequences import (
@@ -26,6 +27,7 @@ from shoptrail.operators.sequences import (
 )
 from shoptrail.operators.sets import common_rows, subtract_keeping_repeats, union_all
 from tests.comparing import assert_rows
+from tests.measuring import stages_run
 
 
 @pytest.fixture
@@ -178,7 +180,9 @@ def test_components_of_a_long_chain_and_a_hub(frame):
     assert_rows(connected_components(frame(pairs, "one bigint, other bigint")), [*expected, (8001, 8000)])
 
 
-def test_walk_scores_reach_the_exact_limit(frame):
+@pytest.mark.parametrize("links_per_lane", [1, 1000])
+def test_walk_scores_reach_the_exact_limit(frame, monkeypatch, links_per_lane):
+    monkeypatch.setattr("shoptrail.operators.random_walk.LINKS_PER_LANE", links_per_lane)
     # A closed cycle, a hub, a dead end and an isolated node.
     links = [(0, 1, 1), (1, 0, 1), (2, 0, 1), (2, 3, 9), (3, 4, 1), *((spoke, 2, spoke) for spoke in range(5, 29))]
     size = 30
@@ -219,3 +223,26 @@ def test_summary_shrinks_by_the_first_count_beyond_its_capacity(frame):
     counts = frame([("a", 9), ("b", 4), ("c", 4), ("d", 1)], "word string, n bigint")
     assert_rows(shrink_counts(counts, "word", "n", 2), [("a", 5)])
     assert_rows(shrink_counts(counts, "word", "n", 4), counts.collect())
+
+
+@pytest.mark.parametrize("bulk_items", [10, 1000])
+def test_pairs_of_overlapping_baskets_are_made_by_many_tasks(spark, frame, bulk_items):
+    chance = random.Random(5)
+    lists = frame([(chance.sample(range(300), 150),) for _ in range(16)], "items array<bigint>")
+    with stages_run(spark) as stages:
+        top_partners(lists, 1, bulk_items).collect()
+    pairs, tasks = max((stage.shuffleWriteRecords() + stage.outputRecords(), stage.numTasks()) for stage in stages)
+    assert pairs > 50_000 and tasks == 4
+
+
+@pytest.mark.parametrize("segment_events", [3, 1024])
+def test_frequent_paths_of_any_length(frame, events, monkeypatch, segment_events):
+    monkeypatch.setattr("shoptrail.operators.paths.SEGMENT_EVENTS", segment_events)
+    events += [(key, second, second * second % 5) for key in (100, 101, 102) for second in range(14)]
+    walks = [[item for *_, item in steps] for _, steps in groupby(sorted(events), lambda event: event[0])]
+    supports = Counter(
+        path for walk in walks for path in {tuple(walk[a : b + 1]) for a, b in combinations(range(len(walk)), 2)}
+    )
+    expected = [(list(path), support) for path, support in supports.items() if 100 * support >= 6 * len(walks)]
+    assert max(len(path) for path, _ in expected) == 14
+    assert_rows(frequent_paths(frame(events, EVENTS), ["key"], "item", percent=6), expected)

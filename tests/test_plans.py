@@ -1,6 +1,7 @@
 """What keeps the batch jobs fast on large tables: pruned scans, few shuffles, and no products of tables."""
 
 import io
+import json
 import re
 from contextlib import redirect_stdout
 
@@ -8,8 +9,11 @@ import pytest
 
 from shoptrail.jobs import all_jobs
 from tests.comparing import assert_matches_twin
+from tests.measuring import stages_run
+from tests.shop import action, at, write_shop
 
 JOBS = all_jobs()
+LOG_ROWS = 3000
 
 JOINING_JOBS = [
     "action_quality_report",
@@ -62,7 +66,7 @@ def test_task_filters_and_columns_reach_the_scans(spark, odd_dir):
         ("session_filter_by_task", 1),
         ("top_categories", 1),
         ("session_behaviour_funnel", 3),
-        ("page_transition_matrix", 5),
+        ("page_transition_matrix", 4),
     ],
 )
 def test_the_log_is_scanned_once(spark, odd_dir, name, shuffles):
@@ -78,3 +82,40 @@ def test_top_lists_are_cut_before_their_shuffle(spark, odd_dir):
 
 def test_json_lines_are_parsed_once(spark, odd_dir):
     assert _plan(JOBS["people_age_selections"](spark, odd_dir)).count("from_json") == 1
+
+
+def _task(**filters) -> str:
+    return json.dumps({"startDate": "2019-11-26", "endDate": "2019-11-26", "targetPageFlow": "1,2"} | filters)
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory) -> str:
+    """A log that is far larger than anything made from it, and more tasks than one scan serves."""
+    doings = {"search_keyword": "lamp", "click_category_id": 1}
+    return write_shop(
+        tmp_path_factory.mktemp("busy"),
+        user_visit_action=[action(f"s{n % 5}", n % 5, at(n), **doings) for n in range(LOG_ROWS)],
+        user_info=[{"user_id": n, "age": 20 + n} for n in range(5)],
+        analysis_task=[{"task_id": n, "params": _task(startAge=n, endAge=40)} for n in range(40)],
+        city_area=[{"city_id": 1}],
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "options", "passes", "large_shuffles"),
+    [
+        ("session_ratio_all_tasks", {}, 1, 0),
+        ("session_date_hour_counts", {}, 1, 0),
+        ("session_user_profiles", {}, 1, 0),
+        ("city_category_grid", {}, 1, 0),
+        ("page_flow_conversion", {}, 1, 1),
+        ("task_top_categories", {}, 2, 1),
+        ("task_page_flow", {}, 2, 2),
+        ("task_page_flow", {"task": _task(keywords="lamp")}, 2, 2),
+    ],
+)
+def test_passes_over_the_log_without_broadcasts(spark, busy_dir, no_broadcast, name, options, passes, large_shuffles):
+    with stages_run(spark) as stages:
+        assert JOBS[name](spark, busy_dir, **options).collect()
+    assert sum(stage.inputRecords() for stage in stages) // LOG_ROWS == passes
+    assert sum(stage.shuffleWriteRecords() // LOG_ROWS for stage in stages) == large_shuffles

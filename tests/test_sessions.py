@@ -14,6 +14,7 @@ from shoptrail.plans.storage.warehouse import warehouse_load
 from shoptrail.plans.traffic.pages import page_flow_conversion
 from shoptrail.sources.actions import read_actions
 from shoptrail.sources.database import required_database
+from shoptrail.sources.reports import ReportFolder, report_store
 from shoptrail.sources.tasks import SessionTask, UnusableTask
 from shoptrail.twins import twin_sql
 from tests.comparing import assert_matches_twin, assert_rows, rows_of, run_sql
@@ -99,6 +100,17 @@ def test_ratio_report_is_stored_once_per_taskid(spark, five_sessions):
         assert _filled_in(stored.where(stored.taskid == taskid)) == expected
 
 
+def test_a_cluster_without_a_database_keeps_its_reports_in_the_shared_folder(spark, five_sessions, monkeypatch):
+    monkeypatch.setattr("shoptrail.sources.database.in_one_process", lambda _: False)
+    store = report_store(spark)
+    assert isinstance(store, ReportFolder)
+    for taskid in ("first", "second", "first"):
+        session_ratio_report(spark, five_sessions, taskid=taskid)
+    assert_rows(store.read(REPORT_TABLE).select("taskid", "session_count"), [("first", 3), ("second", 3)])
+    steps = session_ratio_by_tag(spark, five_sessions).where("measure = 'step'").drop("measure")
+    assert_rows(store.read(TAG_TABLES["step"]), steps.collect())
+
+
 def test_ratio_report_without_sessions_is_all_zeros(spark, empty_dir):
     assert _filled_in(session_ratio_report(spark, empty_dir)) == {}
 
@@ -140,8 +152,10 @@ def test_page_flow_comes_from_the_task(spark, five_sessions):
         page_flow_conversion(spark, five_sessions, task=task(targetPageFlow="8,1,2")),
         [(8, 1, 0, 0, None), (1, 2, 11, 1, 1 / 11)],
     )
-    with pytest.raises(UnusableTask):
-        page_flow_conversion(spark, five_sessions, task=task())
+    for flow in (None, "1", "1,x,3", "1,,3"):
+        with pytest.raises(UnusableTask):
+            page_flow_conversion(spark, five_sessions, task=task(targetPageFlow=flow))
+    assert session_ratio_report(spark, five_sessions, task=task(targetPageFlow="1,x,3")).first().session_count == 4
 
 
 def test_packed_export_writes_its_records(spark, five_sessions, tmp_path):
