@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Whole numbers in this type are summed exactly, and their mean has all the digits of a double.
+EXACT_NUMBER = "decimal(30,12)"
+
 
 @dataclass(frozen=True)
 class ExactAverage:
@@ -28,22 +30,13 @@ class ExactAverage:
         return F.try_divide(self.total().cast("double"), self.count())
 
 
-def register_merging_aggregates(spark: SparkSession) -> None:
-    """Offer SQL users the aggregates ``merged_average(total, count)`` and ``merged_count(count)``.
+def register_average(spark: SparkSession, name: str = "average_age") -> None:
+    """Let SQL users call ``name(column)`` for the mean of a column's non-null values, or null if it has none.
 
-    Spark hands a Python aggregate its whole group at once. These therefore take buffers, which an inner
-    ``GROUP BY`` has reduced to a few, instead of single values. The count is offered as well because
-    built-in aggregates can't stand beside Python ones in a ``SELECT``.
+    An aggregate written in Python would get its whole group in one task. So the name is bound to Spark's own
+    (total, count) aggregate, which is merged across tasks and may stand beside other aggregates. For a result that
+    doesn't depend on the order of very large values, give it ``EXACT_NUMBER``.
     """
-
-    @F.pandas_udf("double")
-    def merged_average(totals: pd.Series, counts: pd.Series) -> float:
-        count = int(counts.sum())
-        return sum(map(int, totals.dropna())) / count if count else None
-
-    @F.pandas_udf("bigint")
-    def merged_count(counts: pd.Series) -> int:
-        return int(counts.sum())
-
-    spark.udf.register("merged_average", merged_average)
-    spark.udf.register("merged_count", merged_count)
+    functions = spark._jsparkSession.sessionState().functionRegistry()
+    mergeable_mean = functions.lookupFunctionBuilder(spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier("avg"))
+    functions.createOrReplaceTempFunction(name, mergeable_mean.get(), "built-in")

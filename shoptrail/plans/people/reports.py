@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.average import ExactAverage, register_merging_aggregates
+from shoptrail.functions.average import EXACT_NUMBER, register_average
 from shoptrail.jobs import job
 from shoptrail.operators.joins import join_with_repeats
 from shoptrail.operators.partitions import use_all_cores
@@ -14,15 +14,19 @@ PERSON = {"name": "string", "age": "bigint", "sex": "bigint"}
 PEOPLE_VIEW = "people_lines"
 AGE_SELECTIONS = {"all": "true", "over_19": "age > 19", "is_13": "age = 13"}
 
-# The most buffers that reach the Python aggregate, whatever the size of the file.
-_AVERAGE_BUFFERS = 256
 
+def people_file(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
+    return read_table(spark, data_dir, "people_json").where(F.col("file_name") == file_name)
 
-def _records(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "people_json").where(F.col("file_name") == file_name)
+
+def person_records(lines: DataFrame) -> DataFrame:
     return parse_members(use_all_cores(lines), "raw_line", PERSON).where("is_record")
 
 
+def _records(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
+    return person_records(people_file(spark, data_dir, file_name))
+
+
 @job
 def people_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as a typed row, bad lines marked instead of failing; SQL users find them in ``people_lines``."""
@@ -71,16 +75,6 @@ def people_sex_join(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def people_average_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average age, through an aggregate that SQL users can call by name."""
-    register_merging_aggregates(spark)
-    age = ExactAverage("age")
-    buffers = (
-        _records(spark, data_dir, "ages")
-        .groupBy(F.pmod(F.hash("line_id"), _AVERAGE_BUFFERS))
-        .agg(age.total().alias("total"), age.count().alias("ages"))
-    )
-    # The empty buffer makes sure of a result row when there are no records.
-    return spark.sql(
-        """SELECT merged_count(ages) AS age_count, merged_average(total, ages) AS avg_age
-           FROM (SELECT total, ages FROM {buffers} UNION ALL VALUES (0, 0))""",
-        buffers=buffers,
-    )
+    register_average(spark)
+    ages = _records(spark, data_dir, "ages").select(F.col("age").cast(EXACT_NUMBER))
+    return spark.sql("SELECT count(age) AS age_count, double(average_age(age)) AS avg_age FROM {ages}", ages=ages)

@@ -1,6 +1,6 @@
 """Stored forms of the visit log: typed by day, raw by day, sharded by user, and sorted for replay."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from shoptrail.sources.actions import LIST_COLUMNS, SESSION_KEY, given_id, read_
 from shoptrail.sources.files import read_files, replace_parts, write_divided, write_files
 from shoptrail.workspace import new_folder
 
+SALE_DAY = date(2019, 11, 11)
+
 
 def typed_actions(actions: DataFrame) -> DataFrame:
     """The usable actions with real times, real nulls, and arrays in place of comma-separated lists."""
@@ -63,9 +65,9 @@ def reload_previous_day(actions: DataFrame, folder: str, run_date: date | None =
 
 @job
 def action_day_reload(
-    spark: SparkSession, data_dir: str, *, run_date: date = date(2019, 11, 12), output: str | None = None
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None, output: str | None = None
 ) -> DataFrame:
-    """The nightly repair: free the day before ``run_date`` of repeated rows, and count each stored day.
+    """The nightly repair: free the day before ``run_date``, today by default, of repeated rows; count each day.
 
     If ``output`` doesn't exist yet, the whole log is first stored there by day.
     """
@@ -81,6 +83,12 @@ def action_day_reload(
     return days.withColumn("reloaded", F.col("action_date") == day)
 
 
+@job
+def sale_day_reload(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """The nightly repair as of the morning after the 2019 sale day."""
+    return action_day_reload(spark, data_dir, run_date=SALE_DAY + timedelta(days=1), output=output)
+
+
 @job
 def actions_sharded_by_user(
     spark: SparkSession, data_dir: str, *, shards: int = 16, output: str | None = None
@@ -88,8 +96,7 @@ def actions_sharded_by_user(
     """Store the log in one folder per shard of users, and report each shard's size and busiest user."""
     sharded = read_actions(spark, data_dir).withColumn("shard", F.pmod("user_id", F.lit(shards)).cast("int"))
     folder = output or new_folder(spark, "sharded-log")
-    # Shards are few, so each task writes its own part of each. A shuffle would only pile up the busy users.
-    sharded.write.partitionBy("shard").parquet(folder)
+    write_divided(sharded, folder, "shard")
     users = read_files(spark, folder, sharded.schema).groupBy("shard", "user_id").count()
     return users.groupBy("shard").agg(
         F.sum("count").alias("row_count"),

@@ -1,9 +1,10 @@
 """Folders of files on any file system that Spark can reach."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Nulls, empty texts, outer spaces, quotes and line breaks all survive; only the text \N comes back as null.
+# Nulls, empty texts, outer spaces, quotes and line breaks all survive.
 _CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -16,13 +17,24 @@ _CSV_OPTIONS = {
 _FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "text": {}, "csv": _CSV_OPTIONS}
 
 
+def _in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = (name for name, data_type in rows.dtypes if data_type == "string")
+    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
+
+
 def write_files(rows: DataFrame, folder: str, file_format: str = "parquet", mode: str = "error") -> None:
-    """Store the rows in a folder, which by default must not exist yet. ``mode`` is a Spark save mode."""
+    r"""Store the rows in a folder, which by default must not exist yet. ``mode`` is a Spark save mode.
+
+    In CSV a null is ``\N``, and a text of backslashes and an N gets one more backslash to keep it apart from that.
+    """
+    if file_format == "csv":
+        rows = _in_texts(rows, r"^(\\+N)\z", r"\\$1")
     rows.write.mode(mode).format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(folder)
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    return spark.read.schema(schema).format(file_format).options(**_FORMAT_OPTIONS[file_format]).load(path)
+    rows = spark.read.schema(schema).format(file_format).options(**_FORMAT_OPTIONS[file_format]).load(path)
+    return _in_texts(rows, r"^\\(\\+N)\z", "$1") if file_format == "csv" else rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,16 +42,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr("monotonically_increasing_id() AS line_id", "value AS raw_line")
 
 
-def _dividing_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+def dividing_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """Rebalancing gathers each value's rows into few files, yet splits a large value over many tasks."""
     return rows.hint("rebalance", column).write.partitionBy(column)
 
 
 def write_divided(rows: DataFrame, folder: str, column: str, mode: str = "error") -> None:
     """Store the rows as Parquet in one subfolder for each value of ``column``."""
-    _dividing_writer(rows, column).mode(mode).option("partitionOverwriteMode", "static").parquet(folder)
+    dividing_writer(rows, column).mode(mode).option("partitionOverwriteMode", "static").parquet(folder)
 
 
 def replace_parts(rows: DataFrame, folder: str, column: str) -> None:
     """In a divided folder, replace the subfolders of the values that occur in the rows, and no others."""
-    _dividing_writer(rows, column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    dividing_writer(rows, column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)

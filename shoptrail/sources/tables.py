@@ -1,15 +1,21 @@
 """The shop's input tables and their declared schemas.
 
 A job's ``data_dir`` is a folder with a ``<name>.parquet`` for each table. ``catalog:<database>`` reads the
-tables of a catalog database instead, and a bare ``catalog:`` the session's own tables and views.
+tables of a catalog database instead, and a bare ``catalog:`` the session's own tables and views. ``text:<folder>``
+reads the tables of lines from plain text: the files or folders ``tb_stock``, ``tb_stock_detail``, ``tb_date``,
+``ages`` and ``sexes``, with any extension.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.sources.files import read_lines
+
 CATALOG = "catalog:"
+TEXT = "text:"
 
 _NUMBERED_LINES = "line_id bigint, raw_line string"
 
@@ -49,8 +55,20 @@ def conform(rows: DataFrame, name: str, schemas: Mapping[str, str] = SCHEMAS) ->
     return rows.select(schema.names).to(schema)
 
 
+def _read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    def lines(file_name: str) -> DataFrame:
+        return read_lines(spark, f"{folder}/{{{file_name},{file_name}.*}}").withColumn("file_name", F.lit(file_name))
+
+    if name != "people_json":
+        return lines(name)
+    ages, sexes = lines("ages"), lines("sexes")
+    return ages.union(sexes.withColumn("line_id", F.bitwise_not("line_id")))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schemas: Mapping[str, str] = SCHEMAS) -> DataFrame:
     """Read a table with its declared schema."""
+    if data_dir.startswith(TEXT):
+        return conform(_read_text_table(spark, data_dir.removeprefix(TEXT), name), name, schemas)
     if not data_dir.startswith(CATALOG):
         return spark.read.schema(schemas[name]).parquet(table_path(data_dir, name))
     database = data_dir.removeprefix(CATALOG)

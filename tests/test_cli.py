@@ -32,3 +32,20 @@ def test_follow_resumes_and_saves(spark, tmp_path):
         pq.write_table(as_table("stream_lines", [message(number, line)]), inbox / f"{number}.parquet")
         cli.main([*command, "--save", str(tmp_path / f"saved-{number}")])
     assert_rows(spark.read.json(str(tmp_path / "saved-1")), [("a", 2), ("b", 2), ("c", 1)])
+
+
+def test_sales_and_people_jobs_run_on_plain_files(tmp_path, capsys):
+    (tmp_path / "ages").mkdir()
+    files = {
+        "tb_stock.txt": "A1,NORTH,2003-1-1\n",
+        "tb_stock_detail.txt": "A1,0,hat,2,10.5,21\r\nA1,1,cap,-1,5,-5",
+        "tb_date": "2003-1-1,200301,2003,1,1,3,1,1,1,1\n",
+        "ages/one.json": '{"name": "Ann", "age": 10}\nnot JSON\n',
+        "ages/two.json": '{"name": "Ann", "age": 21}',
+        "sexes.jsonl": '{"name": "Ann", "sex": 1}',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    for job, row in {"sales_yearly_totals": "|2003|2|1|16.00|", "people_directory": "|Ann|2|1|15.5|1|"}.items():
+        cli.main(["run", job, f"text:{tmp_path}"])
+        assert row in capsys.readouterr().out.replace(" ", "")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions import conditions, packed, text, times
-from shoptrail.functions.average import ExactAverage, register_merging_aggregates
+from shoptrail.functions.average import ExactAverage, register_average
 from shoptrail.functions.buckets import STEP_BUCKETS, STEP_TAGS, VISIT_BUCKETS, VISIT_TAGS
 from shoptrail.functions.calendar import calendar_columns
 from shoptrail.functions.numbers import rounded_share, small_number
@@ -132,6 +132,11 @@ def test_averages_are_exact(spark):
     assert values.agg(ExactAverage("value").mean()).first()[0] == float(Fraction(1, 3))
     assert values.limit(0).agg(ExactAverage("value").mean()).first()[0] is None
 
-    register_merging_aggregates(spark)
-    buffers = "VALUES (25, 2), (40, 2), (NULL, 0) AS buffers(total, n)"
-    assert tuple(spark.sql(f"SELECT merged_average(total, n), merged_count(n) FROM {buffers}").first()) == (16.25, 4)
+
+def test_sql_users_average_a_column_by_name(spark, capsys):
+    register_average(spark)
+    people = "VALUES (1, 10), (1, 20), (1, NULL), (2, NULL) AS people(team, age)"
+    teams = spark.sql(f"SELECT team, average_age(age), count(*) FROM {people} GROUP BY team")
+    assert sorted(map(tuple, teams.collect())) == [(1, 15.0, 3), (2, None, 1)]
+    teams.explain()
+    assert "partial_" in capsys.readouterr().out

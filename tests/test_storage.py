@@ -13,6 +13,7 @@ from shoptrail.operators.combining import summed
 from shoptrail.operators.partitions import partition_count
 from shoptrail.plans.sales.checks import sales_files_load
 from shoptrail.plans.sales.reports import sales_yearly_totals
+from shoptrail.plans.sessions.ratios import session_ratio_by_tag
 from shoptrail.plans.storage import visit_log
 from shoptrail.plans.storage.ad_log import ad_log_compaction
 from shoptrail.plans.storage.warehouse import user_storage_roundtrip, user_text_roundtrip, warehouse_load
@@ -26,6 +27,7 @@ from shoptrail.sources.sales_files import SALES_FILES
 from shoptrail.sources.stored_table import StoredTable, by_column
 from shoptrail.sources.tables import conform, read_table
 from tests.comparing import assert_matches_twin, assert_rows, rows_of
+from tests.measuring import rows_read
 from tests.shop import NOON, action, ad_click, at
 
 
@@ -143,7 +145,8 @@ def test_loads_replace_earlier_ones(spark, sample_dir, odd_dir):
         warehouse_load(spark, data_dir)
         copies = user_storage_roundtrip(spark, data_dir)
     assert_matches_twin(copies, "user_storage_roundtrip", odd_dir)
-    assert_rows(spark.table("shoptrail.user_visit_action"), rows_of(read_actions(spark, odd_dir)))
+    actions = read_actions(spark, odd_dir)
+    assert_rows(spark.table("shoptrail.user_visit_action").select(actions.columns), rows_of(actions))
 
 
 def test_conform_checks_the_columns(spark):
@@ -241,8 +244,46 @@ def test_an_export_never_clears_an_existing_folder(spark, empty_dir, tmp_path):
 
 
 def test_awkward_texts_survive_every_target(spark, shop):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "é"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "é", "N"]
     texts = ["".join(parts) for parts in product(pieces, repeat=3)]
     data_dir = shop(user_info=[{"user_id": number, "username": text, "sex": text} for number, text in enumerate(texts)])
     for roundtrip in (user_storage_roundtrip, user_text_roundtrip):
         assert_matches_twin(roundtrip(spark, data_dir), roundtrip.__name__, data_dir)
+
+
+def test_a_failed_rerun_leaves_the_earlier_rows(spark):
+    target = database.required_database(spark)
+    target.append_once("kept", spark.sql("SELECT 1 AS batch, 7 AS n"), "batch", [1])
+    with pytest.raises(Exception, match="outside the range"):
+        target.append_once("kept", spark.sql("SELECT 1 AS batch, 12345678901 AS n"), "batch", [1])
+    assert_rows(target.read("kept"), [(1, 7)])
+
+
+def test_a_replaced_table_takes_the_new_columns(spark):
+    target = database.required_database(spark)
+    target.replace_table("reshaped", spark.range(2))
+    target.replace_table("reshaped", spark.sql("SELECT 'x' AS name, 1 AS n"))
+    assert_rows(target.read("reshaped"), [("x", 1)])
+
+
+def test_every_connection_gets_all_options(spark):
+    database.required_database(spark)
+    target = database.Database(spark, {"url": "jdbc:derby:memory:by_option", "create": "true"})
+    target.create_table("numbers", spark.range(1))
+    assert target.read("numbers").isEmpty()
+
+
+def test_a_report_on_one_day_reads_only_its_partition(spark, shop):
+    actions = [action("s", 1, NOON)] + [action("t", 1, at(86_400))] * 1000
+    warehouse_load(spark, shop(user_visit_action=actions), catalog_database="by_day")
+    partitions = spark.sql("SHOW PARTITIONS by_day.user_visit_action")
+    assert_rows(partitions, [("action_date=2019-11-26",), ("action_date=2019-11-27",)])
+    with rows_read(spark) as read:
+        assert session_ratio_by_tag(spark, "catalog:by_day", day="2019-11-26").count() == 2
+    assert read() < 100
+
+
+def test_a_log_day_that_no_folder_can_name_is_stored_unchanged(spark, shop):
+    data_dir = shop(user_visit_action=[action("s", 1, NOON, action_date=day) for day in ("", "x" * 300, "2019-11-26")])
+    warehouse_load(spark, data_dir, catalog_database="odd_days")
+    assert_rows(read_actions(spark, "catalog:odd_days"), rows_of(read_actions(spark, data_dir)))
