@@ -1,10 +1,12 @@
 """Batch reports on the ad-click log, alone and beside the visit log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.text import empty_to_null
 from shoptrail.functions.times import HOUR, date_of, period_of, period_start, whole_seconds
 from shoptrail.jobs import job
+from shoptrail.operators.joins import lookup_summary
 from shoptrail.operators.sets import common_rows
 from shoptrail.sources.actions import behaviours, read_actions, timed_actions
 from shoptrail.sources.ad_clicks import (
@@ -14,6 +16,9 @@ from shoptrail.sources.ad_clicks import (
     read_ad_clicks,
     valid_clicks,
 )
+from shoptrail.sources.tables import read_table
+
+TRAITS = ("age", "professional", "sex", "city")
 
 
 def _as_feed(clicks: DataFrame, channel: str, target: str) -> DataFrame:
@@ -68,3 +73,21 @@ def ad_click_offences(spark: SparkSession, data_dir: str, *, limit: int = DAILY_
         F.timestamp_millis(F.min("click_ms")).alias("first_click"),
         F.timestamp_millis(F.max("click_ms")).alias("last_click"),
     ).where(F.col("click_count") > limit)
+
+
+def _trait_counts(users: DataFrame, name: str, *per: str) -> DataFrame:
+    values = [F.coalesce(empty_to_null(F.col(trait).cast("string")), F.lit("unknown")).alias(trait) for trait in TRAITS]
+    traits = users.select(*per, *values).unpivot(list(per), list(TRAITS), "trait", "trait_value")
+    return traits.groupBy(*per, "trait", "trait_value").agg(F.count("*").alias(name))
+
+
+@job
+def ad_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad's registered clickers by age, profession, sex and city, and how they differ from all users (``lift``)."""
+    users = read_table(spark, data_dir, "user_info").select("user_id", *TRAITS)
+    clickers = valid_clicks(read_ad_clicks(spark, data_dir)).select("adid", "user_id").distinct()
+    audiences = _trait_counts(lookup_summary(clickers, users, "user_id"), "user_count", "adid")
+    share = F.col("user_count") / F.sum("user_count").over(Window.partitionBy("adid", "trait"))
+    compared = audiences.withColumn("audience_share", share).join(_trait_counts(users, "all"), ["trait", "trait_value"])
+    lift = F.col("audience_share") / (F.col("all") / users.count())
+    return compared.select("adid", "trait", "trait_value", "user_count", "audience_share", lift.alias("lift"))

@@ -30,15 +30,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample(size: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(_sample("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """The smallest sample tables, with hand-made odd rows added to each."""
-    return write_shop(tmp_path_factory.mktemp("odd"), Path(os.environ["TEST_DATA_DIR"], "sf0.001"), **odd_rows())
+    return write_shop(tmp_path_factory.mktemp("odd"), _sample("sf0.001"), **odd_rows())
 
 
 @pytest.fixture(scope="session")
