@@ -44,8 +44,8 @@ def _shingle_lists(width: int, texts: pa.Array) -> Columns:
     return {"shingles": listed(shingles.view(np.int64), bounds)}
 
 
-def _one_per_id(rows: DataFrame, *preferred: Column | str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*preferred))
+def _one_per_id(rows: DataFrame, preferred: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(preferred))
     ranked = rows.where("doc_id IS NOT NULL").select(F.struct("*").alias("row"), place.alias("place"))
     return ranked.where("place = 1").select("row.*")
 
@@ -142,7 +142,7 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each class: that of the lowest id. Rows without id all stay."""
     leaders = docs.join(join.classes(docs).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
-    kept = _one_per_id(leaders, F.xxhash64(F.coalesce("text", F.lit(""))), F.hash("*"))
+    kept = _one_per_id(leaders, F.xxhash64(F.coalesce("text", F.lit(""))))
     return docs.where("doc_id IS NULL").unionByName(kept)
 
 

@@ -104,7 +104,8 @@ def find_personal_data(
     texts = use_all_cores(texts_of(docs, *carry))
     # As a generator, the search stays in one place instead of being copied into each filter on its result.
     scanned = texts.withColumn("spans", F.explode(F.array(identifier_spans(F.col("text"), identifiers))))
-    flagged = materialize(scanned.where("size(spans) > 0").withColumn("row", F.monotonically_increasing_id()), "flagged")
+    flagged = scanned.where("size(spans) > 0").withColumn("row", F.monotonically_increasing_id())
+    flagged = materialize(flagged, "flagged")
     with_terms = flagged.join(_term_spans(texts, flagged, threshold, min_support), "row", "left")
     with_terms = with_terms.withColumn("spans", F.concat("spans", F.coalesce("term_spans", F.array())))
     return scanned.where("size(spans) = 0").union(with_terms.select(*scanned.columns))

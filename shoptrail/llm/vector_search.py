@@ -50,13 +50,19 @@ def _query_block(rows):
     return _block_row(rows, ids=ids, vectors=vectors)
 
 
+def _offset_type(widths: np.ndarray) -> np.dtype:
+    """The narrowest type for how far a component lies above the lowest of its dimension."""
+    return np.min_scalar_type(-(int(widths.max()) << CELL_BITS))
+
+
 def _index_block(rows):
     ids, vectors = _matrix(rows)
     lows = vectors.min(axis=0)
     widths = ((vectors.max(axis=0) - lows) >> CELL_BITS) + 1
     cells = ((vectors - lows) // widths).astype(np.uint8)
     bit_planes = np.packbits([cells.ravel() >> bit & 1 for bit in range(CELL_BITS)], axis=1)
-    return _block_row(rows, ids=ids, vectors=vectors, lows=lows, widths=widths, cells=bit_planes)
+    offsets = (vectors - lows).astype(_offset_type(widths))
+    return _block_row(rows, ids=ids, vectors=offsets, lows=lows, widths=widths, cells=bit_planes)
 
 
 def _numbers(value: pa.BinaryScalar) -> np.ndarray:
@@ -75,7 +81,7 @@ class _ApproximationFile:
     @classmethod
     def read(cls, row: dict[str, pa.Scalar]) -> "_ApproximationFile":
         ids, lows, widths = _numbers(row["ids"]), _numbers(row["lows"]), _numbers(row["widths"])
-        vectors = _numbers(row["vectors"]).reshape(len(ids), -1)
+        vectors = lows + np.frombuffer(row["vectors"].as_buffer(), _offset_type(widths)).reshape(len(ids), -1)
         bit_planes = np.frombuffer(row["cells"].as_buffer(), np.uint8).reshape(CELL_BITS, -1)
         cells = sum(np.unpackbits(plane, count=vectors.size) << bit for bit, plane in enumerate(bit_planes))
         middles = lows + cells.reshape(vectors.shape) * widths + (widths - 1) / 2

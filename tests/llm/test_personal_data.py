@@ -66,7 +66,7 @@ def brute_force(texts, threshold=0.9):
 
 def test_spans_match_brute_force(spark):
     dice = random.Random(0)
-    bits = ["a", "@", ".", "b.c", "_", "+", "1", "25", "256", "007", " ", "-", "(", ")", "😀", "4111111111111111", "x@y.z"]
+    bits = ["a", "@", ".", "b.c", "_", "+", "1", "25", "256", "007", *" -()😀", "4111111111111111", "x@y.z"]
     texts = ["".join(dice.choices(bits, k=30)) for _ in range(300)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8 999.1.1.1.1 0000001.2.3.4", "+1 (555) 010-0199.", "4111-1111 1111-1111 1"]
     rows = list(enumerate(texts)) + odd_rows()

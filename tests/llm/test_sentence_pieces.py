@@ -70,7 +70,7 @@ def test_matches_a_plain_search_and_decodes_exactly(model, plain_viterbi, texts)
 
 
 def test_agrees_with_the_sentencepiece_library(model, library):
-    texts = ["Hello world", "The quick brown fox jumps.", "tokenisation\tand\nbytes𠀀", "Übermäßig déjà vu", "a", ""]
+    texts = ["Hello world", "The quick fox jumps.", "tokenisation\tand\nbytes𠀀", "Übermäßig déjà vu", "a", ""]
     encoded = model.encode(pa.array(texts)).to_pylist()
     assert encoded == library.encode(texts)
     assert [library.decode(ids) for ids in encoded[:-1]] == texts[:-1]
@@ -84,8 +84,8 @@ def test_round_trip_of_odd_rows(spark, model):
 
 
 def test_decoding_odd_ids(spark, model, library):
-    word, half_a_character = library.piece_to_id("▁the"), library.piece_to_id("<0xC3>")
-    lists = [None, [], [library.bos_id(), word, word, library.eos_id()], [word, None], [word, 10**6], [half_a_character]]
+    word, half_a_letter = library.piece_to_id("▁the"), library.piece_to_id("<0xC3>")
+    lists = [None, [], [library.bos_id(), word, word, library.eos_id()], [word, None], [word, 10**6], [half_a_letter]]
     encoded = spark.createDataFrame([(*row, "stale") for row in enumerate(lists)], "n int, ids array<int>, text string")
     decoded = decode_pieces(encoded, model).orderBy("n")
     assert [row["text"] for row in records(decoded)] == ["", "", "the the", "the ⁇ ", "the ⁇ ", "�"]
