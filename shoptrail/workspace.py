@@ -8,8 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ from shoptrail.runtime import default_settings, on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The working tables that the innermost ``materialize_only`` is to remove.
+_passing_tables: ContextVar[list[str]] = ContextVar("passing_tables")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single machine may fall back to a temporary one."""
@@ -45,6 +49,7 @@ def _working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         yield folder
     FileSystem(spark, folder).remove_at_exit(folder)
+    _passing_tables.get([]).append(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -58,6 +63,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_only(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialize(build())``, after which the working tables that ``build`` made on its way are removed."""
+    token = _passing_tables.set(made := [])
+    try:
+        rows = build()
+    finally:
+        _passing_tables.reset(token)
+    stored = materialize(rows, purpose)
+    for folder in made:
+        FileSystem(rows.sparkSession, folder).remove(folder)
+    return stored
+
+
 def materialize_by_key(rows: DataFrame, purpose: str, key: str | list[str], buckets: int) -> DataFrame:
     """Like ``materialize``, but bucketed, so that joins and groupings on ``key`` read it without a shuffle."""
     spark = rows.sparkSession

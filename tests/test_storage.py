@@ -135,6 +135,17 @@ def test_working_tables_lie_in_the_shared_folder(spark, monkeypatch):
         workspace.new_folder(spark, "test")
 
 
+def test_tables_made_on_the_way_to_a_result_are_removed_and_no_others(spark):
+    earlier, steps = workspace.materialize(spark.range(3), "earlier"), []
+
+    def build():
+        steps.append(workspace.materialize_by_key(earlier, "step", "id", buckets=2))
+        return steps[0]
+
+    assert_rows(workspace.materialize_only(build, "result"), earlier.collect())
+    assert not any(Path(file.removeprefix("file:")).exists() for file in steps[0].inputFiles())
+
+
 def test_a_small_cached_result_has_one_partition(spark):
     with workspace.cached(spark.range(100).groupBy(F.col("id") % 50).count()) as counts:
         assert partition_count(counts) == 1
