@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, data_dir)`` and works on everything that the st
 return the columns of the ``documents`` table and ignore any others. An empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from shoptrail.llm.packing import packing_plan
 from shoptrail.llm.personal_data import sanitise
 from shoptrail.llm.quality_rules import keep_good_documents
 from shoptrail.llm.repeated_passages import remove_repeated_passages
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize_only
 
 _ORIGIN = ("lang", "source")
 _COLUMNS = ("doc_id", "text", *_ORIGIN, "n_chars")
@@ -62,5 +64,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter, de-duplicate, sanitise and pack the documents, storing each stage's result as Parquet."""
     docs = read_corpus(spark, data_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name)
+        docs = materialize_only(partial(stage, spark, docs, data_dir), name)
     return docs

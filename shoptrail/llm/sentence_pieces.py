@@ -144,7 +144,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as piece ids, decode them again, and tell whether that restores the text."""
     model = PieceModel.load(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     texts = texts_of(read_corpus(spark, data_dir))
