@@ -6,51 +6,22 @@ lengths, and each batch is packed by itself.
 """
 
 import math
-import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
-from tokenizers import Tokenizer, pre_tokenizers
 
+from shoptrail.llm.byte_pairs import ID_TYPE, encode_texts, load_encoders
 from shoptrail.llm.corpus import Columns, map_column, read_corpus, texts_of, tokenizer_file
 from shoptrail.llm.ragged import bounds_of, listed, owners, packed, unpacked
-from shoptrail.llm.words import SPACE, encode_by_word, in_range
 from shoptrail.workspace import materialize
 
-_ID_TYPE = np.dtype("<u4")
 _BATCH_BYTES = 12 << 20
-_WORDS_AT_ONCE = 4096
-
-
-def _ignores_context(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer gives the same ids if a text is cut between a visible character and a space."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    splits = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    return splits and tokenizer.normalizer is None and not any(" " in token.content or token.rstrip for token in added)
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    # Spark already runs a task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    parts, lengths = [np.empty(0, _ID_TYPE)], []
-    for first in range(0, len(words), _WORDS_AT_ONCE):
-        some = [word.decode(errors="replace") for word in words[first : first + _WORDS_AT_ONCE].to_numpy(False)]
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        lengths.extend(map(len, ids))
-        parts.append(np.fromiter(chain.from_iterable(ids), _ID_TYPE))
-    return listed(np.concatenate(parts), bounds_of(np.array(lengths, np.int64)))
-
-
-def _windows(tokenizer: Tokenizer, texts: pa.Array, capacity: int, end_id: int) -> Columns:
-    data, bounds = unpacked(texts, np.uint8)
-    # Printable ASCII, or the end of a two-byte character beyond the Latin-1 spaces.
-    after_visible = np.roll(in_range(data, "!", "~"), 1) | np.roll(in_range(data, "\xc3", "\xdf"), 2)
-    cuts = (data == SPACE) & after_visible & _ignores_context(tokenizer)
-    tokens = encode_by_word(data, bounds, cuts, lambda words: _encode_words(tokenizer, words))
+
+
+def _windows(tokens: pa.ListArray, capacity: int, end_id: int) -> Columns:
     ends = tokens.offsets.to_numpy()[1:]
     ids = np.insert(tokens.values.to_numpy(), ends, end_id)
     doc_tokens = np.diff(ends, prepend=0) + 1
@@ -68,19 +39,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_i
     tokenised whole. Every row gives pieces of its own, whether its id is missing or it is repeated. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encoders = docs.sparkSession.sparkContext.broadcast(load_encoders(tokenizer_path))
 
     def tokenise(texts):
-        return _windows(shared.value, texts, capacity, end_id)
+        return _windows(encode_texts(*encoders.value, texts), capacity, end_id)
 
-    tokenised = map_column(texts_of(docs), "text", tokenise, "doc_tokens bigint, windows array<binary>", _BATCH_BYTES)
+    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+    tokenised = map_column(texts, "text", tokenise, "doc_tokens bigint, windows array<binary>", _BATCH_BYTES)
     return tokenised.select("doc_id", "doc_tokens", F.posexplode("windows").alias("number", "ids")).select(
         "doc_id",
         (F.col("number").cast("bigint") * capacity).alias("start"),
-        F.expr(f"octet_length(ids) div {_ID_TYPE.itemsize}").alias("length"),
+        F.expr(f"octet_length(ids) div {ID_TYPE.itemsize}").alias("length"),
         "doc_tokens",
         "ids",
     )
@@ -154,7 +123,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, batch_pieces: int = 20_
 
 
 def _id_lists(sequences: pa.Array) -> Columns:
-    return {"ids": listed(*unpacked(sequences, _ID_TYPE))}
+    return {"ids": listed(*unpacked(sequences, ID_TYPE))}
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -176,6 +145,6 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 1,024 tokens, and list the pieces."""
     return packing_plan(read_corpus(spark, data_dir), tokenizer_dir)
