@@ -20,9 +20,9 @@ _SCHEMA = """session_id string, user_id bigint, first_second bigint, last_second
 class SessionTable:
     """The sessions of a log that is delivered in whole days, in any order.
 
-    The table is sliced by the week in which a session was last seen. A merge looks through the stored keys
-    for the slices that hold its sessions and rewrites only those, which are recent ones however long ago
-    the sessions began.
+    The table is sliced by the week in which a session was last seen, and an instalment is upserted into the weeks
+    of its own sessions, so its cost doesn't depend on the history. The rare session that lives on into another week
+    has a row in each, and these are joined on reading.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,12 +40,10 @@ class SessionTable:
             return
         instalment = actions.where(F.col("action_date").isin(fresh))
         with cached(roll_up(instalment, F.countDistinct("action_date").alias("log_days"))) as parts:
-            known = table.read().join(parts, list(SESSION_KEY), "left_semi")
-            touched = table.slices_of(known.select("last_second").union(parts.select("last_second")))
-            table.upsert(table.next_batch_id(), parts, touched, days=sorted(merged | fresh))
+            table.upsert(table.next_batch_id(), parts, days=sorted(merged | fresh))
 
     def read(self) -> DataFrame:
-        return self._table.read().selectExpr(
+        return self._table.read_combined().selectExpr(
             *SESSION_KEY,
             "timestamp_seconds(first_second) AS start_time",
             "timestamp_seconds(last_second) AS end_time",
@@ -57,12 +55,16 @@ class SessionTable:
 
 @job
 def session_table_daily_merge(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, instalments: int = 3
+    spark: SparkSession, data_dir: str, *, output: str | None = None, days: str | None = None, instalments: int = 3
 ) -> DataFrame:
-    """Bring the session table in ``output`` up to date with the log days that it lacks, in instalments."""
+    """Bring the session table in ``output`` up to date with the log days that it lacks, in instalments.
+
+    ``days`` names the days to merge, separated by commas. Without it, the log's dates are looked through.
+    """
     actions = read_actions(spark, data_dir)
     sessions = SessionTable(spark, output or new_folder(spark, "session-table"))
-    missing = {day for (day,) in actions.select("action_date").distinct().collect()} - sessions.merged_days()
-    for days in np.array_split(np.array(sorted(missing), dtype=object), instalments):
-        sessions.merge_days(actions, days)
+    offered = days.split(",") if days else (day for (day,) in actions.select("action_date").distinct().collect())
+    missing = set(offered) - sessions.merged_days()
+    for instalment in np.array_split(np.array(sorted(missing), dtype=object), instalments):
+        sessions.merge_days(actions, instalment)
     return sessions.read()

@@ -111,7 +111,7 @@ class Database:
 
     @contextmanager
     def _connection(self) -> Iterator:
-        """A connection made as Spark makes its own, with the same driver and all the same options."""
+        """A connection made as Spark makes its own, with all the same options."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
         connection = dialect.createConnectionFactory(self._java_options("unused")).apply(_NO_PARTITION)
         try:

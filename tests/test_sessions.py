@@ -18,6 +18,7 @@ from shoptrail.sources.reports import ReportFolder, report_store
 from shoptrail.sources.tasks import SessionTask, UnusableTask
 from shoptrail.twins import twin_sql
 from tests.comparing import assert_matches_twin, assert_rows, rows_of, run_sql
+from tests.measuring import rows_read
 from tests.shop import action, at
 
 DAY = "2019-11-26"
@@ -213,3 +214,15 @@ def test_daily_merge_applies_each_day_once_in_any_order(spark, odd_dir, tmp_path
         SessionTable(spark, str(tmp_path)).merge_days(actions, instalment)
     finished = session_table_daily_merge(spark, odd_dir, output=str(tmp_path), instalments=1)
     assert_matches_twin(finished, "session_table_daily_merge", odd_dir)
+
+
+def test_an_instalment_does_not_read_the_sessions_of_other_weeks(spark, shop, tmp_path):
+    history = shop(user_visit_action=[action(f"s{number}", 1, at(0)) for number in range(2000)])
+    session_table_daily_merge(spark, history, output=str(tmp_path))
+    later = 14 * 86_400
+    news = shop(user_visit_action=[action("s7", 1, at(later)), action("not asked for", 1, at(2 * later))])
+    with rows_read(spark) as read:
+        sessions = session_table_daily_merge(spark, news, output=str(tmp_path), days="2019-12-10")
+    assert read() < 100
+    assert sessions.count() == 2000
+    assert_rows(sessions.where("log_days > 1"), [("s7", 1, at(0), at(later), later, 2, 2)])
