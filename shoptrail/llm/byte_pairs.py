@@ -22,8 +22,8 @@ ID_TYPE = np.dtype("<u4")
 # How a byte-level tokenizer splits a text, and the bytes that its vocabulary writes as themselves.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# In bytes: a space, characters below U+0280, and a visible one at the end. Such words can be strung together.
-_LATIN_WORD = r"^ [\x00-\xc9]*([!-~]|[\xc3-\xc9][\x80-\xbf])$"
+# In bytes: a space, a few characters below U+0280, and a visible one at the end. Such words can be strung together.
+_LATIN_WORD = r"^ [\x00-\xc9]{0,60}([!-~]|[\xc3-\xc9][\x80-\xbf])$"
 _WORDS_AT_ONCE = 4096
 
 # An encoder that merges by rank, and the number of bytes of each id.

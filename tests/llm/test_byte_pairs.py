@@ -24,3 +24,9 @@ def test_ids_are_those_of_the_tokenizer_on_the_whole_text(name, has_ranks):
         assert encode_texts(*encoders, pa.array(texts, pa.string())).to_pylist() == expected
 
     compare()
+
+
+def test_very_long_words_and_gaps():
+    tokenizer, by_rank = load_encoders(tokenizer_file("byte_bpe_50k.json", None))
+    text = "a " + "b" * 100_000 + " " * 1_100_000 + "c"
+    assert encode_texts(tokenizer, by_rank, pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]

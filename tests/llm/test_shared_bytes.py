@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from shoptrail.llm.shared_bytes import remove_shared_bytes, shared_bytes_report
 from shoptrail.llm.suffix_array import common_prefixes, merge_runs, suffix_array
-from tests.llm.samples import by_id, documents, odd_rows, overlapping_rows, records, spans_of
+from tests.llm.samples import by_id, documents, odd_rows, overlapping_rows, prose, records, spans_of
 
 FEW_BYTES = st.sampled_from(b"\x00a\xff")
 
@@ -68,6 +69,13 @@ def test_only_a_smaller_id_takes_bytes_and_matches_stay_within_documents(spark,
     assert sorted(row["kept"] for row in result) == [b"--", b"1234", b"abc", b"abcdef", b"def", *[b"wxyzwxyz"] * 2]
 
 
+def test_a_very_long_copy_goes_whole_but_for_an_insertion(spark):
+    text = " ".join(prose(random.Random(0), 120_000)).encode("ascii", "replace").decode()
+    rows = [(1, text), (2, text), (3, f"{text[:300_000]}#{text[300_000:]}"), (4, text)]
+    result = by_id(remove_shared_bytes(documents(spark, rows)))
+    assert [result[doc_id]["kept"] for doc_id in (1, 2, 3, 4)] == [text.encode(), b"", b"#", b""]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "nothing here is shared, although this text is long enough")]])
 def test_corpus_without_a_match(spark, rows):
     assert [row["n_removed"] for row in records(remove_shared_bytes(documents(spark, rows)))] == [0] * len(rows)
