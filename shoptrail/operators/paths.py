@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import numbered
 from shoptrail.operators.sets import union_all
-from shoptrail.workspace import materialize
+from shoptrail.runtime import shuffle_partitions
+from shoptrail.workspace import materialize, materialize_by_key
 
 SEGMENT_EVENTS = 1024
 
@@ -37,12 +38,18 @@ def _runs(segments: DataFrame, key: Sequence[str], length: int) -> DataFrame:
     blocks_back = F.expr(f"explode(sequence(block - {math.ceil(length / SEGMENT_EVENTS)}, block - 1))")
     onward = segments.where("opens").select(*key, F.struct("block", "items").alias("part"), blocks_back.alias("block"))
     onward = onward.groupBy(*key, "block").agg(F.flatten(F.sort_array(F.collect_list("part"))["items"]).alias("onward"))
-    cut = segments.where("closes").join(onward, [*key, "block"], "left")
-    extended = cut.unionByName(segments.where("NOT closes"), allowMissingColumns=True).selectExpr(
-        *key, "concat(items, coalesce(onward, array())) AS items", "size(items) AS own"
+    extended = segments.join(onward.hint("shuffle_hash"), [*key, "block"], "left").selectExpr(
+        *key, "block", "opens OR closes AS cut", "concat(items, nvl(onward, array())) AS items", "size(items) AS own"
     )
     starts = extended.withColumn("start", F.explode(F.sequence(F.lit(1), "own")))
-    return starts.select(*key, F.slice("items", "start", length).alias("run"))
+    return starts.select(*key, "block", "cut", F.slice("items", "start", length).alias("run"))
+
+
+def _supports(paths: DataFrame, key: Sequence[str]) -> DataFrame:
+    """How many keys hold each ``path``. Only keys that may be ``cut`` into several segments need a shuffle by key."""
+    in_segments = paths.select(*key, "block", "cut", "path").distinct()
+    held = in_segments.groupBy("path", F.when(F.col("cut"), F.struct(*key)).alias("cut_key")).count()
+    return held.groupBy("path").agg(F.expr("sum(if(cut_key IS NULL, count, 1))").alias("support"))
 
 
 def frequent_paths(events: DataFrame, key: Sequence[str], item: str, percent: int) -> DataFrame:
@@ -50,7 +57,8 @@ def frequent_paths(events: DataFrame, key: Sequence[str], item: str, percent: in
 
     A path needs at least two keys. A key's events are ordered by ``second`` and then by item.
     """
-    segments = materialize(_segments(events, key, item), "segments")
+    buckets = shuffle_partitions(events.sparkSession)
+    segments = materialize_by_key(_segments(events, key, item), "segments", [*key, "block"], buckets)
     least = max(2, -(-segments.select(*key).distinct().count() * percent // 100))
     found, known, length, frontier = [], 1, _FIRST_LENGTH, None
     while frontier is None or not frontier.isEmpty():
@@ -58,8 +66,7 @@ def frequent_paths(events: DataFrame, key: Sequence[str], item: str, percent: in
         if frontier is not None:
             runs = lookup(runs.withColumn("path", F.slice("run", 1, known)), frontier, "path", "left_semi")
         paths = runs.withColumn("length", F.explode(F.sequence(F.lit(known + 1), F.size("run"))))
-        holders = paths.select(F.slice("run", 1, "length").alias("path"), *key).distinct()
-        supports = holders.groupBy("path").agg(F.count("*").alias("support"))
+        supports = _supports(paths.withColumn("path", F.slice("run", 1, "length")), key)
         found.append(materialize(supports.where(F.col("support") >= least), "paths"))
         known, length, frontier = length, 2 * length, found[-1].where(F.size("path") == length).select("path")
     return union_all(found)
