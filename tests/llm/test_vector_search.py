@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.llm.vector_search import integer_vectors, nearest_embeddings, top_inner_products
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_twin, assert_rows
 from tests.llm.samples import with_clashing_columns
 
 
@@ -51,3 +51,4 @@ def test_neighbours_of_the_sample_embeddings(spark, sample_dir):
     result = nearest_embeddings(spark, sample_dir)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert_rows(result, brute_force(zip(table["vec_id"], table["embedding"]), 5, 50))
+    assert_matches_twin(result, "nearest_embeddings", sample_dir)
