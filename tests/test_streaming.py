@@ -173,7 +173,7 @@ def test_a_changed_blacklist_applies_to_the_next_batch(spark, tmp_path):
     try:
         for day, blocked in enumerate(["ann", "bob"]):
             pq.write_table(as_table("blocked_users", [{"username": blocked}]), blacklist)
-            deliveries.put([message(0, f"{day},ann"), message(1, f"{day},bob")])
+            deliveries.put([message(0, f"{day},ann", topic="access"), message(1, f"{day},bob", topic="access")])
             query.processAllAvailable()
     finally:
         query.stop()
