@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import Columns, map_column, read_corpus, texts_of
+from shoptrail.llm.link_classes import link_classes
 from shoptrail.llm.lsh_forest import LshForest
 from shoptrail.llm.ragged import listed, packed
 from shoptrail.llm.shingle_sets import reaches, set_digests, shingle_sets, tile_links, tile_pairs
-from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import lookup
 from shoptrail.runtime import shuffle_partitions
 from shoptrail.workspace import materialize
@@ -98,9 +98,8 @@ class JaccardJoin:
 
         nodes = materialize(nodes.join(self._hopeful(shingled), "set_id"), "nodes")
         stars = lookup(nodes, nodes.groupBy("node").agg(F.min("set_id").alias("lowest")), "node")
-        joined = connected_components(stars.select("set_id", "lowest"))
-        members = joined.selectExpr("explode(array(node, component)) AS set_id", "component").distinct()
-        members = shingled.join(members, "set_id")
+        joined = link_classes(stars.select("set_id", "lowest"), nodes.count()).withColumnRenamed("node", "set_id")
+        members = shingled.join(joined, "set_id")
 
         weight = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / self.block_sets))
         sizes = materialize(members.groupBy("component").agg(F.ceil(F.sum(weight)).alias("blocks")), "neighbourhoods")
@@ -122,7 +121,7 @@ class JaccardJoin:
             lambda tile: tile_links(tile, threshold), "set_id bigint, lowest bigint, links bigint"
         )
         found = materialize(found, "links")
-        components = connected_components(found.select("set_id", "lowest")).withColumnRenamed("node", "set_id")
+        components = link_classes(found.select("set_id", "lowest"), found.count()).withColumnRenamed("node", "set_id")
         linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id", "left")
         return lookup(sketches.select("doc_id", *_DIGEST), sets.join(linked, "set_id", "left"), _DIGEST, "left").select(
             "doc_id",

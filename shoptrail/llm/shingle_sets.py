@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 
 from shoptrail.llm.hashing import mix, rolling_hashes
+from shoptrail.llm.link_classes import lowest_connected
 from shoptrail.llm.ragged import bounds_of, owners, ranges, row_counts
 from shoptrail.llm.words import Words
 
@@ -63,16 +64,6 @@ def _compare(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray,
     return down[ones], across[others], overlaps[ones, others] / unions[ones, others]
 
 
-def _lowest_connected(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the lowest one that the links connect it with."""
-    lowest = np.arange(size)
-    while not np.array_equal(these := lowest[ones], those := lowest[others]):
-        np.minimum.at(lowest, np.maximum(these, those), np.minimum(these, those))
-        while not np.array_equal(further := lowest[lowest], lowest):
-            lowest = further
-    return lowest
-
-
 def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """Each linked ``set_id`` of a tile, the ``lowest`` set it is connected with, and its ``links`` to documents."""
     tile = tile.sort_by("set_id")
@@ -81,7 +72,7 @@ def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, ones, copies[others])
     np.add.at(links, others, copies[ones])
-    lowest = ids[_lowest_connected(len(ids), ones, others)]
+    lowest = ids[lowest_connected(len(ids), ones, others)]
     return pa.table({"set_id": ids[links > 0], "lowest": lowest[links > 0], "links": links[links > 0]})
 
 

@@ -49,7 +49,8 @@ def planted_rows():
     return [(doc_id, dice.choice([" ", "\n"]).join(words)) for doc_id, words in zip(ids, texts)] + odd_rows()
 
 
-def test_classes_match_brute_force(spark, no_broadcast):
+def test_classes_match_brute_force(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.link_classes.LINKS_PER_BATCH", 40)
     rows = planted_rows()
     assert_rows(JaccardJoin(block_sets=8).classes(documents(spark, rows)), brute_force(rows)[0])
 
