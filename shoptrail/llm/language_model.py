@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.backoff_automaton import ROOT, BackoffAutomaton, arc_keys
 from shoptrail.llm.corpus import Columns, in_fold, read_corpus, texts_of
 from shoptrail.llm.hashing import bucket_of, mix, rolling_hashes
-from shoptrail.llm.ragged import packed, ranges, row_counts, unpacked
+from shoptrail.llm.ragged import packed_counts, ranges, row_counts, unpacked, unpacked_counts
 from shoptrail.llm.shards import ShardedCorpus, by_bucket
 from shoptrail.llm.words import Words
 
@@ -66,16 +66,18 @@ class _Tokens:
         self.bounds = words.bounds + np.arange(1, len(words.bounds) + 1)
         self.learnt = np.append(False, np.repeat(~shard["held_out"].to_numpy(), np.diff(self.bounds)))
 
+    def gram_ends(self, length: int) -> np.ndarray:
+        """Where n-grams end. None reaches back beyond the end token before its document."""
+        if length == 1:
+            return np.arange(len(self.hashes))
+        return ranges(self.bounds[:-1] + length - 2, np.maximum(np.diff(self.bounds) - length + 2, 0))
+
 
 class _Grams:
-    """The distinct n-grams of a shard: their ``keys``, which one ends ``at`` each token, and an end ``place`` of each."""
+    """A shard's distinct n-grams: their ``keys``, which one ends ``at`` each token, and an end ``place`` of each."""
 
     def __init__(self, tokens: _Tokens, length: int):
-        early = max(length - 2, 0)
-        if length == 1:
-            ends = np.arange(len(tokens.hashes))
-        else:
-            ends = ranges(tokens.bounds[:-1] + early, np.maximum(np.diff(tokens.bounds) - early, 0))
+        ends = tokens.gram_ends(length)
         hashes = mix(rolling_hashes(tokens.hashes, length)[ends - length + 1])
         self.keys, numbers = np.unique(hashes, return_inverse=True)
         self.at = np.full(len(tokens.hashes), -1, np.int32)
@@ -98,18 +100,16 @@ class _Counter:
     def _columns(self, length: int) -> int:
         return _COUNT + 1 if length == 1 else _WEIGHT + 1 if length == self.order else _SUCCESSORS + 1
 
-    def _answer_type(self, length: int) -> np.dtype:
-        """Word counts are reported exactly. The others only enter ratios, for which seven digits are plenty."""
-        return np.dtype((np.float64 if length == 1 else np.float32, self._columns(length) + 1))
+    def _heard(self, length: int, answers: pa.ChunkedArray) -> np.ndarray:
+        return unpacked_counts(answers, self._columns(length) + 1)
 
-    def _spoken_for(self, grams: _Grams, length: int, answers: pa.ChunkedArray) -> np.ndarray:
-        return grams.place[unpacked(answers, self._answer_type(length))[0][:, _SPEAKER] > 0]
+    def _spoken_for(self, tokens: _Tokens, length: int, answers: pa.ChunkedArray) -> np.ndarray:
+        return _Grams(tokens, length).place[self._heard(length, answers)[:, _SPEAKER] > 0]
 
     def _weighed(self, tokens: _Tokens, length: int, spoken_for: np.ndarray) -> np.ndarray:
         """One place for each unit of weight that this shard gives to an n-gram."""
         if length == self.order:
-            early = max(length - 2, 0)
-            places = ranges(tokens.bounds[:-1] + early, np.maximum(np.diff(tokens.bounds) - early, 0))
+            places = tokens.gram_ends(length)
         else:
             places = (tokens.bounds[:-1] + length - 2)[(np.diff(tokens.bounds) >= length - 1) & (length > 1)]
         return np.concatenate([places[tokens.learnt[places]], spoken_for])
@@ -118,7 +118,7 @@ class _Counter:
         """``longer`` has the answers for the next two lengths, as far as the model has them."""
         tokens = _Tokens(shard)
         grams = _Grams(tokens, length)
-        spoken_for = [self._spoken_for(_Grams(tokens, n), n, answers) for n, answers in enumerate(longer, length + 1)]
+        spoken_for = [self._spoken_for(tokens, n, answers) for n, answers in enumerate(longer, length + 1)]
         one_longer, two_longer, *_ = *spoken_for, np.empty(0, np.int64), np.empty(0, np.int64)
         counts = np.zeros((len(grams.keys), self._columns(length)), np.uint32)
         counts[:, _WEIGHT] = grams.tally(self._weighed(tokens, length, one_longer))
@@ -131,9 +131,9 @@ class _Counter:
 
     def add_up(self, length: int, questions: pa.Table) -> Columns:
         keys, bounds = unpacked(questions["keys"], np.uint64)
-        counts = unpacked(questions["counts"], np.uint32)[0].reshape(len(keys), -1)
+        counts = unpacked_counts(questions["counts"], self._columns(length))
         distinct, gram_of = np.unique(keys, return_inverse=True)
-        answers = np.zeros(len(keys), self._answer_type(length))
+        answers = np.zeros((len(keys), self._columns(length) + 1), np.int64)
         for column, values in enumerate(counts.T):
             answers[:, column] = np.bincount(gram_of, values)[gram_of]
         speakers = np.empty(len(distinct), np.int64)
@@ -142,7 +142,7 @@ class _Counter:
         spoken_weights = answers[:, _WEIGHT] * answers[:, _SPEAKER]
         sums = np.add.reduceat(counts, bounds[:-1], dtype=np.int64)
         return {
-            "answer": packed(answers, bounds),
+            "answer": packed_counts(answers, bounds),
             "kinds": row_counts(spoken_weights > 0, bounds),
             "weight": sums[:, _WEIGHT],
             "once": row_counts(spoken_weights == 1, bounds),
@@ -154,7 +154,7 @@ class _Counter:
         """``totals`` and ``answers`` begin with the words and end with the longest n-grams."""
         tokens = _Tokens(shard)
         grams = [_Grams(tokens, length) for length in range(1, self.order + 1)]
-        counts = [unpacked(column, self._answer_type(length))[0] for length, column in enumerate(answers, 1)]
+        counts = [self._heard(length, column) for length, column in enumerate(answers, 1)]
         words, firsts = grams[0].at, tokens.bounds[:-1]
         word_counts = counts[0][:, _COUNT]
         add_one = np.log10((word_counts + 1) / (totals[0].tokens + totals[0].kinds + 1))
@@ -178,13 +178,12 @@ def _automaton(grams: list[_Grams], counts: list[np.ndarray], totals: list[_Tota
     arcs, failures, n_states = [], [(np.zeros(1), state)], 1
     for level, (gram, count) in enumerate(zip(grams, counts)):
         history, suffix = shorter_at[gram.place - 1], shorter_at[gram.place]
-        weight = count[:, _WEIGHT].astype(np.float64)
-        probability = np.maximum(weight - totals[level].discount, 0) / mass[history] + (
-            backoff[history] * probability[suffix]
-        )
+        weight = count[:, _WEIGHT]
+        own_share = np.maximum(weight - totals[level].discount, 0) / mass[history]
+        probability = own_share + backoff[history] * probability[suffix]
         sources, state, shorter_at = state[history], state[suffix], gram.at
         if level + 1 < len(grams):
-            mass = np.maximum(count[:, _MASS], 1).astype(np.float64)
+            mass = np.maximum(count[:, _MASS], 1)
             new = np.flatnonzero(count[:, _SUCCESSORS])
             backoff = np.ones(len(mass))
             backoff[new] = totals[level + 1].discount * (count[new, _SUCCESSORS] / mass[new])

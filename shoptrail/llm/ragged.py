@@ -93,6 +93,29 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) ->
     return values, (offsets - offsets[0]) // np.dtype(dtype).itemsize
 
 
+def packed_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Rows of a matrix of counts, in seven bits per byte. A set top bit says that lower digits follow."""
+    values = counts.ravel()
+    large = np.flatnonzero(values > 0x7F)
+    higher = np.searchsorted(1 << np.arange(7, 63, 7), values[large], side="right")
+    before = np.repeat(large, higher)
+    digits = values[before] >> 7 * -ranges(-higher, higher)
+    data = np.insert(values.astype(np.uint8) & 0x7F, before, digits.astype(np.uint8) | 0x80)
+    bounds = bounds * counts.shape[1]
+    return packed(data, bounds + np.searchsorted(before, bounds))
+
+
+def unpacked_counts(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The matrix that ``packed_counts`` was given."""
+    data, _ = unpacked(column, np.uint8)
+    is_higher = data > 0x7F
+    values, places = data[~is_higher].astype(np.int64), np.flatnonzero(is_higher)
+    before = places - np.arange(len(places))
+    following = np.searchsorted(before, before, side="right") - np.arange(len(places))
+    np.add.at(values, before, (data[places] & 0x7F).astype(np.int64) << 7 * following)
+    return values.reshape(-1, width)
+
+
 def listed(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Each row as an Arrow list."""
     return pa.ListArray.from_arrays(pa.array(bounds).cast(pa.int32()), values)

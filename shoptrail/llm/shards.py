@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.llm.corpus import Columns, as_table
-from shoptrail.llm.ragged import packed, run_bounds
+from shoptrail.llm.ragged import packed, packed_counts, run_bounds
 from shoptrail.runtime import shuffle_partitions
 from shoptrail.workspace import materialize, materialize_by_key
 
@@ -34,9 +34,10 @@ def doc_order(shard: pa.Table) -> np.ndarray:
 
 
 def by_bucket(buckets: np.ndarray, **fields: np.ndarray) -> Columns:
-    """Pack records that are sorted by bucket into one question per bucket."""
+    """Pack records that are sorted by bucket into one question per bucket. A matrix holds counts, a row per record."""
     bounds = run_bounds(buckets)
-    return {"bucket": buckets[bounds[:-1]]} | {name: packed(values, bounds) for name, values in fields.items()}
+    columns = {name: (packed_counts if field.ndim > 1 else packed)(field, bounds) for name, field in fields.items()}
+    return {"bucket": buckets[bounds[:-1]]} | columns
 
 
 class ShardedCorpus:
