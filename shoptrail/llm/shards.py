@@ -4,6 +4,9 @@ The documents are stored once, in shards of a few megabytes. A shard reduces its
 them into one row per hash bucket. Spark groups these rows by bucket, where each key meets its copies from all
 other shards, and brings the packed answers back to the shard. The text itself is never shuffled again, and a key
 reaches its bucket at most once per shard, however often it occurs.
+
+The packing pays while a shard has more keys than there are shards, so a very large corpus wants the largest shards
+that a task's memory allows. Beyond that a row holds a single key, and the cost is still linear in the corpus.
 """
 
 import math
@@ -25,6 +28,7 @@ from shoptrail.workspace import materialize, materialize_by_key
 
 _ROW_BYTES = 32
 _SMALLEST_SHARD = 512 << 10
+_SHARDS_PER_TASK = 64
 _ADDRESS = "shard int, serial int"
 
 
@@ -53,7 +57,8 @@ class ShardedCorpus:
         to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _SMALLEST_SHARD))
         self.count = max(math.ceil(size / shard_bytes), to_fill_cores)
         self._carried = [field for field in texts.schema if field.name != "text"]
-        self._tasks = min(self.count, max(shuffle_partitions(spark), to_fill_cores))
+        wanted_tasks = max(shuffle_partitions(spark), to_fill_cores, self.count // _SHARDS_PER_TASK)
+        self._tasks = min(wanted_tasks, self.count, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         dealt = texts.withColumn("_tie", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32))
         dealt = dealt.withColumn("_shard", F.shiftright(F.col("_tie") * self.count, 32).cast("int"))
         self._rows = materialize_by_key(dealt, "shards", "_shard", self._tasks)
