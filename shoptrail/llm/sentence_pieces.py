@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import map_column, read_corpus, texts_of, tokenizer_file
@@ -121,15 +121,22 @@ class PieceModel:
         return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, carry: Sequence[str | Column] = ()) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, carry: Sequence[str] = (), verify: bool = False) -> DataFrame:
     """One row of ``doc_id``, the ``carry`` columns and the piece ``ids`` for each row.
 
+    With ``verify``, the ids are decoded again on the spot, and ``restored`` tells whether that gives the text.
+
     A space is put before the text, so that its first word looks like any other. A null or empty text has no ids,
     and a text of any length is encoded whole. Rows with a missing or repeated id are encoded like the rest. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    texts = texts_of(docs, *carry)
-    return map_column(texts, "text", lambda batch: {"ids": model.encode(batch)}, "ids array<int>", _BATCH_BYTES)
+
+    def encode(texts):
+        ids = model.encode(texts)
+        return {"ids": ids} | ({"restored": pc.equal(model.decode(ids), texts.cast(pa.binary()))} if verify else {})
+
+    made = "ids array<int>, restored boolean" if verify else "ids array<int>"
+    return map_column(texts_of(docs, *carry), "text", encode, made, _BATCH_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -147,7 +154,5 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as piece ids, decode them again, and tell whether that restores the text."""
     model = PieceModel.load(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    texts = texts_of(read_corpus(spark, data_dir))
-    decoded = decode_pieces(encode_pieces(texts, model, [F.xxhash64("text").alias("original")]), model)
-    restored = F.xxhash64("text") == F.col("original")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), restored.alias("restored"))
+    encoded = encode_pieces(read_corpus(spark, data_dir), model, verify=True)
+    return encoded.withColumn("n_ids", F.size("ids").cast("bigint"))
