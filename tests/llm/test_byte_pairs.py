@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from shoptrail.llm.byte_pairs import encode_texts, load_encoders
 from shoptrail.llm.corpus import tokenizer_file
 
-BITS = st.sampled_from([" ", " ", "\n", "'s", "'ll", "the", "ing", "\xa0", "\x85", "\u2003", "<|endoftext|>", "語", "7"])
+BITS = st.sampled_from([" ", " ", "\n", "'s", "'ll", "the", "ing", "\xa0", "\x85", "\u2003", "<|endoftext|>", *"語7"])
 TEXTS = st.lists(st.lists(BITS | st.characters(max_codepoint=0x2FF) | st.characters(codec="utf-8")).map("".join))
 
 
