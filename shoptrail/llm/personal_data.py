@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import read_corpus, texts_of
 from shoptrail.llm.identifiers import IDENTIFIERS, Identifier, identifier_spans, span_of
-from shoptrail.llm.text_spans import matches, replace_spans
+from shoptrail.llm.text_spans import matches, outside, replace_spans
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.partitions import use_all_cores
 from shoptrail.workspace import materialize
@@ -75,10 +75,7 @@ def _term_spans(texts: DataFrame, flagged: DataFrame, threshold: float, min_supp
     replacement = F.when(F.bool_and("stem_is_safe"), F.concat(_stem(), F.lit("…"))).otherwise(REMOVED)
     risks = materialize(risks.groupBy("row", "term").agg(replacement.alias("replacement")), "risks")
 
-    def is_free(match):
-        return ~F.exists("spans", lambda span: (span["start"] < match["end"]) & (match["start"] < span["end"]))
-
-    free_terms = F.explode(F.filter(matches(F.col("text"), TERM), is_free)).alias("match")
+    free_terms = F.explode(outside(matches(F.col("text"), TERM), F.col("spans"))).alias("match")
     places = flagged.join(risks, "row", "left_semi").select("row", free_terms).withColumn("term", F.col("match.value"))
     spans = F.sort_array(F.collect_list(span_of(TERM_KIND, F.col("match"), F.col("replacement"))))
     return places.join(risks, ["row", "term"]).groupBy("row").agg(spans.alias("term_spans"))

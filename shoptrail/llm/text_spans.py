@@ -6,6 +6,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHUNK = 256
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row even where ``use`` needs it for every array element."""
@@ -39,20 +41,49 @@ def matches(text: Column, pattern: str) -> Column:
     return once(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def _by_start(spans: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(ordered, reached)``: the spans in the order of their starts, and at each the furthest end so far."""
+    fields = ("start", "end", "replacement")
+    in_order = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in fields))))
+    return once(in_order, lambda ordered: once(_running(ordered["end"], F.greatest), lambda ends: use(ordered, ends)))
+
+
+def outside(found: Column, spans: Column) -> Column:
+    """The matches that overlap none of the spans, each told by a binary search."""
+
+    def search(ordered, reached):
+        def is_free(match):
+            def advance(begun, level):
+                further = begun + F.call_function("shiftleft", F.lit(1), level)
+                return F.when(F.get(ordered, further - 1)["start"] < match["end"], further).otherwise(begun)
+
+            levels = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
+            return F.coalesce(F.get(reached, F.aggregate(levels, F.lit(0), advance) - 1), F.lit(0)) <= match["start"]
+
+        return F.filter(found, is_free)
+
+    return _by_start(spans, search)
+
+
+def _excerpt(chunks: Column, start: Column, length: Column) -> Column:
+    """Part of a text, from the chunks that it lies in. In the whole text, every cut would count from the beginning."""
+    around = F.slice(chunks, (start / _CHUNK).cast("int") + 1, (length / _CHUNK).cast("int") + 2)
+    return F.substr(F.array_join(around, ""), start % _CHUNK + 1, length)
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
     """The text with each span's ``replacement`` in its place. A span that starts within another only extends it."""
 
-    def rebuild(ordered):
-        def join(reached):
+    def rebuild(ordered, reached):
+        def join(chunks):
             def up_to_end(span, i):
                 done = F.coalesce(F.get(reached, i - 1), F.lit(0))
-                before = F.substr(text, done + 1, span["start"] - done)
+                before = _excerpt(chunks, done, span["start"] - done)
                 return F.when(span["start"] >= done, F.concat(before, span["replacement"]))
 
-            rest = F.substr(text, F.coalesce(F.array_max(reached), F.lit(0)) + 1)
-            return F.concat(F.array_join(F.transform(ordered, up_to_end), ""), rest)
+            return F.array_join(F.transform(ordered, up_to_end), "")
 
-        return once(_running(ordered["end"], F.greatest), join)
+        rest = F.substr(text, F.coalesce(F.array_max(reached), F.lit(0)) + 1)
+        return F.concat(once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0), join), rest)
 
-    fields = ("start", "end", "replacement")
-    return once(F.sort_array(F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in fields)))), rebuild)
+    return _by_start(spans, rebuild)

@@ -83,6 +83,13 @@ def test_long_runs_and_many_identifiers(spark):
     assert result[4]["text"] == " ".join(["[EMAIL]"] * 3000)
 
 
+def test_terms_between_the_identifiers_of_a_long_text(spark):
+    gaps = ["😀\n" * (n % 300 if n % 50 == 7 else n % 3) for n in range(8000)]
+    directory = "".join(f"Quenby {gap}user{n}@example.com " for n, gap in enumerate(gaps))
+    result = by_id(sanitise(documents(spark, list(enumerate([directory, directory, *["nobody"] * 8])))))
+    assert result[0]["text"] == result[1]["text"] == "".join(f"[REDACTED] {gap}[EMAIL] " for gap in gaps)
+
+
 def test_revealing_terms_are_generalised_or_removed(spark):
     texts = [
         "Marlowe of Quenby reads ann@example.com daily",
