@@ -3,11 +3,13 @@
 1. Documents with the same set are represented by one of them, the ``set_id``.
 2. An LSH forest proposes candidates. Those with too many shingles that no other candidate has can't reach the
    threshold with any, and drop out; that rids the forest of documents which merely share a common passage.
-3. Candidates that are connected through the forest form a neighbourhood. It is cut into blocks of bounded size, and
-   each two blocks, a tile, are compared exactly in a matrix product. Only counts and a spanning forest leave a tile.
+3. Candidates that are connected through the forest form a neighbourhood. Those of the same size that differ only in
+   shingles of their own, as filled-in templates do, overlap alike with every other set. They are of one *kind*.
+4. One set of each kind is compared exactly with the rest of its neighbourhood (see ``tiles``). Only counts and a
+   spanning forest leave the comparison.
 
-Exact link counts take a comparison for every two different texts of a neighbourhood. That work is spread over
-tasks, but for a very large group of distinct near copies it remains quadratic.
+Exact copies, filled-in templates and tight groups cost linear work. What remains quadratic, spread over tasks, is a
+large group of many kinds that lie near the threshold, where no bound tells the linked ones from the others.
 """
 
 from dataclasses import dataclass
@@ -15,22 +17,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import Columns, map_column, read_corpus, texts_of
 from shoptrail.llm.link_classes import link_classes
 from shoptrail.llm.lsh_forest import LshForest
 from shoptrail.llm.ragged import listed, packed
-from shoptrail.llm.shingle_sets import reaches, set_digests, shingle_sets, tile_links, tile_pairs
+from shoptrail.llm.shingle_sets import reaches, set_digests, shingle_sets
+from shoptrail.llm.tiles import Tiling
 from shoptrail.operators.joins import lookup
-from shoptrail.runtime import shuffle_partitions
 from shoptrail.workspace import materialize
 
 _DIGEST = ["digest_high", "digest_low"]
 _SKETCH = "n_shingles bigint, digest_high bigint, digest_low bigint, signature binary"
-_TILE = ["component", "down", "across"]
-_BLOCK_SHINGLES = 500_000
+_SHINGLED = "shingles array<bigint>, checksum bigint"
+_KIND = ["neighbourhood", "n_shingles", "n_shared", "shared_checksum"]
 
 
 def _sketch(width: int, forest: LshForest, texts: pa.Array) -> Columns:
@@ -41,7 +43,8 @@ def _sketch(width: int, forest: LshForest, texts: pa.Array) -> Columns:
 
 def _shingle_lists(width: int, texts: pa.Array) -> Columns:
     shingles, bounds = shingle_sets(texts, width)
-    return {"shingles": listed(shingles.view(np.int64), bounds)}
+    signed = shingles.view(np.int64)
+    return {"shingles": listed(signed, bounds), "checksum": np.bitwise_xor.reduceat(signed, bounds[:-1])}
 
 
 def _one_per_id(rows: DataFrame, preferred: Column | str) -> DataFrame:
@@ -79,36 +82,49 @@ class JaccardJoin:
         return sketches, materialize(by_set.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")), "sets")
 
     def _hopeful(self, shingled: DataFrame) -> DataFrame:
-        """The sets that would reach the threshold with a partner that held just the shingles they share."""
+        """The sets that would reach the threshold with a partner that held just the ``n_shared`` shingles they share.
+
+        Those shingles are identified by their ``shared_checksum``.
+        """
         held = shingled.select("set_id", F.explode("shingles").alias("shingle"))
         holders = held.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
-        lonely = holders.where("holders = 1").groupBy("set_id").agg(F.count("*").alias("lonely"))
-        sizes = shingled.select("set_id", "n_shingles").join(lonely, "set_id", "left")
-        shared = F.col("n_shingles") - F.coalesce("lonely", F.lit(0))
-        return sizes.where(reaches(self.threshold, shared, F.col("n_shingles"))).select("set_id")
-
-    def _tiles(self, docs: DataFrame, sketches: DataFrame, sets: DataFrame) -> GroupedData:
-        """The candidates with their shingles, grouped by the two blocks of a neighbourhood that meet."""
+        own = holders.where("holders = 1").groupBy("set_id")
+        own = own.agg(F.count("*").alias("n_own"), F.bit_xor("shingle").alias("own_checksum"))
+        shared = "n_shingles - n_own AS n_shared", "checksum ^ own_checksum AS shared_checksum"
+        sets = shingled.join(own, "set_id", "left").fillna(0).selectExpr("set_id", "copies", "n_shingles", *shared)
+        return materialize(sets.where(reaches(self.threshold, F.col("n_shared"), F.col("n_shingles"))), "hopeful")
+
+    def _neighbourhoods(self, docs: DataFrame, sketches: DataFrame, sets: DataFrame) -> tuple[DataFrame, Tiling]:
+        """The hopeful candidates, each with its ``neighbourhood``, and the means to compare them."""
         chosen = sketches.withColumnRenamed("doc_id", "set_id").join(sets.select("set_id", "copies"), "set_id")
         nodes = materialize(self._forest.nodes(chosen), "nodes")
         candidates = chosen.join(nodes, "set_id", "left_semi").selectExpr("set_id AS doc_id", "copies", "n_shingles")
         texts = _one_per_id(texts_of(docs).join(candidates, "doc_id"), F.xxhash64("text"))
-        shingled = map_column(texts, "text", partial(_shingle_lists, self.shingle_words), "shingles array<bigint>")
+        shingled = map_column(texts, "text", partial(_shingle_lists, self.shingle_words), _SHINGLED)
         shingled = materialize(shingled.withColumnRenamed("doc_id", "set_id"), "shingles")
 
-        nodes = materialize(nodes.join(self._hopeful(shingled), "set_id"), "nodes")
+        hopeful = self._hopeful(shingled)
+        nodes = materialize(nodes.join(hopeful, "set_id", "left_semi"), "nodes")
         stars = lookup(nodes, nodes.groupBy("node").agg(F.min("set_id").alias("lowest")), "node")
-        joined = link_classes(stars.select("set_id", "lowest"), nodes.count()).withColumnRenamed("node", "set_id")
-        members = shingled.join(joined, "set_id")
-
-        weight = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / self.block_sets))
-        sizes = materialize(members.groupBy("component").agg(F.ceil(F.sum(weight)).alias("blocks")), "neighbourhoods")
-        dealt = lookup(members, sizes, "component", keys_from=joined).withColumns(
-            {"block": F.pmod(F.xxhash64("set_id"), "blocks"), "meets": F.expr("explode(sequence(0, blocks - 1))")}
+        joined = link_classes(stars.select("set_id", "lowest"), nodes.count()).toDF("set_id", "neighbourhood")
+        return materialize(hopeful.join(joined, "set_id"), "members"), Tiling(shingled, self.threshold, self.block_sets)
+
+    def _linked_sets(self, members: DataFrame, tiling: Tiling) -> DataFrame:
+        """Each member's ``set_id``, its ``links`` to documents of other sets, and if it has any, its ``component``."""
+        kinds = members.groupBy(_KIND).agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("copies"))
+        kinds = materialize(kinds, "kinds")
+        found = materialize(tiling.links(kinds), "links")
+        components = link_classes(found.select("set_id", "lowest"), found.count()).withColumnRenamed("node", "set_id")
+        outward = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id", "left")
+        kinds = kinds.join(outward, "set_id", "left").withColumnsRenamed({"set_id": "kind_id", "copies": "kind_copies"})
+
+        alike = reaches(self.threshold, F.col("n_shared"), F.expr("2 * n_shingles - n_shared"))
+        within_kind = F.when(alike, F.col("kind_copies") - F.col("copies")).otherwise(0)
+        return lookup(members, kinds, _KIND).select(
+            "set_id",
+            (F.coalesce("links", F.lit(0)) + within_kind).alias("links"),
+            F.coalesce("component", F.when(alike, F.col("kind_id"))).alias("component"),
         )
-        tiled = dealt.withColumns({"down": F.least("block", "meets"), "across": F.greatest("block", "meets")})
-        tiled = tiled.select(*_TILE, "block", "set_id", "copies", "shingles")
-        return tiled.repartition(shuffle_partitions(docs.sparkSession), *_TILE).groupBy(*_TILE)
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """For each document its ``doc_id``, ``class_id``, ``n_links`` and ``set_id``.
@@ -116,13 +132,8 @@ class JaccardJoin:
         ``class_id`` is the lowest id that links connect it with, ``n_links`` the number of other documents that it is
         linked to directly, and ``set_id`` the lowest id with exactly its shingles.
         """
-        threshold, (sketches, sets) = self.threshold, self._distinct_sets(docs)
-        found = self._tiles(docs, sketches, sets).applyInArrow(
-            lambda tile: tile_links(tile, threshold), "set_id bigint, lowest bigint, links bigint"
-        )
-        found = materialize(found, "links")
-        components = link_classes(found.select("set_id", "lowest"), found.count()).withColumnRenamed("node", "set_id")
-        linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id", "left")
+        sketches, sets = self._distinct_sets(docs)
+        linked = self._linked_sets(*self._neighbourhoods(docs, sketches, sets))
         return lookup(sketches.select("doc_id", *_DIGEST), sets.join(linked, "set_id", "left"), _DIGEST, "left").select(
             "doc_id",
             F.coalesce("component", "set_id", "doc_id").alias("class_id"),
@@ -132,10 +143,8 @@ class JaccardJoin:
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Each link between different sets, once: ``set_id``, the higher ``other_set_id`` and their ``similarity``."""
-        threshold = self.threshold
-        return self._tiles(docs, *self._distinct_sets(docs)).applyInArrow(
-            lambda tile: tile_pairs(tile, threshold), "set_id bigint, other_set_id bigint, similarity double"
-        )
+        members, tiling = self._neighbourhoods(docs, *self._distinct_sets(docs))
+        return tiling.pairs(members)
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from shoptrail.llm.lsh_forest import LshForest
 from shoptrail.llm.near_duplicates import JaccardJoin, drop_near_duplicates, near_duplicate_classes
 from shoptrail.llm.ragged import packed
+from shoptrail.llm.tiles import Tiling
 from shoptrail.runtime import default_settings
 from tests.comparing import assert_rows
 from tests.llm.samples import documents, odd_rows, prose, records, words_of
@@ -55,6 +56,26 @@ def test_classes_match_brute_force(spark, no_broadcast, monkeypatch):
     assert_rows(JaccardJoin(block_sets=8).classes(documents(spark, rows)), brute_force(rows)[0])
 
 
+def test_templates_and_tight_groups_match_brute_force(spark):
+    dice = random.Random(1)
+    form, letter, report = prose(dice, 60), prose(dice, 110), prose(dice, 150)
+    # Filled-in forms are linked through the blank one only, letters also with each other.
+    texts = [form] + [form + [f"field{n}-{place}" for place in range(9)] for n in range(15)]
+    texts += [[*letter[: 20 * (n % 3)], f"name{n % 25}", *letter[20 * (n % 3) :]] for n in range(90)]
+    texts += [report[head : 150 - tail] for head in range(0, 30, 3) for tail in range(0, 30, 3)]
+    rows = list(zip(dice.sample(range(1000), len(texts)), map(" ".join, texts)))
+    assert_rows(JaccardJoin(block_sets=8).classes(documents(spark, rows)), brute_force(rows)[0])
+
+
+def test_core_ends_at_half_the_allowed_distance(spark):
+    lists = [range(100)] * 5 + [range(90), range(10, 100), range(89), range(112)]
+    rows = [(set_id, 0, len(shingles), 1, list(shingles)) for set_id, shingles in enumerate(lists)]
+    schema = "set_id bigint, neighbourhood bigint, n_shingles bigint, copies bigint, shingles array<bigint>"
+    sets = spark.createDataFrame(rows, schema)
+    marked = Tiling(sets, threshold=0.8, block_sets=2).mark_cores(sets.drop("shingles"))
+    assert sorted(row["set_id"] for row in records(marked.where("NOT in_core"))) == [7, 8]
+
+
 def test_pairs_match_brute_force(spark):
     rows = planted_rows()
     assert_rows(JaccardJoin(block_sets=16).pairs(documents(spark, rows)), brute_force(rows)[1])
