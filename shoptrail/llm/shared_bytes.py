@@ -8,10 +8,14 @@ wherever they stand, which serves twice and loses no match.
    the shard, and leaves its distinct strings in sorted order.
 3. These sorted runs are split by minimizer, so neighbouring strings travel together as one short passage instead of
    once each. A bucket merges the runs of all shards by binary search on the strings' own bytes.
+
+A minimizer that stands in very many different surroundings, as that of a common line does, would flood its bucket.
+Its strings are dealt by a hash of all their bytes instead, which brings equal ones together just as well.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ from shoptrail.llm.ragged import (
     span_lists,
     true_spans,
     unpacked,
+    unpacked_counts,
 )
 from shoptrail.llm.shards import ShardedCorpus, by_bucket, doc_order
 from shoptrail.llm.suffix_array import common_prefixes, merge_runs, suffix_array
@@ -44,6 +49,9 @@ _RUN_FIELDS = ("text", "passages", "sorted", "settled")
 _MERGES_PER_SHARD = 4
 _LONGEST_RUN = 1 << 15
 _CACHED_BYTES = 1 << 15
+# With one variant per so many bytes of a shard, a minimizer fills up to a tenth of its bucket.
+_SHARD_BYTES_PER_VARIANT = 1 << 10
+_UNSHARED, _SHARED, _CROWDED = range(3)
 
 # ``count`` consecutive strings of one document, from a place in the shard.
 _PASSAGE = np.dtype([("doc", np.int64), ("start", np.int32), ("count", np.int32)])
@@ -103,14 +111,25 @@ class _Matcher:
         minimizers = places[starts].astype(np.int64)
         return starts, counts, short_keys(span_hashes(data, minimizers, minimizers + self.gram), self.buckets)
 
+    def _end_hashes(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+        """A hash of both ends of each passage. They cover all of it but its minimizer, and all of a single string."""
+        ends = starts + counts + self.length - 1
+        return mix(span_hashes(data, starts, starts + self.gram)) ^ span_hashes(data, ends - self.gram, ends)
+
     def screen(self, shard: pa.Table) -> Columns:
+        """For each minimizer, whether it has one holder or more, and its different passages beyond the first."""
         data, bounds = unpacked(shard["text"], np.uint8)
-        starts, _, keys = self._passages(data, bounds)
-        keys, key_of = np.unique(keys, return_inverse=True)
+        starts, counts, keys = self._passages(data, bounds)
+        keys, key_of, occurrences = np.unique(keys, return_inverse=True, return_counts=True)
         rows, some_row, holders = row_of(starts, bounds), np.empty(len(keys), np.int64), np.ones(len(keys), np.uint8)
         some_row[key_of] = rows
         holders[key_of[rows != some_row[key_of]]] = 2
-        return by_bucket(keys >> 32, keys=keys.astype(np.uint32), holders=holders)
+
+        recurring = np.flatnonzero((occurrences > 1)[key_of])
+        surroundings = self._end_hashes(data, starts[recurring], counts[recurring])
+        different = recurring[np.unique(surroundings, return_index=True)[1]]
+        variants = np.maximum(np.bincount(key_of[different], minlength=len(keys)) - 1, 0)
+        return by_bucket(keys >> 32, keys=keys.astype(np.uint32), holders=holders, variants=variants[:, None])
 
     def _sort(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order of the strings at ``starts``, and the bounds of the equal ones in that order."""
@@ -126,11 +145,14 @@ class _Matcher:
     def sort(self, shard: pa.Table, shared: pa.ChunkedArray) -> Columns:
         data, bounds = unpacked(shard["text"], np.uint8)
         starts, counts, keys = self._passages(data, bounds)
-        wanted = unpacked(shared, bool)[0][np.unique(keys, return_inverse=True)[1]]
+        marks = unpacked(shared, np.uint8)[0][np.unique(keys, return_inverse=True)[1]]
+        wanted = marks != _UNSHARED
         starts, counts, keys = starts[wanted], counts[wanted], keys[wanted]
         docs = np.repeat(doc_order(shard)[row_of(starts, bounds)], counts)
-        buckets = np.repeat(bucket_of(mix(keys), self.buckets * _MERGES_PER_SHARD).astype(np.int64), counts)
-        starts = ranges(starts, counts)
+        merges = self.buckets * _MERGES_PER_SHARD
+        buckets = np.repeat(bucket_of(mix(keys), merges).astype(np.int64), counts)
+        starts, crowded = ranges(starts, counts), np.repeat(marks[wanted] == _CROWDED, counts)
+        buckets[crowded] = bucket_of(self._end_hashes(data, starts[crowded]), merges)
 
         order, equal = self._sort(data, starts)
         leaders = np.minimum.reduceat(order, equal[:-1])
@@ -207,12 +229,14 @@ class _Matcher:
         }
 
 
-def _find_shared(questions: pa.Table) -> Columns:
-    """Mark the minimizers that more than one document holds."""
+def _find_shared(most_variants: int, questions: pa.Table) -> Columns:
+    """Mark the minimizers that more than one document holds, and among them those with too many variants."""
     keys, bounds = unpacked(questions["keys"], np.uint32)
     key_of = np.unique(keys, return_inverse=True)[1]
     holders = np.bincount(key_of, unpacked(questions["holders"], np.uint8)[0])
-    return {"answer": packed((holders > 1)[key_of], bounds)}
+    variants = np.bincount(key_of, unpacked_counts(questions["variants"], 1)[:, 0])
+    marks = np.select([holders < 2, variants <= most_variants], [_UNSHARED, _SHARED], _CROWDED).astype(np.uint8)
+    return {"answer": packed(marks[key_of], bounds)}
 
 
 def remove_shared_bytes(
@@ -230,7 +254,8 @@ def remove_shared_bytes(
     """
     corpus = ShardedCorpus(texts_of(docs, *carry), shard_bytes)
     matcher = _Matcher(length, corpus.count)
-    shared = corpus.consult(matcher.screen, ["keys", "holders"], _find_shared)
+    find_shared = partial(_find_shared, shard_bytes // _SHARD_BYTES_PER_VARIANT)
+    shared = corpus.consult(matcher.screen, ["keys", "holders", "variants"], find_shared)
     verdicts = corpus.consult(matcher.sort, _RUN_FIELDS, matcher.merge, [shared])
     return corpus.per_document(matcher.cut, _RESULT, [verdicts])
 

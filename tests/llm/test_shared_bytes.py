@@ -1,14 +1,17 @@
 import hashlib
 import os
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.accumulators import AddingAccumulatorParam
 
-from shoptrail.llm.shared_bytes import remove_shared_bytes, shared_bytes_report
+from shoptrail.llm.ragged import unpacked
+from shoptrail.llm.shared_bytes import _Matcher, remove_shared_bytes, shared_bytes_report
 from shoptrail.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from tests.llm.samples import by_id, documents, odd_rows, overlapping_rows, prose, records, spans_of
 
@@ -69,6 +72,22 @@ def test_only_a_smaller_id_takes_bytes_and_matches_stay_within_documents(spark,
     assert sorted(row["kept"] for row in result) == [b"--", b"1234", b"abc", b"abcdef", b"def", *[b"wxyzwxyz"] * 2]
 
 
+def test_a_common_line_in_many_surroundings_is_spread_over_the_merges(spark, monkeypatch):
+    dice = random.Random(0)
+    sides = ["".join(dice.choices("abcdefgh", k=12)) for _ in range(300)]
+    rows = [(n, f"{dice.choice(sides)}all rights reserved by nobody{dice.choice(sides)}") for n in range(4000)]
+    merges, merge = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), _Matcher.merge
+
+    def counted(matcher, runs):
+        merges.add([len(unpacked(runs["sorted"], np.uint16)[0])])
+        return merge(matcher, runs)
+
+    monkeypatch.setattr(_Matcher, "merge", property(lambda matcher: partial(counted, matcher)))
+    result = by_id(remove_shared_bytes(documents(spark, rows), shard_bytes=40_000))
+    assert all(result[doc_id]["kept"] == kept for doc_id, (kept, _) in brute_force(rows, 50).items())
+    assert max(merges.value) < 3 * np.mean(merges.value)
+
+
 def test_a_very_long_copy_goes_whole_but_for_an_insertion(spark):
     text = " ".join(prose(random.Random(0), 120_000)).encode("ascii", "replace").decode()
     rows = [(1, text), (2, text), (3, f"{text[:300_000]}#{text[300_000:]}"), (4, text)]
