@@ -135,9 +135,9 @@ class _Matcher:
         """The order of the strings at ``starts``, and the bounds of the equal ones in that order."""
         needed = covered(starts, self.length, len(data))
         text = data[needed]
-        string_at = np.full(len(text), -1)
+        string_at = np.full(len(text), -1, np.int32)
         string_at[np.cumsum(needed, dtype=np.int32)[starts] - 1] = np.arange(len(starts))
-        suffixes = suffix_array(text)
+        suffixes = suffix_array(text, self.length)
         kinds = np.cumsum(common_prefixes(text, suffixes, self.length) < self.length)
         order = string_at[suffixes]
         return order[order >= 0], run_bounds(kinds[order >= 0])
@@ -195,18 +195,27 @@ class _Matcher:
             "sorted": packed(in_order.astype(np.uint16), run_strings),
         }
 
+    def _equals(self, text: np.ndarray, counts: np.ndarray, order: np.ndarray, run_of: np.ndarray) -> np.ndarray:
+        """A number for each string of the passages, the same for equal ones. Of equal passages only one is merged."""
+        bounds = bounds_of(counts + self.length - 1)
+        kinds = pc.dictionary_encode(packed(text, bounds)).indices.to_numpy()
+        stand_in = ranges(bounds_of(counts)[np.unique(kinds, return_index=True)[1][kinds]], counts)
+        is_merged = stand_in[order] == order
+        merged, numbers = order[is_merged], np.empty_like(order)
+        strings = sliding_window_view(text, self.length)[ranges(bounds[:-1], counts)[merged]]
+        numbers[merged] = merge_runs(strings, run_of[is_merged])
+        return numbers[stand_in]
+
     def merge(self, runs: pa.Table) -> Columns:
         text, passages = unpacked(runs["text"], np.uint8)[0], unpacked(runs["passages"], _PASSAGE)[0]
         in_order, run_strings = unpacked(runs["sorted"], np.uint16)
         counts, run_of = passages["count"], owners(run_strings)
-        order = in_order + run_strings[run_of]
-        offsets = ranges(bounds_of(counts + self.length - 1)[:-1], counts)
-        first_equal = merge_runs(sliding_window_view(text, self.length)[offsets[order]], run_of)
-
-        docs = np.repeat(passages["doc"], counts)[order]
-        earliest = docs.copy()
-        np.minimum.at(earliest, first_equal, docs)
-        late = np.sort(order[docs > earliest[first_equal]])
+        equals = self._equals(text, counts, in_order + run_strings[run_of], run_of)
+
+        docs = np.repeat(passages["doc"], counts)
+        earliest = np.full_like(docs, docs.max())
+        np.minimum.at(earliest, equals, docs)
+        late = np.flatnonzero(docs > earliest[equals])
         starts = ranges(passages["start"], counts)[late]
         stretches = _stretches(starts, run_of[late])
         verdicts = packed(_verdicts(starts, stretches), np.searchsorted(late[stretches[:-1]], run_strings))

@@ -10,21 +10,24 @@ _LANE = 64
 _PAIR_BYTES = 4
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
+def suffix_array(data: np.ndarray, limit: float = np.inf) -> np.ndarray:
     """The starts of all suffixes in byte order, by the refinement of Larsson and Sadakane (2007).
 
     Suffixes that agree on their first ``depth`` bytes form a group, and are ranked by the group's place. Sorting a
     group by the rank ``depth`` bytes further on doubles the depth. Groups of one are final and never touched again.
+    Suffixes that agree on ``limit`` bytes may stay in any order, which spares long repeats most of the steps.
     """
     size = len(data)
     # Seven bytes and how many of them exist: a suffix that ends sorts before one that goes on with zeros.
     keys = eight_bytes(data)[:size].byteswap() & ~np.uint64(0xFF)
     keys |= np.minimum(np.arange(size, 0, -1), _FIRST_DEPTH).astype(np.uint64)
     unsorted = suffixes = np.arange(size)
-    order, rank, depth = np.empty(size, np.int64), np.zeros(size + 1, np.int64), _FIRST_DEPTH
+    order, rank, depth = np.empty(size, np.int64), np.zeros(size + 1, np.int32), _FIRST_DEPTH
     while len(unsorted):
         by_key = np.argsort(keys)
         order[unsorted] = suffixes = suffixes[by_key]
+        if depth >= limit:
+            break
         heads = run_heads(keys[by_key])
         rank[suffixes] = groups = np.maximum.accumulate(unsorted * heads) + 1
         tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
@@ -38,24 +41,25 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     """How many bytes, up to ``limit``, each suffix of ``order`` shares with the one before it.
 
     As in Kasai et al. (2001), suffixes are visited in text order and each resumes one byte short of where the
-    last one stopped. Many stretches of the text are walked side by side, eight bytes per comparison.
+    last one stopped. After one that reached ``limit`` it starts afresh, so ``order`` need be sorted only that far.
+    Many stretches of the text are walked side by side, eight bytes per comparison.
     """
     size = len(data)
     loads = eight_bytes(data)
-    neighbour = np.full(size, size)
+    neighbour = np.full(size, size, np.int32)
     neighbour[order[1:]] = order[:-1]
-    shared = np.zeros(size, np.int32)
+    shared, last = np.zeros(size, np.min_scalar_type(limit)), np.zeros(size // _LANE + 1, np.int64)
     for step in range(min(_LANE, size)):
         here = np.arange(step, size, _LANE)
-        there = neighbour[here]
+        there = neighbour[step::_LANE].astype(np.int64)
         most = np.minimum(size - np.maximum(here, there), limit)
-        length = np.clip(shared[here - 1] - 1, 0, most) if step else np.zeros_like(here)
+        length = np.clip(np.where(last < limit, last - 1, 0)[: len(here)], 0, most)
         going = np.flatnonzero(length < most)
         while len(going):
             differing = loads[here[going] + length[going]] ^ loads[there[going] + length[going]]
             length[going] += np.bitwise_count(~differing & (differing - 1)) >> 3
             going = going[(differing == 0) & (length[going] < most[going])]
-        shared[here] = np.minimum(length, most)
+        shared[step::_LANE] = last = np.minimum(length, most)
     return shared[order]
 
 

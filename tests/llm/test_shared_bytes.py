@@ -43,6 +43,9 @@ def test_suffixes_and_common_prefixes(motif, repeats, limit):
     suffixes = [text[start:] for start in order]
     expected = [min(len(os.path.commonprefix(pair)), limit) for pair in zip([b"", *suffixes], suffixes)]
     assert common_prefixes(data, order, limit).tolist() == expected
+    shallow = suffix_array(data, limit)
+    assert [text[start : start + limit] for start in shallow] == [suffix[:limit] for suffix in suffixes]
+    assert common_prefixes(data, shallow, limit).tolist() == expected
 
 
 @settings(deadline=None)
