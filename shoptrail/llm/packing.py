@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructType
 
 from shoptrail.llm.byte_pairs import ID_TYPE, encode_texts, load_encoders
 from shoptrail.llm.corpus import Columns, map_column, read_corpus, texts_of, tokenizer_file
+from shoptrail.llm.dealing import DRAW, with_draws
 from shoptrail.llm.ragged import bounds_of, listed, owners, packed, unpacked
 from shoptrail.workspace import materialize
 
@@ -108,7 +109,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, batch_pieces: int = 20_
     ``start``. Sequence ids are unique but have gaps.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
-    batches = max(1, math.ceil(pieces.count() / batch_pieces))
+    drawn, n_pieces = with_draws(pieces, F.lit(1), batch_pieces)
+    batches = max(1, math.ceil(n_pieces / batch_pieces))
 
     def pack(batch):
         number = batch["_batch"][0].as_py()
@@ -118,7 +120,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, batch_pieces: int = 20_
         return placed.append_column("offset", [offsets])
 
     schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
-    dealt = pieces.withColumn("_batch", F.pmod(F.xxhash64(*pieces.columns), batches))
+    dealt = drawn.withColumn("_batch", F.pmod(DRAW, batches)).drop(DRAW)
     return dealt.groupBy("_batch").applyInArrow(pack, schema)
 
 

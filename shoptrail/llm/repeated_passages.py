@@ -137,7 +137,7 @@ def remove_repeated_passages(
     space, ``n_words``, ``n_removed``, and the maximal ``removed`` spans, counted in words with exclusive ends.
 
     A null text is empty, and a text of less than a window stays as it is. A text of any length is handled whole.
-    Rows without id come last. Rows of the same id are ordered by a hash of their text, so of repeated rows one
+    Rows without id come last. Rows of the same id are ordered by a hash of their values, so of repeated rows one
     keeps its words. Other columns are ignored, and an empty table gives an empty result.
     """
     corpus = ShardedCorpus(texts_of(docs, *carry), shard_bytes)

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.llm.corpus import Columns, as_table
+from shoptrail.llm.dealing import DRAW, with_draws
 from shoptrail.llm.ragged import packed, packed_counts, run_bounds
 from shoptrail.runtime import shuffle_partitions
 from shoptrail.workspace import materialize, materialize_by_key
@@ -48,18 +49,18 @@ class ShardedCorpus:
     """Rows with ``doc_id`` and a non-null ``text``, dealt by hash into ``count`` shards of about ``shard_bytes``.
 
     Work on a shard always sees its rows in the order of ``doc_id``, missing ids last. Rows of the same id follow
-    the order of a hash of their text, both within a shard and from one shard to the next.
+    the order of their draws (see ``dealing``), both within a shard and from one shard to the next.
     """
 
     def __init__(self, texts: DataFrame, shard_bytes: int):
         spark = texts.sparkSession
-        size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+        drawn, size = with_draws(texts, F.octet_length("text") + _ROW_BYTES, shard_bytes)
         to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _SMALLEST_SHARD))
-        self.count = max(math.ceil(size / shard_bytes), to_fill_cores)
+        self.count = max(math.ceil(size / shard_bytes), to_fill_cores, 1)
         self._carried = [field for field in texts.schema if field.name != "text"]
         wanted_tasks = max(shuffle_partitions(spark), to_fill_cores, self.count // _SHARDS_PER_TASK)
         self._tasks = min(wanted_tasks, self.count, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        dealt = texts.withColumn("_tie", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32))
+        dealt = drawn.withColumn("_tie", F.shiftrightunsigned(DRAW, 32)).drop(DRAW)
         dealt = dealt.withColumn("_shard", F.shiftright(F.col("_tie") * self.count, 32).cast("int"))
         self._rows = materialize_by_key(dealt, "shards", "_shard", self._tasks)
 

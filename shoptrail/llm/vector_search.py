@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import read_corpus
+from shoptrail.llm.dealing import DRAW, with_draws
 from shoptrail.llm.ragged import bounds_of
 from shoptrail.operators.ranking import top_rows_per_group
 from shoptrail.runtime import shuffle_partitions
@@ -146,9 +147,9 @@ def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def _in_blocks(vectors: DataFrame, block_size: int) -> tuple[DataFrame, int]:
-    count = max(1, math.ceil(vectors.count() / block_size))
-    block = F.pmod(F.xxhash64("vec_id"), count).cast("int")
-    return vectors.select("vec_id", F.col("vector").cast("array<bigint>"), block.alias("block")), count
+    drawn, n_vectors = with_draws(vectors.select("vec_id", F.col("vector").cast("array<bigint>")), F.lit(1), block_size)
+    count = max(1, math.ceil(n_vectors / block_size))
+    return drawn.select("vec_id", "vector", F.pmod(DRAW, count).cast("int").alias("block")), count
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, block_size: int = 4096) -> DataFrame:

@@ -13,6 +13,7 @@ _SYLLABLES = "an be ci do é fu ga hi jo ku la mi no pü ra si tu 語".split()
 # Names that the operators use for their own columns.
 _CLASHING = """
     _shard _tie _batch _salt answer base_failed block bucket class_id copies draw entity held_out ids kept label length
+    _draw _copies _first _copy
     n_words node offset place quality rank removed row score set_id shard spans start stratum term text_hash vector
 """
 

@@ -67,6 +67,12 @@ def test_one_of_repeated_rows_stays_and_rows_without_id_come_last(spark):
     ]
 
 
+def test_one_copy_stays_of_a_row_that_fills_many_shards(spark):
+    rows = [(3, "a b c d")] * 300 + [(5, "x b c d")]
+    result = records(remove_repeated_passages(documents(spark, rows), window=3, shard_bytes=1000))
+    assert sorted(row["text"] for row in result) == [""] * 299 + ["a b c d", "x "]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
 def test_corpus_without_a_window(spark, rows):
     assert [row["n_removed"] for row in records(remove_repeated_passages(documents(spark, rows)))] == [0] * len(rows)

@@ -41,6 +41,11 @@ def test_odd_vectors(spark):
         assert_rows(search(spark, rows, 9, 1, block_size), brute_force(rows, 9, 1))
 
 
+def test_one_row_may_fill_many_blocks(spark):
+    rows = [(number, [number / 10, 1.0]) for number in range(30)] + [(41, [2.75, 1.0])] * 200
+    assert_rows(search(spark, rows, 5, 10, 32), brute_force(rows, 5, 10))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
 def test_nothing_to_ask_or_to_find(spark, rows):
     assert search(spark, rows, 5, 50, 10).isEmpty()
