@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import exact_seconds
+from shoptrail.functions.times import DAY, exact_seconds
 from shoptrail.jobs import job
 from shoptrail.operators.combining import summed
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows_per_group
 from shoptrail.sources.ad_clicks import DAILY_CLICK_LIMIT, valid_clicks
-from shoptrail.sources.stored_table import by_column
+from shoptrail.sources.stored_table import by_column, by_period
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_ad_clicks, replay, replay_in_order
 from shoptrail.workspace import cached
@@ -17,6 +17,8 @@ from shoptrail.workspace import cached
 _TALLY_KEY = ["click_date", "user_id", "adid"]
 _TALLY = "click_date date, user_id bigint, adid bigint"
 _POSITION = "struct<arrival_us: bigint, msg_id: bigint>"
+_MICROSECONDS = 1_000_000
+_BEFORE_ALL_ARRIVALS = -(1 << 62)
 
 _add_verdicts = summed("accepted_clicks", "blocked_clicks")
 
@@ -48,17 +50,23 @@ class Blacklist(StreamJob):
 class AcceptedClicks(StreamJob):
     """Counts accepted and blocked clicks, with a blacklist that takes effect from one click to the next.
 
-    A click's *position* is its arrival time and message id. A user's clicks are blocked after the position of
-    the one that took them over the limit. Batches may come in any order: each message is stored and counted once,
-    and if a straggler moves a user's listing forward, the clicks that this affects are counted anew.
+    A click's *position* is its arrival time and message id; clicks without arrival time come first. A user's clicks
+    are blocked after the position of the one that took them over the limit. Batches may come in any order: each
+    message is stored and counted once, and if a straggler moves a user's listing forward, the clicks that this affects
+    are counted anew.
+
+    Spark's state holds the clicks per day, user and ad. So of the stored clicks a batch needs only those that it
+    overtakes, which are none if batches come in order.
     """
 
     inputs = ("ad_click_log",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, limit: int = DAILY_CLICK_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
-        self.clicks = self.table("clicks", f"{_TALLY}, position {_POSITION}", slicing=by_column("click_date"))
+        by_arrival = by_period(F.col("position.arrival_us"), DAY * _MICROSECONDS)
+        self.clicks = self.table("clicks", f"{_TALLY}, position {_POSITION}", slicing=by_arrival)
         self.listings = self.table("blacklist", f"user_id bigint, listed_at {_POSITION}, batch_id bigint")
         self.totals = self.table(
             "totals",
@@ -68,39 +76,52 @@ class AcceptedClicks(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        position = F.struct(exact_seconds(F.col("arrived_at")) * 1_000_000, "msg_id").cast(_POSITION)
-        return valid_clicks(messages).dropDuplicates(["msg_id"]).select(*_TALLY_KEY, position.alias("position"))
+        """A row with a ``position`` for each new click, and one for each changed ``tally`` that is over the limit."""
+        arrival = F.coalesce(exact_seconds(F.col("arrived_at")) * _MICROSECONDS, F.lit(_BEFORE_ALL_ARRIVALS))
+        position = F.struct(arrival, "msg_id").cast(_POSITION)
+        clicks = valid_clicks(messages).select("msg_id", *_TALLY_KEY, position.alias("position"))
+        clicks = clicks.dropDuplicates(["msg_id"]).drop("msg_id")
+        tallies = clicks.groupBy(_TALLY_KEY).agg(F.count("*").alias("tally"))
+        return clicks.unionByName(tallies.where(F.col("tally") > self.limit), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as clicks:
+        with cached(batch) as rows:
+            clicks, tallies = rows.where("tally IS NULL").drop("tally"), rows.where("tally > 0").drop("position")
             earliest, days = clicks.agg(F.min("position.arrival_us"), self.clicks.slices_aggregate()).first()
             if not days:
                 return
-            self.clicks.append(batch_id, clicks.hint("rebalance", "click_date"))
-            self.listings.append(batch_id, self._new_listings(clicks, days, batch_id))
-            # Arrival times are in the files' statistics, so with batches in order nothing of this is read.
-            overtaken = self.clicks.read(before=batch_id).where(F.col("position.arrival_us") >= earliest)
-            with cached(self._changes(clicks, overtaken, batch_id)) as changes:
+            overtaken = self._stored_since(earliest, min(map(int, days)), batch_id)
+            recent = clicks.withColumn("is_new", F.lit(True)).unionByName(overtaken.withColumn("is_new", F.lit(False)))
+            self.clicks.append(batch_id, clicks.hint("rebalance"))
+            self.listings.append(batch_id, self._new_listings(recent, tallies, batch_id))
+            with cached(self._changes(recent, batch_id)) as changes:
                 self.totals.upsert(batch_id, changes)
 
-    def _new_listings(self, clicks: DataFrame, days: list[str], batch_id: int) -> DataFrame:
+    def _stored_since(self, arrival_us: int, first_day: int, batch_id: int) -> DataFrame:
+        """The clicks of earlier batches from an arrival time on. Their statistics rule out its day's older files."""
+        days = {day for day in self.clicks.slices() if int(day) >= first_day}
+        return self.clicks.read(days, before=batch_id).where(F.col("position.arrival_us") >= arrival_us)
+
+    def _new_listings(self, recent: DataFrame, tallies: DataFrame, batch_id: int) -> DataFrame:
         """The users whom this batch takes over the limit, or over it at an earlier position than so far."""
-        tallied = lookup(self.clicks.read(days), clicks.select(_TALLY_KEY).distinct(), _TALLY_KEY, "left_semi")
-        decisive = top_rows_per_group(tallied, _TALLY_KEY, ["position"], self.limit + 1).where(f"place > {self.limit}")
+        # A tally's other clicks all lie before the recent ones, and have used up so much of the limit.
+        counted = tallies.join(recent.groupBy(_TALLY_KEY).count(), _TALLY_KEY)
+        allowances = counted.selectExpr(*_TALLY_KEY, f"{self.limit} - (tally - count) AS allowed").where("allowed >= 0")
+        foremost = top_rows_per_group(recent, _TALLY_KEY, ["position"], self.limit + 1)
+        decisive = foremost.join(allowances, _TALLY_KEY).where("place = allowed + 1")
         proposed = decisive.select("user_id", F.col("position").alias("listed_at"), F.lit(batch_id).alias("batch_id"))
         all_listings = proposed.unionByName(self.listings.read(before=batch_id))
         first = all_listings.groupBy("user_id").agg(F.min(F.struct("listed_at", "batch_id")).alias("first"))
         return first.select("user_id", "first.*").where(F.col("batch_id") == batch_id)
 
-    def _changes(self, clicks: DataFrame, overtaken: DataFrame, batch_id: int) -> DataFrame:
+    def _changes(self, recent: DataFrame, batch_id: int) -> DataFrame:
         """What the batch adds to the totals: its own clicks, and earlier ones that turn from accepted to blocked."""
         listed = self.listings.read().groupBy("user_id").agg(
             F.min("listed_at").alias("listed_at"),
             F.min(F.when(F.col("batch_id") < batch_id, F.col("listed_at"))).alias("was_listed_at"),
         )
-        judged = clicks.withColumn("is_new", F.lit(True)).unionByName(overtaken.withColumn("is_new", F.lit(False)))
         blocked = "if(position > listed_at, 1, 0) - if(NOT is_new AND position > was_listed_at, 1, 0)"
-        verdicts = lookup(judged, listed, "user_id", "left").selectExpr(
+        verdicts = lookup(recent, listed, "user_id", "left").selectExpr(
             "click_date", "adid", f"int(is_new) - ({blocked}) AS accepted_clicks", f"{blocked} AS blocked_clicks"
         )
         return _add_verdicts(verdicts.where("accepted_clicks != 0 OR blocked_clicks != 0"))

@@ -285,6 +285,23 @@ def test_a_straggler_is_counted_and_moves_the_listing_forward(spark, tmp_path):
     assert_rows(deliveries.deliver([ad_click(1, 1, 1, at(1))]).result().drop("click_date"), [(1, 2, 1), (2, 0, 2)])
 
 
+def test_a_user_is_listed_without_reading_the_earlier_clicks_of_the_day(spark, tmp_path):
+    clicks = [ad_click(number, number % 250, 1, at(number)) for number in range(5003)]
+    deliveries = Deliveries(spark, tmp_path, AcceptedClicks)
+    deliveries.deliver(clicks[:5000])
+    with rows_read(spark) as read:
+        job = deliveries.deliver([*clicks[4990:], ad_click(6000, 2, 9, at(6000)), ad_click(6001, 3, 9, at(6001))])
+    assert read() < 300
+    assert_rows(job.result().drop("click_date"), [(1, 5003, 0), (9, 1, 1)])
+
+
+def test_a_click_without_arrival_time_overtakes_all_others(spark, tmp_path):
+    deliveries = Deliveries(spark, tmp_path, AcceptedClicks, limit=1)
+    deliveries.deliver([ad_click(1, 1, 1, at(1)), ad_click(2, 1, 2, at(2))])
+    job = deliveries.deliver([ad_click(3, 1, 1, at(3)) | {"arrived_at": None}])
+    assert_rows(job.result().drop("click_date"), [(1, 2, 0), (2, 0, 1)])
+
+
 def test_readers_fetch_recent_word_windows_without_the_history(spark, tmp_path):
     deliveries, next_day = Deliveries(spark, tmp_path, WindowedWordCount, length=6, step=3), 86_400
     history = set(deliveries.deliver([message(1, "old")]).result().inputFiles())
