@@ -8,8 +8,8 @@
 4. One set of each kind is compared exactly with the rest of its neighbourhood (see ``tiles``). Only counts and a
    spanning forest leave the comparison.
 
-Exact copies, filled-in templates and tight groups cost linear work. What remains quadratic, spread over tasks, is a
-large group of many kinds that lie near the threshold, where no bound tells the linked ones from the others.
+Exact copies, filled-in templates, tight groups and chains cost linear work. What remains quadratic, spread over tasks,
+is a large group of many kinds that lie near the threshold, where no bound tells the linked ones from the others.
 """
 
 from dataclasses import dataclass
@@ -94,8 +94,10 @@ class JaccardJoin:
         sets = shingled.join(own, "set_id", "left").fillna(0).selectExpr("set_id", "copies", "n_shingles", *shared)
         return materialize(sets.where(reaches(self.threshold, F.col("n_shared"), F.col("n_shingles"))), "hopeful")
 
-    def _neighbourhoods(self, docs: DataFrame, sketches: DataFrame, sets: DataFrame) -> tuple[DataFrame, Tiling]:
-        """The hopeful candidates, each with its ``neighbourhood``, and the means to compare them."""
+    def _neighbourhoods(
+        self, docs: DataFrame, sketches: DataFrame, sets: DataFrame
+    ) -> tuple[DataFrame, DataFrame, Tiling]:
+        """The hopeful candidates, each with its ``neighbourhood``, their nodes, and the means to compare them."""
         chosen = sketches.withColumnRenamed("doc_id", "set_id").join(sets.select("set_id", "copies"), "set_id")
         nodes = materialize(self._forest.nodes(chosen), "nodes")
         candidates = chosen.join(nodes, "set_id", "left_semi").selectExpr("set_id AS doc_id", "copies", "n_shingles")
@@ -107,13 +109,14 @@ class JaccardJoin:
         nodes = materialize(nodes.join(hopeful, "set_id", "left_semi"), "nodes")
         stars = lookup(nodes, nodes.groupBy("node").agg(F.min("set_id").alias("lowest")), "node")
         joined = link_classes(stars.select("set_id", "lowest"), nodes.count()).toDF("set_id", "neighbourhood")
-        return materialize(hopeful.join(joined, "set_id"), "members"), Tiling(shingled, self.threshold, self.block_sets)
+        members = materialize(hopeful.join(joined, "set_id"), "members")
+        return members, nodes, Tiling(shingled, self.threshold, self.block_sets)
 
-    def _linked_sets(self, members: DataFrame, tiling: Tiling) -> DataFrame:
+    def _linked_sets(self, members: DataFrame, nodes: DataFrame, tiling: Tiling) -> DataFrame:
         """Each member's ``set_id``, its ``links`` to documents of other sets, and if it has any, its ``component``."""
         kinds = members.groupBy(_KIND).agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("copies"))
         kinds = materialize(kinds, "kinds")
-        found = materialize(tiling.links(kinds), "links")
+        found = materialize(tiling.links(kinds, nodes), "links")
         components = link_classes(found.select("set_id", "lowest"), found.count()).withColumnRenamed("node", "set_id")
         outward = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id", "left")
         kinds = kinds.join(outward, "set_id", "left").withColumnsRenamed({"set_id": "kind_id", "copies": "kind_copies"})
@@ -143,8 +146,8 @@ class JaccardJoin:
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Each link between different sets, once: ``set_id``, the higher ``other_set_id`` and their ``similarity``."""
-        members, tiling = self._neighbourhoods(docs, *self._distinct_sets(docs))
-        return tiling.pairs(members)
+        members, nodes, tiling = self._neighbourhoods(docs, *self._distinct_sets(docs))
+        return tiling.pairs(members, nodes)
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:

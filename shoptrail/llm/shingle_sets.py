@@ -37,8 +37,9 @@ def reaches(threshold: float, overlap, union):
     return overlap * fraction.denominator >= union * fraction.numerator
 
 
-def _overlaps(elements: np.ndarray, bounds: np.ndarray, down: np.ndarray, across: np.ndarray) -> np.ndarray:
+def _overlaps(sets: pa.ListArray, down: np.ndarray, across: np.ndarray) -> np.ndarray:
     """How many elements each of the sets ``down`` shares with each other set ``across``."""
+    elements, bounds = sets.flatten().to_numpy(), bounds_of(sets.value_lengths().to_numpy())
     _, column_of, holders = np.unique(elements, return_inverse=True, return_counts=True)
     shared = holders[column_of] > 1
     rows, columns = owners(bounds)[shared], (np.cumsum(holders > 1) - 1)[column_of[shared]]
@@ -57,9 +58,10 @@ def _compare(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray,
     lists, blocks = tile["shingles"].combine_chunks(), tile["block"].to_numpy()
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
     down, across = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("down", "across"))
-    overlaps = _overlaps(lists.flatten().to_numpy(), bounds_of(sizes), down, across)
+    overlaps = _overlaps(lists, down, across)
     unions = sizes[down, None] + sizes[across] - overlaps
     once = (blocks[down, None] < blocks[across]) | (down[:, None] < across)
+    once &= _overlaps(tile["lower_nodes"].combine_chunks(), down, across) == 0
     ones, others = np.nonzero(reaches(threshold, overlaps, unions) & once)
     return down[ones], across[others], overlaps[ones, others] / unions[ones, others]
 

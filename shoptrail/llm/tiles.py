@@ -5,6 +5,9 @@ A neighbourhood is cut into blocks of bounded size, and each two blocks, a tile,
 One that needs several blocks also has a *centre*: the shingles that most of its sets hold. Jaccard distance obeys the
 triangle inequality, so the sets within half the allowed distance of the centre, its *core*, are all linked with each
 other. Their links are counted without a comparison, and only the other sets, its *rim*, meet every block.
+
+A neighbourhood may also sprawl, as a long chain of revisions does, so that few of its pairs are candidates. It is then
+tiled node by node of the forest, at a cost that follows its length. A pair counts in the lowest node that it shares.
 """
 
 from dataclasses import dataclass
@@ -17,8 +20,23 @@ from shoptrail.operators.joins import lookup
 from shoptrail.runtime import shuffle_partitions
 from shoptrail.workspace import materialize
 
-_TILE = ["neighbourhood", "down", "across"]
+_GROUP = ["neighbourhood", "node"]
+_TILE = [*_GROUP, "down", "across"]
 _BLOCK_SHINGLES = 500_000
+# A set has a node in every tree, so with no more blocks than this it isn't worth looking at them.
+_FEW_BLOCKS = 8
+
+
+def _as_wholes(sets: DataFrame) -> DataFrame:
+    """Each set in the one group of its neighbourhood."""
+    return sets.withColumns({"node": F.lit(0).cast("bigint"), "lower_nodes": F.array().cast("array<bigint>")})
+
+
+def _by_node(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each set once for every ``node`` that it has, with its ``lower_nodes``."""
+    own = nodes.groupBy("set_id").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+    parts = sets.join(own, "set_id").withColumn("node", F.explode("nodes"))
+    return parts.withColumn("lower_nodes", F.filter("nodes", lambda other: other < F.col("node"))).drop("nodes")
 
 
 @dataclass(frozen=True)
@@ -26,7 +44,7 @@ class Tiling:
     """Compares sets whose ``shingles`` stand in ``shingled`` by ``set_id``.
 
     The ``sets`` to compare have ``set_id``, ``neighbourhood``, ``n_shingles`` and the number of documents that each
-    stands for, its ``copies``.
+    stands for, its ``copies``. The forest's ``nodes`` are rows of ``node`` and ``set_id``.
     """
 
     shingled: DataFrame
@@ -58,16 +76,31 @@ class Tiling:
         marks = measured.select("set_id", is_close.alias("in_core"))
         return materialize(sets.join(marks, "set_id", "left").fillna({"in_core": False}), "cores")
 
-    def _placed(self, marked: DataFrame) -> DataFrame:
-        """The sets, each with the sizes of its neighbourhood's rim and core."""
+    def _sizes(self, grouped: DataFrame) -> DataFrame:
+        """Each group's rim and core, and ``n_dealt``, the number of rows that its tiles would hold in all."""
         in_core = F.col("in_core")
-        sizes = marked.groupBy("neighbourhood").agg(
-            self._blocks(~in_core).alias("rim_blocks"),
-            self._blocks(in_core).alias("core_blocks"),
+        rim, core = self._blocks(~in_core), self._blocks(in_core)
+        sizes = grouped.groupBy(_GROUP).agg(
+            F.count("*").alias("n_sets"),
+            rim.alias("rim_blocks"),
+            core.alias("core_blocks"),
+            (F.count("*") * rim + F.count_if(~in_core) * core).alias("n_dealt"),
             F.min(F.when(in_core, F.col("set_id"))).alias("core_lowest"),
             F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         )
-        return lookup(marked, materialize(sizes, "neighbourhoods"), "neighbourhood")
+        return materialize(sizes, "groups")
+
+    def _placed(self, wholes: DataFrame, sizes: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The sets with the sizes of their groups: whole neighbourhoods, or their nodes where that deals fewer rows."""
+        large = sizes.where(F.col("rim_blocks") > _FEW_BLOCKS).selectExpr("neighbourhood", "n_dealt AS as_whole")
+        if large.isEmpty():
+            return lookup(wholes, sizes, _GROUP)
+        parts = _by_node(lookup(wholes, large, "neighbourhood", "left_semi"), nodes)
+        part_sizes = self._sizes(parts).where("n_sets > 1")
+        costs = part_sizes.groupBy("neighbourhood").agg(F.sum("n_dealt").alias("in_parts")).join(large, "neighbourhood")
+        sprawling = materialize(costs.where("in_parts < as_whole").select("neighbourhood"), "sprawling")
+        compact = lookup(wholes, sizes.join(sprawling, "neighbourhood", "left_anti"), _GROUP)
+        return compact.unionByName(lookup(parts, lookup(part_sizes, sprawling, "neighbourhood", "left_semi"), _GROUP))
 
     def _tiles(self, placed: DataFrame) -> GroupedData:
         """The sets with their shingles, grouped by the two blocks that meet. The rim's blocks are numbered first."""
@@ -77,20 +110,22 @@ class Tiling:
         meets = F.explode(F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1))
         dealt = self._with_shingles(placed.where(rim > 0)).withColumns({"block": block, "meets": meets})
         tiled = dealt.withColumns({"down": F.least("block", "meets"), "across": F.greatest("block", "meets")})
-        tiled = tiled.select(*_TILE, "block", "set_id", "copies", "shingles")
+        tiled = tiled.select(*_TILE, "block", "set_id", "copies", "shingles", "lower_nodes")
         return tiled.repartition(shuffle_partitions(placed.sparkSession), *_TILE).groupBy(*_TILE)
 
-    def links(self, sets: DataFrame) -> DataFrame:
+    def links(self, sets: DataFrame, nodes: DataFrame) -> DataFrame:
         """Rows of a ``set_id``, a ``lowest`` set that it is connected with, and ``links`` to documents, to add up."""
-        threshold, placed = self.threshold, self._placed(self.mark_cores(sets))
-        compared = self._tiles(placed).applyInArrow(
+        threshold, wholes = self.threshold, _as_wholes(self.mark_cores(sets))
+        sizes = self._sizes(wholes)
+        compared = self._tiles(self._placed(wholes, sizes, nodes)).applyInArrow(
             lambda tile: tile_links(tile, threshold), "set_id bigint, lowest bigint, links bigint"
         )
-        return compared.union(placed.where("in_core").selectExpr("set_id", "core_lowest", "core_copies - copies"))
+        cores = lookup(wholes.where("in_core"), sizes, _GROUP)
+        return compared.union(cores.selectExpr("set_id", "core_lowest", "core_copies - copies"))
 
-    def pairs(self, sets: DataFrame) -> DataFrame:
+    def pairs(self, sets: DataFrame, nodes: DataFrame) -> DataFrame:
         """Each link once: ``set_id``, the higher ``other_set_id`` and their ``similarity``."""
-        threshold, placed = self.threshold, self._placed(sets.withColumn("in_core", F.lit(False)))
-        return self._tiles(placed).applyInArrow(
+        threshold, wholes = self.threshold, _as_wholes(sets.withColumn("in_core", F.lit(False)))
+        return self._tiles(self._placed(wholes, self._sizes(wholes), nodes)).applyInArrow(
             lambda tile: tile_pairs(tile, threshold), "set_id bigint, other_set_id bigint, similarity double"
         )

@@ -10,6 +10,7 @@ import pytest
 from shoptrail.llm.lsh_forest import LshForest
 from shoptrail.llm.near_duplicates import JaccardJoin, drop_near_duplicates, near_duplicate_classes
 from shoptrail.llm.ragged import packed
+from shoptrail.llm.shingle_sets import tile_links
 from shoptrail.llm.tiles import Tiling
 from shoptrail.runtime import default_settings
 from tests.comparing import assert_rows
@@ -50,6 +51,24 @@ def planted_rows():
     return [(doc_id, dice.choice([" ", "\n"]).join(words)) for doc_id, words in zip(ids, texts)] + odd_rows()
 
 
+def neighbourhood_of(spark, lists):
+    rows = [(set_id, 0, len(shingles), 1, list(shingles)) for set_id, shingles in enumerate(lists)]
+    schema = "set_id bigint, neighbourhood bigint, n_shingles bigint, copies bigint, shingles array<bigint>"
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.fixture
+def rows_in_tiles(spark, monkeypatch):
+    dealt = spark.sparkContext.accumulator(0)
+
+    def counted_links(tile, threshold):
+        dealt.add(len(tile))
+        return tile_links(tile, threshold)
+
+    monkeypatch.setattr("shoptrail.llm.tiles.tile_links", counted_links)
+    return dealt
+
+
 def test_classes_match_brute_force(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr("shoptrail.llm.link_classes.LINKS_PER_BATCH", 40)
     rows = planted_rows()
@@ -69,13 +88,28 @@ def test_templates_and_tight_groups_match_brute_force(spark):
 
 def test_core_ends_at_half_the_allowed_distance(spark):
     lists = [range(100)] * 5 + [range(90), range(10, 100), range(89), range(112)]
-    rows = [(set_id, 0, len(shingles), 1, list(shingles)) for set_id, shingles in enumerate(lists)]
-    schema = "set_id bigint, neighbourhood bigint, n_shingles bigint, copies bigint, shingles array<bigint>"
-    sets = spark.createDataFrame(rows, schema)
+    sets = neighbourhood_of(spark, lists)
     marked = Tiling(sets, threshold=0.8, block_sets=2).mark_cores(sets.drop("shingles"))
     assert sorted(row["set_id"] for row in records(marked.where("NOT in_core"))) == [7, 8]
 
 
+def test_a_long_chain_is_not_compared_all_against_all(spark, rows_in_tiles):
+    story = prose(random.Random(2), 3300)
+    rows = [(start * 7 % 3203, " ".join(story[start : start + 100])) for start in range(0, 3200, 8)]
+    assert_rows(JaccardJoin(block_sets=4).classes(documents(spark, rows)), brute_force(rows)[0])
+    assert len(rows) < rows_in_tiles.value < 40 * len(rows)
+
+
+def test_a_chain_that_hangs_on_a_core_has_each_link_once(spark, no_broadcast, rows_in_tiles):
+    starts = [0] * 130 + list(range(8, 968, 8))
+    sets = neighbourhood_of(spark, [range(start, start + 100) for start in starts])
+    entries = [((start + 16 * tree) // 32 * 2 + tree, n) for n, start in enumerate(starts) for tree in (0, 1)]
+    nodes = spark.createDataFrame(entries, "node bigint, set_id bigint")
+    links = Tiling(sets, threshold=0.8, block_sets=8).links(sets.drop("shingles"), nodes)
+    assert_rows(links.groupBy("set_id").sum("links"), enumerate([130] * 130 + [131] + [2] * 118 + [1]))
+    assert rows_in_tiles.value < 4 * len(starts)
+
+
 def test_pairs_match_brute_force(spark):
     rows = planted_rows()
     assert_rows(JaccardJoin(block_sets=16).pairs(documents(spark, rows)), brute_force(rows)[1])
