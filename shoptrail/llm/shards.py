@@ -107,7 +107,7 @@ class ShardedCorpus:
             address = {"shard": questions["shard"], "serial": questions["serial"]}
             return as_table(address | answer(questions), arrow_answered)
 
-        buckets = self._per_shard(send, asked, heard).repartition(self._tasks, "bucket").groupBy("bucket")
+        buckets = self._per_shard(send, asked, heard).repartitionById(self._tasks, "bucket").groupBy("bucket")
         return materialize(buckets.applyInArrow(reply, answered), "answers")
 
     def per_document(self, work: Callable[..., Columns], made: str, heard: Sequence[DataFrame]) -> DataFrame:
