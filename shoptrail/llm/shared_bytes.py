@@ -73,6 +73,12 @@ def _stretches(places: np.ndarray, *equal: np.ndarray) -> np.ndarray:
     return run_bounds(places - np.arange(len(places)), *equal)
 
 
+def _scattered(verdicts: np.ndarray, n_runs: int) -> pa.Array:
+    """Deal verdicts to runs by hash. Any fixed run, such as the first, would be the same bucket's in every shard."""
+    run_of = bucket_of(mix(verdicts["start"].astype(np.uint64)), n_runs).astype(np.int64)
+    return packed(verdicts[np.argsort(run_of, kind="stable")], bounds_of(np.bincount(run_of, minlength=n_runs)))
+
+
 @dataclass(frozen=True)
 class _Matcher:
     """What a shard, or a bucket of sorted runs, does at each step."""
@@ -169,9 +175,8 @@ class _Matcher:
         ranks[leaders] = np.arange(len(leaders))
         leads = ranks >= 0
         runs = self._runs(data, starts[leads], docs[leads], buckets[leads], ranks[leads])
-        # What the shard has settled itself rides along with its first run, and comes back with the answer.
-        settled = np.concatenate([certain, dependent])
-        return runs | {"settled": packed(settled, np.minimum(np.arange(len(runs["bucket"]) + 1), 1) * len(settled))}
+        # What the shard has settled itself rides along with its runs, and comes back with the answers.
+        return runs | {"settled": _scattered(np.concatenate([certain, dependent]), len(runs["bucket"]))}
 
     def _runs(
         self, data: np.ndarray, starts: np.ndarray, docs: np.ndarray, buckets: np.ndarray, ranks: np.ndarray

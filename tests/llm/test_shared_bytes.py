@@ -4,6 +4,7 @@ import random
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -56,6 +57,15 @@ def test_merging_finds_the_first_equal_string(runs):
     assert merge_runs(np.array(strings, np.uint8), numbers).tolist() == [strings.index(string) for string in strings]
 
 
+def test_what_a_shard_settles_itself_is_spread_over_its_runs():
+    dice = random.Random(3)
+    texts = [" ".join(prose(dice, 20)) for _ in range(400)] * 2
+    shard, matcher = pa.table({"doc_id": range(len(texts)), "text": texts}), _Matcher(length=50, buckets=10)
+    all_shared = pa.array([b"\x01" * len(marks) for marks in matcher.screen(shard)["holders"].to_pylist()])
+    sizes = [len(settled) for settled in matcher.sort(shard, all_shared)["settled"].to_pylist()]
+    assert 0 < max(sizes) < sum(sizes) / 10
+
+
 @pytest.mark.parametrize("length, shard_bytes", [(50, 30_000), (50, 1 << 22), (13, 60_000), (2, 100_000)])
 def test_matches_brute_force(spark, length, shard_bytes):
     rows = overlapping_rows(length) + odd_rows()
