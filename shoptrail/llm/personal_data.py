@@ -5,6 +5,9 @@ discloses the share PMI(entity, term) / IC(entity) of an entity's information co
 documents of the corpus hold the entity, the term, and both. The share is 1 for a term that never occurs without the
 entity. In the documents that hold an entity, a term that discloses too much of it is generalised to its first
 letters, or removed if even those might disclose too much.
+
+Most entities stand in one document only, where every word that no other document has gets the share 1. Counts can't
+tell a name from a rare word there, so the evidence is the spelling: the term is one of the entity's own parts.
 """
 
 import math
@@ -21,6 +24,7 @@ from shoptrail.operators.partitions import use_all_cores
 from shoptrail.workspace import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
+LETTERS_OR_DIGITS = r"[\p{L}\p{M}]+|\p{N}+"
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 STEM_LENGTH = 3
@@ -34,8 +38,13 @@ def _stem() -> Column:
     return F.substring("term", 1, STEM_LENGTH).alias("stem")
 
 
-def _recurring_entities(flagged: DataFrame, min_support: int) -> DataFrame:
-    """Each ``row`` with every ``entity`` of it that enough documents hold, and their number ``n_entity``.
+def _folded(name: str) -> Column:
+    # In upper case, unlike in lower, "ß" meets "ss".
+    return F.upper(name).alias("folded")
+
+
+def _mentions(flagged: DataFrame) -> DataFrame:
+    """Each ``row`` with every identifier ``value`` of it, its ``entity``, and ``n_entity``: how many rows hold it.
 
     Entities that occur in exactly the same documents are disclosed by the same terms, so they count as one. A
     copied list of a thousand addresses then meets its terms once, not a thousand times.
@@ -44,22 +53,31 @@ def _recurring_entities(flagged: DataFrame, min_support: int) -> DataFrame:
     entities = mentions.groupBy("value").agg(
         F.bit_xor(F.xxhash64("row")).alias("entity"), F.count("*").alias("n_entity")
     )
-    recurring = entities.where(F.col("n_entity") >= min_support)
-    return materialize(lookup(mentions, recurring, "value").drop("value").distinct(), "entities")
+    return materialize(lookup(mentions, entities, "value"), "entities")
 
 
-def _revealing_terms(texts: DataFrame, contexts: DataFrame, threshold: float, min_support: int) -> DataFrame:
+def _own_parts(mentions: DataFrame) -> DataFrame:
+    """Each ``entity`` with its ``folded`` parts: the terms in it, and their runs of letters or of digits."""
+    parts = F.array_union(*(F.regexp_extract_all("value", F.lit(run), 0) for run in (TERM, LETTERS_OR_DIGITS)))
+    return mentions.select("entity", F.explode(parts).alias("part")).select("entity", _folded("part")).distinct()
+
+
+def _revealing_terms(
+    texts: DataFrame, contexts: DataFrame, parts: DataFrame, threshold: float, min_support: int
+) -> DataFrame:
     """Each ``entity`` and ``term`` that discloses too much of it, and whether the term's ``stem_is_safe``."""
     information = math.log(max(texts.count(), 1)) - F.ln("n_entity")
 
     def discloses(n_both: Column, n_term: Column) -> Column:
         return (information > 1e-12) & (information + F.ln(n_both / n_term) >= threshold * information)
 
-    terms = texts.select(_each_term()).groupBy("term").agg(F.count("*").alias("n_term"))
-    terms = materialize(terms.where(F.col("n_term") >= min_support), "terms")
+    terms = materialize(texts.select(_each_term()).groupBy("term").agg(F.count("*").alias("n_term")), "terms")
     together = contexts.groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both"))
-    together = lookup(together.where(F.col("n_both") >= min_support), terms, "term", keys_from=contexts)
-    revealing = materialize(together.where(discloses(F.col("n_both"), F.col("n_term"))), "disclosures")
+    parts = parts.withColumn("is_part", F.lit(True))
+    together = together.select("*", _folded("term")).join(parts, ["entity", "folded"], "left")
+    tied = together.where(F.col("is_part") | (F.col("n_both") >= min_support)).drop("folded", "is_part")
+    tied = lookup(tied, terms, "term", keys_from=contexts)
+    revealing = materialize(tied.where(discloses(F.col("n_both"), F.col("n_term"))), "disclosures")
 
     # A stem is in at least as many documents as its commonest term, and at worst in all of the entity's.
     stems = terms.groupBy(_stem()).agg(F.max("n_term").alias("n_stem"))
@@ -69,9 +87,11 @@ def _revealing_terms(texts: DataFrame, contexts: DataFrame, threshold: float, mi
 
 def _term_spans(texts: DataFrame, flagged: DataFrame, threshold: float, min_support: int) -> DataFrame:
     """Each flagged ``row`` that holds revealing terms outside its identifiers, with their ``term_spans``."""
-    contexts = flagged.join(_recurring_entities(flagged, min_support), "row")
+    mentions = _mentions(flagged)
+    contexts = flagged.join(mentions.drop("value").distinct(), "row")
     contexts = contexts.select("row", "entity", "n_entity", _each_term())
-    risks = lookup(contexts, _revealing_terms(texts, contexts, threshold, min_support), ["entity", "term"])
+    revealing = _revealing_terms(texts, contexts, _own_parts(mentions), threshold, min_support)
+    risks = lookup(contexts, revealing, ["entity", "term"])
     replacement = F.when(F.bool_and("stem_is_safe"), F.concat(_stem(), F.lit("…"))).otherwise(REMOVED)
     risks = materialize(risks.groupBy("row", "term").agg(replacement.alias("replacement")), "risks")
 
@@ -91,9 +111,10 @@ def find_personal_data(
     """One row of ``doc_id``, ``text``, the ``carry`` columns and the sensitive ``spans`` for each row.
 
     A span has ``kind``, ``start``, ``end``, ``value`` and ``replacement``. The identifiers come first, by kind and
-    start. Then follow the terms that disclose ``threshold`` or more of one of the document's identifiers, provided
-    that the two meet in ``min_support`` documents: a single meeting is no evidence. Terms are runs of letters and
-    digits, compared as they stand. A document without identifiers has no spans.
+    start. Then follow the terms that disclose ``threshold`` or more of one of the document's identifiers, however
+    few documents hold it. Such a term must be one of the identifier's own parts, in upper or lower case, or else meet
+    it in ``min_support`` documents; at 1, every rare word of the document is taken. Terms are runs of letters and
+    digits, counted as they stand. A document without identifiers has no spans.
 
     A null text is empty, and a text of any length is searched whole. Every row counts and is returned, whether its
     id is missing or it is repeated. Other columns are ignored, and an empty table gives an empty result.

@@ -43,6 +43,17 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, corpus_dir):
     assert tokens == {doc_id: len(tokenizer.encode(text).ids) + 1 for doc_id, text in expected.items()}
 
 
+def test_revealing_terms_are_masked_after_the_copies_are_gone(spark, corpus_dir):
+    dice = random.Random(0)
+    body, *others = (" ".join(prose(dice, 100)) for _ in range(4))
+    # The name and the address are made up for the test.
+    letter = f"{body} ask Quenby at quenby.27@example.com"
+    docs = documents(spark, list(enumerate([letter, letter, *others])))
+    for name in ("near_duplicates", "repeated_passages", "personal_data"):
+        docs = STAGES[name](spark, docs, str(corpus_dir))
+    assert sorted(row["text"] for row in records(docs)) == sorted([f"{body} ask [REDACTED] at [EMAIL]", *others])
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [

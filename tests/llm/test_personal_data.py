@@ -50,7 +50,8 @@ def brute_force(texts, threshold=0.9):
     def discloses(entity, term):
         information = math.log(len(texts) / n_entity[entity])
         mutual = math.log(len(texts) * n_both[entity, term] / n_entity[entity] / n_term[term])
-        return n_both[entity, term] >= 2 and mutual >= threshold * information > 0
+        parts = re.findall(r"[^\W_]+", entity.casefold()) + re.findall(r"[^\W\d_]+|\d+", entity.casefold())
+        return (n_both[entity, term] >= 2 or term.casefold() in parts) and mutual >= threshold * information > 0
 
     return [
         spans
@@ -110,6 +111,21 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert {row["lang"] for row in result} == {"en"}
 
 
+def test_an_identifier_of_one_document_is_disclosed_by_its_own_parts(spark):
+    expected = {
+        "Quenby or QUENBY, idly, at quenby.27@example.com": "[REDACTED] or [REDACTED], idly, at [EMAIL]",
+        "Marlowe Strauß is Marlowe_strauss84@example.com": "Mar… [REDACTED] is [EMAIL]",
+        "+1 (555) 010-0199 ends in 0199": "[PHONE] ends in [REDACTED]",
+        "Market mail: market@example.com": "Market mail: [EMAIL]",
+        "Ibbot wrote from bo@example.org": "Ibbot wrote from [EMAIL]",
+        "ibbot@example.org": "[EMAIL]",
+        "Zedekiah has zedekiah@example.org": "[REDACTED] has [EMAIL]",
+        "cc zedekiah@example.org": "cc [EMAIL]",
+    }
+    result = by_id(sanitise(documents(spark, list(enumerate([*expected, *["Market"] * 40])))))
+    assert [result[n]["text"] for n in range(len(expected))] == list(expected.values())
+
+
 def test_further_identifiers_and_repeated_rows(spark):
     rows = [(1, "Ibbot has P-123"), (1, "Ibbot has P-123"), *[(n, "nobody has") for n in range(2, 20)]]
     result = sanitise(documents(spark, rows), identifiers=[*IDENTIFIERS, Identifier("passport", r"P-\d+")])
