@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import read_corpus
 from shoptrail.llm.near_duplicates import drop_near_duplicates
-from shoptrail.llm.packing import packing_plan
+from shoptrail.llm.packing import pack_tokens
 from shoptrail.llm.personal_data import sanitise
 from shoptrail.llm.quality_rules import keep_good_documents
 from shoptrail.llm.repeated_passages import remove_repeated_passages
@@ -47,8 +47,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 1,024. A null or empty text is its end token alone."""
-    return packing_plan(docs)
+    """Place every row's tokens in sequences of 1,024. A null or empty text is its end token alone.
+
+    Each piece keeps its ``ids``, so ``assemble_sequences`` builds the sequences from a saved result alone.
+    """
+    return pack_tokens(docs)
 
 
 STAGES = [

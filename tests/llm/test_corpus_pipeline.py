@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shoptrail.llm.corpus import tokenizer_file
+from shoptrail.llm.packing import assemble_sequences
 from tests.llm.samples import documents, odd_rows, prose, records
 
 COLUMNS = [("doc_id", "bigint"), ("text", "string"), ("lang", "string"), ("source", "string"), ("n_chars", "bigint")]
@@ -54,6 +55,22 @@ def test_revealing_terms_are_masked_after_the_copies_are_gone(spark, corpus_dir)
     assert sorted(row["text"] for row in records(docs)) == sorted([f"{body} ask [REDACTED] at [EMAIL]", *others])
 
 
+def test_sequences_are_built_from_a_saved_result_alone(spark, corpus_dir):
+    dice = random.Random(0)
+    texts = [" ".join(prose(dice, n_words)) for n_words in (100, 100, 1500)]
+    # The address is made up for the test.
+    rows = list(enumerate(f"{text} write to ann{n}@example.com" for n, text in enumerate(texts)))
+    documents(spark, rows).write.parquet(str(corpus_dir / "documents.parquet"))
+    corpus_pipeline.run(spark, str(corpus_dir)).write.parquet(str(corpus_dir / "saved"))
+
+    saved, found = spark.read.parquet(str(corpus_dir / "saved")), [[] for _ in texts]
+    sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(saved))}
+    for piece in records(saved.orderBy("start")):
+        found[piece["doc_id"]] += sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json", None))
+    assert found == [[*tokenizer.encode(f"{text} write to [EMAIL]").ids, 0] for text in texts]
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [
