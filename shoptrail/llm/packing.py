@@ -141,19 +141,17 @@ def assemble_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0)
     return map_column(sequences, "ids", _id_lists, "ids array<int>").withColumn("ids", padded)
 
 
-def _pieces_with_checksums(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
-
-
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 1,024 byte-pair ids, with a checksum in place of its ids."""
-    return pack_pieces(_pieces_with_checksums(docs, tokenizer_dir).drop("ids"))
+    pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def pack_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The columns of ``packing_plan`` and each piece's ``ids``, which is all that ``assemble_sequences`` needs."""
-    return pack_pieces(_pieces_with_checksums(docs, tokenizer_dir))
+    pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
