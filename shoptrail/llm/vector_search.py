@@ -3,29 +3,37 @@
 Vectors are stored in blocks. A block cuts each dimension into equal cells and notes, in six bits, the cell of every
 component. Scanning these cells bounds a query's distance, the negated inner product, to every vector of the block.
 Exact vectors are then read in the order of their lower bounds, until the next bound lies beyond the k-th distance
-found. Every block of queries meets every block of vectors, and only k rows per query leave such a meeting.
+found.
+
+Blocks of vectors are gathered into lanes and blocks of queries into bands, both of bounded size. Every band meets
+every lane in a task of its own, a tile. There a query carries its k nearest vectors from block to block, and only
+those k leave the tile.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import read_corpus
 from shoptrail.llm.dealing import DRAW, with_draws
 from shoptrail.llm.ragged import bounds_of
+from shoptrail.operators.partitions import tasks_for
 from shoptrail.operators.ranking import top_rows_per_group
-from shoptrail.runtime import shuffle_partitions
 from shoptrail.workspace import materialize
 
 CELL_BITS = 6
+# A tile holds about this much of the vectors at most, and as much of the queries with their results.
+TILE_SIDE_BYTES = 64 << 20
 
-_BLOCK = "block int, ids binary, vectors binary"
-_APPROXIMATION = "lows binary, widths binary, cells binary"
+_BLOCK = "block int, n_bytes bigint, ids binary, vectors binary, lows binary, widths binary"
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
+_BLOCKS_PER_FILE = 16
+_RESULT_BYTES = 16
 _QUERIES_AT_ONCE = 256
 _READS_AT_ONCE = 8
 _FAR = np.iinfo(np.int64).max
@@ -43,12 +51,8 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _block_row(rows: pa.Table, **arrays: np.ndarray) -> pa.Table:
-    return pa.table({"block": rows["block"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
-
-
-def _query_block(rows):
-    ids, vectors = _matrix(rows)
-    return _block_row(rows, ids=ids, vectors=vectors)
+    head = {"block": rows["block"][:1], "n_bytes": [sum(array.nbytes for array in arrays.values())]}
+    return pa.table(head | {name: [array.tobytes()] for name, array in arrays.items()})
 
 
 def _offset_type(widths: np.ndarray) -> np.dtype:
@@ -56,14 +60,22 @@ def _offset_type(widths: np.ndarray) -> np.dtype:
     return np.min_scalar_type(-(int(widths.max()) << CELL_BITS))
 
 
-def _index_block(rows):
+def _packed(rows: pa.Table) -> dict[str, np.ndarray]:
     ids, vectors = _matrix(rows)
     lows = vectors.min(axis=0)
     widths = ((vectors.max(axis=0) - lows) >> CELL_BITS) + 1
-    cells = ((vectors - lows) // widths).astype(np.uint8)
+    return {"ids": ids, "vectors": (vectors - lows).astype(_offset_type(widths)), "lows": lows, "widths": widths}
+
+
+def _query_block(rows):
+    return _block_row(rows, **_packed(rows))
+
+
+def _index_block(rows):
+    packed = _packed(rows)
+    cells = (packed["vectors"] // packed["widths"]).astype(np.uint8)
     bit_planes = np.packbits([cells.ravel() >> bit & 1 for bit in range(CELL_BITS)], axis=1)
-    offsets = (vectors - lows).astype(_offset_type(widths))
-    return _block_row(rows, ids=ids, vectors=offsets, lows=lows, widths=widths, cells=bit_planes)
+    return _block_row(rows, **packed, cells=bit_planes)
 
 
 def _numbers(value: pa.BinaryScalar) -> np.ndarray:
@@ -71,67 +83,114 @@ def _numbers(value: pa.BinaryScalar) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _ApproximationFile:
-    """One block: the middle of each vector's cell, how far a component can be from there, and the exact vectors."""
+class _Block:
+    """Exact vectors, which stay packed until they are read."""
 
     ids: np.ndarray
-    middles: np.ndarray
+    offsets: np.ndarray
+    lows: np.ndarray
+    widths: np.ndarray
+
+    @classmethod
+    def read(cls, row: dict[str, pa.Scalar]) -> "_Block":
+        ids, lows, widths = _numbers(row["ids"]), _numbers(row["lows"]), _numbers(row["widths"])
+        offsets = np.frombuffer(row["vectors"].as_buffer(), _offset_type(widths)).reshape(len(ids), -1)
+        return cls(ids, offsets, lows, widths)
+
+    def vectors(self, places: slice | np.ndarray) -> np.ndarray:
+        return self.lows + self.offsets[places]
+
+
+class _Search:
+    """Some queries of a block, with the distances and ids of the k nearest vectors that each has met so far."""
+
+    def __init__(self, block: _Block, first: int, k: int):
+        self.block, self.places = block, slice(first, first + _QUERIES_AT_ONCE)
+        self.ids = block.ids[self.places]
+        self.distances, self.nearest = np.full((len(self.ids), k), _FAR), np.zeros((len(self.ids), k), np.int64)
+
+    def queries(self, dimensions: int) -> np.ndarray:
+        queries = np.zeros((len(self.ids), dimensions), np.int64)
+        queries[:, : len(self.block.lows)] = self.block.vectors(self.places)[:, :dimensions]
+        return queries
+
+    def meet(self, asking: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> None:
+        distances, ids = np.hstack([self.distances[asking], distances]), np.hstack([self.nearest[asking], ids])
+        best = np.lexsort((ids, distances))[:, : self.nearest.shape[1]]
+        self.distances[asking] = np.take_along_axis(distances, best, 1)
+        self.nearest[asking] = np.take_along_axis(ids, best, 1)
+
+    def result(self) -> pa.Table:
+        found = self.distances < _FAR
+        asked = np.repeat(self.ids, found.sum(axis=1))
+        return pa.table({"query_id": asked, "vec_id": self.nearest[found], "score": -self.distances[found]})
+
+
+@dataclass(frozen=True)
+class _ApproximationFile:
+    """One block: its vectors' cells, the middle of the lowest cell, and how far a component can be from a middle."""
+
+    block: _Block
+    cells: np.ndarray
+    origin: np.ndarray
     leeway: np.ndarray
-    vectors: np.ndarray
 
     @classmethod
     def read(cls, row: dict[str, pa.Scalar]) -> "_ApproximationFile":
-        ids, lows, widths = _numbers(row["ids"]), _numbers(row["lows"]), _numbers(row["widths"])
-        vectors = lows + np.frombuffer(row["vectors"].as_buffer(), _offset_type(widths)).reshape(len(ids), -1)
+        block = _Block.read(row)
         bit_planes = np.frombuffer(row["cells"].as_buffer(), np.uint8).reshape(CELL_BITS, -1)
-        cells = sum(np.unpackbits(plane, count=vectors.size) << bit for bit, plane in enumerate(bit_planes))
-        middles = lows + cells.reshape(vectors.shape) * widths + (widths - 1) / 2
-        return cls(ids, middles, (widths - 1) / 2 + _ROUNDING * np.abs(middles).max(axis=0), vectors)
-
-    def _candidates(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """For each query, by rising lower bound, the vectors that k upper bounds don't rule out."""
-        estimates = -queries.astype(np.float64) @ self.middles.T
-        estimates[query_ids[:, None] == self.ids] = np.inf
-        slack = np.abs(queries) @ self.leeway
-        last = min(k, len(self.ids)) - 1
-        reach = np.minimum(np.partition(estimates, last, axis=1)[:, last] + 2 * slack, np.finfo(np.float64).max)
-        asking, candidates = np.nonzero(estimates <= reach[:, None])
-        lower_bounds = estimates[asking, candidates] - slack[asking]
+        cells = sum(np.unpackbits(plane, count=block.offsets.size) << bit for bit, plane in enumerate(bit_planes))
+        half = (block.widths - 1) / 2
+        # Cells are scanned in single precision, so the leeway also covers the most that such a sum can be off.
+        drift = (len(half) + 2) * float(np.finfo(np.float32).eps) * (block.widths << CELL_BITS)
+        leeway = half + drift + _ROUNDING * np.abs(block.lows)
+        return cls(block, cells.reshape(block.offsets.shape).astype(np.float32), block.lows + half, leeway)
+
+    def _candidates(self, search: _Search, queries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each query, by rising lower bound, the vectors that k distances or upper bounds don't rule out."""
+        ids, k = self.block.ids, search.nearest.shape[1]
+        # Estimates are relative to the query's distance to the origin.
+        estimates = (-queries.astype(np.float64) * self.block.widths).astype(np.float32) @ self.cells.T
+        to_origin, slack = -queries @ self.origin, np.abs(queries) @ self.leeway
+        own_starts, own_ends = ids.searchsorted(search.ids), ids.searchsorted(search.ids, "right")
+        for query in np.flatnonzero(own_starts < own_ends):
+            estimates[query, own_starts[query] : own_ends[query]] = np.inf
+
+        reach = search.distances[:, -1] - to_origin + slack
+        lacking, last = search.distances[:, -1] == _FAR, min(k, len(ids)) - 1
+        reach[lacking] = np.partition(estimates[lacking], last, axis=1)[:, last] + 2 * slack[lacking]
+        reach = np.minimum(reach, np.finfo(np.float32).max).astype(np.float32)
+        asking, candidates = np.divmod(np.flatnonzero(estimates <= reach[:, None]), len(ids))
+        lower_bounds = estimates[asking, candidates] + (to_origin - slack)[asking]
         order = np.lexsort((lower_bounds, asking))
         return candidates[order], lower_bounds[order], bounds_of(np.bincount(asking, minlength=len(queries)))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
-        dimensions = self.vectors.shape[1]
-        queries = np.pad(queries, ((0, 0), (0, dimensions)))[:, :dimensions]
-        candidates, lower_bounds, bounds = self._candidates(query_ids, queries, k)
-        distances, nearest = np.full((len(queries), k), _FAR), np.zeros((len(queries), k), np.int64)
+    def improve(self, search: _Search) -> None:
+        queries = search.queries(len(self.origin))
+        candidates, lower_bounds, bounds = self._candidates(search, queries)
         cursors, ends = bounds[:-1].copy(), bounds[1:]
         unsure = np.flatnonzero(cursors < ends)
         while len(unsure):
             places = cursors[unsure, None] + np.arange(_READS_AT_ONCE)
             read = candidates.take(places, mode="clip")
-            exact = -np.einsum("qd,qrd->qr", queries[unsure], self.vectors[read])
+            exact = -np.einsum("qd,qrd->qr", queries[unsure], self.block.vectors(read))
             exact[places >= ends[unsure, None]] = _FAR
-            exact, read = np.hstack([distances[unsure], exact]), np.hstack([nearest[unsure], read])
-            best = np.lexsort((read, exact))[:, :k]
-            distances[unsure], nearest[unsure] = np.take_along_axis(exact, best, 1), np.take_along_axis(read, best, 1)
+            search.meet(unsure, exact, self.block.ids[read])
             cursors[unsure] += _READS_AT_ONCE
             unsure = unsure[cursors[unsure] < ends[unsure]]
-            unsure = unsure[lower_bounds[cursors[unsure]] <= distances[unsure, -1]]
-        found = distances < _FAR
-        asked = np.repeat(query_ids, found.sum(axis=1))
-        return pa.record_batch({"query_id": asked, "vec_id": self.ids[nearest[found]], "score": -distances[found]})
+            unsure = unsure[lower_bounds[cursors[unsure]] <= search.distances[unsure, -1]]
 
 
-def _search_blocks(meetings: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in meetings:
-        for values in zip(*batch.columns):
-            row = dict(zip(batch.column_names, values))
-            file, query_ids = _ApproximationFile.read(row), _numbers(row["query_ids"])
-            queries = _numbers(row["queries"]).reshape(len(query_ids), -1)
-            for first in range(0, len(queries), _QUERIES_AT_ONCE):
-                some = slice(first, first + _QUERIES_AT_ONCE)
-                yield file.search(query_ids[some], queries[some], k)
+def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    rows = [dict(zip(tile.column_names, values)) for values in zip(*tile.columns)]
+    asking = [_Block.read(row) for row in rows if not row["cells"].is_valid]
+    searches = [_Search(block, first, k) for block in asking for first in range(0, len(block.ids), _QUERIES_AT_ONCE)]
+    if not searches:
+        return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.zeros(0, np.int64)))
+    for file in (_ApproximationFile.read(row) for row in rows if row["cells"].is_valid):
+        for search in searches:
+            file.improve(search)
+    return pa.concat_tables(search.result() for search in searches)
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -146,10 +205,18 @@ def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return usable.select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
 
 
-def _in_blocks(vectors: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+def _stored_blocks(vectors: DataFrame, block_size: int, pack: Callable, columns: str) -> tuple[DataFrame, int, int]:
+    """A table with a row for each block of the vectors, the number of blocks, and their bytes."""
     drawn, n_vectors = with_draws(vectors.select("vec_id", F.col("vector").cast("array<bigint>")), F.lit(1), block_size)
     count = max(1, math.ceil(n_vectors / block_size))
-    return drawn.select("vec_id", "vector", F.pmod(DRAW, count).cast("int").alias("block")), count
+    files = max(min(count, vectors.sparkSession.sparkContext.defaultParallelism), math.ceil(count / _BLOCKS_PER_FILE))
+    dealt = drawn.select("vec_id", "vector", F.pmod(DRAW, count).cast("int").alias("block"))
+    blocks = materialize(dealt.repartitionById(files, "block").groupBy("block").applyInArrow(pack, columns), "vectors")
+    return blocks, count, blocks.agg(F.sum("n_bytes")).first()[0] or 0
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
@@ -160,22 +227,25 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, block_siz
     Repeated vectors are each found; of queries with the same id the least vector asks. Other columns are ignored,
     and if either table is empty, so is the result.
     """
-    stored, n_blocks = _in_blocks(vectors, block_size)
-    asking, n_query_blocks = _in_blocks(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), block_size)
-    index = materialize(stored.groupBy("block").applyInArrow(_index_block, f"{_BLOCK}, {_APPROXIMATION}"), "vectors")
-    query_blocks = asking.groupBy("block").applyInArrow(_query_block, _BLOCK)
-
-    # With few blocks of queries, each is copied to several lanes that share the index between them.
-    tasks = shuffle_partitions(vectors.sparkSession)
-    lanes = min(n_blocks, math.ceil(4 * tasks / n_query_blocks))
-    query_block = F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1)))
-    offered = index.withColumns({"lane": F.col("block") % lanes, "query_block": query_block})
-    wanted = query_blocks.selectExpr(
-        "block AS query_block", f"explode(sequence(0, {lanes - 1})) AS lane", "ids AS query_ids", "vectors AS queries"
-    )
-    meetings = offered.repartition(tasks, "query_block", "lane").join(wanted, ["query_block", "lane"])
-    found = meetings.mapInArrow(lambda rows: _search_blocks(rows, k), "query_id bigint, vec_id bigint, score bigint")
-    best = top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    spark = vectors.sparkSession
+    index, n_blocks, index_bytes = _stored_blocks(vectors, block_size, _index_block, f"{_BLOCK}, cells binary")
+    distinct_queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asking, n_query_blocks, query_bytes = _stored_blocks(distinct_queries, block_size, _query_block, _BLOCK)
+    n_results = n_query_blocks * block_size * k
+
+    # The index is copied once per band and the queries once per lane, so there are only as many of each as it takes
+    # to bound a tile and to give all cores about equally many tiles.
+    cores = spark.sparkContext.defaultParallelism
+    bands = min(n_query_blocks, math.ceil((query_bytes + _RESULT_BYTES * n_results) / TILE_SIDE_BYTES))
+    tiles_per_core = max(1, math.ceil(bands * index_bytes / TILE_SIDE_BYTES / cores))
+    lanes = min(n_blocks, math.ceil(tiles_per_core * cores / bands))
+    offered = index.withColumns({"lane": F.col("block") % lanes, "band": _each_of(bands)})
+    wanted = asking.withColumns({"lane": _each_of(lanes), "band": F.col("block") % bands})
+    both = offered.unionByName(wanted, allowMissingColumns=True).withColumn("tile", F.expr(f"band * {lanes} + lane"))
+    tiles = both.repartitionById(bands * lanes, "tile").groupBy("tile")
+    found = tiles.applyInArrow(lambda tile: _search_tile(tile, k), _FOUND)
+    by_query = found.repartition(tasks_for(spark, lanes * n_results), "query_id")
+    best = top_rows_per_group(by_query, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 

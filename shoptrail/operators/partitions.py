@@ -1,10 +1,14 @@
 """Controlling and inspecting how rows are spread over tasks."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.runtime import shuffle_partitions
 
+ROWS_PER_TASK = 250_000
+
 _ROW_GROUP_BYTES = 32 << 20
 
 
@@ -12,6 +16,14 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough partitions to sort or group this many rows in tasks of bounded size, and at least the session's number.
+
+    Spark merges partitions that turn out small, but never splits those of a grouping or a window.
+    """
+    return max(shuffle_partitions(spark), math.ceil(row_count / ROWS_PER_TASK))
+
+
 def resize(rows: DataFrame, partitions: int, *key: str) -> DataFrame:
     """The rows in this many partitions, by key if one is given. Shrinking without a key needs no shuffle."""
     if not key and partitions <= partition_count(rows):

@@ -4,9 +4,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.llm import vector_search
 from shoptrail.llm.vector_search import integer_vectors, nearest_embeddings, top_inner_products
+from shoptrail.runtime import shuffle_partitions
 from tests.comparing import assert_matches_twin, assert_rows
 from tests.llm.samples import with_clashing_columns
+from tests.measuring import stages_run
 
 
 def brute_force(rows, k, every):
@@ -46,6 +49,29 @@ def test_one_row_may_fill_many_blocks(spark):
     assert_rows(search(spark, rows, 5, 10, 32), brute_force(rows, 5, 10))
 
 
+def test_queries_are_neither_broadcast_nor_copied_for_every_block(spark):
+    rows = list(enumerate(np.random.default_rng(0).normal(0, 0.1, (2000, 16)).tolist()))
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        result = search(spark, rows, 1, 50, 40)
+        with stages_run(spark) as stages:
+            found = result.collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, found)) == brute_force(rows, 1, 50)
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 500
+
+
+@pytest.mark.parametrize("side_bytes", [8_000, 1 << 30])
+@pytest.mark.parametrize("centre, spread", [(0.0, 0.004), (0.0, 5000.0), (900_000.0, 0.01)])
+def test_tiles_of_any_size_keep_ties_and_close_scores(spark, monkeypatch, side_bytes, centre, spread):
+    monkeypatch.setattr(vector_search, "TILE_SIDE_BYTES", side_bytes)
+    rows = list(enumerate(np.random.default_rng(1).normal(centre, spread, (600, 6)).tolist()))
+    assert_rows(search(spark, rows, 5, 3, 16), brute_force(rows, 5, 3))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
 def test_nothing_to_ask_or_to_find(spark, rows):
     assert search(spark, rows, 5, 50, 10).isEmpty()
