@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from shoptrail.runtime import shuffle_partitions
 
 ROWS_PER_TASK = 250_000
+# Rows that are sorted or grouped take some tens of times the room that they take in a compressed, columnar file.
+FILE_BYTES_PER_TASK = 8 << 20
 
 _ROW_GROUP_BYTES = 32 << 20
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 
 def partition_count(rows: DataFrame) -> int:
@@ -36,6 +39,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def tasks_for_scan(rows: DataFrame) -> int:
+    """``tasks_for`` by the size of the tables that the rows come from. Only if that is unknown are they counted."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+    if size >= _UNKNOWN_SIZE:
+        return tasks_for(rows.sparkSession, rows.count())
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(size / FILE_BYTES_PER_TASK))
+
+
 def use_all_cores(scanned: DataFrame) -> DataFrame:
     """Spread a scan that may be a single row group, ahead of costly work on each row. Larger ones stay put."""
     if estimated_bytes(scanned) > _ROW_GROUP_BYTES:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR, period_of
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.partitions import tasks_for_scan
 
 
 def _time_slice(length: int = HOUR) -> Column:
@@ -23,18 +24,21 @@ def consecutive_steps(events: DataFrame, key: Sequence[str], item: str, slice_se
 
     The columns are ``item``, ``copies`` (events that are this very step), ``next_item`` and
     ``seconds_to_next``; the last two are null at the key's last step. A slice holds at most one step per
-    second and item, so items with many values call for short slices.
+    second and item, so items with many values call for short slices. A longer log gets more tasks, not larger ones.
     """
+    tasks = tasks_for_scan(events)
     in_slice = [*key, "_slice"]
     sliced = events.select(*key, "second", F.col(item).alias("item"), _time_slice(slice_seconds))
     # The only shuffle of the events: the counting, the window and the borders all work within its partitions.
-    steps = sliced.repartition(*in_slice).groupBy(*in_slice, "second", "item").agg(F.count("*").alias("copies"))
+    spread = sliced.repartition(tasks, *in_slice)
+    steps = spread.groupBy(*in_slice, "second", "item").agg(F.count("*").alias("copies"))
     step = F.struct("second", "item", "copies")
 
     following = F.lead(step).over(Window.partitionBy(*in_slice).orderBy("second", "item"))
     within_slices = steps.select(step.alias("step"), following.alias("next")).where("next IS NOT NULL")
     borders = steps.groupBy(*in_slice).agg(F.min(step).alias("first"), F.max(step).alias("step"))
-    across_slices = borders.select("step", F.lead("first").over(Window.partitionBy(*key).orderBy("_slice")))
+    next_first = F.lead("first").over(Window.partitionBy(*key).orderBy("_slice"))
+    across_slices = borders.repartition(tasks, *key).select("step", next_first)
     return within_slices.union(across_slices).selectExpr(
         "step.item", "step.copies", "next.item AS next_item", "next.second - step.second AS seconds_to_next"
     )

@@ -122,6 +122,12 @@ def test_resizing_and_profile(spark):
     assert by_key.select("key", F.spark_partition_id()).distinct().count() == 5
 
 
+def test_rows_of_unknown_size_are_counted_to_size_their_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    rows = spark.createDataFrame(spark.range(95).rdd, "id bigint")
+    assert [partitions.tasks_for_scan(rows.limit(count)) for count in (3, 95)] == [4, 10]
+
+
 @pytest.mark.parametrize("slice_seconds", [1, 3600])
 def test_consecutive_steps(frame, events, slice_seconds):
     copies = Counter(events)

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import re
 from contextlib import redirect_stdout
 
@@ -119,3 +120,35 @@ def test_passes_over_the_log_without_broadcasts(spark, busy_dir, no_broadcast, n
         assert JOBS[name](spark, busy_dir, **options).collect()
     assert sum(stage.inputRecords() for stage in stages) // LOG_ROWS == passes
     assert sum(stage.shuffleWriteRecords() // LOG_ROWS for stage in stages) == large_shuffles
+
+
+@pytest.fixture(scope="module")
+def many_sessions_dir(tmp_path_factory) -> str:
+    """A log without repeats, in which every session goes on for hours between two pages and two products."""
+    doings = [{"page_id": number, "click_product_id": number, "search_keyword": "lamp"} for number in (1, 2)]
+    return write_shop(
+        tmp_path_factory.mktemp("many-sessions"),
+        user_visit_action=[action(f"s{n % 375}", n % 5, at(9 * n), **doings[n % 2]) for n in range(LOG_ROWS)],
+        user_info=[{"user_id": n, "age": 19 + n} for n in range(5)],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "page_flow_conversion",
+    ],
+)
+def test_a_long_log_is_spread_over_small_tasks(spark, many_sessions_dir, no_broadcast, monkeypatch, name):
+    assert_matches_twin(_run_in_small_tasks(spark, many_sessions_dir, monkeypatch, name), name, many_sessions_dir)
+
+
+def _run_in_small_tasks(spark, data_dir: str, monkeypatch, name: str):
+    """A job's result, once it is seen to spread a log that has twenty tasks' worth of bytes."""
+    log_bytes = os.path.getsize(f"{data_dir}/user_visit_action.parquet")
+    monkeypatch.setattr("shoptrail.operators.partitions.FILE_BYTES_PER_TASK", log_bytes // 20)
+    with stages_run(spark) as stages:
+        result = JOBS[name](spark, data_dir)
+        assert result.collect()
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < LOG_ROWS / 10
+    return result
