@@ -43,6 +43,7 @@ def lookup(
     how: str = "inner",
     keys_from: DataFrame | None = None,
     key_weight: str | None = None,
+    tasks: int = 0,
 ) -> DataFrame:
     """Join many facts to a dimension that has one row, or a few, per key, without letting a hot key fill one task.
 
@@ -51,17 +52,23 @@ def lookup(
     partitions and the dimension's rows for those keys copied to each. These keys are found in a sample, which
     affects only the balance, never the result. If the facts are costly to compute, ``keys_from`` names a plain table
     in which the same keys are frequent, or which has each key's number of facts in the column ``key_weight``.
+    ``tasks`` asks for more partitions than the session's, for facts too many to be sorted in those.
     """
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     is_hot = _hot_key_test(facts, key, keys_from or facts, key_weight)
-    salts = shuffle_partitions(facts.sparkSession)
+    usual_tasks = shuffle_partitions(facts.sparkSession)
+    salts = max(tasks, usual_tasks)
     # The input partition parts identical rows, and unlike a random number it is the same on a retry.
     scatter = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     salted_facts = facts.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return salted_facts.join(dimension.withColumn("_salt", F.explode(copies)), [*key, "_salt"], how).drop("_salt")
+    salted_dimension, salted_key = dimension.withColumn("_salt", F.explode(copies)), [*key, "_salt"]
+    if tasks > usual_tasks:
+        salted_facts = salted_facts.repartition(tasks, *salted_key)
+        salted_dimension = salted_dimension.repartition(tasks, *salted_key)
+    return salted_facts.join(salted_dimension, salted_key, how).drop("_salt")
 
 
 def lookup_summary(summary: DataFrame, dimension: DataFrame, key: Key, how: str = "inner") -> DataFrame:

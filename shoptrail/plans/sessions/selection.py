@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.conditions import all_hold, any_holds, equal_to, one_of, within
 from shoptrail.jobs import job
 from shoptrail.operators.joins import lookup, lookup_summary
+from shoptrail.operators.partitions import tasks_for_scan
 from shoptrail.operators.sets import union_all
 from shoptrail.plans.sessions.rollup import PROFILE_COLUMNS, roll_up, with_profiles
 from shoptrail.sources.actions import SESSION_KEY, given_id, read_actions, session_actions
@@ -125,11 +126,12 @@ def task_actions(actions: DataFrame, users: DataFrame, task: SessionTask, *colum
     """Some columns of the actions, within the task's dates, of the sessions that match it."""
     in_dates = actions.where(_in_dates(task))
     narrowed = session_actions(in_dates).select(*SESSION_KEY, *columns)
+    tasks = tasks_for_scan(in_dates)
     if not _required_actions(task):
         suitable_users = users.where(_suits_user(task)).select("user_id")
-        return lookup(narrowed, suitable_users, "user_id", "left_semi", keys_from=in_dates)
+        return lookup(narrowed, suitable_users, "user_id", "left_semi", keys_from=in_dates, tasks=tasks)
     wanted = materialize(task_sessions(actions, users, task).select(*SESSION_KEY, "step_length"), "task-sessions")
-    return lookup(narrowed, wanted, SESSION_KEY, "left_semi", keys_from=wanted, key_weight="step_length")
+    return lookup(narrowed, wanted, SESSION_KEY, "left_semi", keys_from=wanted, key_weight="step_length", tasks=tasks)
 
 
 @job

@@ -138,6 +138,7 @@ def many_sessions_dir(tmp_path_factory) -> str:
     [
         "page_flow_conversion",
         "page_transition_matrix",
+        "task_page_flow",
     ],
 )
 def test_a_long_log_is_spread_over_small_tasks(spark, many_sessions_dir, no_broadcast, monkeypatch, name):
