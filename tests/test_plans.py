@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from shoptrail.jobs import all_jobs
-from tests.comparing import assert_matches_twin
+from tests.comparing import assert_matches_twin, assert_rows
 from tests.measuring import stages_run
 from tests.shop import action, at, write_shop
 
@@ -154,3 +154,8 @@ def _run_in_small_tasks(spark, data_dir: str, monkeypatch, name: str):
         assert result.collect()
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < LOG_ROWS / 10
     return result
+
+
+def test_the_clicks_of_a_long_log_are_linked_in_small_tasks(spark, many_sessions_dir, monkeypatch):
+    ranked = _run_in_small_tasks(spark, many_sessions_dir, monkeypatch, "product_browse_rank")
+    assert_rows(ranked, [(1, LOG_ROWS // 2, 0.5), (2, LOG_ROWS // 2, 0.5)])
