@@ -7,7 +7,7 @@ from shoptrail.functions.text import is_empty
 from shoptrail.functions.times import is_valid_time
 from shoptrail.jobs import job
 from shoptrail.operators.combining import summed
-from shoptrail.operators.sets import union_all
+from shoptrail.operators.sets import counted_rows, union_all
 from shoptrail.sources.actions import NO_ID, read_actions
 from shoptrail.sources.tables import read_table
 
@@ -19,8 +19,7 @@ def _row_faults(actions: DataFrame) -> DataFrame:
         "bad_time": ~is_valid_time(time_text),
         "late_rows": (F.substring(time_text, 1, 10) < F.col("action_date")) & is_valid_time(time_text),
     }
-    distinct_rows = actions.groupBy(*actions.columns).count()
-    return distinct_rows.groupBy("action_date").agg(
+    return counted_rows(actions).groupBy("action_date").agg(
         F.sum(copies).alias("row_count"),
         F.sum(copies - 1).alias("repeated_rows"),
         *(F.sum(F.when(fault, copies)).alias(name) for name, fault in faults.items()),

@@ -25,7 +25,7 @@ from shoptrail.operators.sequences import (
     stages_reached,
     with_next_event,
 )
-from shoptrail.operators.sets import common_rows, subtract_keeping_repeats, union_all
+from shoptrail.operators.sets import common_rows, counted_rows, subtract_keeping_repeats, union_all
 from tests.comparing import assert_rows
 from tests.measuring import stages_run
 
@@ -252,3 +252,11 @@ def test_frequent_paths_of_any_length(frame, events, monkeypatch, segment_events
     expected = [(list(path), support) for path, support in supports.items() if 100 * support >= 6 * len(walks)]
     assert max(len(path) for path, _ in expected) == 14
     assert_rows(frequent_paths(frame(events, EVENTS), ["key"], "item", percent=6), expected)
+
+
+def test_a_frequent_row_is_counted_before_the_shuffle(spark, frame, monkeypatch):
+    monkeypatch.setattr("shoptrail.operators.sets.FREQUENT_COPIES", 200)
+    rows = [(7, None)] * 2000 + [(None, 7), (None, None), (None, None)] + [(n % 80, 0) for n in range(100)]
+    with stages_run(spark) as stages:
+        assert_rows(counted_rows(frame(rows, "a bigint, b bigint")), [(*row, n) for row, n in Counter(rows).items()])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 500
