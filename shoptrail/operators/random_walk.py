@@ -1,15 +1,19 @@
 """The long-run share of time that a random walk with restarts spends at each node (PageRank)."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.runtime import shuffle_partitions
+from shoptrail.runtime import shuffle_partitions, shuffling_into
 from shoptrail.workspace import materialize, materialize_by_key
 
 STEPS_PER_SAVE = 6
 # A node with more links than this has them in several lanes, which lie in different buckets.
 LINKS_PER_LANE = 100_000
+# A task keeps one sum for each target of its links. Smaller tasks would send more of these sums in every step.
+LINKS_PER_TASK = 4_000_000
 
 _LANE = ["source", "lane"]
 
@@ -40,20 +44,8 @@ def _step(transitions: DataFrame, scores: DataFrame, restart: float, damping: fl
     )
 
 
-def walk_scores(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The ``score`` of every ``node``, given links with ``source``, ``target`` and ``weight``.
-
-    The walker follows a link with probability ``damping``, in proportion to weight; otherwise, and always
-    at a dead end, it restarts at any node. The scores sum to 1, and each is within ``tolerance`` of its
-    limit, relatively. That is guaranteed: if a step changes no score by more than a fraction e of the
-    restart term, every score is within that fraction of the fixed point for this term, and normalising at
-    most doubles the error.
-    """
-    weights = nodes.selectExpr("node AS source", "0 AS weight").unionByName(links.select("source", "weight"))
-    lanes = F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
-    outflows = materialize(weights.groupBy("source").agg(F.sum("weight").alias("outflow"), lanes), "outflows")
-    transitions = _transitions(links, outflows)
-
+def _settled_scores(transitions: DataFrame, outflows: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Take steps from equal scores until they are within ``tolerance`` of their limits."""
     scores, restart = outflows.selectExpr("*", "1D AS score", "0D AS previous"), 0.0
     while True:
         state = scores.selectExpr(
@@ -68,3 +60,20 @@ def walk_scores(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toler
         for _ in range(STEPS_PER_SAVE):
             scores = _step(transitions, scores, restart, damping)
         scores = materialize(scores, "walk")
+
+
+def walk_scores(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """The ``score`` of every ``node``, given links with ``source``, ``target`` and ``weight``.
+
+    The walker follows a link with probability ``damping``, in proportion to weight; otherwise, and always
+    at a dead end, it restarts at any node. The scores sum to 1, and each is within ``tolerance`` of its
+    limit, relatively. That is guaranteed: if a step changes no score by more than a fraction e of the
+    restart term, every score is within that fraction of the fixed point for this term, and normalising at
+    most doubles the error. A larger graph gets more tasks, not larger ones.
+    """
+    weights = nodes.selectExpr("node AS source", "0 AS weight").unionByName(links.select("source", "weight"))
+    lanes = F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
+    spark = links.sparkSession
+    with shuffling_into(spark, max(shuffle_partitions(spark), math.ceil(weights.count() / LINKS_PER_TASK))):
+        outflows = materialize(weights.groupBy("source").agg(F.sum("weight").alias("outflow"), lanes), "outflows")
+        return _settled_scores(_transitions(links, outflows), outflows, damping, tolerance)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import MINUTE
 from shoptrail.jobs import job
+from shoptrail.operators.partitions import tasks_for_scan
 from shoptrail.operators.random_walk import walk_scores
 from shoptrail.operators.sequences import consecutive_steps
+from shoptrail.runtime import shuffling_into
 from shoptrail.sources.actions import SESSION_KEY, behaviours, read_actions, session_actions
 from shoptrail.workspace import materialize
 
@@ -20,7 +22,11 @@ def product_browse_rank(spark: SparkSession, data_dir: str, *, damping: float =
         .groupBy(F.col("item").alias("source"), F.col("next_item").alias("target"))
         .agg(F.count("*").alias("weight"), F.sum("copies").alias("clicks"))
     )
-    paths = materialize(paths, "click-paths")
-    products = paths.groupBy(F.col("source").alias("node")).agg(F.sum("clicks").alias("click_count"))
+    with shuffling_into(spark, tasks_for_scan(clicks)):
+        paths = materialize(paths, "click-paths")
+        products = paths.groupBy(F.col("source").alias("node")).agg(F.sum("clicks").alias("click_count"))
+        products = materialize(products, "clicked-products")
     scores = walk_scores(products.select("node"), paths.where("source != target").drop("clicks"), damping)
-    return products.join(scores, "node").withColumnRenamed("node", "product_id")
+    tasks = tasks_for_scan(scores)
+    scored = products.repartition(tasks, "node").join(scores.repartition(tasks, "node"), "node")
+    return scored.withColumnRenamed("node", "product_id")

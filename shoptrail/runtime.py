@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,7 +36,24 @@ def in_one_process(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give this many partitions to the joins and groupings that are computed within the block.
+
+    Unlike ``repartition``, this lets a grouping reduce its rows before the shuffle, so a hot key fills no task.
+    """
+    chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, chosen)
 
 
 @contextmanager

@@ -26,6 +26,7 @@ from shoptrail.operators.sequences import (
     with_next_event,
 )
 from shoptrail.operators.sets import common_rows, counted_rows, subtract_keeping_repeats, union_all
+from shoptrail.runtime import shuffle_partitions, shuffling_into
 from tests.comparing import assert_rows
 from tests.measuring import stages_run
 
@@ -128,6 +129,18 @@ def test_rows_of_unknown_size_are_counted_to_size_their_tasks(spark, monkeypatch
     assert [partitions.tasks_for_scan(rows.limit(count)) for count in (3, 95)] == [4, 10]
 
 
+@pytest.mark.parametrize("chosen", ["3", None])
+def test_a_block_with_its_own_partitions_leaves_the_session_as_it_was(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    with pytest.raises(RuntimeError, match="stopped"), shuffling_into(session, 7):
+        assert shuffle_partitions(session) == 7
+        raise RuntimeError("stopped")
+    assert session.conf.get(setting, None) == chosen
+
+
 @pytest.mark.parametrize("slice_seconds", [1, 3600])
 def test_consecutive_steps(frame, events, slice_seconds):
     copies = Counter(events)

@@ -5,6 +5,7 @@ import json
 import os
 import re
 from contextlib import redirect_stdout
+from itertools import permutations
 
 import pytest
 
@@ -160,3 +161,15 @@ def _run_in_small_tasks(spark, data_dir: str, monkeypatch, name: str):
 def test_the_clicks_of_a_long_log_are_linked_in_small_tasks(spark, many_sessions_dir, monkeypatch):
     ranked = _run_in_small_tasks(spark, many_sessions_dir, monkeypatch, "product_browse_rank")
     assert_rows(ranked, [(1, LOG_ROWS // 2, 0.5), (2, LOG_ROWS // 2, 0.5)])
+
+
+def test_many_links_are_counted_and_walked_in_small_tasks(spark, shop, no_broadcast, no_adaptive, monkeypatch):
+    products = range(45)
+    clicks = [
+        action(f"s{number}", number, at(second), click_product_id=product)
+        for number, link in enumerate(permutations(products, 2))
+        for second, product in enumerate(link)
+    ]
+    monkeypatch.setattr("shoptrail.operators.random_walk.LINKS_PER_TASK", 200)
+    ranked = _run_in_small_tasks(spark, shop(user_visit_action=clicks), monkeypatch, "product_browse_rank")
+    assert_rows(ranked, [(product, len(clicks) // len(products), 1 / len(products)) for product in products])
