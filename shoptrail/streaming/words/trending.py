Shuffle each word count once in trending_words_stream

Symptom: Ranking the windows made most of the job's shuffle, and its tasks grew with the stream.
Evidence: Every count per step and word was copied to six windows before the shuffle: 1.9 million rows and 32 MB for a batch that added 0.35 million counts.
Fix: Pick the needed steps first, shuffle them once by ranges of time and word into tasks of bounded size, and copy and sum them there. Results are unchanged.
Effect: at 1 GB of input CPU 638 -> 512 s, shuffle 2.84 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.85 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 671 -> 117 MB; at 6 GB of input CPU 2405 -> 1319 s, shuffle 10.12 -> 2.63 GB, spill 6.00 -> 0.00 GB, read 3.17 -> 4.04 GB, longest task 70 -> 6 s, peak JVM execution memory of a task 1208 -> 336 MB; with hot keys, at 1 GB of input CPU 634 -> 506 s, shuffle 2.87 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.85 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 705 -> 117 MB.

@@ -1,12 +1,13 @@
 """The words whose use is rising fastest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import period_start
+from shoptrail.functions.times import period_of, period_start
 from shoptrail.jobs import job
 from shoptrail.operators.combining import summed
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.partitions import tasks_for
 from shoptrail.operators.ranking import top_rows_per_group
 from shoptrail.sources.stored_table import by_period
 from shoptrail.streaming.job import StreamJob
@@ -16,6 +17,8 @@ from shoptrail.streaming.words.windows import WindowedWordCount
 from shoptrail.workspace import cached
 
 _LEADERS = "end bigint, place int, word string, word_count bigint, previous_count bigint"
+# A stretch of windows is so many times as long as a step's reach, so few steps bear on two stretches.
+_REACHES_PER_STRETCH = 32
 
 
 class TrendingWords(StreamJob):
@@ -51,16 +54,36 @@ class TrendingWords(StreamJob):
             needed = changed.selectExpr(f"explode(sequence(end - {self.reach}, end)) AS step_no")
             slices, first, last = needed.agg(steps.slices_aggregate(), F.min("step_no"), F.max("step_no")).first()
             if slices:
-                ranked = self._ranked(steps.read(slices).where(F.col("step_no").between(first, last)), changed)
+                stored = steps.read(slices).where(F.col("step_no").between(first, last))
+                # The windows next to the changed ones get only some of their steps, so their ranking is dropped.
+                ranked = self._ranked(self._dealt(stored, needed.distinct())).join(changed, "end", "left_semi")
                 unchanged = self.leaders.read(slices, before=batch_id).join(changed, "end", "left_anti")
                 self.leaders.replace(batch_id, unchanged.unionByName(ranked), slices)
 
-    def _ranked(self, steps: DataFrame, changed: DataFrame) -> DataFrame:
+    def _stretch_of(self, end: Column) -> Column:
+        return period_of(end, _REACHES_PER_STRETCH * self.reach)
+
+    def _dealt(self, steps: DataFrame, needed: DataFrame) -> DataFrame:
+        """The counts of the needed steps, so that one task has all that a word's windows in a ``stretch`` draw on.
+
+        They are then copied to their windows and summed without another shuffle. Ranges keep a quiet stretch in one
+        task, which passes on only its leaders, and cut a busy one by word.
+        """
+        sizes = steps.groupBy("step_no").count().join(needed.withColumn("needed", F.lit(True)), "step_no", "left")
+        stored_rows, needed_rows = sizes.selectExpr("sum(count)", "sum(if(needed, count, 0))").first()
+        if needed_rows != stored_rows:
+            steps = lookup(steps, needed, "step_no", "left_semi")
+        stretches = F.sequence(*(self._stretch_of(F.col("step_no") + ahead) for ahead in (1, self.reach)))
+        tasks = tasks_for(self.spark, (needed_rows or 0) * self.reach)
+        return steps.withColumn("stretch", F.explode(stretches)).repartitionByRange(tasks, "stretch", "word")
+
+    def _ranked(self, dealt: DataFrame) -> DataFrame:
         inside = f"if(end - step_no <= {self.counter.window_steps}, word_count, 0)"
-        parts = lookup(self._with_window_ends(steps), changed, "end", "left_semi").selectExpr(
-            "end", "word", f"{inside} AS word_count", f"word_count - {inside} AS previous_count"
+        copies = self._with_window_ends(dealt).where(self._stretch_of(F.col("end")) == F.col("stretch"))
+        parts = copies.selectExpr(
+            "stretch", "end", "word", f"{inside} AS word_count", f"word_count - {inside} AS previous_count"
         )
-        rising = summed("word_count", "previous_count")(parts).where("word_count > previous_count")
+        rising = summed("word_count", "previous_count")(parts).where("word_count > previous_count").drop("stretch")
         return top_rows_per_group(rising, ["end"], [F.expr("previous_count - word_count"), "word"], self.count)
 
     def _published(self, leaders: DataFrame) -> DataFrame:

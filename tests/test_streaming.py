@@ -33,7 +33,7 @@ from shoptrail.streaming.words.totals import (
 from shoptrail.streaming.words.trending import TrendingWords
 from shoptrail.streaming.words.windows import ClosedWindowWordCount, WindowedWordCount
 from tests.comparing import assert_matches_twin, assert_rows, rows_of
-from tests.measuring import rows_read
+from tests.measuring import rows_read, stages_run
 from tests.shop import NOON, action, ad_click, as_table, at, message
 
 TWINS = {
@@ -328,6 +328,36 @@ def test_a_late_line_takes_a_word_off_the_trend(spark, tmp_path):
     assert job.latest_windows().isEmpty()
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_count_is_shuffled_once_for_all_of_its_trend_windows(spark, tmp_path, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
+    lines = [message(number, f"w{number}", at(number % 60)) for number in range(20_000)]
+    with stages_run(spark) as stages:
+        Deliveries(spark, tmp_path, TrendingWords).deliver(lines)
+    # Once to count it, and once to rank it.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.2 * len(lines)
+
+
+def test_a_late_line_leaves_the_trend_windows_in_between_alone(spark, tmp_path):
+    deliveries = Deliveries(spark, tmp_path, TrendingWords)
+    deliveries.deliver([message(number, f"w{number}", at(number % 3000)) for number in range(30_000)])
+    with stages_run(spark) as stages:
+        deliveries.deliver([message(-1, "late", at(30)), message(-2, "new", at(3000))])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 5000
+
+
+def test_trends_hold_across_stretches_with_late_repeated_and_empty_lines(spark, shop, tmp_path, no_broadcast):
+    draw = random.Random(7)
+    texts = [None, "", "  ", "a", "a b", "b  c c", "A é", "d a d"]
+    lines = [message(number, draw.choice(texts), at(draw.randrange(1500))) for number in range(1500)]
+    lines += [message(-1, "old", datetime(1969, 12, 31, 23, 59, 58)), *lines[:20]]
+    deliveries = Deliveries(spark, tmp_path, TrendingWords)
+    assert deliveries.deliver([message(-2, None), message(-3, "untimed") | {"arrived_at": None}]).result().isEmpty()
+    deliveries.deliver(lines[:-40])
+    assert_matches_twin(deliveries.deliver(lines[-40:]).result(), "trending_words_stream", shop(stream_lines=lines))
+
+
 @pytest.mark.parametrize(
     ("job_class", "history", "news"),
     [
