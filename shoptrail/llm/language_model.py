@@ -212,7 +212,7 @@ def score_with_ngrams(docs: DataFrame, held_out: Column, order: int = 3, shard_b
     answers, totals = [], []
     for length in range(order, 0, -1):
         count, add_up = partial(counter.count, length), partial(counter.add_up, length)
-        answers.insert(0, corpus.consult(count, ["keys", "counts"], add_up, answers[:2], _TOTALS))
+        answers.insert(0, corpus.consult(count, ["keys", "counts"], add_up, answers[:2], _TOTALS, by_shard=True))
         totals.insert(0, _Totals(*(total or 0 for total in answers[0].agg(*map(F.sum, _TOTALS)).first())))
     return corpus.per_document(partial(counter.score, totals), _RESULT, answers)
 

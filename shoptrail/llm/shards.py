@@ -75,8 +75,10 @@ class ShardedCorpus:
         shards = self._rows.groupBy("_shard")
         if not heard:
             return shards.applyInArrow(lambda rows: run(rows, None), schema)
-        tagged = (heard[topic].select("shard", "serial", "answer", F.lit(topic).alias("topic")) for topic in topics)
-        return shards.cogroup(reduce(DataFrame.union, tagged).groupBy("shard")).applyInArrow(run, schema)
+        # A union keeps the buckets of its tables only if their key has an alias, which no table's name qualifies.
+        asker = F.col("shard").alias("_shard")
+        tagged = (heard[topic].select(asker, "serial", "answer", F.lit(topic).alias("topic")) for topic in topics)
+        return shards.cogroup(reduce(DataFrame.union, tagged).groupBy("_shard")).applyInArrow(run, schema)
 
     def consult(
         self,
@@ -85,6 +87,7 @@ class ShardedCorpus:
         answer: Callable[[pa.Table], Columns],
         heard: Sequence[DataFrame] = (),
         totals: Sequence[str] = (),
+        by_shard: bool = False,
     ) -> DataFrame:
         """Send every shard's questions to their buckets, and store the answers.
 
@@ -92,6 +95,9 @@ class ShardedCorpus:
         gets a bucket's rows in the order of their shards. It returns for each a binary ``answer``, and the integer
         ``totals`` for the caller to add up. Pass the result as ``heard`` to give each shard its answers, in the
         order in which it asked.
+
+        Answers are shuffled to their shards each time they are heard. ``by_shard`` does that once, before storing
+        them, and a step that hears only such answers reads them in place. It pays if several steps hear them.
         """
         asked = StructType.fromDDL(", ".join([_ADDRESS, "bucket int", *(f"{name} binary" for name in fields)]))
         answered = StructType.fromDDL(", ".join([_ADDRESS, "answer binary", *(f"{name} bigint" for name in totals)]))
@@ -108,7 +114,10 @@ class ShardedCorpus:
             return as_table(address | answer(questions), arrow_answered)
 
         buckets = self._per_shard(send, asked, heard).repartitionById(self._tasks, "bucket").groupBy("bucket")
-        return materialize(buckets.applyInArrow(reply, answered), "answers")
+        replies = buckets.applyInArrow(reply, answered)
+        if by_shard:
+            return materialize_by_key(replies, "answers", "shard", self._tasks)
+        return materialize(replies, "answers")
 
     def per_document(self, work: Callable[..., Columns], made: str, heard: Sequence[DataFrame]) -> DataFrame:
         """Replace ``text`` by the columns ``made``, which ``work(shard, *answers)`` computes row for row."""
