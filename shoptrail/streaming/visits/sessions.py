Shuffle only a new session's own buckets in session_buckets_stream

Symptom: Keeping the distribution live shuffled twice the bytes of the visit log.
Evidence: Every session was shuffled again for each bucket up to its own, 8.3 rows on average: 22 of the 26 MB that a batch shuffled.
Fix: A session that is new in its batch marks only its own two buckets; only one that comes back looks for the bucket that it leaves. Results are unchanged, but the saved state has two more fields, so an existing job must be replayed into a new folder.
Effect: at 1 GB of input CPU 672 -> 496 s, shuffle 0.99 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2728 -> 1264 s, shuffle 5.83 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 803 -> 522 s, shuffle 1.35 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,11 +1,9 @@
 """Sessions and visits that grow while actions arrive. An action counts however late it comes."""
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.buckets import TASK_RANGES
+from shoptrail.functions.buckets import TASK_RANGES, Buckets
 from shoptrail.functions.times import MINUTE
 from shoptrail.jobs import job
 from shoptrail.operators.combining import summed
@@ -16,19 +14,23 @@ from shoptrail.sources.stored_table import by_week
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.replay import DEFAULT_BATCHES, recorded_actions, replay
 
-# Every bucket of both measures: its measure, the bucket below it, its own label and its lowest value.
-_RUNGS = [
-    (buckets.measure, below, label, buckets.lowest[label])
-    for buckets in TASK_RANGES
-    for below, label in pairwise([None, *buckets.lowest])
-]
+# Every bucket of both measures, from the lowest up: its measure and its label.
+_RUNGS = [(buckets.measure, label) for buckets in TASK_RANGES for label in buckets.lowest]
+
+
+def _ladder(buckets: Buckets) -> Column:
+    """The numbers of a measure's ``bottom`` rung, and of the ``top`` one that a session has reached."""
+    bottom = [measure for measure, _ in _RUNGS].index(buckets.measure)
+    reached = sum((F.col(f"{buckets.measure}_length") >= lowest).cast("int") for lowest in buckets.lowest.values())
+    return F.struct(F.lit(bottom).alias("bottom"), (reached + bottom - 1).alias("top"))
 
 
 class SessionBuckets(StreamJob):
     """The number of sessions in each visit-length and step-length bucket.
 
     A growing session only ever moves up through the buckets. Spark's state holds the sessions and the buckets that
-    each has reached, so a batch sees just the moves that it causes: into a bucket, and out of the one below.
+    each has marked, and a batch sees only fresh marks. A new session marks just the bucket that it is in. One that
+    comes back marks all up to its own, and leaves the highest of them that was marked before.
     """
 
     inputs = ("user_visit_action",)
@@ -41,16 +43,24 @@ class SessionBuckets(StreamJob):
         )
 
     def transform(self, actions: DataFrame) -> DataFrame:
-        reached = [f"if({measure}_length >= {lowest}, {n}, NULL)" for n, (measure, *_, lowest) in enumerate(_RUNGS)]
-        rungs = roll_up(actions).selectExpr(*SESSION_KEY, f"explode(array({', '.join(reached)})) AS rung")
-        return rungs.where("rung IS NOT NULL").dropDuplicates()
+        # In a stream, the current time is that at which the batch began, so it tells batches apart.
+        stamped = actions.withColumn("batch_time", F.current_timestamp())
+        sessions = roll_up(stamped, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        ladders = sessions.select(*SESSION_KEY, "is_new", F.inline(F.array(*map(_ladder, TASK_RANGES))))
+        marks = ladders.withColumn("rung", F.explode(F.expr("sequence(if(is_new, top, bottom), top)")))
+        return marks.drop("bottom").dropDuplicates([*SESSION_KEY, "rung"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        names = ("measure", "below", "label")
-        moves = {name: F.lit(list(values))[F.col("rung")] for name, values in zip(names, zip(*_RUNGS))}
-        counted = batch.groupBy("rung").count().withColumns(moves)
-        changes = counted.selectExpr("measure", "stack(2, label, count, below, -count) AS (bucket, session_count)")
-        self.distribution.upsert(batch_id, changes.where("bucket IS NOT NULL"))
+        # New sessions leave no bucket, so they are counted together, before the shuffle.
+        returning = [F.when(~F.col("is_new"), F.col(name)) for name in SESSION_KEY]
+        moves = batch.groupBy(*returning, "is_new", "top").agg(
+            F.expr("count_if(rung = top) AS count"), F.expr("bit_or(shiftleft(1, rung)) AS fresh")
+        )
+        earlier = "if(is_new, NULL, array_max(filter(sequence(0, top), rung -> bit_get(fresh, rung) = 0)))"
+        changes = moves.selectExpr(f"stack(2, top, count, {earlier}, -count) AS (rung, session_count)")
+        measure, bucket = (F.lit(list(values))[F.col("rung")] for values in zip(*_RUNGS))
+        named = changes.where("rung IS NOT NULL").withColumns({"measure": measure, "bucket": bucket})
+        self.distribution.upsert(batch_id, named)
 
     def result(self) -> DataFrame:
         return self.distribution.read().where("session_count > 0")

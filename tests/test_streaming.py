@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.jobs import all_jobs
 from shoptrail.operators.combining import summed
 from shoptrail.operators.partitions import estimated_bytes
+from shoptrail.runtime import default_settings
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.sources.tables import SCHEMAS, table_path
 from shoptrail.streaming.ads.archive import ClickArchive
@@ -383,6 +384,41 @@ def test_the_work_of_a_batch_does_not_follow_the_history(spark, tmp_path, job_cl
     assert read() < 100
 
 
+def test_a_new_session_is_not_shuffled_for_the_buckets_below_its_own(spark, tmp_path):
+    sessions = 2000
+    actions = [action(f"s{number}", number, at(second)) for number in range(sessions) for second in (0, 2000)]
+    with stages_run(spark) as stages:
+        job = Deliveries(spark, tmp_path, SessionBuckets).deliver(actions)
+    assert_rows(job.result(), [("visit", "30m", sessions), ("step", "1_3", sessions)])
+    # Once to roll it up, and once for each measure.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3.1 * sessions
+
+
+@pytest.mark.parametrize("store", ["HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"])
+def test_session_buckets_are_right_after_every_batch(spark, shop, tmp_path, store):
+    draw, deliveries, actions = random.Random(3), Deliveries(spark, tmp_path, SessionBuckets), []
+    provider = f"org.apache.spark.sql.execution.streaming.state.{store}"
+    with default_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        for _ in range(4):
+            batch = [
+                action(f"s{number}", number % 7, at(draw.randrange(1 << number % 13)))
+                for number in range(300)
+                for _ in range(draw.choice([0, 0, 1, 1, 2, 5, 30]))
+            ]
+            actions += batch
+            so_far = shop(user_visit_action=actions)
+            assert_matches_twin(deliveries.deliver(batch).result(), "session_buckets_stream", so_far)
+
+
+def test_session_buckets_with_missing_keys_and_repeated_and_late_actions(spark, tmp_path):
+    deliveries = Deliveries(spark, tmp_path, SessionBuckets)
+    unusable = [action(None, 1, NOON), action("", 1, NOON), action("a", 1, None), action("a", 1, "noon")]
+    assert deliveries.deliver(unusable).result().isEmpty()
+    deliveries.deliver_and_crash([action("a", None, NOON), action("a", 1, NOON)] * 2)
+    job = deliveries.deliver_and_crash([action("a", None, at(-31))] * 2 + unusable)
+    assert_rows(job.result(), [("visit", "0s", 1), ("visit", "30s_60s", 1), ("step", "1_3", 1), ("step", "4_6", 1)])
+
+
 def test_a_live_feed_gets_a_batch_every_five_seconds(spark, tmp_path, monkeypatch):
     lines = [message(1, "a a"), message(2, "b", topic="access")]
     pq.write_table(as_table("stream_lines", lines), tmp_path / "0.parquet")
